@@ -1,0 +1,69 @@
+"""Daily row counts of each unit: whether a day looks normal, and what the coming days will bring.
+
+The table is scanned once and reduced to a count per unit and day. All that follows works on one short series per
+unit, as long as the period asked for.
+"""
+
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedwright.functions.columns import day_key, each_day
+from feedwright.session import checkpoint
+
+WEEK = 7
+WEEKS_COMPARED = 3
+LOW_SHARE, HIGH_SHARE = 0.5, 1.5
+
+
+def daily_series(rows: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Per ``dep`` of the rows, ``counts``: its rows on each day of the period by ``day_rk``, 0 where it has none."""
+    days = [f"{first_day + timedelta(days=offset):%Y%m%d}" for offset in range((last_day - first_day).days + 1)]
+    in_period = F.when(F.col("day_rk").isin(days), F.col("day_rk")).otherwise("")
+    daily = rows.groupBy("dep", in_period.alias("day_rk")).count()
+    by_day = daily.groupBy("dep").agg(F.map_from_entries(F.collect_list(F.struct("day_rk", "count"))).alias("by_day"))
+    counts = F.transform(each_day(first_day, last_day), lambda day: F.zeroifnull(F.col("by_day")[day_key(day)]))
+    return by_day.select("dep", counts.alias("counts"))
+
+
+def check_volumes(rows: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Rate each unit's days as empty, low, high or normal against the median of that weekday's last three weeks."""
+    start = first_day - timedelta(weeks=WEEKS_COMPARED)
+    days = _each_count(daily_series(rows, start, last_day), start).where(F.col("offset") >= WEEKS_COMPARED * WEEK)
+    earlier = F.array(*(F.get("counts", F.col("offset") - WEEK * weeks) for weeks in range(1, WEEKS_COMPARED + 1)))
+    count, usual = F.col("row_count"), F.sort_array(earlier)[WEEKS_COMPARED // 2]
+    verdict = (
+        F.when(count == 0, "empty")
+        .when(count < usual * LOW_SHARE, "low")
+        .when(count > usual * HIGH_SHARE, "high")
+        .otherwise("normal")
+    )
+    return days.select("dep", "day_rk", count, usual.alias("usual_count"), verdict.alias("verdict"))
+
+
+def forecast_volumes(rows: DataFrame, first_day: date, last_known_day: date, horizon_days: int = WEEK) -> DataFrame:
+    """``predicted_rows`` beside ``actual_rows`` for the days after ``last_known_day``, learnt from those up to it.
+
+    A count is modelled as the unit's level times a weekday factor. The factors are shared by all units, since a small
+    unit's few weeks are too noisy to give its own. Both are medians, so an outage or a replayed load does not leak in.
+    """
+    known_days = (last_known_day - first_day).days + 1
+    series = daily_series(rows, first_day, last_known_day + timedelta(days=horizon_days))
+    active = series.where(F.array_max(F.slice("counts", 1, known_days)) > 0)
+    days = checkpoint(_each_count(active, first_day).drop("counts").withColumn("weekday", F.col("offset") % WEEK))
+    known, coming = days.where(F.col("offset") < known_days), days.where(F.col("offset") >= known_days)
+
+    totals = known.groupBy("weekday", "offset").agg(F.sum("row_count").alias("total"))
+    factors = F.broadcast(totals.groupBy("weekday").agg(F.median("total").alias("factor")))
+    level = F.median(F.try_divide("row_count", "factor"))
+    levels = known.join(factors, "weekday").groupBy("dep").agg(level.alias("level"))
+    predicted = F.coalesce(F.col("level") * F.col("factor"), F.lit(0.0))
+    return coming.join(factors, "weekday", "left").join(levels, "dep").select(
+        "dep", "day_rk", F.col("row_count").alias("actual_rows"), predicted.alias("predicted_rows")
+    )
+
+
+def _each_count(series: DataFrame, first_day: date) -> DataFrame:
+    days = series.select("dep", "counts", F.posexplode_outer("counts").alias("offset", "row_count"))
+    return days.withColumn("day_rk", day_key(F.date_add(F.lit(first_day), F.col("offset"))))
