@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwright.jobs.warehouse import exposures, has_proper_unit
-from feedwright.operators import profiling, rules, volumes
+from feedwright.operators import daily_counts, profiling, rules
 from feedwright.sources.tables import read_table
 
 
@@ -44,11 +44,11 @@ def check_daily_volumes(
     spark: SparkSession, data_dir: str, first_day: date = date(2023, 10, 31), last_day: date = date(2023, 11, 13)
 ) -> DataFrame:
     """Flag the days on which a unit sent suspiciously few or many rows for that weekday."""
-    return volumes.check_volumes(exposures(spark, data_dir).where(has_proper_unit()), first_day, last_day)
+    return daily_counts.check_volumes(exposures(spark, data_dir).where(has_proper_unit()), first_day, last_day)
 
 
 def forecast_daily_volumes(
     spark: SparkSession, data_dir: str, first_day: date = date(2023, 10, 10), last_known_day: date = date(2023, 11, 6)
 ) -> DataFrame:
     """Forecast each unit's rows for the week after four weeks of history, beside what really came."""
-    return volumes.forecast_volumes(exposures(spark, data_dir).where(has_proper_unit()), first_day, last_known_day)
+    return daily_counts.forecast_volumes(exposures(spark, data_dir).where(has_proper_unit()), first_day, last_known_day)

@@ -1,0 +1,4 @@
+SELECT 'feed_intra_day_' || dep AS stem, {{ordered_checksum}} AS checksum
+FROM ({{exposure_records}})
+WHERE {{is_intraday}}
+GROUP BY dep

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions.columns import day_key, each_day
-from feedwright.session import checkpoint
 
-WEEK = 7
+WEEK, WORKDAYS = 7, 5
 WEEKS_COMPARED = 3
 LOW_SHARE, HIGH_SHARE = 0.5, 1.5
 
@@ -45,23 +44,23 @@ def check_volumes(rows: DataFrame, first_day: date, last_day: date) -> DataFrame
 def forecast_volumes(rows: DataFrame, first_day: date, last_known_day: date, horizon_days: int = WEEK) -> DataFrame:
     """``predicted_rows`` beside ``actual_rows`` for the days after ``last_known_day``, learnt from those up to it.
 
-    A count is modelled as the unit's level times a weekday factor. The factors are shared by all units, since a small
-    unit's few weeks are too noisy to give its own. Both are medians, so an outage or a replayed load does not leak in.
+    Each unit has its own week: some rest at weekends and some do not. A weekday's typical count lies halfway between
+    its own median and that of all workdays, or all weekend days, because a few weeks give each weekday few values.
+    It is then moved halfway towards the unit's level in the last known week. Medians keep outages and replays out.
     """
     known_days = (last_known_day - first_day).days + 1
     series = daily_series(rows, first_day, last_known_day + timedelta(days=horizon_days))
-    active = series.where(F.array_max(F.slice("counts", 1, known_days)) > 0)
-    days = checkpoint(_each_count(active, first_day).drop("counts").withColumn("weekday", F.col("offset") % WEEK))
-    known, coming = days.where(F.col("offset") < known_days), days.where(F.col("offset") >= known_days)
+    days = _each_count(series.where(F.array_max(F.slice("counts", 1, known_days)) > 0), first_day).drop("counts")
 
-    totals = known.groupBy("weekday", "offset").agg(F.sum("row_count").alias("total"))
-    factors = F.broadcast(totals.groupBy("weekday").agg(F.median("total").alias("factor")))
-    level = F.median(F.try_divide("row_count", "factor"))
-    levels = known.join(factors, "weekday").groupBy("dep").agg(level.alias("level"))
-    predicted = F.coalesce(F.col("level") * F.col("factor"), F.lit(0.0))
-    return coming.join(factors, "weekday", "left").join(levels, "dep").select(
-        "dep", "day_rk", F.col("row_count").alias("actual_rows"), predicted.alias("predicted_rows")
-    )
+    offset = F.col("offset")
+    known = F.when(offset < known_days, F.col("row_count"))
+    weekday = (offset + first_day.weekday()) % WEEK
+    own, alike = (F.median(known).over(Window.partitionBy("dep", kind)) for kind in (weekday, weekday >= WORKDAYS))
+    typical = days.withColumn("typical", F.coalesce((own + alike) / 2, alike, F.lit(0.0)))
+    lately = F.when(offset >= known_days - WEEK, F.try_divide(known, "typical"))
+    level = F.coalesce(F.median(lately).over(Window.partitionBy("dep")), F.lit(1.0))
+    predicted = typical.withColumn("predicted_rows", F.col("typical") * (1 + level) / 2).where(offset >= known_days)
+    return predicted.select("dep", "day_rk", F.col("row_count").alias("actual_rows"), "predicted_rows")
 
 
 def _each_count(series: DataFrame, first_day: date) -> DataFrame:

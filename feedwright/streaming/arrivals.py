@@ -59,5 +59,10 @@ def _collect_files(key: tuple[str], batches: Iterable[pd.DataFrame], state: Grou
         state.update((arrivals, checksums))
         return
     state.update(([], []))
-    checksum_ok = checksums[_DATA] is not None and checksums[_DATA] == checksums[_CONTROL]
-    yield pd.DataFrame([(*key, max(arrivals), (max(arrivals) - min(arrivals)) // 1_000_000, checksum_ok)])
+    announcement = {
+        "base": key[0],
+        "ready_micros": max(arrivals),
+        "wait_seconds": (max(arrivals) - min(arrivals)) // 1_000_000,
+        "checksum_ok": checksums[_DATA] is not None and checksums[_DATA] == checksums[_CONTROL],
+    }
+    yield pd.DataFrame([announcement])
