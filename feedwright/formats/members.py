@@ -9,7 +9,7 @@ import math
 import struct
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from feedwright.errors import BundleError
 
@@ -52,9 +52,11 @@ class Inflater:
                 if not packed:
                     return
                 self._member = zlib.decompressobj(_GZIP_WINDOW)
+            before = self._member.copy()
             try:
                 plain = self._member.decompress(packed, PIECE_BYTES)
             except zlib.error as error:
+                yield from _up_to_damage(before, packed)
                 raise BundleError(f"not valid gzip: {error}") from error
             packed = self._member.unused_data if self._member.eof else self._member.unconsumed_tail
             if plain:
@@ -100,3 +102,16 @@ def read_index(tail: bytes, file_size: int) -> list[Mark]:
         if index_member(marks, file_size - len(member)) == member:
             return marks
     return [Mark(0, 0)]
+
+
+def _up_to_damage(member: Any, packed: bytes) -> Iterator[bytes]:
+    """A call that fails loses its output, so the bytes before the fault are found by halving the input."""
+    while len(packed) > 1:
+        half, trial = packed[:len(packed) // 2], member.copy()
+        try:
+            plain = trial.decompress(half)
+        except zlib.error:
+            packed = half
+        else:
+            member, packed = trial, packed[len(half):]
+            yield plain

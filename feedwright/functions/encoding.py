@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedwright.errors import ColumnError
-from feedwright.formats.dialect import BLANKS, STANDARD, Dialect
+from feedwright.formats.dialect import BLANKS, STANDARD, TIMESTAMP_FORMAT, Dialect
 from feedwright.functions.columns import matches, named, occurrences
 
 _NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType, T.VariantType, T.UserDefinedType)
@@ -59,15 +59,16 @@ def record_size(schema: T.StructType, delimiter: str = STANDARD.delimiter) -> Co
     return reduce(add, widths, F.lit(len(delimiter.encode()) * (len(widths) - 1) + 1).cast("long"))
 
 
-def as_delivered(field: T.StructField) -> Column:
-    """The value that a receiver reads back: strings trimmed and never empty, timestamps in whole seconds."""
+def as_delivered(field: T.StructField, dialect: Dialect = STANDARD) -> Column:
+    """The value that a receiver reads back: strings trimmed and never empty, timestamps cut as they are written."""
     value = named(field.name)
     if isinstance(field.dataType, T.StringType):
         value = F.nullif(F.btrim(value, F.lit(BLANKS)), F.lit(""))
     elif isinstance(field.dataType, T.TimestampType):
         value = F.timestamp_seconds(F.unix_seconds(value))
     elif isinstance(field.dataType, T.TimestampNTZType):
-        value = F.substring_index(value.cast("string"), ".", 1).cast(field.dataType)
+        written = len(TIMESTAMP_FORMAT + ".SSS" if dialect.legacy else TIMESTAMP_FORMAT)
+        value = value.cast("string").substr(1, written).cast(field.dataType)
     return value.alias(field.name)
 
 
@@ -108,7 +109,7 @@ def _width(field: T.StructField, delimiter: str, is_first: bool) -> Column:
             quoted |= value.startswith("#")
         return F.octet_length(trimmed) + F.when(quoted, occurrences(value, '"') + 2).otherwise(0)
     if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
-        return F.when(value.isNotNull(), len("yyyy-MM-dd HH:mm:ss"))
+        return F.when(value.isNotNull(), len(TIMESTAMP_FORMAT))
     if isinstance(kind, T.DateType):
         return F.when(value.isNotNull(), len("yyyy-MM-dd"))
     if isinstance(kind, T.BinaryType):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedwright import storage
 from feedwright.formats import bundle
-from feedwright.frames import broadcast_if_small
+from feedwright.frames import as_lookup, broadcast_if_small
 from feedwright.functions.columns import day_key, matches, parse_day, total
 from feedwright.functions.names import bundle_members
 from feedwright.jobs import warehouse
@@ -190,8 +190,8 @@ def export_ownership_groups(
     own = closing.groupBy("obligor_id").agg(total("amount").alias("own_amount"))
     members = owners.join(own, "obligor_id", "left").fillna(0, "own_amount")
     # Summed and joined back rather than windowed, so that a group holding most obligors is still split among tasks.
-    groups = members.groupBy("top_id").agg(total("own_amount").alias("group_amount")).hint("rebalance")
-    report = members.join(groups, "top_id").select("obligor_id", "top_id", "depth", "own_amount", "group_amount")
+    groups = members.groupBy("top_id").agg(total("own_amount").alias("group_amount"))
+    report = members.join(as_lookup(groups), "top_id").select(*members.columns, "group_amount")
     manifest = deliver_rows(report, "feed_ownership_groups", output_folder(spark, out_dir, "outbox"), run_time)
     return delivered_rows(manifest, report.schema).drop("stem")
 

@@ -83,6 +83,6 @@ def _stop_before(kind_by_stem: dict[str, str], run_time: datetime) -> BeforeFile
 
     def stop(file_name: str) -> None:
         if file_name in names:
-            raise DeliveryError(f"the drill stops before {file_name}")
+            raise DeliveryError("this is a drill")
 
     return stop

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright import storage
-from feedwright.frames import as_schema
 from feedwright.functions.columns import total
 from feedwright.jobs import warehouse
 from feedwright.jobs.warehouse import RUN_TIME, output_folder
@@ -59,11 +58,11 @@ def stream_latest_reports(
 
 def stream_bundle_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Announce each bundle once, with its checksum checked, as soon as its four files are there."""
-    files = stream_table(spark, data_dir, "bundle_files", as_schema(FILE_COLUMNS))
+    files = stream_table(spark, data_dir, "bundle_files", FILE_COLUMNS)
     arrivals = BundleArrivals(files, output_folder(spark, out_dir, "arrivals"))
     arrivals.catch_up()
     return arrivals.read()
 
 
 def _exposures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "exposures", as_schema(warehouse.EXPOSURE_COLUMNS))
+    return stream_table(spark, data_dir, "exposures", warehouse.EXPOSURE_COLUMNS)

@@ -13,7 +13,7 @@ from feedwright.functions.columns import matches, parse_day
 from feedwright.plans.spec import FeedSpec
 from feedwright.session import new_folder, qualify
 from feedwright.sources.bundles import StoredBundle
-from feedwright.sources.catalog import register_tables
+from feedwright.sources.catalog import register_table
 from feedwright.sources.tables import read_table
 
 DATABASE = "db"
@@ -38,12 +38,13 @@ FILE_MEASURES = ("row_count", "data_total_records", "plain_bytes", "checksum")
 
 
 def exposures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "exposures")
+    return read_table(spark, data_dir, "exposures", EXPOSURE_COLUMNS)
 
 
 def use_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
     """Put the named tables of ``data_dir`` into the catalog, where the SQL of slices looks for them."""
-    register_tables(spark, data_dir, DATABASE, names)
+    for name in names:
+        register_table(spark, data_dir, DATABASE, name, EXPOSURE_COLUMNS if name == "exposures" else None)
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, *inside: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedwright import storage
-from feedwright.errors import DeliveryError, FeedError, SpecError
+from feedwright.errors import BundleError, DeliveryError, FeedError, SpecError
 from feedwright.formats import bundle, members
 from feedwright.formats.dialect import Dialect
 from feedwright.formats.text import Tally
@@ -73,7 +73,7 @@ def deliver(orders: DataFrame, run_time: datetime, before_file: BeforeFile | Non
     - ``failed``: see ``error``. The other orders go on.
 
     Control fields are read back from the target. ``before_file`` is called in the task with each file's name just
-    before it is written; by raising FeedError it stops that bundle there.
+    before it is written; by raising an exception it stops that bundle there.
     """
     with scratch_folder(orders.sparkSession, "work") as drafts:
 
@@ -113,6 +113,8 @@ def _deliver_one(
         status = KEPT
         tally = Tally.of(members.inflate(storage.read_chunks(stored.path(bundle.DATA))), order["legacy"])
     else:
+        if order["staged"] and not storage.is_folder(order["staged"]):
+            raise BundleError(f"the staged folder {order['staged']} is gone")
         parts = staged_parts(order["staged"]) if order["staged"] else []
         if not (order["allow_empty"] or has_text(parts)):
             return {"status": EMPTY, "row_count": 0}

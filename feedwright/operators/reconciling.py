@@ -4,20 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.errors import BundleError
+from feedwright.formats.dialect import STANDARD, Dialect
 from feedwright.functions.columns import named
 from feedwright.functions.encoding import as_delivered
 
 
-def differences(source: DataFrame, delivered: DataFrame) -> DataFrame:
+def differences(source: DataFrame, delivered: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
     """Each row whose count differs between the two, with the ``surplus`` of the delivery, negative if rows are lost.
 
     What the format cannot carry (outer blanks, empty as against null, fractions of a second) is no difference.
     """
-    balances = _signed(source, delivered).groupBy(*map(named, source.columns)).agg(F.sum("_sign").alias("surplus"))
-    return balances.where(F.col("surplus") != 0)
+    alike = _signed(source, delivered, dialect).groupBy(*map(named, source.columns))
+    return alike.agg(F.sum("_sign").alias("surplus")).where(F.col("surplus") != 0)
 
 
-def require_same_rows(source: DataFrame, delivered: DataFrame) -> None:
+def require_same_rows(source: DataFrame, delivered: DataFrame, dialect: Dialect = STANDARD) -> None:
     """Raise BundleError if the delivery differs from its source.
 
     The two are compared by row count and by a sum of 64-bit row hashes, which shuffles one row per task. Only if those
@@ -28,10 +29,11 @@ def require_same_rows(source: DataFrame, delivered: DataFrame) -> None:
     # The hash skips nulls, so where they stand is hashed too.
     hashed = F.xxhash64(*(part for name in source.columns for part in (named(name), named(name).isNull())))
     sign = F.col("_sign")
-    if any(_signed(source, delivered).agg(F.sum(sign), F.sum(hashed.cast("decimal(20,0)") * sign)).first()):
-        raise BundleError(f"the delivery differs from its source, as in {differences(source, delivered).first()}")
+    if any(_signed(source, delivered, dialect).agg(F.sum(sign), F.sum(hashed.cast("decimal(20,0)") * sign)).first()):
+        example = differences(source, delivered, dialect).first()
+        raise BundleError(f"the delivery differs from its source, as in {example}")
 
 
-def _signed(source: DataFrame, delivered: DataFrame) -> DataFrame:
-    expected = source.select(*map(as_delivered, source.schema), F.lit(-1).alias("_sign"))
+def _signed(source: DataFrame, delivered: DataFrame, dialect: Dialect) -> DataFrame:
+    expected = source.select(*(as_delivered(field, dialect) for field in source.schema), F.lit(-1).alias("_sign"))
     return expected.union(delivered.withColumn("_sign", F.lit(1)))

@@ -12,6 +12,7 @@ from datetime import datetime
 from typing import TypeVar
 
 from feedwright import storage
+from feedwright.errors import DeliveryError
 from feedwright.formats import bundle, members
 from feedwright.formats.text import Tally
 from feedwright.frames import Fields
@@ -44,7 +45,7 @@ def write_bundle(
     """Write ``content(kind)`` for each of the four files in turn, so that a failure never leaves a marker."""
     for kind in bundle.KINDS:
         if before_file:
-            before_file(bundle.file_name(stored.base, kind))
+            _ask(before_file, bundle.file_name(stored.base, kind))
         storage.with_retries(lambda kind=kind: storage.write(stored.path(kind), content(kind), drafts))
 
 
@@ -81,6 +82,13 @@ class Seal:
             yield members.index_member(marks, offset)
 
 
+def _ask(before_file: BeforeFile, file_name: str) -> None:
+    try:
+        before_file(file_name)
+    except Exception as error:
+        raise DeliveryError(f"stopped before {file_name}: {error}") from error
+
+
 def _packed_and_plain(part: str) -> Iterator[tuple[bytes, bytes]]:
     """A part's stored bytes and plain bytes, side by side in pieces of bounded size; either may be empty."""
     inflater = members.Inflater()

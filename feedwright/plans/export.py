@@ -1,15 +1,16 @@
 """Running configured feeds from their SQL to their bundles."""
 
+from collections import Counter
 from collections.abc import Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import partial
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
-from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from feedwright import storage
 from feedwright.errors import ColumnError, QueryError, SpecError
 from feedwright.formats import bundle
 from feedwright.frames import Fields, local_frame
@@ -19,12 +20,11 @@ from feedwright.operators.sealing import BeforeFile
 from feedwright.operators.staging import stage_rows
 from feedwright.plans.config import find_feed
 from feedwright.plans.spec import FeedSpec, Slice
-from feedwright.session import qualify
+from feedwright.session import concurrently, qualify
 from feedwright.sources.bundles import StoredBundle
 from feedwright.sources.catalog import run_query, scan_table, table_columns
 
 BAD_SPEC, BAD_QUERY, BAD_COLUMNS = "bad_spec", "bad_query", "bad_columns"
-CONCURRENT_SLICES = 8
 
 _STATUS_OF_ERROR = {
     SpecError: BAD_SPEC,
@@ -62,13 +62,21 @@ def export_feeds(
     elif slice_id is not None:
         raise SpecError("a slice id needs a feed name")
     chosen = [(feed, part) for feed in feeds for part in feed.slices(slice_id)]
+    claims = Counter(place for feed, part in chosen for place in _claimed_places(feed, part, run_time))
 
-    with ThreadPoolExecutor(CONCURRENT_SLICES) as pool:
-        staging = [
-            pool.submit(inheritable_thread_target(spark)(_stage_or_refuse), spark, feed, part, run_time, parameters)
-            for feed, part in chosen
-        ]
-    outcomes = [future.result() for future in staging]
+    def stage(feed: FeedSpec, part: Slice) -> Fields:
+        """The order for a slice, once it is staged, or else its status and error."""
+        names = dict(feed_name=feed.name, slice_id=part.slice_id, stem=part.stem)
+        try:
+            for place in _claimed_places(feed, part, run_time):
+                if claims[place] > 1:
+                    raise SpecError(f"another feed also writes {place}")
+            return names | _stage_slice(spark, feed, part, run_time, parameters)
+        except tuple(_STATUS_OF_ERROR) as error:
+            status = next(status for kind, status in _STATUS_OF_ERROR.items() if isinstance(error, kind))
+            return dict(names, status=status, error=" ".join(str(error).strip().split("\n")[:2]))
+
+    outcomes = concurrently(spark, (partial(stage, feed, part) for feed, part in chosen))
     orders = [outcome for outcome in outcomes if "error" not in outcome]
     refusals = [outcome for outcome in outcomes if "error" in outcome]
 
@@ -93,17 +101,19 @@ def select_slice(
     return rows, layout_fields(rows.schema, feed.text_dialect, described)
 
 
-def _stage_or_refuse(
+def _stage_slice(
     spark: SparkSession, feed: FeedSpec, part: Slice, run_time: datetime, parameters: Mapping[str, Any] | None
 ) -> Fields:
-    """The order for a slice, once it is staged, or else its status and error."""
-    names = dict(feed_name=feed.name, slice_id=part.slice_id, stem=part.stem)
-    try:
-        rows, layout = select_slice(spark, feed, part, parameters)
-        target, staged = qualify(spark, feed.feed_location), qualify(spark, feed.staging_folder(part, run_time))
-        if not StoredBundle(target, bundle.base_name(part.stem, run_time)).has(bundle.MARKER):
-            stage_rows(rows, staged, feed.text_dialect, feed.order_by)
-    except tuple(_STATUS_OF_ERROR) as error:
-        status = next(status for kind, status in _STATUS_OF_ERROR.items() if isinstance(error, kind))
-        return dict(names, status=status, error=" ".join(str(error).strip().split("\n")[:2]))
-    return dict(names, target=target, staged=staged, allow_empty=feed.allow_empty, **layout)
+    rows, layout = select_slice(spark, feed, part, parameters)
+    target, staged = qualify(spark, feed.feed_location), qualify(spark, feed.staging_folder(part, run_time))
+    if not StoredBundle(target, bundle.base_name(part.stem, run_time)).has(bundle.MARKER):
+        stage_rows(rows, staged, feed.text_dialect, feed.order_by)
+    return dict(target=target, staged=staged, allow_empty=feed.allow_empty, **layout)
+
+
+def _claimed_places(feed: FeedSpec, part: Slice, run_time: datetime) -> list[str]:
+    """Where a usable slice writes. Two feeds that shared such a place would deliver each other's rows."""
+    if feed.problem(part):
+        return []
+    base = bundle.base_name(part.stem, run_time)
+    return [feed.staging_folder(part, run_time), storage.join(feed.feed_location, base)]

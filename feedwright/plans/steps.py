@@ -7,7 +7,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,13 +43,16 @@ def extract(
     parameters: Mapping[str, Any] | None = None,
 ) -> list[Extract]:
     """Stage each stem of a slice id, or of the whole feed, and write its header file and DDL file."""
-    extracts = _extracts(spark, feed, slice_id, work_folder, run_time)
-    for places in extracts:
+
+    def write(places: Extract) -> Extract:
         rows, layout = select_slice(spark, feed, places.part, parameters)
         stage_rows(rows, places.staged, feed.text_dialect, feed.order_by)
         storage.write_text(places.header_file, layout["header"] + "\n")
         storage.write_text(places.ddl_file, layout["ddl"])
-    return extracts
+        return places
+
+    extracts = _extracts(spark, feed, slice_id, work_folder, run_time)
+    return concurrently(spark, (partial(write, places) for places in extracts))
 
 
 def package(
@@ -65,7 +68,8 @@ def publish(
 ) -> DataFrame:
     """Deliver the bundles that ``package`` left. The work folder is the caller's, and is left as it is."""
     extracts = _extracts(spark, feed, slice_id, work_folder, run_time)
-    return reduce(DataFrame.union, (publish_folder(spark, places.work, feed.feed_location) for places in extracts))
+    copying = (partial(publish_folder, spark, places.work, feed.feed_location) for places in extracts)
+    return reduce(DataFrame.union, concurrently(spark, copying))
 
 
 def _extracts(

@@ -19,7 +19,7 @@ The ``evidence`` for a record, from strong to weak:
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -27,10 +27,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedwright.errors import BundleError
-from feedwright.formats import members
+from feedwright.formats import bundle, members
 from feedwright.formats.dialect import MIXED, Dialect
-from feedwright.formats.text import Tally
-from feedwright.frames import Fields, expand_rows
+from feedwright.formats.text import Tally, record_blocks
+from feedwright.frames import Fields, as_lookup, expand_rows
+from feedwright.functions.columns import matches
 from feedwright.receiving.ledger import control_records
 from feedwright.receiving.records import parse_by_header
 from feedwright.receiving.verification import data_files
@@ -40,6 +41,7 @@ from feedwright.sources.gzipped import BLOCK_COLUMNS, cut_blocks
 
 NOT_GZIPPED, CUT_OFF, CORRUPT = "not_gzipped", "cut_off", "corrupt"
 SHORTENED, ALTERED, DOUBLED = "shortened", "altered", "doubled"
+CHECKSUM, INTACT, CORROBORATED, UNCONTRADICTED = "checksum", "intact", "corroborated", "uncontradicted"
 SECOND_COPY, CONTRADICTED = "second_copy", "contradicted"
 
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -65,22 +67,19 @@ def salvage(files: DataFrame, expected: Expectations, dialect: Dialect = MIXED)
     Both have ``stem``, ``run_rk``, ``record_no`` and ``damage``. The recovered go on with ``evidence`` and the typed
     columns, the withheld with the ``record`` and the ``reason``. Sound files are left to the ordinary load.
     """
-    data = data_files(files)
-    diagnoses = checkpoint(diagnose(files, dialect))
 
-    def records_of(chosen: DataFrame) -> DataFrame:
-        def unpack(file: Fields) -> Iterator[Fields]:
-            return cut_blocks(_Remains(file), dialect.legacy)
+    def unpack(file: Fields) -> Iterator[Fields]:
+        return cut_blocks(_Remains(file), dialect.legacy)
 
-        blocks = expand_rows(data.join(chosen.drop(*_FILE), "base").drop("base"), unpack, BLOCK_COLUMNS, BYTE_SOURCES)
+    def records_of(chosen: DataFrame) -> DataFrame:
+        blocks = expand_rows(data_files(files).drop("base").join(chosen, _FILE), unpack, BLOCK_COLUMNS, BYTE_SOURCES)
         return parse_by_header(blocks.hint("rebalance", *_FILE, "block_no"), expected.schema, expected.key, dialect)
 
-    records = checkpoint(records_of(diagnoses.where(F.col("damage").isNotNull())))
-    records = records.withColumn("copy_no", F.coalesce(F.expr("record_no DIV copy_length"), F.lit(0)))
-    in_doubt = diagnoses.where(F.col("evidence").isNull())
-    sound = diagnoses.where(F.col("evidence") == "checksum").join(in_doubt.select("stem"), "stem", "semi")
-    witnesses = records_of(sound).where(F.col("reason").isNull())
-    weighed = checkpoint(_cross_check(_mark_second_copies(records), witnesses, expected))
+    diagnoses = checkpoint(diagnose(files, dialect))
+    records = checkpoint(_mark_second_copies(records_of(diagnoses.where(F.col("damage").isNotNull()))))
+    in_doubt = diagnoses.where(F.col("evidence").isNull()).select("stem")
+    witnesses = records_of(diagnoses.where(F.col("evidence") == CHECKSUM).join(in_doubt, "stem", "semi"))
+    weighed = checkpoint(_cross_check(records, witnesses.where(F.col("reason").isNull()), expected))
 
     place = (*_FILE, "record_no", "damage")
     recovered = weighed.where(F.col("reason").isNull()).select(*place, "evidence", "values.*")
@@ -90,33 +89,28 @@ def salvage(files: DataFrame, expected: Expectations, dialect: Dialect = MIXED)
 def diagnose(files: DataFrame, dialect: Dialect = MIXED) -> DataFrame:
     """Per data file: its ``damage`` if any, and the ``evidence`` for all its records, null if they are in doubt.
 
-    ``copy_length`` is the number of records in each copy of a file that was written more than once.
+    ``copy_length`` is the number of records before the header comes again, null if it does not.
     """
-
-    def examine(file: Fields) -> Iterator[Fields]:
-        remains, tally, header_repeats, tail = _Remains(file), Tally(dialect.legacy), 0, b""
-        for chunk in remains:
-            text = tail + tally.add(chunk)
-            repeat = b"\n" + tally.first_line + b"\n"
-            header_repeats, tail = header_repeats + text.count(repeat), text[1 - len(repeat):]
-        copy_length = -(-tally.record_count // (header_repeats + 1)) if header_repeats else None
-        yield dict(fault=remains.fault, found=tally.checksum, line_count=tally.line_count, copy_length=copy_length or None)
-
+    claims = control_records(files, dialect).where(matches(F.col("checksum"), bundle.CONTROL_FIELDS["checksum"]))
     added = "fault string, found string, line_count bigint, copy_length bigint"
-    claims = control_records(files, dialect).select("base", "data_total_records", "checksum")
-    examined = expand_rows(data_files(files), examine, added, BYTE_SOURCES).join(claims, "base", "left")
-    differs = (F.col("found") != F.col("checksum")) & (F.length("checksum") == F.length("found"))
-    repeated = F.col("copy_length").isNotNull()
-    shorter = F.col("line_count") < F.col("data_total_records")
-    changed = differs & ~(shorter | repeated & (F.col("line_count") > F.col("data_total_records"))).eqNullSafe(True)
-    damage = F.coalesce("fault", F.when(differs & shorter, SHORTENED).when(changed, ALTERED).when(repeated, DOUBLED))
+    examined = expand_rows(data_files(files), partial(_examine, legacy=dialect.legacy), added, BYTE_SOURCES).join(
+        claims.select("base", "data_total_records", "checksum"), "base", "left"
+    )
+
+    differs, repeated = F.col("found") != F.col("checksum"), F.col("copy_length").isNotNull()
+    surplus_lines = F.zeroifnull(F.col("line_count") - F.col("data_total_records"))
+    explained = (surplus_lines < 0) | (repeated & (surplus_lines > 0))
+    damage = F.coalesce(
+        "fault",
+        F.when(differs & (surplus_lines < 0), SHORTENED).when(differs & ~explained, ALTERED).when(repeated, DOUBLED),
+    )
     evidence = (
-        F.when(F.col("found") == F.col("checksum"), "checksum")
-        .when(F.col("fault") == CUT_OFF, "intact")
-        .when((F.col("fault") == CORRUPT) | changed, None)
-        .otherwise("intact")
+        F.when(~differs, CHECKSUM)
+        .when(F.col("fault") == CUT_OFF, INTACT)
+        .when((F.col("fault") == CORRUPT) | (differs & ~explained), None)
+        .otherwise(INTACT)
     )
-    return examined.select("base", *_FILE, "copy_length", damage.alias("damage"), evidence.alias("evidence"))
+    return examined.select(*_FILE, "copy_length", damage.alias("damage"), evidence.alias("evidence"))
 
 
 class _Remains:
@@ -139,48 +133,54 @@ class _Remains:
             self.fault = CORRUPT
 
 
+def _examine(file: Fields, legacy: bool) -> Iterator[Fields]:
+    remains, tally, copy_length = _Remains(file), Tally(legacy), None
+    for records_before, block in record_blocks(map(tally.add, remains), legacy):
+        line_starts = (b"\n" if records_before else b" ") + block
+        repeat = line_starts.find(b"\n" + tally.first_line + b"\n")
+        if copy_length is None and repeat >= 0:
+            copy_length = records_before + Tally.of([block[:repeat]], legacy).record_count or None
+    yield dict(fault=remains.fault, found=tally.checksum, line_count=tally.line_count, copy_length=copy_length)
+
+
 def _mark_second_copies(records: DataFrame) -> DataFrame:
     """Keep each record only in the earliest copy that has it most often, so that the sender's own repeats stay."""
-    counts = records.where(F.col("copy_length").isNotNull()).groupBy(*_FILE, "record", "copy_no").count()
+    numbered = records.withColumn("copy_no", F.expr("record_no DIV copy_length"))
+    counts = numbered.where(F.col("copy_length").isNotNull()).groupBy(*_FILE, "record", "copy_no").count()
     best = counts.groupBy(*_FILE, "record").agg(F.min_by("copy_no", F.struct(-F.col("count"), "copy_no")).alias("best"))
     reason = F.coalesce("reason", F.when(F.col("copy_no") != F.col("best"), SECOND_COPY))
-    marked = records.join(best.hint("rebalance"), [*_FILE, "record"], "left").withColumn("reason", reason)
+    marked = numbered.join(as_lookup(best), [*_FILE, "record"], "left").withColumn("reason", reason)
     return marked.drop("copy_length", "copy_no", "best")
 
 
 def _cross_check(records: DataFrame, witnesses: DataFrame, expected: Expectations) -> DataFrame:
     """Weigh each record in doubt against the rest of its file and against the stem's sound deliveries."""
     values = F.col("values")
-    in_doubt = F.col("evidence").isNull() & F.col("reason").isNull()
-    own_values = F.struct(*(values[name].alias(name) for name in expected.schema.names if name not in expected.per_file))
-    lookups = {"key": values[expected.key], "own_values": own_values}
-    doubted = records.where(in_doubt).withColumns(lookups)
-    seen = witnesses.withColumns(lookups).select("stem", *lookups).distinct().withColumn("is_seen", F.lit(True))
-
-    # Null is spelled out, so that it counts as a value; a column that a header lacks says nothing about a key.
-    usual = doubted.groupBy(*_FILE).agg(
-        F.array(*(F.mode(_spelled(values[name]), deterministic=True) for name in expected.per_file)).alias("usual")
-    )
-    known = F.col("own_values")
-    settled = seen.groupBy("stem", "key").agg(
-        F.array(
-            *(F.when(F.min(known[name]) == F.max(known[name]), _spelled(F.min(known[name]))) for name in expected.per_key)
-        ).alias("settled")
-    )
-    conflicts = [_spelled(values[name]) != F.col("usual")[place] for place, name in enumerate(expected.per_file)]
-    conflicts += [
-        values[name].isNotNull() & (_spelled(values[name]) != F.col("settled")[place])
-        for place, name in enumerate(expected.per_key)
-    ]
-    weighed = (
-        doubted.join(usual.hint("rebalance"), _FILE, "left")
-        .join(settled.hint("rebalance"), ["stem", "key"], "left")
-        .join(seen.hint("rebalance"), ["stem", *lookups], "left")
-        .withColumn("reason", F.when(reduce(or_, conflicts, F.lit(False)), CONTRADICTED))
-        .withColumn("evidence", F.when(F.col("is_seen"), "corroborated").otherwise("uncontradicted"))
-    )
-    return records.where(~in_doubt).unionByName(weighed.select(*records.columns))
+    lasting = (values[name].alias(name) for name in expected.schema.names if name not in expected.per_file)
+    lookup_keys = {"key": values[expected.key], "lasting": F.struct(*lasting)}
+    seen = witnesses.withColumns(lookup_keys).select("stem", *lookup_keys, F.lit(True).alias("is_seen")).distinct()
 
-
-def _spelled(value: Column) -> Column:
-    return F.coalesce(value.cast("string"), F.lit(""))
+    in_doubt = F.col("evidence").isNull() & F.col("reason").isNull()
+    doubted = records.where(in_doubt)
+    weighed = doubted.withColumns(lookup_keys).join(as_lookup(seen), ["stem", *lookup_keys], "left")
+    conflicts = [F.lit(False)]
+    if expected.per_file:
+        commonest = (F.mode(values[name], deterministic=True).alias(name) for name in expected.per_file)
+        usual = doubted.groupBy(*_FILE).agg(F.struct(*commonest).alias("usual"))
+        weighed = weighed.join(as_lookup(usual), _FILE, "left")
+        conflicts += [values[name] != F.col("usual")[name] for name in expected.per_file]
+    if expected.per_key:
+        agreed = (_sole_value(F.col("lasting")[name]).alias(name) for name in expected.per_key)
+        settled = seen.groupBy("stem", "key").agg(F.struct(*agreed).alias("settled"))
+        weighed = weighed.join(as_lookup(settled), ["stem", "key"], "left")
+        conflicts += [values[name] != F.col("settled")[name] for name in expected.per_key]
+
+    verdicts = {
+        "reason": F.when(reduce(or_, conflicts), CONTRADICTED),
+        "evidence": F.when(F.col("is_seen"), CORROBORATED).otherwise(UNCONTRADICTED),
+    }
+    return records.where(~in_doubt).union(weighed.withColumns(verdicts).select(*records.columns))
+
+
+def _sole_value(value: Column) -> Column:
+    return F.when(F.min(value) == F.max(value), F.min(value))

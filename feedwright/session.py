@@ -3,14 +3,18 @@
 import os
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwright import storage
 from feedwright.errors import SpecError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+CONCURRENT_JOBS = 8
 
 # Joins on a dominant key and writes of a dominant slice count on adaptive execution to split the large partition.
 DEFAULT_SETTINGS = {
@@ -20,12 +24,21 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+Result = TypeVar("Result")
+
 
 def build_session(app_name: str = "feedwright", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for. Any other session gives the same results."""
     return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions side by side, in the caller's job group, so that small ones fill the cluster."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in running]
+
+
 def qualify(spark: SparkSession, location: str | os.PathLike) -> str:
     """Spell out the file system of a bare path, so that Spark and the tasks' own file access agree on it."""
     location = os.fspath(location).rstrip("/")

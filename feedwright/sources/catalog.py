@@ -1,7 +1,7 @@
 """The catalog side of a feed: its tables, and the SQL of its slices."""
 
 import threading
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import takewhile
 from typing import Any
@@ -16,6 +16,7 @@ from feedwright.functions.columns import quoted_name
 from feedwright.session import new_folder, qualify, scratch_folder
 from feedwright.sources.tables import table_location
 
+_PARTITION_SECTION = "# Partition Information"
 _REGISTERED_FROM = "feedwright.registered_from"
 _registering = threading.Lock()
 
@@ -52,17 +53,25 @@ def table_columns(spark: SparkSession, database: str, table: str) -> list[tuple[
     return [(row.col_name, row.data_type) for row in takewhile(lambda row: row.data_type, described)]
 
 
-def register_tables(spark: SparkSession, data_dir: str, database: str, names: Iterable[str]) -> None:
-    """Make the Parquet tables of a folder known as external tables of ``database``; no data is copied.
+def register_table(spark: SparkSession, data_dir: str, database: str, name: str, columns: str | None = None) -> None:
+    """Make a Parquet table of a folder known as an external table of ``database``; no data is copied.
 
     An entry made by an earlier call is pointed at the new folder. Anyone else's table of that name is an error.
     """
+    table, location = qualified_name(database, name), qualify(spark, table_location(data_dir, name))
     with _registering:
         if not spark.catalog.databaseExists(database):
             home = sql_string(new_folder(spark, database))
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(database)} LOCATION {home}")
-        for name in names:
-            _register(spark, qualified_name(database, name), qualify(spark, table_location(data_dir, name)))
+        if _registered_from(spark, table) != location:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+            spark.sql(
+                f"CREATE TABLE {table} {f'({columns})' if columns else ''} USING parquet"
+                f" LOCATION {sql_string(location)} TBLPROPERTIES ('{_REGISTERED_FROM}' = {sql_string(location)})"
+            )
+        if any(row.col_name == _PARTITION_SECTION for row in spark.sql(f"DESCRIBE TABLE {table}").collect()):
+            spark.catalog.recoverPartitions(table)
+        spark.catalog.refreshTable(table)
 
 
 @contextmanager
@@ -88,19 +97,13 @@ def scratch_table(
             spark.sql(f"DROP TABLE {name}")
 
 
-def _register(spark: SparkSession, table: str, location: str) -> None:
-    if spark.catalog.tableExists(table):
-        registered_from = dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect()).get(_REGISTERED_FROM)
-        if registered_from is None:
-            raise SpecError(f"the catalog already has a table {table} of its own")
-        if registered_from == location:
-            spark.catalog.refreshTable(table)
-            return
-        spark.sql(f"DROP TABLE {table}")
-    spark.sql(
-        f"CREATE TABLE {table} USING parquet LOCATION {sql_string(location)}"
-        f" TBLPROPERTIES ({sql_string(_REGISTERED_FROM)} = {sql_string(location)})"
-    )
+def _registered_from(spark: SparkSession, table: str) -> str | None:
+    if not spark.catalog.tableExists(table):
+        return None
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
+    if _REGISTERED_FROM not in properties:
+        raise SpecError(f"the catalog already has a table {table} of its own")
+    return properties[_REGISTERED_FROM]
 
 
 @contextmanager

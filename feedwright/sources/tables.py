@@ -4,7 +4,6 @@ import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from feedwright import storage
 from feedwright.session import qualify
@@ -16,16 +15,18 @@ def table_location(data_dir: str | os.PathLike, name: str) -> str:
     return storage.join(os.fspath(data_dir), f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_location(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, columns: str | None = None) -> DataFrame:
+    """Declaring ``columns`` keeps Spark from guessing the type of a partition column from its folders' names."""
+    reader = spark.read.schema(columns) if columns else spark.read
+    return reader.parquet(table_location(data_dir, name))
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, schema: StructType, batch_bytes: int = STREAM_BATCH_BYTES
+    spark: SparkSession, data_dir: str, name: str, columns: str, batch_bytes: int = STREAM_BATCH_BYTES
 ) -> DataFrame:
     """The table's present and future files as a stream. A backlog is worked off in batches of ``batch_bytes``."""
     location = qualify(spark, table_location(data_dir, name))
     if storage.is_file(location):
         # A file stream takes a folder or a pattern, but not the name of a file.
         location = re.sub(r"(.)\Z", r"[\1]", location)
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(location)
+    return spark.readStream.schema(columns).option("maxBytesPerTrigger", batch_bytes).parquet(location)

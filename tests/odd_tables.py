@@ -14,7 +14,8 @@ from tests.plain import file_rows, make_bundle
 TEXTS = [
     None, "", " ", "\n", "NULL", "plain", "  padded\t", "a|b", "a||b", "a,b", "a\tb", "tab\t", "line\n", "\nline",
     'say "hi"', '"', '"lead', "back\\slash", 'mixed\\"up\\', "cr\rlf\r\nend", "two\n\n17|4|lines", "#hash", " #hash",
-    " kept ", "é日本🧾", "🧾 first", "\x01edge\x1f", "nul\0inside", " next\u0085", 'long "text"|\n' * 4000,
+    "\xa0kept\xa0", "é日本🧾", "🧾 first", "\x01edge\x1f", "nul\0inside", "\u2028next\x85",
+    'long "text"|\n' * 4000,
 ]
 UNITS = ["sales", "sales", "analytics", "de", "ds", "retail", None, "", "Sales", " de", "ds/lab", "ds\n", "x' OR '1'='1"]
 DAYS = [
