@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 BATCH_BYTES = 8 << 20
 BATCH_ROWS = 10_000
 BROADCAST_ROWS = 200_000
+TASKS_PER_CORE = 2
 
 Fields = Mapping[str, Any]
 
@@ -21,11 +22,24 @@ def as_schema(schema: StructType | str) -> StructType:
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Fields], schema: StructType | str) -> DataFrame:
-    """A DataFrame of a few rows of settings or locations; a missing field is null."""
+    """A DataFrame of a few rows; a missing field is null."""
     schema = as_schema(schema)
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
+def work_frame(spark: SparkSession, rows: Iterable[Fields], schema: StructType | str) -> DataFrame:
+    """A DataFrame of rows that each stand for much work, such as a bundle to seal or a stretch of a file to read.
+
+    Each row gets a task of its own unless there are very many. The optimizer is told no size, so it never takes what
+    grows out of these few rows for small enough to broadcast.
+    """
+    rows, context = list(rows), spark.sparkContext
+    task_count = max(min(len(rows), TASKS_PER_CORE * context.defaultParallelism), 1)
+    # Neighbours tend to be alike in size, so they are dealt to different tasks.
+    dealt = [row for hand in range(task_count) for row in rows[hand::task_count]]
+    return spark.createDataFrame(context.parallelize(dealt, task_count), as_schema(schema), verifySchema=False)
+
+
 def map_partitions(
     frame: DataFrame, work: Callable[[Iterator[Fields]], Iterable[Fields]], schema: StructType | str
 ) -> DataFrame:

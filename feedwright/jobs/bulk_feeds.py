@@ -11,7 +11,8 @@ from feedwright.frames import as_lookup, broadcast_if_small
 from feedwright.functions.columns import day_key, matches, parse_day, total
 from feedwright.functions.names import bundle_members
 from feedwright.jobs import warehouse
-from feedwright.jobs.warehouse import RUN_TIME, business_day, exposures, has_proper_unit, output_folder, unit_stem
+from feedwright.jobs.warehouse import RUN_TIME, business_day, exposures, has_proper_unit, output_folder, unit_slices
+from feedwright.operators.batch_table import store_report
 from feedwright.operators.changes import daily_changes
 from feedwright.operators.ownership import ultimate_owners
 from feedwright.operators.profiling import sample_keys
@@ -35,7 +36,8 @@ DUE_AFTER = timedelta(days=1, hours=4, minutes=43)
 
 def stage_rule_slices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stage the possibly overlapping slices of slice_rules, and read their rows back from the staged files."""
-    slices = encode_slices(assign_by_rules(exposures(spark, data_dir), read_table(spark, data_dir, "slice_rules")))
+    rules = read_table(spark, data_dir, "slice_rules")
+    slices = encode_slices(assign_by_rules(exposures(spark, data_dir), rules))
     folders = stage_slices(slices, output_folder(spark, out_dir, "staging"))
     return read_staged(folders, slices.schema).select("stem", "exposure_id", "amount", "dep", "day_rk")
 
@@ -57,7 +59,7 @@ def export_units_in_order(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Deliver a bundle per unit whose bytes and checksum are the same on every rerun."""
-    slices = encode_slices(assign(exposures(spark, data_dir), unit_stem()), order_by=["exposure_id"])
+    slices = encode_slices(unit_slices(spark, data_dir), order_by=["exposure_id"])
     manifest = deliver_slices(slices, output_folder(spark, out_dir, "outbox"), run_time)
     return manifest.select("stem", *warehouse.FILE_MEASURES)
 
@@ -85,7 +87,7 @@ def export_units_to_store(
     """
     prefix = f"store-{account_id}"
     root = output_folder(spark, out_dir, prefix)
-    slices, target = encode_slices(assign(exposures(spark, data_dir), unit_stem())), storage.join(root, "outbox")
+    slices, target = encode_slices(unit_slices(spark, data_dir)), storage.join(root, "outbox")
     manifest = deliver_slices(slices, target, run_time, staging_root=storage.join(root, "work"))
     checks = verify_bundles(read_folder(spark, target)).select("base", (F.col("status") == OK).alias("verified"))
     object_key = F.concat(F.lit(f"{prefix}/outbox/"), "data_filename").alias("object_key")
@@ -140,7 +142,7 @@ def backfill_history(
     rows, root = exposures(spark, data_dir), output_folder(spark, out_dir)
     reason = F.when(has_proper_unit(), "bad_day_rk").otherwise("bad_dep")
     set_aside = rows.where(_daily_stem().isNull()).withColumn("reason", reason)
-    set_aside.hint("rebalance").write.parquet(storage.join(root, "set_aside"), mode="overwrite")
+    store_report(set_aside.hint("rebalance"), storage.join(root, "set_aside"))
 
     dep, day_rk = (F.split("stem", "_")[place] for place in (1, 2))
     target = storage.join(root, "outbox")

@@ -11,6 +11,7 @@ from feedwright.formats import bundle
 from feedwright.frames import as_schema
 from feedwright.functions.names import bundle_members, delivery_step
 from feedwright.jobs.warehouse import EXPOSURE_COLUMNS, output_folder
+from feedwright.operators.batch_table import store_report
 from feedwright.operators.publishing import publish_archive, with_file_md5
 from feedwright.receiving import inventory, layouts, verification
 from feedwright.receiving.ledger import ControlLedger
@@ -18,7 +19,6 @@ from feedwright.receiving.loading import BundleLoader, LatestState
 from feedwright.receiving.redelivery import compare_redeliveries
 from feedwright.receiving.repair import reissue_legacy_bundles
 from feedwright.receiving.salvage import Expectations, salvage
-from feedwright.session import saved
 from feedwright.sources.files import list_folder
 from feedwright.sources.tables import read_table
 
@@ -47,9 +47,9 @@ def find_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def verify_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check every data file against its control file. The verdicts are stored, and the rejected listed apart."""
     root = output_folder(spark, out_dir)
-    verdicts = saved(verification.verify_bundles(_bundle_files(spark, data_dir)), storage.join(root, "verdicts"))
+    verdicts = store_report(verification.verify_bundles(_bundle_files(spark, data_dir)), storage.join(root, "verdicts"))
     rejected = verdicts.where(F.col("status") != verification.OK).select("base", "status")
-    rejected.write.parquet(storage.join(root, "rejected"), mode="overwrite")
+    store_report(rejected, storage.join(root, "rejected"))
     return verdicts
 
 
@@ -111,7 +111,7 @@ def salvage_damaged_files(spark: SparkSession, data_dir: str, out_dir: str | Non
     schema = _position_columns(*per_key, "amount", "updated_ts", *per_file)
     expected = Expectations(schema, "exposure_id", per_file, per_key)
     recovered, withheld = salvage(_bundle_files(spark, data_dir), expected)
-    withheld.write.parquet(output_folder(spark, out_dir, "withheld"), mode="overwrite")
+    store_report(withheld, output_folder(spark, out_dir, "withheld"))
     return recovered
 
 

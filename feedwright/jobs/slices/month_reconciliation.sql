@@ -20,9 +20,12 @@ entries AS (
 ),
 -- A pair with a huge surplus is cut into lots, which are shared among tasks before they are written out.
 lots AS (
-  SELECT /*+ REBALANCE */ section, exposure_id, amount, least(copies - done, 10000) AS copies
+  SELECT * FROM entries WHERE copies <= 10000
+  UNION ALL
+  SELECT /*+ REPARTITION(1000) */ section, exposure_id, amount, least(copies - done, 10000)
   FROM entries
   LATERAL VIEW explode(sequence(0, copies - 1, 10000)) AS done
+  WHERE copies > 10000
 )
 SELECT section, exposure_id, amount
 FROM lots

@@ -9,6 +9,7 @@ from feedwright import storage
 from feedwright.frames import as_schema
 from feedwright.jobs.warehouse import EXPOSURE_COLUMNS, RUN_TIME, output_folder
 from feedwright.operators import packaging, staged_text
+from feedwright.operators.batch_table import store_report
 from feedwright.operators.delivery import in_target
 from feedwright.sources.tables import read_table
 
@@ -27,9 +28,9 @@ def scan_staged_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Read the staged records as typed rows. Damaged records and folders without data are written to reports."""
     files, root = _staged_files(spark, data_dir), output_folder(spark, out_dir)
     good, bad = staged_text.scan_staged(files, as_schema(EXPOSURE_COLUMNS))
-    bad.write.parquet(storage.join(root, "quarantine"), mode="overwrite")
+    store_report(bad, storage.join(root, "quarantine"))
     without_data = staged_text.count_data_files(files).where(F.col("file_count") == 0).select("folder")
-    without_data.write.parquet(storage.join(root, "folders_without_data"), mode="overwrite")
+    store_report(without_data, storage.join(root, "folders_without_data"))
     return good
 
 

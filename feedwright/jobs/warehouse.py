@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedwright import storage
 from feedwright.formats import bundle
 from feedwright.functions.columns import matches, parse_day
+from feedwright.operators.slicing import assign
 from feedwright.plans.spec import FeedSpec
 from feedwright.session import new_folder, qualify
 from feedwright.sources.bundles import StoredBundle
@@ -99,6 +100,6 @@ def business_day() -> Column:
     return parse_day(F.col("day_rk"))
 
 
-def unit_stem() -> Column:
-    """``feed_<dep>``, or null for a row without a proper unit."""
-    return F.when(has_proper_unit(), F.concat(F.lit("feed_"), "dep"))
+def unit_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exposures of each proper unit, assigned to the slice ``feed_<dep>``."""
+    return assign(exposures(spark, data_dir).where(has_proper_unit()), F.concat(F.lit("feed_"), "dep"))

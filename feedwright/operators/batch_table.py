@@ -85,6 +85,13 @@ class BatchTable:
         return commits[max((place for place, commit in enumerate(commits) if commit.mode == _REPLACE), default=0):]
 
 
+def store_report(report: DataFrame, folder: str) -> DataFrame:
+    """Make ``report`` the current content of the table in ``folder``, beside earlier ones, and return it as stored."""
+    table = BatchTable(report.sparkSession, folder, report.schema)
+    table.replace(report)
+    return table.read()
+
+
 class UpsertTable:
     """A table with one row per key, where ``combine`` reduces any rows of a key, in any order, to that one.
 
@@ -100,9 +107,6 @@ class UpsertTable:
         rows = self._batches.read(live)
         return self._combine(rows) if len(live) > 1 else rows
 
-    def has_batch(self, batch_no: int) -> bool:
-        return batch_no <= self._batches.last_batch_no()
-
     def upsert(self, changes: DataFrame, batch_no: int | None = None) -> None:
         if len(self._batches.live_batch_nos()) < self._max_batches:
             self._batches.append(self._combine(changes), batch_no)

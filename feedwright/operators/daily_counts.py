@@ -13,6 +13,7 @@ from feedwright.functions.columns import day_key, each_day
 
 WEEK, WORKDAYS = 7, 5
 WEEKS_COMPARED = 3
+LEVEL_DAYS = 3
 LOW_SHARE, HIGH_SHARE = 0.5, 1.5
 
 
@@ -44,9 +45,8 @@ def check_volumes(rows: DataFrame, first_day: date, last_day: date) -> DataFrame
 def forecast_volumes(rows: DataFrame, first_day: date, last_known_day: date, horizon_days: int = WEEK) -> DataFrame:
     """``predicted_rows`` beside ``actual_rows`` for the days after ``last_known_day``, learnt from those up to it.
 
-    Each unit has its own week: some rest at weekends and some do not. A weekday's typical count lies halfway between
-    its own median and that of all workdays, or all weekend days, because a few weeks give each weekday few values.
-    It is then moved halfway towards the unit's level in the last known week. Medians keep outages and replays out.
+    Some units rest at weekends and some do not, so each has a typical count for workdays and one for weekend days.
+    These are moved halfway towards the unit's level of the last few days. Medians keep outages and replays out.
     """
     known_days = (last_known_day - first_day).days + 1
     series = daily_series(rows, first_day, last_known_day + timedelta(days=horizon_days))
@@ -54,10 +54,9 @@ def forecast_volumes(rows: DataFrame, first_day: date, last_known_day: date, hor
 
     offset = F.col("offset")
     known = F.when(offset < known_days, F.col("row_count"))
-    weekday = (offset + first_day.weekday()) % WEEK
-    own, alike = (F.median(known).over(Window.partitionBy("dep", kind)) for kind in (weekday, weekday >= WORKDAYS))
-    typical = days.withColumn("typical", F.coalesce((own + alike) / 2, alike, F.lit(0.0)))
-    lately = F.when(offset >= known_days - WEEK, F.try_divide(known, "typical"))
+    is_weekend = (offset + first_day.weekday()) % WEEK >= WORKDAYS
+    typical = days.withColumn("typical", F.zeroifnull(F.median(known).over(Window.partitionBy("dep", is_weekend))))
+    lately = F.when(offset >= known_days - LEVEL_DAYS, F.try_divide(known, "typical"))
     level = F.coalesce(F.median(lately).over(Window.partitionBy("dep")), F.lit(1.0))
     predicted = typical.withColumn("predicted_rows", F.col("typical") * (1 + level) / 2).where(offset >= known_days)
     return predicted.select("dep", "day_rk", F.col("row_count").alias("actual_rows"), "predicted_rows")

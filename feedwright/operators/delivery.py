@@ -95,11 +95,10 @@ def in_target() -> Column:
 
 def require_success(manifest: DataFrame) -> DataFrame:
     """The manifest, unless a slice with rows is missing from the target."""
-    failures = manifest.where(F.col("error").isNotNull())
-    failure_count = failures.count()
-    if failure_count:
-        quoted = "; ".join(f"{row.stem}: {row.status}, {row.error}" for row in failures.take(_FAILURES_QUOTED))
-        raise DeliveryError(f"{failure_count} not delivered. {quoted}")
+    failures = manifest.where(F.col("error").isNotNull()).orderBy("stem").take(_FAILURES_QUOTED)
+    if failures:
+        quoted = "; ".join(f"{row.stem}: {row.status}, {row.error}" for row in failures)
+        raise DeliveryError(f"some slices were not delivered, among them {quoted}")
     return manifest
 
 

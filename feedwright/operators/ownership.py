@@ -1,8 +1,8 @@
 """Finding the top of each chain of owners, however deep, and whether or not it ends in a circle.
 
-This is pointer jumping (Wyllie, 1979): in each pass a node adopts the target of its target, so a chain of depth d
-takes about log2(d) joins instead of d. Every pass is written to the shared folder, which cuts the lineage, survives
-lost executors and tells the optimizer the true sizes. Nodes that have reached their top are not written again.
+This is pointer jumping (Wyllie, 1979): a node adopts the target of its target, so its reach multiplies in each pass
+and the number of passes is logarithmic in the depth. Every pass is written to the shared folder, which cuts the
+lineage, survives lost executors and tells the optimizer the true sizes. Finished nodes are not written again.
 """
 
 from functools import reduce
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from feedwright import storage
 from feedwright.session import checkpoint, saved, scratch_folder
 
+JUMPS_PER_PASS = 3
+
 
 def ultimate_owners(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     """``key``, ``top_id`` and ``depth`` for each node; keys must be unique and not null.
@@ -57,19 +59,21 @@ def _jump(links: DataFrame, folder: str) -> DataFrame:
 
 
 def _advance(walking: DataFrame, everyone: DataFrame) -> DataFrame:
-    """Join two stretches of a walk. ``least`` is the smallest key on a stretch, its end not included.
+    """Append further stretches to each walk. ``least`` is the smallest key on a stretch, its end not included.
 
-    If both stretches have the same least key, the walk met it twice, so it is the smallest on a circle. Both sides
-    of the join are plain shuffles, which lets adaptive execution split the partition of a dominant owner.
+    If a walk and its next stretch have the same least key, that key was met twice, so it is the smallest on a circle.
+    Both sides of each join are plain shuffles, which lets adaptive execution split the partition of a dominant owner.
     """
     onward = everyone.select(F.col("node").alias("target"), F.struct("*").alias("onward"))
-    closed = ~F.col("onward.done") & (F.col("least") == F.col("onward.least"))
-    return walking.join(onward, "target").select(
-        "node",
-        "parent",
-        F.when(closed, F.col("least")).otherwise(F.col("onward.target")).alias("target"),
-        (F.col("steps") + F.col("onward.steps")).alias("steps"),
-        F.least("least", "onward.least").alias("least"),
-        (closed | F.col("onward.done")).alias("done"),
-        (closed | F.col("onward.circular")).alias("circular"),
-    )
+    done = F.col("done")
+    closed = ~done & ~F.col("onward.done") & (F.col("least") == F.col("onward.least"))
+    extended = {
+        "target": F.when(done, F.col("target")).when(closed, F.col("least")).otherwise(F.col("onward.target")),
+        "steps": F.col("steps") + F.when(done, 0).otherwise(F.col("onward.steps")),
+        "least": F.least("least", "onward.least"),
+        "done": done | closed | F.col("onward.done"),
+        "circular": F.col("circular") | closed | F.col("onward.circular"),
+    }
+    for _ in range(JUMPS_PER_PASS):
+        walking = walking.join(onward, "target").withColumns(extended).select(*walking.columns)
+    return walking

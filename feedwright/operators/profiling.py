@@ -39,8 +39,11 @@ def profile_text(rows: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
 
 def content_digests(rows: DataFrame, keys: Sequence[str], dialect: Dialect = STANDARD) -> DataFrame:
     """Per group, a fingerprint of its records that ignores their order: the sum of 60 bits of each one's MD5."""
-    number = F.conv(F.md5(encode_record(rows.schema, dialect)).substr(1, 15), 16, 10).cast("decimal(28,0)")
-    return rows.groupBy(*keys).agg(F.count("*").alias("row_count"), F.sum(number).cast("string").alias("digest"))
+    number = F.conv(F.md5(encode_record(rows.schema, dialect)).substr(1, 15), 16, 10).cast("bigint")
+    # A decimal sum evaluates its argument twice, so the number is made to come out of a generator.
+    numbered = rows.select(*keys, F.explode(F.array(number)).alias("_number"))
+    digest = F.sum(F.col("_number").cast("decimal(28,0)")).cast("string")
+    return numbered.groupBy(*keys).agg(F.count("*").alias("row_count"), digest.alias("digest"))
 
 
 def estimate_sizes(rows: DataFrame, keys: Sequence[str], delimiter: str = STANDARD.delimiter) -> DataFrame:

@@ -15,6 +15,7 @@ from feedwright.functions.encoding import encode_record
 from feedwright.operators.ordering import sort_evenly, with_positions
 
 STEM = "_stem"
+GATHER_LANES = 8
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,7 @@ def encode_slices(
     would be tiny. Either way a large slice is still divided among many tasks.
     """
     if not order_by:
-        return render(assigned.hint("rebalance", STEM) if gather else assigned, dialect)
+        return render(_gathered(assigned) if gather else assigned, dialect)
     slices = render(assigned, dialect, keys=order_by)
     return replace(slices, records=sort_evenly(slices.records))
 
@@ -77,3 +78,9 @@ def split_into_volumes(
         "stem", F.concat(F.lit(f"{stem}_v"), F.lpad(F.col("volume").cast("string"), digits, "0"))
     )
     return replace(whole, records=records.sortWithinPartitions("stem", "position"))
+
+
+def _gathered(assigned: DataFrame) -> DataFrame:
+    """A slice travels in a few lanes, by the task it comes from. Adaptive execution splits a large lane further."""
+    in_lanes = assigned.withColumn("_lane", F.pmod(F.spark_partition_id(), F.lit(GATHER_LANES)))
+    return in_lanes.hint("rebalance", STEM, "_lane").drop("_lane")

@@ -3,6 +3,7 @@
 A staged folder is output of Spark's writer in overwrite mode: staging a slice again replaces all of it.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
@@ -11,14 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedwright import storage
+from feedwright.errors import SpecError
 from feedwright.formats import members
 from feedwright.formats.dialect import STANDARD, Dialect
-from feedwright.frames import as_schema, local_frame
+from feedwright.frames import as_schema, work_frame
 from feedwright.operators.slicing import STEM, Slices, assign, encode_slices
 from feedwright.session import qualify
 from feedwright.sources.catalog import scratch_table, sql_string
 from feedwright.sources.files import list_files
-from feedwright.sources.gzipped import block_records, measure_files, read_rows, text_blocks
+from feedwright.sources.gzipped import block_records, block_rows, measure_files, text_blocks
 
 # Static overwriting also clears a slice that has become empty, which the dynamic mode would leave in place.
 _WRITE_OPTIONS = {
@@ -27,19 +29,22 @@ _WRITE_OPTIONS = {
     "partitionOverwriteMode": "static",
 }
 _STEM_FOLDER = "stem="
+_STAGED_ENTRY = re.compile(rf"part-.*\.(txt\.gz|csv)|{_STEM_FOLDER}.*|_.*|\..*\.crc|\.spark-staging-.*", re.DOTALL)
 
 
 def stage_rows(rows: DataFrame, folder: str, dialect: Dialect = STANDARD, order_by: Sequence[str] = ()) -> None:
     """Stage one slice in ``folder``. Without ``order_by``, an order that the rows already have is kept."""
     encoded = encode_slices(assign(_with_distinct_names(rows), F.lit("")), dialect, order_by=order_by)
-    encoded.records.select("record").write.options(**_WRITE_OPTIONS).mode("overwrite").text(folder)
+    writer = encoded.records.select("record").write.options(**_WRITE_OPTIONS)
+    writer.mode("overwrite").text(_replaceable(rows.sparkSession, folder))
 
 
 def stage_slices(slices: Slices, folder: str) -> DataFrame:
     """Stage all slices by one write, each in a folder of its own under ``folder``, and return those folders."""
+    spark = slices.records.sparkSession
     writer = slices.records.select("stem", "record").write.options(**_WRITE_OPTIONS)
-    writer.partitionBy("stem").mode("overwrite").text(folder)
-    return staged_slices(slices.records.sparkSession, folder)
+    writer.partitionBy("stem").mode("overwrite").text(_replaceable(spark, folder))
+    return staged_slices(spark, folder)
 
 
 def stage_slices_at(slices: Slices, folders: Mapping[str, str]) -> DataFrame:
@@ -49,7 +54,7 @@ def stage_slices_at(slices: Slices, folders: Mapping[str, str]) -> DataFrame:
     touches nothing that lies beside them.
     """
     spark = slices.records.sparkSession
-    folders = {stem: qualify(spark, folder) for stem, folder in folders.items()}
+    folders = {stem: _replaceable(spark, folder) for stem, folder in folders.items()}
     if folders:
         with scratch_table(spark, as_schema("record string, stem string"), ["stem"], "text", _WRITE_OPTIONS) as table:
             partitions = (
@@ -69,13 +74,12 @@ def staged_slices(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_staged(folders: DataFrame, schema: StructType, dialect: Dialect = STANDARD) -> DataFrame:
     """The typed rows in staged folders, each after its ``stem``."""
-    return read_rows(_parts(folders).select("stem", "path"), schema, dialect, has_header=False)
+    return block_rows(_blocks(folders, dialect), schema, dialect, has_header=False)
 
 
 def read_staged_records(folders: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
     """``stem`` and the exact text of each ``record`` in staged folders."""
-    blocks = text_blocks(_parts(folders).select("stem", "path"), dialect.legacy)
-    return block_records(blocks, dialect.legacy).select("stem", "record")
+    return block_records(_blocks(folders, dialect), dialect.legacy).select("stem", "record")
 
 
 def measure_staged(folders: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
@@ -92,7 +96,7 @@ def measure_staged(folders: DataFrame, dialect: Dialect = STANDARD) -> DataFrame
 def staged_folders(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """Rows of ``stem`` and ``staged`` folder, as the functions of this module take and return them."""
     rows = ({"stem": stem, "staged": folder} for stem, folder in folders.items())
-    return local_frame(spark, rows, "stem string, staged string")
+    return work_frame(spark, rows, "stem string, staged string")
 
 
 def _parts(folders: DataFrame) -> DataFrame:
@@ -100,6 +104,19 @@ def _parts(folders: DataFrame) -> DataFrame:
     return files.where(F.col("file_name").startswith("part-"))
 
 
+def _blocks(folders: DataFrame, dialect: Dialect) -> DataFrame:
+    return text_blocks(_parts(folders).select("stem", "path"), dialect.legacy)
+
+
+def _replaceable(spark: SparkSession, folder: str) -> str:
+    """The folder, provided that it is new or holds only staged output. A mistaken setting must not cost other data."""
+    folder = qualify(spark, folder)
+    foreign = [entry.name for entry in storage.list_folder(folder) if not _STAGED_ENTRY.fullmatch(entry.name)]
+    if foreign:
+        raise SpecError(f"{folder} is not a staged folder: it holds {foreign[0]}")
+    return folder
+
+
 def _with_distinct_names(rows: DataFrame) -> DataFrame:
     """A query may give two columns one name. Parts have no header, so the later one can go by another."""
     names = rows.columns

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedwright import storage
 from feedwright.formats import bundle
 from feedwright.formats.dialect import STANDARD, Dialect
-from feedwright.frames import broadcast_if_small, deal_out, local_frame
+from feedwright.frames import broadcast_if_small, deal_out, work_frame
 from feedwright.functions.names import bundle_members
 from feedwright.operators.delivery import ORDER_COLUMNS, as_orders, deliver, layout_fields, require_success
 from feedwright.operators.slicing import STEM, Slices, encode_slices
@@ -33,7 +33,7 @@ def deliver_rows(
     with scratch_folder(spark, "staging") as staged:
         stage_rows(rows, staged, dialect, order_by)
         order = dict(stem=stem, target=qualify(spark, target), staged=staged, allow_empty=allow_empty)
-        orders = local_frame(spark, [order | layout_fields(rows.schema, dialect)], ORDER_COLUMNS)
+        orders = work_frame(spark, [order | layout_fields(rows.schema, dialect)], ORDER_COLUMNS)
         return require_success(deliver(orders, run_time))
 
 
@@ -60,9 +60,9 @@ def deliver_slices(
     with storage.ScratchFolder(root, "staging") as staging:
         places = stage_slices(slices, storage.join(staging, "slices"))
         if declared is not None:
-            places = places.join(declared.select("stem"), "stem", "full")
+            places = deal_out(places.join(declared.select("stem"), "stem", "full"))
         step = F.lit(None) if subfolder is None else _single_step(subfolder)
-        places = deal_out(places).withColumn("target", F.concat_ws("/", F.lit(qualify(spark, target)), step))
+        places = places.withColumn("target", F.concat_ws("/", F.lit(qualify(spark, target)), step))
         return require_success(deliver(as_orders(places, slices.schema, slices.dialect, business_date), run_time))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedwright import storage
 from feedwright.errors import ColumnError, QueryError, SpecError
 from feedwright.formats import bundle
-from feedwright.frames import Fields, local_frame
+from feedwright.frames import Fields, local_frame, work_frame
 from feedwright.functions.encoding import check_columns
 from feedwright.operators.delivery import FAILED, ORDER_COLUMNS, deliver, layout_fields, require_success
 from feedwright.operators.sealing import BeforeFile
@@ -80,7 +80,7 @@ def export_feeds(
     orders = [outcome for outcome in outcomes if "error" not in outcome]
     refusals = [outcome for outcome in outcomes if "error" in outcome]
 
-    manifest = deliver(local_frame(spark, orders, f"{_SLICE_COLUMNS}, {ORDER_COLUMNS}"), run_time, before_file)
+    manifest = deliver(work_frame(spark, orders, f"{_SLICE_COLUMNS}, {ORDER_COLUMNS}"), run_time, before_file)
     if refusals:
         refused = local_frame(spark, refusals, f"{_SLICE_COLUMNS}, stem string, status string, error string")
         manifest = manifest.unionByName(refused, allowMissingColumns=True)

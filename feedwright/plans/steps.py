@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedwright import storage
 from feedwright.errors import BundleError
-from feedwright.frames import Fields, local_frame
+from feedwright.frames import Fields, work_frame
 from feedwright.operators.delivery import ORDER_COLUMNS, deliver, require_success
 from feedwright.operators.publishing import publish_folder
 from feedwright.operators.staging import stage_rows
 from feedwright.plans.export import select_slice
 from feedwright.plans.spec import FeedSpec, Slice
-from feedwright.session import qualify
+from feedwright.session import concurrently, qualify
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ def package(
 ) -> DataFrame:
     """Seal what ``extract`` left into bundles in the work folder, and return their manifest."""
     orders = [_order(feed, places) for places in _extracts(spark, feed, slice_id, work_folder, run_time)]
-    return require_success(deliver(local_frame(spark, orders, ORDER_COLUMNS), run_time))
+    return require_success(deliver(work_frame(spark, orders, ORDER_COLUMNS), run_time))
 
 
 def publish(

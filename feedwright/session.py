@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,10 +17,14 @@ from feedwright.errors import SpecError
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
-# Joins on a dominant key and writes of a dominant slice count on adaptive execution to split the large partition.
 DEFAULT_SETTINGS = {
+    # Joins on a dominant key and writes of a dominant slice count on adaptive execution to split the large partition.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Encoding and parsing cost much per shuffled byte, so small partitions are still worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Noting the Python call site of every expression makes wide records slow to plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -44,7 +49,7 @@ def qualify(spark: SparkSession, location: str | os.PathLike) -> str:
     location = os.fspath(location).rstrip("/")
     if storage.has_scheme(location):
         return location
-    default = spark.sql("SET fs.defaultFS").first().value
+    default = _default_file_system(spark)
     if default.startswith("file:"):
         return f"file://{os.path.abspath(location)}"
     if not location.startswith("/"):
@@ -83,6 +88,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def saved(frame: DataFrame, location: str) -> DataFrame:
-    """Write ``frame`` as a Parquet table and return that table, whose true size the optimizer then knows."""
-    frame.write.parquet(location, mode="overwrite")
+    """Write ``frame`` as a new Parquet table and return that table, whose true size the optimizer then knows."""
+    frame.write.parquet(location)
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
+
+
+@lru_cache(maxsize=1)
+def _default_file_system(spark: SparkSession) -> str:
+    return spark.sql("SET fs.defaultFS").first().value

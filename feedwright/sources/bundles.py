@@ -11,10 +11,13 @@ from feedwright.errors import BundleError
 from feedwright.formats import bundle, members
 from feedwright.formats.dialect import STANDARD, Dialect
 from feedwright.formats.text import first_record, record_blocks
-from feedwright.frames import deal_out, expand_rows, local_frame
+from feedwright.frames import deal_out, expand_rows, work_frame
 from feedwright.functions.columns import quoted_name
 from feedwright.session import qualify
-from feedwright.sources.gzipped import SPAN_COLUMNS, block_records, file_spans, measure_files, read_rows, text_blocks
+from feedwright.sources.gzipped import SPAN_COLUMNS, block_records, block_rows, file_spans, measure_files, text_blocks
+
+# The least share of a gzipped file that is worth a parsing task of its own.
+_SHARED_PARSE_BYTES = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -82,28 +85,31 @@ def read_bundle(
     stored.require_complete()
     data_file = {"path": stored.path(bundle.DATA)}
     if verify:
-        found = measure_files(local_frame(spark, [data_file], "path string")).first()
+        found = measure_files(work_frame(spark, [data_file], "path string")).first()
         stored.matching_control(found.line_count, found.checksum)
     schema = stored.schema()
     if stored.header() != dialect.delimiter.join(schema.names):
         raise BundleError(f"the DDL file of {base} does not describe the columns of its data file")
-    spans = local_frame(spark, [data_file | span for span in file_spans(data_file)], f"path string, {SPAN_COLUMNS}")
-    return read_rows(spans, schema, dialect, has_header=True, position=position)
+    spans = [data_file | span for span in file_spans(data_file)]
+    blocks = text_blocks(work_frame(spark, spans, f"path string, {SPAN_COLUMNS}"), dialect.legacy)
+    if len(spans) * 2 <= min(spark.sparkContext.defaultParallelism, spans[-1]["end"] // _SHARED_PARSE_BYTES):
+        # Few tasks can inflate this file, but parsing costs several times as much and can still be shared.
+        blocks = deal_out(blocks)
+    return block_rows(blocks, schema, dialect, has_header=True, position=position)
 
 
 def delivered_rows(manifest: DataFrame, schema: StructType, dialect: Dialect = STANDARD) -> DataFrame:
     """The typed rows of all the bundles in a manifest, which share one schema, each after its ``stem``."""
-    return read_rows(_data_spans(manifest), schema, dialect, has_header=True)
+    return block_rows(_data_blocks(manifest, dialect), schema, dialect, has_header=True)
 
 
 def delivered_records(manifest: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
     """``stem``, ``record_no`` and the exact text of each ``record`` in a manifest's bundles; headers are number 0."""
-    blocks = text_blocks(_data_spans(manifest), dialect.legacy)
-    return block_records(blocks, dialect.legacy).select("stem", "record_no", "record")
+    return block_records(_data_blocks(manifest, dialect), dialect.legacy).select("stem", "record_no", "record")
 
 
-def _data_spans(manifest: DataFrame) -> DataFrame:
+def _data_blocks(manifest: DataFrame, dialect: Dialect) -> DataFrame:
     files = manifest.where(F.col("data_filename").isNotNull()).select(
         "stem", F.concat_ws("/", "target", "data_filename").alias("path")
     )
-    return deal_out(expand_rows(files, file_spans, SPAN_COLUMNS))
+    return text_blocks(deal_out(expand_rows(files, file_spans, SPAN_COLUMNS)), dialect.legacy)

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwright import storage
-from feedwright.frames import Fields, deal_out, expand_rows, local_frame
+from feedwright.frames import Fields, deal_out, expand_rows, work_frame
 from feedwright.session import qualify
 
 BYTE_SOURCES = ("content", "path", "start", "end")
@@ -29,7 +29,7 @@ def list_files(folders: DataFrame, recursive: bool = False) -> DataFrame:
 
 
 def list_folder(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
-    return list_files(local_frame(spark, [{"location": qualify(spark, folder)}], "location string"), recursive)
+    return list_files(work_frame(spark, [{"location": qualify(spark, folder)}], "location string"), recursive)
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,9 +11,9 @@ from feedwright.errors import BundleError
 from feedwright.formats import members
 from feedwright.formats.dialect import STANDARD, Dialect
 from feedwright.formats.text import Tally, first_record, record_blocks
-from feedwright.frames import Fields, expand_rows
+from feedwright.frames import Fields, as_schema, expand_rows
 from feedwright.functions.decoding import explode_records, require_value, with_fields
-from feedwright.sources.files import BYTE_SOURCES, byte_sources, file_chunks
+from feedwright.sources.files import BYTE_SOURCES, file_chunks
 
 SPAN_COLUMNS = "start bigint, end bigint, first_record_no bigint"
 BLOCK_COLUMNS = "block_no int, first_record_no bigint, header binary, text binary"
@@ -83,20 +83,19 @@ def block_records(blocks: DataFrame, legacy: bool = False) -> DataFrame:
     return numbered.drop("first_record_no", "place")
 
 
-def read_rows(
-    files: DataFrame,
+def block_rows(
+    blocks: DataFrame,
     schema: StructType,
     dialect: Dialect = STANDARD,
     *,
     has_header: bool,
     position: str | None = None,
 ) -> DataFrame:
-    """The typed rows of sound files or spans, after each file's own columns. Any damage fails the job.
+    """The typed rows in the blocks of sound files, after each file's own columns. Any damage fails the job.
 
     ``position`` names an extra column with each record's number in its file, the header being 0.
     """
-    carried = [name for name in files.columns if name not in (*byte_sources(files), "first_record_no")]
-    blocks = text_blocks(files, dialect.legacy)
+    carried = blocks.drop(*as_schema(BLOCK_COLUMNS).names).columns
     records = block_records(blocks, dialect.legacy).where(F.col("record_no") >= int(has_header))
     fields = F.col("fields")
     whole = ~F.col("torn") & (F.size(fields) == len(schema))

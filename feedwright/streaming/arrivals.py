@@ -1,68 +1,49 @@
 """Announcing each bundle once, checked, as soon as its four files have arrived."""
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedwright.formats import bundle
 from feedwright.formats.dialect import MIXED, Dialect
-from feedwright.functions.names import delivery_step
+from feedwright.operators.batch_table import BatchTable
 from feedwright.receiving.verification import claimed_checksum, file_facts
 from feedwright.streaming.running import Restartable
 
-_DATA, _CONTROL = bundle.KINDS.index(bundle.DATA), bundle.KINDS.index(bundle.CONTROL)
-_STATE = "arrivals array<bigint>, checksums array<string>"
-_ANNOUNCEMENT = "base string, ready_micros bigint, wait_seconds bigint, checksum_ok boolean"
-
 
 class BundleArrivals(Restartable):
     """A table of ``base``, ``ready_ts``, ``wait_seconds`` and ``checksum_ok``, fed by a stream of files.
 
     Files may come in any order and any time apart. A data file is hashed by the task that reads it, so a bundle's
-    state is four times and two checksums, and shrinks to a note of its name once it is announced.
+    state is a few times and two checksums. Among the times is that of the batch in which each file was first seen,
+    which tells the batch that completes a bundle from a later one that merely brings a file again.
     """
 
     def __init__(self, files: DataFrame, folder: str, dialect: Dialect = MIXED):
         super().__init__(files, folder)
-        claim = F.when(F.col("kind") == bundle.CONTROL, F.try_validate_utf8(claimed_checksum(F.col("text"), dialect)))
-        facts = file_facts(files, dialect).select(
-            "base",
-            (delivery_step(F.col("kind")) - 1).alias("place"),
-            F.unix_micros("modified_ts").alias("arrival"),
-            F.coalesce("checksum", claim).alias("checksum"),
+        facts = file_facts(files, dialect).withColumns(
+            {"batch_ts": F.current_timestamp(), "claim": claimed_checksum(F.col("text"), dialect)}
         )
-        announced = facts.groupBy("base").applyInPandasWithState(
-            _collect_files, _ANNOUNCEMENT, _STATE, "append", GroupStateTimeout.NoTimeout
+        is_kind = {kind: F.col("kind") == kind for kind in bundle.KINDS}
+        bundles = facts.groupBy("base").agg(
+            F.array(*(F.min(F.when(test, F.col("batch_ts"))) for test in is_kind.values())).alias("first_batches"),
+            F.max("batch_ts").alias("last_batch"),
+            F.min("modified_ts").alias("first_ts"),
+            F.max("modified_ts").alias("ready_ts"),
+            F.max_by("checksum", F.when(is_kind[bundle.DATA], F.col("modified_ts"))).alias("checksum"),
+            F.max_by("claim", F.when(is_kind[bundle.CONTROL], F.col("modified_ts"))).alias("claim"),
         )
-        ready_ts = F.timestamp_micros("ready_micros").alias("ready_ts")
-        self._arrivals = announced.select("base", ready_ts, "wait_seconds", "checksum_ok")
+        is_whole = F.size(F.array_compact("first_batches")) == len(bundle.KINDS)
+        self._arrivals = bundles.where(is_whole & (F.array_max("first_batches") == F.col("last_batch"))).select(
+            "base",
+            "ready_ts",
+            F.expr("(unix_micros(ready_ts) - unix_micros(first_ts)) DIV 1000000").alias("wait_seconds"),
+            (F.col("checksum") == F.col("claim")).eqNullSafe(True).alias("checksum_ok"),
+        )
+        self._table = BatchTable(self._spark, self._output, self._arrivals.schema)
 
     def _writer(self) -> DataStreamWriter:
-        return self._arrivals.writeStream.format("parquet").option("path", self._output)
+        return self._store_updates(self._arrivals, self._table, self._table.append)
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(self._arrivals.schema).parquet(self._output)
-
-
-def _collect_files(key: tuple[str], batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    files = [file for batch in batches for file in batch.to_numpy().tolist()]
-    arrivals, checksums = state.get if state.exists else ([None] * len(bundle.KINDS), [None] * len(bundle.KINDS))
-    if not arrivals:
-        return
-    for _, place, arrival, checksum in sorted(files, key=lambda file: file[2]):
-        arrivals[place], checksums[place] = arrival, checksum
-    if None in arrivals:
-        state.update((arrivals, checksums))
-        return
-    state.update(([], []))
-    announcement = {
-        "base": key[0],
-        "ready_micros": max(arrivals),
-        "wait_seconds": (max(arrivals) - min(arrivals)) // 1_000_000,
-        "checksum_ok": checksums[_DATA] is not None and checksums[_DATA] == checksums[_CONTROL],
-    }
-    yield pd.DataFrame([announcement])
+        return self._table.read()

@@ -1,11 +1,14 @@
 """How the streams of this package are started."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedwright import storage
+from feedwright.frames import run_for_effect
+from feedwright.operators.batch_table import BatchTable
 from feedwright.session import qualify
 
 
@@ -28,3 +31,18 @@ class Restartable(ABC):
     def catch_up(self) -> None:
         """Process the input that has arrived so far, and stop."""
         self._writer().trigger(availableNow=True).start(checkpointLocation=self._checkpoint).awaitTermination()
+
+    @staticmethod
+    def _store_updates(
+        aggregates: DataFrame, table: BatchTable, store: Callable[[DataFrame, int], None]
+    ) -> DataStreamWriter:
+        """A sink that hands the groups which each batch changed to ``store``, unless ``table`` has that batch."""
+
+        def store_once(changed: DataFrame, batch_no: int) -> None:
+            if batch_no > table.last_batch_no():
+                store(changed, batch_no)
+            else:
+                # A replayed batch must still be computed, or Spark would not update its state.
+                run_for_effect(changed)
+
+        return aggregates.writeStream.outputMode("update").foreachBatch(store_once)

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedwright.frames import run_for_effect
 from feedwright.operators.batch_table import BatchTable, UpsertTable
 from feedwright.streaming.running import Restartable
 
@@ -23,18 +22,14 @@ class HourlyTotals(Restartable):
         self._keys = ["hour_start", *keys]
         hours = stream.withColumn("hour_start", F.window(time, "1 hour").start)
         self._totals = hours.groupBy(*self._keys).agg(*measures)
-        stored = self._stamped(self._totals, 0).schema
-        self._table = UpsertTable(BatchTable(self._spark, self._output, stored), self._newest)
+        self._batches = BatchTable(self._spark, self._output, self._stamped(self._totals, 0).schema)
+        self._table = UpsertTable(self._batches, self._newest)
 
     def _writer(self) -> DataStreamWriter:
         def store(changed: DataFrame, batch_no: int) -> None:
-            if self._table.has_batch(batch_no):
-                # A replayed batch must still be computed, or Spark would not update its state.
-                run_for_effect(changed)
-            else:
-                self._table.upsert(self._stamped(changed, batch_no), batch_no)
+            self._table.upsert(self._stamped(changed, batch_no), batch_no)
 
-        return self._totals.writeStream.outputMode("update").foreachBatch(store)
+        return self._store_updates(self._totals, self._batches, store)
 
     def read(self) -> DataFrame:
         return self._table.read().select(*self._totals.columns)

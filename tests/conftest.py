@@ -13,7 +13,7 @@ from tests import odd_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """The session's zone is far from UTC and has half-hour clock changes, to show that no result depends on it."""
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*,2]",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Australia/Lord_Howe",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

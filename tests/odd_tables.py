@@ -17,12 +17,14 @@ TEXTS = [
     "\xa0kept\xa0", "é日本🧾", "🧾 first", "\x01edge\x1f", "nul\0inside", "\u2028next\x85",
     'long "text"|\n' * 4000,
 ]
-UNITS = ["sales", "sales", "analytics", "de", "ds", "retail", None, "", "Sales", " de", "ds/lab", "ds\n", "x' OR '1'='1"]
+UNITS = [
+    "sales", "sales", "analytics", "de", "ds", "retail", None, "", "Sales", " de", "ds/lab", "ds\n", "x' OR '1'='1",
+]
 DAYS = [
     "20231010", "20231011", "20231024", "20231030", "20231031", "20231101", "20231107", "20231110", "20231111",
     "20231112", "20231113", "20231131", "00000000", "2023-11-10", "20231110\n", " 20231110", "", None,
 ]
-AMOUNTS = [None, *map(Decimal, ["0.00", "-7.50", "0.05", "1000.00", "1000.50", "10000.01", "5000000.00", "-99999999.99"])]
+AMOUNTS = [None, *map(Decimal, ["0", "-7.50", "0.05", "1000", "1000.50", "10000.01", "5000000", "-99999999.99"])]
 PROBABILITIES = [None, *map(Decimal, ["0", "0.000001", "0.001", "0.01", "0.099999", "0.5", "1", "-0.1"])]
 
 # The hours in which New York's clocks went back, a due time, a run time, and a time before 1970.
@@ -30,11 +32,16 @@ INSTANTS = [
     datetime(*parts, tzinfo=timezone.utc)
     for parts in [
         (2023, 11, 5, 5, 30), (2023, 11, 5, 6, 30), (2023, 11, 11, 4, 43), (2023, 11, 11, 4, 43, 0, 1),
-        (2023, 11, 10, 10), (2023, 11, 10, 16), (2023, 11, 10, 23, 59, 59, 999999), (2023, 11, 1, 12), (2023, 10, 15, 1),
-        (2023, 11, 20, 0), (1969, 12, 31, 23, 59, 59, 500000), (2023, 4, 1, 14, 45), (2023, 4, 1, 15, 15),
+        (2023, 11, 10, 10), (2023, 11, 10, 16), (2023, 11, 10, 23, 59, 59, 999999), (2023, 11, 1, 12),
+        (2023, 10, 15, 1), (2023, 11, 20, 0),
+        (1969, 12, 31, 23, 59, 59, 500000), (2023, 4, 1, 14, 45), (2023, 4, 1, 15, 15),
     ]
 ]
-CLOCKS = [None, datetime(2023, 10, 1, 2, 15), datetime(2023, 3, 12, 2, 30, 3, 450900), datetime(1960, 1, 1, 0, 0, 0, 999999)]
+
+# The first two do not exist in the test session's zone and in New York.
+CLOCKS = [
+    datetime(2023, 10, 1, 2, 15), datetime(2023, 3, 12, 2, 30, 3, 450900), datetime(1960, 1, 1, 0, 0, 0, 999999), None,
+]
 
 INSTANT, MONEY = pa.timestamp("us", "UTC"), pa.decimal128(18, 2)
 GOOD_RECORD = "7|1|card|USD|-7.50|0.000100|true|2024-02-29|{}|2023-10-01 02:15:00|2023-04-01 15:15:00|{}|de|20230918"
@@ -178,8 +185,9 @@ def staged_files(_: random.Random) -> pa.Table:
         good().replace(old, new)
         for old, new in [("-7.50", "-7.5"), ("7|1", "7| 1"), ("true", "yes"), ("02-29", "02-30"), ("|de", "|de|more")]
     ]
+    notes = ['"a|""b""\r\nc"', " pad\\", '""', '"' + 'x""\n' * 9000 + '"']
     rows = [
-        ("sql1/feed_a_20230919", part(1), good('"a|""b""\r\nc"') + good(" pad\\") + good('""') + good('"x""\n' * 9000 + '"')),
+        ("sql1/feed_a_20230919", part(1), "".join(map(good, notes))),
         ("sql1/feed_a_20230919", part(0), "".join(misfits) + good(loaded="2023-09-18T23:05:00") + "\n\n" + good()),
         ("sql1/feed_a_20230919", part(2), ""),
         ("sql1/feed_a_20230919", "_SUCCESS", ""),

@@ -13,6 +13,7 @@ from feedwright import (
     BundleError,
     DeliveryError,
     Dialect,
+    SpecError,
     assign,
     deliver_missing_slices,
     deliver_rows,
@@ -161,6 +162,13 @@ def test_staging_again_clears_an_emptied_slice_and_nothing_else(numbers, tmp_pat
     assert other_day.exists()
 
 
+def test_staging_refuses_a_folder_that_holds_other_data(numbers, tmp_path):
+    numbers.write.parquet(str(tmp_path / "table"))
+    with pytest.raises(SpecError, match="not a staged folder"):
+        stage_slices(encode_slices(assign(numbers, F.lit("all"))), tmp_path / "table")
+    assert list((tmp_path / "table").glob("*.parquet"))
+
+
 def test_parts_are_taken_in_numeric_order(tmp_path):
     names = ["part-00002-u.c999.txt.gz", "part-00002-u.c1000.txt.gz", "part-99999-u-c000.txt.gz", "part-100000.txt.gz"]
     for name in [*names, "_SUCCESS", ".part-00001-u-c000.txt.gz.crc"]:

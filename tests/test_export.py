@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -152,6 +153,19 @@ def test_a_stop_leaves_no_marker_and_a_restart_finishes(spark, feed, tmp_path, f
     assert readable(tmp_path / "final") == SALES_BUNDLE
 
 
+@pytest.mark.parametrize("files_written", [1, 3])
+def test_a_task_whose_worker_dies_is_repeated_without_harm(spark, feed, tmp_path, files_written):
+    died, fatal_name = tmp_path / "died", list(SALES_BUNDLE)[files_written]
+
+    def die_once(file_name):
+        if file_name == fatal_name and not died.exists():
+            died.touch()
+            os._exit(1)
+
+    export_feeds(spark, [feed()], RUN_TIME, before_file=die_once)
+    assert died.exists() and readable(tmp_path / "final") == SALES_BUNDLE
+
+
 def test_a_marked_bundle_is_neither_staged_nor_written_again(spark, feed, tmp_path):
     def written():
         return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*") if path.is_file()}
@@ -182,7 +196,7 @@ def test_unknown_names_are_errors(spark, feed, tmp_path, selection):
     assert not list(tmp_path.iterdir())
 
 
-@pytest.mark.parametrize("change", [{"dialect": "excel"}, {"delimeter": ","}, {"sqls": {"a": "x"}}, {"table_name": "{x}"}])
+@pytest.mark.parametrize("change", [{"dialect": "excel"}, {"sep": ","}, {"sqls": {"a": "x"}}, {"table_name": "{x}"}])
 def test_mistakes_in_the_configuration_are_errors(feed, change):
     with pytest.raises(SpecError):
         feed(**change)

@@ -161,10 +161,11 @@ def test_split_points(spark, data_dir):
 def test_forecast_beats_the_mean_and_does_not_peek(spark, sample_dir, tmp_path):
     forecast = audits.forecast_daily_volumes(spark, sample_dir).collect()
     known = "day_rk BETWEEN '20231010' AND '20231106' AND regexp_full_match(dep, '[a-z]+')"
-    means = dict(bag(plain.query(sample_dir, f"SELECT dep, count(*) / 28 FROM exposures WHERE {known} GROUP BY 1")).keys())
+    mean_sql = f"SELECT dep, count(*) / 28 FROM exposures WHERE {known} GROUP BY dep"
+    means = dict(sorted(bag(plain.query(sample_dir, mean_sql))))
     counts = bag(plain.query(sample_dir, "SELECT dep, day_rk FROM exposures"))
     days = [f"202311{day:02d}" for day in range(7, 14)]
-    assert sorted(row[:3] for row in forecast) == [(dep, day, counts[dep, day]) for dep in sorted(means) for day in days]
+    assert sorted(row[:3] for row in forecast) == [(dep, day, counts[dep, day]) for dep in means for day in days]
     error = sum(abs(row.predicted_rows - row.actual_rows) for row in forecast)
     assert error < 0.6 * sum(abs(means[row.dep] - row.actual_rows) for row in forecast)
 
@@ -192,7 +193,8 @@ def test_verification(spark, data_dir, tmp_path, bundles):
             status = "ok" if claims[6] == found[1] else "checksum_mismatch"
         expected[base, status, *found] += 1
     assert_same(bag(deliveries.verify_deliveries(spark, data_dir, str(tmp_path))), expected)
-    assert bag(pq.read_table(tmp_path / "rejected")) == Counter(row[:2] for row in expected if row[1] != "ok")
+    rejected = pq.read_table(tmp_path / "rejected", columns=["base", "status"])
+    assert bag(rejected) == Counter(row[:2] for row in expected if row[1] != "ok")
 
 
 def test_headers_and_ddl_check(spark, data_dir, bundles):
@@ -250,7 +252,8 @@ def test_legacy_repair(spark, data_dir, tmp_path, bundles):
     for base, text in old.items():
         new = text.replace(b'\0"', b'""')
         control = bundles[base]["control"].replace(md5(text).encode(), md5(new).encode())
-        assert reissued[base] | {"data": unpack(reissued[base]["data"])} == bundles[base] | dict(data=new, control=control)
+        found = reissued[base] | {"data": unpack(reissued[base]["data"])}
+        assert found == bundles[base] | {"data": new, "control": control}
         expected[base, text.count(b'\0"'), new.count(b"\n"), len(new), md5(new)] += 1
     assert reports == [expected, expected]
 

@@ -27,11 +27,15 @@ def tangle():
     return parents
 
 
-@pytest.mark.parametrize("parents", [tangle(), {node: node + 1 for node in range(1000)}, {}], ids=["tangle", "chain", "none"])
-def test_tops_and_depths_in_a_logarithmic_number_of_passes(spark, monkeypatch, parents):
-    passes, saved = [], ownership.saved
+def chain():
+    return {node: node + 1 for node in range(1000)}
+
+
+@pytest.mark.parametrize("build", [tangle, chain, dict])
+def test_tops_and_depths_in_a_logarithmic_number_of_passes(spark, monkeypatch, build):
+    parents, passes, saved = build(), [], ownership.saved
     monkeypatch.setattr(ownership, "saved", lambda *arguments: passes.append(1) or saved(*arguments))
     nodes = local_frame(spark, ({"id": node, "owner": owner} for node, owner in parents.items()), "id int, owner int")
     found = sorted(ownership.ultimate_owners(nodes, "id", "owner").collect())
     assert found == [(node, *walk(parents, node)) for node in sorted(parents)]
-    assert len(passes) <= 14
+    assert len(passes) <= 8

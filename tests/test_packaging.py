@@ -31,7 +31,8 @@ def staged(spark, settings):
 def test_merged_files_and_their_lines(staged, tmp_path, span_bytes):
     files, merged = staged
     (tmp_path / "small_20230919.txt").write_text("an earlier, longer merge\n" * 9)
-    lines = read_lines(merge_folders(files, as_schema("id int, name string"), tmp_path, span_bytes=span_bytes)).collect()
+    spans = merge_folders(files, as_schema("id int, name string"), tmp_path, span_bytes=span_bytes)
+    lines = read_lines(spans).collect()
     for folder, text in merged.items():
         assert (tmp_path / f"{folder}.txt").read_bytes() == text.encode()
         expected = list(enumerate(text.removesuffix("\n").split("\n"), 1))

@@ -63,7 +63,8 @@ def test_accuracy_on_held_out_deliveries(spark, sample_dir, tmp_path):
             own["data"] = damages[place % 3](text)
             rows = (dict(zip(plain.fields(header), plain.fields(record))) for record in records)
             truth.update((base, row["exposure_id"], row["currency"], row["amount"]) for row in rows)
-    pq.write_table(pa.Table.from_pylist(plain.file_rows(bundles, files[0]["modified_ts"])), tmp_path / "bundle_files.parquet")
+    arrived = pa.Table.from_pylist(plain.file_rows(bundles, files[0]["modified_ts"]))
+    pq.write_table(arrived, tmp_path / "bundle_files.parquet")
 
     found = Counter(
         (f"{row.stem}_back_feed_{row.run_rk}", str(row.exposure_id), row.currency, row.amount)

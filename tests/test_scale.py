@@ -1,5 +1,7 @@
 """What must hold for large data: filters reach the scan, shuffles are few, and dominant keys are split."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,3 +115,14 @@ def test_sorting_spreads_a_dominant_group_of_copies(spark, as_if_large, settings
 def test_gathering_spreads_a_dominant_slice(spark, skewed_dir, as_if_large):
     assigned = assign(read_table(spark, skewed_dir, "exposures"), F.col("obligor_id").cast("string"))
     assert largest_share(encode_slices(assigned, gather=True).records) < 0.15
+
+
+def test_a_huge_surplus_of_copies_is_written_by_several_tasks_from_one_scan(spark, sample_dir, tmp_path, plan):
+    report = read_table(spark, sample_dir, "exposures").where("day_rk = '20231102'").limit(1)
+    copies = report.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(45_000)))).drop("copy")
+    copies.write.parquet(str(tmp_path / "exposures.parquet"))
+    use_tables(spark, str(tmp_path), "exposures")
+    rows = run_query(spark, slice_sql("month_reconciliation")).withColumn("task", F.spark_partition_id())
+    shares = Counter(row.task for row in rows.collect() if row.section == "surplus")
+    assert sorted(shares.values()) == [5_000, 10_000, 10_000, 10_000, 10_000]
+    assert plan(rows).partition("== Initial Plan ==")[0].count("Scan parquet") == 1
