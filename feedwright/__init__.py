@@ -12,6 +12,7 @@ from feedwright.plans.config import parse_config, read_config
 from feedwright.plans.export import export_feeds
 from feedwright.plans.incremental import IncrementalFeed
 from feedwright.plans.spec import FeedSpec, Slice
+from feedwright.plans.steps import ExportSteps
 from feedwright.session import build_session
 from feedwright.sources.bundles import read_bundle
 from feedwright.sources.files import read_folder
@@ -21,6 +22,7 @@ __all__ = [
     "ColumnError",
     "DeliveryError",
     "Dialect",
+    "ExportSteps",
     "FeedError",
     "FeedSpec",
     "IncrementalFeed",

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from feedwright.errors import FeedError
 from feedwright.formats.dialect import Dialect
 from feedwright.operators.delivery import require_success
-from feedwright.plans import steps
 from feedwright.plans.config import find_feed, read_config
 from feedwright.plans.export import export_feeds
 from feedwright.plans.incremental import IncrementalFeed
 from feedwright.plans.spec import FeedSpec
+from feedwright.plans.steps import ExportSteps
 from feedwright.receiving.verification import OK, verify_bundles
 from feedwright.session import build_session
 from feedwright.sources.files import read_folder
@@ -47,17 +47,17 @@ def _increment(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _extract(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    steps.extract(spark, _feed(arguments), arguments.slice, arguments.work, arguments.run_time, dict(arguments.param))
+    _steps(spark, arguments).extract(dict(arguments.param))
     return 0
 
 
 def _package(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    _print_rows(steps.package(spark, _feed(arguments), arguments.slice, arguments.work, arguments.run_time))
+    _print_rows(_steps(spark, arguments).package())
     return 0
 
 
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    _print_rows(steps.publish(spark, _feed(arguments), arguments.slice, arguments.work, arguments.run_time))
+    _print_rows(_steps(spark, arguments).publish())
     return 0
 
 
@@ -70,6 +70,10 @@ def _feed(arguments: argparse.Namespace) -> FeedSpec:
     return find_feed(read_config(arguments.config, dict(arguments.var)), arguments.feed)
 
 
+def _steps(spark: SparkSession, arguments: argparse.Namespace) -> ExportSteps:
+    return ExportSteps(spark, _feed(arguments), arguments.work, arguments.run_time, arguments.slice)
+
+
 def _print_rows(report: DataFrame) -> int:
     row_count = 0
     for row_count, (line,) in enumerate(report.select(F.to_json(F.struct("*"))).toLocalIterator(), 1):

@@ -9,7 +9,9 @@ import math
 import struct
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
-from typing import Any, NamedTuple
+from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
+from typing import Any, NamedTuple, TypeVar
 
 from feedwright.errors import BundleError
 
@@ -17,7 +19,9 @@ from feedwright.errors import BundleError
 LEVEL = 4
 HADOOP_LEVEL = "FOUR"
 
+EMPTY_MEMBER_BYTES = 20
 PIECE_BYTES = 1 << 20
+_PIECES_WITHOUT_THREAD = 2
 
 # Some readers refuse a member header above 32 KiB.
 INDEX_MAX_BYTES = 32_100
@@ -27,6 +31,8 @@ _INDEX_SUBFIELD = b"FW"
 _EMPTY_BODY = b"\x03\x00" + bytes(8)
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 
+Piece = TypeVar("Piece")
+
 
 class CutOffError(BundleError):
     """The gzip data is valid as far as it goes, but ends inside a member."""
@@ -77,6 +83,20 @@ def inflate(chunks: Iterable[bytes]) -> Iterator[bytes]:
     inflater.finish()
 
 
+def one_ahead(pieces: Iterator[Piece]) -> Iterator[Piece]:
+    """Produce each piece on another thread while the one before is used, so that inflating and hashing overlap.
+
+    Most files end within a few pieces, before the thread is worth starting.
+    """
+    yield from islice(pieces, _PIECES_WITHOUT_THREAD)
+    piece = next(pieces, None)
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        while piece is not None:
+            coming = pool.submit(next, pieces, None)
+            yield piece
+            piece = coming.result()
+
+
 def deflate(chunks: Iterable[bytes]) -> Iterator[bytes]:
     """One member holding ``chunks``. It carries no time, so equal input gives equal bytes."""
     member = zlib.compressobj(LEVEL, wbits=_GZIP_WINDOW)

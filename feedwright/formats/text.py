@@ -5,6 +5,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
+from feedwright.formats import members
+
 _LF, _QUOTE = b'\n"'
 
 
@@ -52,6 +54,10 @@ class Tally:
             tally.add(chunk)
         return tally
 
+    @classmethod
+    def of_gzip(cls, packed: Iterable[bytes], legacy: bool = False) -> "Tally":
+        return cls.of(members.one_ahead(members.inflate(packed)), legacy)
+
     def add(self, chunk: bytes) -> bytes:
         """Count ``chunk`` and hand it back, so that a stream can be measured on its way elsewhere."""
         if chunk:

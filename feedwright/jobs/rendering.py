@@ -71,7 +71,7 @@ def export_flattened_collateral(
     use_tables(spark, data_dir, "collateral")
     root, stem = output_folder(spark, out_dir), "feed_valuations"
     whole = define_feed(root, "collateral_copy", table="collateral")
-    flat = define_feed(root, "valuations", {stem: slice_sql("valuations")}, table="collateral")
+    flat = define_feed(root, "valuations", {stem: slice_sql("valuations")}, table="collateral", allow_empty=True)
     manifest = export_feeds(spark, [whole, flat], run_time, strict=False)
     require_success(manifest.where((F.col("feed_name") == flat.name) | (F.col("status") != BAD_COLUMNS)))
     return read_bundle(spark, flat.feed_location, bundle.base_name(stem, run_time), verify=False)

@@ -3,6 +3,7 @@
 The input has one row per bundle, its *order*. The output, the *manifest*, says what became of each order.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedwright import storage
-from feedwright.errors import BundleError, DeliveryError, FeedError, SpecError
-from feedwright.formats import bundle, members
+from feedwright.errors import DeliveryError, FeedError, SpecError
+from feedwright.formats import bundle
 from feedwright.formats.dialect import Dialect
 from feedwright.formats.text import Tally
 from feedwright.frames import Fields, expand_rows
@@ -23,17 +24,20 @@ from feedwright.sources.bundles import StoredBundle
 
 DELIVERED, KEPT, EMPTY, FAILED = "delivered", "kept", "empty", "failed"
 
+# The records of an order are those in its staged folder, or in its list of parts; with neither it has none.
 ORDER_COLUMNS = (
-    "stem string, target string, staged string, business_date string, allow_empty boolean,"
+    "stem string, target string, staged string, parts array<string>, business_date string, allow_empty boolean,"
     " header string, ddl string, delimiter string, legacy boolean"
 )
-_SPENT_COLUMNS = ("staged", "business_date", "allow_empty", "header", "ddl", "delimiter", "legacy")
+_SPENT_COLUMNS = ("staged", "parts", "business_date", "allow_empty", "header", "ddl", "delimiter", "legacy")
 _RESULT_COLUMNS = (
     "base string, status string, error string, data_filename string, data_total_records bigint, run_rk string,"
     " aws_insert_ts string, snap_dt string, business_date string, checksum string, row_count bigint,"
     " plain_bytes bigint"
 )
-_FAILURES_QUOTED = 10
+_SLICES_QUOTED = 10
+
+_log = logging.getLogger(__name__)
 
 
 def result_columns(schema: StructType) -> list[tuple[str, str]]:
@@ -57,8 +61,8 @@ def as_orders(
 ) -> DataFrame:
     """Complete rows of ``stem``, ``staged`` and ``target`` to orders for slices that share one layout."""
     layout = {name: F.lit(value) for name, value in layout_fields(schema, dialect).items()}
-    dated = F.lit(business_date).cast("string")
-    return places.withColumns({**layout, "business_date": dated, "allow_empty": F.lit(False)})
+    dated, no_parts = F.lit(business_date).cast("string"), F.lit(None).cast("array<string>")
+    return places.withColumns({**layout, "parts": no_parts, "business_date": dated, "allow_empty": F.lit(False)})
 
 
 def deliver(orders: DataFrame, run_time: datetime, before_file: BeforeFile | None = None) -> DataFrame:
@@ -94,11 +98,13 @@ def in_target() -> Column:
 
 
 def require_success(manifest: DataFrame) -> DataFrame:
-    """The manifest, unless a slice with rows is missing from the target."""
-    failures = manifest.where(F.col("error").isNotNull()).orderBy("stem").take(_FAILURES_QUOTED)
+    """The manifest, unless a slice went wrong. Slices that were withheld for being empty are only logged."""
+    absent = manifest.where(~in_target()).orderBy(F.col("error").isNull(), "stem").take(_SLICES_QUOTED)
+    failures = [f"{row.stem}: {row.status}, {row.error}" for row in absent if row.error is not None]
     if failures:
-        quoted = "; ".join(f"{row.stem}: {row.status}, {row.error}" for row in failures)
-        raise DeliveryError(f"some slices were not delivered, among them {quoted}")
+        raise DeliveryError(f"some slices were not delivered, among them {'; '.join(failures)}")
+    if absent:
+        _log.warning("Empty slices were withheld, among them %s", ", ".join(row.stem for row in absent))
     return manifest
 
 
@@ -110,11 +116,9 @@ def _deliver_one(
     if stored.has(bundle.MARKER):
         stored.require_complete()
         status = KEPT
-        tally = Tally.of(members.inflate(storage.read_chunks(stored.path(bundle.DATA))), order["legacy"])
+        tally = Tally.of_gzip(storage.read_chunks(stored.path(bundle.DATA)), order["legacy"])
     else:
-        if order["staged"] and not storage.is_folder(order["staged"]):
-            raise BundleError(f"the staged folder {order['staged']} is gone")
-        parts = staged_parts(order["staged"]) if order["staged"] else []
+        parts = [part.location for part in staged_parts(order["staged"])] if order["staged"] else order["parts"] or []
         if not (order["allow_empty"] or has_text(parts)):
             return {"status": EMPTY, "row_count": 0}
         seal = Seal(order, parts, stored.base, run_time)

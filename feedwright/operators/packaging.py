@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from feedwright import storage
 from feedwright.formats import members
 from feedwright.formats.dialect import STANDARD, Dialect
-from feedwright.frames import Fields, deal_out, expand_rows, map_partitions
+from feedwright.frames import TASKS_PER_CORE, Fields, deal_out, expand_rows, map_partitions
 from feedwright.functions.encoding import header_line
 from feedwright.operators.delivery import as_orders, deliver, require_success
 from feedwright.operators.sealing import staged_parts
@@ -60,8 +60,8 @@ def merge_folders(
 
         def merge(folder: Fields) -> Iterator[Fields]:
             path, spans = storage.join(merged_root, folder["folder"] + ".txt"), _LineSpans(span_bytes)
-            stretches = chain.from_iterable(map(storage.read_chunks, staged_parts(folder["staged"])))
-            storage.write(path, map(spans.add, chain([head], stretches)), drafts=scratch)
+            stretches = (storage.read_chunks(part.location) for part in staged_parts(folder["staged"]))
+            storage.write(path, map(spans.add, chain([head], *stretches)), drafts=scratch)
             return ({"path": path, **span} for span in spans.finish())
 
         folders = _write_stretches(files.where(is_data_file()), scratch, compress=False)
@@ -97,18 +97,27 @@ def _write_stretches(files: DataFrame, scratch: str, compress: bool) -> DataFram
             storage.write(location, members.deflate(chunks) if compress else chunks, drafts=scratch)
             yield stretch
 
-    content = F.when(is_data_file(), F.col("content").cast("binary")).alias("content")
-    keys = ("folder", "file_name")
-    ordered = files.select(*keys, content).repartitionByRange(*keys).sortWithinPartitions(*keys)
-    stretches = map_partitions(ordered, write, "folder string, staged string, file_count bigint")
+    stretches = map_partitions(_in_order(files), write, "folder string, staged string, file_count bigint")
     return deal_out(stretches.groupBy("folder", "staged").agg(F.sum("file_count").alias("file_count")))
 
 
+def _in_order(files: DataFrame) -> DataFrame:
+    """Files that have a path are shuffled by name alone, and read by the task that they fall to."""
+    keys, is_data = ("folder", "file_name"), is_data_file().alias("is_data")
+    if "path" in files.columns:
+        task_count = TASKS_PER_CORE * files.sparkSession.sparkContext.defaultParallelism
+        ranges = files.select(*keys, is_data, "path").repartitionByRange(task_count, *keys)
+    else:
+        content = F.when(is_data_file(), F.col("content").cast("binary")).alias("content")
+        ranges = files.select(*keys, is_data, content).repartitionByRange(*keys)
+    return ranges.sortWithinPartitions(*keys)
+
+
 def _contents(files: Iterable[Fields], stretch: dict) -> Iterator[bytes]:
     for file in files:
-        if file["content"] is not None:
+        if file["is_data"]:
             stretch["file_count"] += 1
-            yield file["content"]
+            yield from file_chunks(file)
 
 
 class _LineSpans:

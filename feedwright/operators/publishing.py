@@ -2,6 +2,7 @@
 
 import hashlib
 from collections.abc import Iterator
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,22 +13,22 @@ from feedwright.formats import bundle
 from feedwright.frames import Fields, expand_rows, run_for_effect
 from feedwright.functions.names import bundle_members
 from feedwright.operators.delivery import DELIVERED, FAILED, KEPT, require_success
-from feedwright.operators.sealing import BeforeFile, write_bundle
+from feedwright.operators.sealing import write_bundle
 from feedwright.session import checkpoint, qualify, scratch_folder
 from feedwright.sources.bundles import StoredBundle
 from feedwright.sources.files import BYTE_SOURCES, file_chunks, list_folder
 
 
-def publish_folder(
-    spark: SparkSession, work_folder: str, target: str, before_file: BeforeFile | None = None
-) -> DataFrame:
+def publish_folder(spark: SparkSession, work_folder: str, target: str, run_time: datetime | None = None) -> DataFrame:
     """Deliver every bundle that has all four files in ``work_folder``; return ``stem``, ``base`` and ``status``.
 
     Bundles are copied side by side, the files of each in order with the marker last. One that is already marked in
-    the target is left alone, so a failed call can simply be repeated.
+    the target is left alone, so a failed call can simply be repeated. ``run_time`` restricts it to one run's bundles.
     """
     work_folder, target = qualify(spark, work_folder), qualify(spark, target)
     markers = bundle_members(list_folder(spark, work_folder)).where(F.col("kind") == bundle.MARKER)
+    if run_time is not None:
+        markers = markers.where(F.col("run_rk") == bundle.run_stamp(run_time))
     with scratch_folder(spark, "work") as drafts:
 
         def copy(marker: Fields) -> Iterator[Fields]:
@@ -39,7 +40,7 @@ def publish_folder(
                     destination.require_complete()
                     yield {"status": KEPT}
                 else:
-                    write_bundle(destination, lambda kind: storage.read_chunks(source.path(kind)), drafts, before_file)
+                    write_bundle(destination, lambda kind: storage.read_chunks(source.path(kind)), drafts)
                     yield {"status": DELIVERED}
             except (FeedError, OSError) as error:
                 yield {"status": FAILED, "error": str(error)}

@@ -7,28 +7,27 @@ compressed, are copied as they are, and are inflated only to be measured, a mega
 
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
-from typing import TypeVar
 
 from feedwright import storage
-from feedwright.errors import DeliveryError
+from feedwright.errors import BundleError, DeliveryError
 from feedwright.formats import bundle, members
 from feedwright.formats.text import Tally
 from feedwright.frames import Fields
 from feedwright.sources.bundles import StoredBundle
 
 BeforeFile = Callable[[str], None]
-Item = TypeVar("Item")
 
 _PART_NAME = re.compile(r"part-(\d+)(?:-.*[-.]c(\d+))?\.txt(?:\.gz)?")
 
 
-def staged_parts(folder: str) -> list[str]:
+def staged_parts(folder: str) -> list[storage.Entry]:
     """The parts in a staged folder, in the order of the rows. As text, their names sort wrongly from task 100000 on."""
-    matched = ((_PART_NAME.fullmatch(entry.name), entry.location) for entry in storage.list_folder(folder))
-    numbered = sorted((*map(int, name.groups("0")), location) for name, location in matched if name)
-    return [location for *_, location in numbered]
+    if not storage.is_folder(folder):
+        raise BundleError(f"the staged folder {folder} is gone")
+    matched = ((_PART_NAME.fullmatch(entry.name), entry) for entry in storage.list_folder(folder))
+    numbered = sorted((*map(int, name.groups("0")), entry) for name, entry in matched if name)
+    return [entry for *_, entry in numbered]
 
 
 def has_text(parts: Iterable[str]) -> bool:
@@ -74,7 +73,7 @@ class Seal:
         for place, part in enumerate(self._parts):
             if place and tally.at_record_end:
                 marks.append(members.Mark(offset, tally.record_count))
-            for packed, plain in _one_ahead(_packed_and_plain(part)):
+            for packed, plain in members.one_ahead(_packed_and_plain(part)):
                 tally.add(plain)
                 offset += len(packed)
                 yield packed
@@ -97,12 +96,3 @@ def _packed_and_plain(part: str) -> Iterator[tuple[bytes, bytes]]:
         yield chunk, next(pieces, b"")
         yield from ((b"", plain) for plain in pieces)
     inflater.finish()
-
-
-def _one_ahead(items: Iterator[Item]) -> Iterator[Item]:
-    """Produce the next item on another thread while this one is used; inflating and hashing then overlap."""
-    with ThreadPoolExecutor(max_workers=1) as pool:
-        coming = pool.submit(next, items, None)
-        while (item := coming.result()) is not None:
-            coming = pool.submit(next, items, None)
-            yield item

@@ -63,6 +63,8 @@ def stage_slices_at(slices: Slices, folders: Mapping[str, str]) -> DataFrame:
             )
             spark.sql(f"ALTER TABLE {table} ADD {' '.join(partitions)}")
             slices.records.select("record", "stem").write.insertInto(table, overwrite=True)
+    for folder in folders.values():
+        storage.write(storage.join(folder, "_SUCCESS"), [])
     return staged_folders(spark, folders)
 
 

@@ -4,25 +4,21 @@ from collections import Counter
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 from functools import partial
+from itertools import chain
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from feedwright import storage
-from feedwright.errors import ColumnError, QueryError, SpecError
-from feedwright.formats import bundle
+from feedwright.errors import BundleError, ColumnError, QueryError, SpecError
 from feedwright.frames import Fields, local_frame, work_frame
-from feedwright.functions.encoding import check_columns
-from feedwright.operators.delivery import FAILED, ORDER_COLUMNS, deliver, layout_fields, require_success
+from feedwright.operators.delivery import FAILED, ORDER_COLUMNS, deliver, require_success
 from feedwright.operators.sealing import BeforeFile
-from feedwright.operators.staging import stage_rows
 from feedwright.plans.config import find_feed
-from feedwright.plans.spec import FeedSpec, Slice
-from feedwright.session import concurrently, qualify
-from feedwright.sources.bundles import StoredBundle
-from feedwright.sources.catalog import run_query, scan_table, table_columns
+from feedwright.plans.slice_run import SliceRun
+from feedwright.plans.spec import FeedSpec
+from feedwright.session import concurrently
 
 BAD_SPEC, BAD_QUERY, BAD_COLUMNS = "bad_spec", "bad_query", "bad_columns"
 
@@ -31,6 +27,7 @@ _STATUS_OF_ERROR = {
     QueryError: BAD_QUERY,
     PySparkException: BAD_QUERY,
     ColumnError: BAD_COLUMNS,
+    BundleError: FAILED,
     Py4JJavaError: FAILED,
     OSError: FAILED,
 }
@@ -48,7 +45,7 @@ def export_feeds(
     strict: bool = True,
     before_file: BeforeFile | None = None,
 ) -> DataFrame:
-    """Export all feeds, one feed or one slice id of a feed, and return a manifest with a row per slice.
+    """Export all feeds, one feed or one slice id of a feed, and return a manifest with a row per slice or volume.
 
     Slices are staged by concurrent Spark jobs and then sealed and delivered together. A slice that goes wrong stops
     no other: it gets the status ``bad_spec``, ``bad_query``, ``bad_columns`` or ``failed``, and under ``strict``
@@ -61,22 +58,11 @@ def export_feeds(
         feeds = [find_feed(feeds, feed_name)]
     elif slice_id is not None:
         raise SpecError("a slice id needs a feed name")
-    chosen = [(feed, part) for feed in feeds for part in feed.slices(slice_id)]
-    claims = Counter(place for feed, part in chosen for place in _claimed_places(feed, part, run_time))
+    runs = [SliceRun(spark, feed, part, run_time) for feed in feeds for part in feed.slices(slice_id)]
+    claims = Counter(place for run in runs for place in run.claimed_places())
 
-    def stage(feed: FeedSpec, part: Slice) -> Fields:
-        """The order for a slice, once it is staged, or else its status and error."""
-        names = dict(feed_name=feed.name, slice_id=part.slice_id, stem=part.stem)
-        try:
-            for place in _claimed_places(feed, part, run_time):
-                if claims[place] > 1:
-                    raise SpecError(f"another feed also writes {place}")
-            return names | _stage_slice(spark, feed, part, run_time, parameters)
-        except tuple(_STATUS_OF_ERROR) as error:
-            status = next(status for kind, status in _STATUS_OF_ERROR.items() if isinstance(error, kind))
-            return dict(names, status=status, error=" ".join(str(error).strip().split("\n")[:2]))
-
-    outcomes = concurrently(spark, (partial(stage, feed, part) for feed, part in chosen))
+    staging = (partial(_stage_or_refuse, run, claims, parameters) for run in runs)
+    outcomes = list(chain.from_iterable(concurrently(spark, staging)))
     orders = [outcome for outcome in outcomes if "error" not in outcome]
     refusals = [outcome for outcome in outcomes if "error" in outcome]
 
@@ -87,33 +73,15 @@ def export_feeds(
     return require_success(manifest) if strict else manifest
 
 
-def select_slice(
-    spark: SparkSession, feed: FeedSpec, part: Slice, parameters: Mapping[str, Any] | None = None
-) -> tuple[DataFrame, dict[str, str | bool]]:
-    """A slice's rows with its header and DDL, after every check that can be made before writing."""
-    feed.require_usable(part)
-    if feed.queries:
-        rows = run_query(spark, part.sql, parameters)
-    else:
-        rows = scan_table(spark, feed.feed_table_db, feed.table_name)
-    check_columns(rows.schema, feed.text_dialect)
-    described = table_columns(spark, feed.feed_table_db, feed.table_name) if feed.ddl_from == "table" else None
-    return rows, layout_fields(rows.schema, feed.text_dialect, described)
-
-
-def _stage_slice(
-    spark: SparkSession, feed: FeedSpec, part: Slice, run_time: datetime, parameters: Mapping[str, Any] | None
-) -> Fields:
-    rows, layout = select_slice(spark, feed, part, parameters)
-    target, staged = qualify(spark, feed.feed_location), qualify(spark, feed.staging_folder(part, run_time))
-    if not StoredBundle(target, bundle.base_name(part.stem, run_time)).has(bundle.MARKER):
-        stage_rows(rows, staged, feed.text_dialect, feed.order_by)
-    return dict(target=target, staged=staged, allow_empty=feed.allow_empty, **layout)
-
-
-def _claimed_places(feed: FeedSpec, part: Slice, run_time: datetime) -> list[str]:
-    """Where a usable slice writes. Two feeds that shared such a place would deliver each other's rows."""
-    if feed.problem(part):
-        return []
-    base = bundle.base_name(part.stem, run_time)
-    return [feed.staging_folder(part, run_time), storage.join(feed.feed_location, base)]
+def _stage_or_refuse(run: SliceRun, claims: Counter, parameters: Mapping[str, Any] | None) -> list[Fields]:
+    """The orders for a slice, once it is staged, or else its status and error."""
+    names = dict(feed_name=run.feed.name, slice_id=run.part.slice_id, stem=run.part.stem)
+    try:
+        for place in run.claimed_places():
+            if claims[place] > 1:
+                raise SpecError(f"another feed also writes {place}")
+        layout = run.stage(run.feed.feed_location, parameters)
+        return [names | order for order in run.orders(run.feed.feed_location, layout)]
+    except tuple(_STATUS_OF_ERROR) as error:
+        status = next(status for kind, status in _STATUS_OF_ERROR.items() if isinstance(error, kind))
+        return [dict(names, status=status, error=" ".join(str(error).strip().split("\n")[:2]))]

@@ -1,8 +1,9 @@
 """Feeds that deliver only what is new since their last successful run."""
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,11 +17,12 @@ from feedwright.session import qualify
 
 
 @dataclass(frozen=True)
-class Progress:
-    """The last run that finished, and a later one that was begun but has not."""
+class Run:
+    """The period that a run covers, and whether all of it has been delivered."""
 
-    finished: datetime | None = None
-    begun: datetime | None = None
+    since: datetime | None
+    until: datetime
+    finished: bool = False
 
 
 class IncrementalFeed:
@@ -36,34 +38,35 @@ class IncrementalFeed:
         self._state_folder = qualify(spark, state_folder)
         self._state_file = storage.join(self._state_folder, f"{feed.name}.json")
 
-    def progress(self) -> Progress:
+    def last_run(self) -> Run | None:
         if not storage.is_file(self._state_file):
-            return Progress()
+            return None
         stored = json.loads(storage.read_text(self._state_file))
-        return Progress(**{name: value and datetime.fromisoformat(value) for name, value in stored.items()})
+        since, until = (stored[name] and datetime.fromisoformat(stored[name]) for name in ("since", "until"))
+        return Run(since, until, stored["finished"])
 
     def run(self, run_time: datetime, before_file: BeforeFile | None = None) -> DataFrame:
         """Deliver the rows up to ``run_time``, which is taken as UTC if it has no zone, and return the manifest."""
         run_time = run_time if run_time.tzinfo else run_time.replace(tzinfo=timezone.utc)
-        progress = self.progress()
-        if progress.begun == run_time:
-            return self._deliver(progress.finished, run_time, before_file)
-        latest = progress.begun or progress.finished
-        if latest and (run_time < latest or bundle.run_stamp(run_time) <= bundle.run_stamp(latest)):
-            raise SpecError(f"feed {self._feed.name} has run at {latest}; a new run needs a later minute")
-        if progress.begun is None:
-            return self._deliver(latest, run_time, before_file)
-        overdue = self._deliver(progress.finished, progress.begun, before_file)
-        return overdue.union(self._deliver(latest, run_time, before_file))
+        last = self.last_run()
+        if last is None:
+            due = [Run(None, run_time)]
+        elif run_time == last.until:
+            due = [last]
+        elif run_time < last.until or bundle.run_stamp(run_time) <= bundle.run_stamp(last.until):
+            raise SpecError(f"feed {self._feed.name} has run at {last.until}; a new run needs a later minute")
+        else:
+            due = [run for run in (last, Run(last.until, run_time)) if not run.finished]
+        return reduce(DataFrame.union, [self._deliver(run, before_file) for run in due])
 
-    def _deliver(self, since: datetime | None, until: datetime, before_file: BeforeFile | None) -> DataFrame:
-        self._note(Progress(since, until))
+    def _deliver(self, run: Run, before_file: BeforeFile | None) -> DataFrame:
+        self._note(run)
         # Text with an offset names one instant, whatever the session's zone.
-        bounds = {"since": since and since.isoformat(), "until": until.isoformat()}
-        manifest = export_feeds(self._spark, [self._feed], until, parameters=bounds, before_file=before_file)
-        self._note(Progress(until))
+        bounds = {"since": run.since and run.since.isoformat(), "until": run.until.isoformat()}
+        manifest = export_feeds(self._spark, [self._feed], run.until, parameters=bounds, before_file=before_file)
+        self._note(replace(run, finished=True))
         return manifest
 
-    def _note(self, progress: Progress) -> None:
-        text = json.dumps(vars(progress), default=datetime.isoformat)
+    def _note(self, run: Run) -> None:
+        text = json.dumps(vars(run), default=datetime.isoformat)
         storage.with_retries(lambda: storage.write_text(self._state_file, text, drafts=self._state_folder))

@@ -16,12 +16,13 @@ from feedwright.formats.dialect import Dialect
 WHOLE_TABLE = "FEED_TBL"
 
 MISSING_VALUE, DUPLICATE_STEM, MISSING_SQL = "missing_value", "duplicate_stem", "missing_sql"
-BAD_DELIMITER, BAD_NAME = "bad_delimiter", "bad_name"
+UNFILLED_PLACEHOLDER, BAD_DELIMITER, BAD_NAME = "unfilled_placeholder", "bad_delimiter", "bad_name"
 
 REQUIRED_SETTINGS = ("tmp_location", "feed_location", "feed_table_db", "table_name", "delimiter")
 TEMPLATED_SETTINGS = ("tmp_location", "feed_location", "feed_table_db", "table_name")
 _CHOICES = {"dialect": ("standard", "legacy"), "ddl_from": ("result", "table"), "allow_empty": (False, True)}
-_OPTIONAL_SETTINGS = (*_CHOICES, "time_zone", "order_by")
+_OPTIONAL_SETTINGS = (*_CHOICES, "time_zone", "order_by", "volume_bytes")
+_PLACEHOLDER = re.compile(r"\{(\w+)\}")
 
 
 @dataclass(frozen=True)
@@ -52,11 +53,14 @@ class FeedSpec:
     ddl_from: str = "result"
     allow_empty: bool = False
     order_by: tuple[str, ...] = ()
+    volume_bytes: int | None = None
 
     def __post_init__(self) -> None:
         for setting, choices in _CHOICES.items():
             if getattr(self, setting) not in choices:
                 raise SpecError(f"{setting} of feed {self.name} must be one of {choices}")
+        if self.volume_bytes is not None and not (isinstance(self.volume_bytes, int) and self.volume_bytes > 0):
+            raise SpecError(f"volume_bytes of feed {self.name} must be a positive whole number")
 
     @classmethod
     def from_mapping(
@@ -97,9 +101,12 @@ class FeedSpec:
             return DUPLICATE_STEM
         if self.queries and part.sql is None:
             return MISSING_SQL
+        if any(_PLACEHOLDER.search(getattr(self, setting)) for setting in TEMPLATED_SETTINGS):
+            return UNFILLED_PLACEHOLDER
         if re.search(r'["\r\n\x00]', self.delimiter):
             return BAD_DELIMITER
-        if not (storage.is_plain_name(part.slice_id) and storage.is_plain_name(part.stem)):
+        climbs = ".." in f"{self.tmp_location}/{self.feed_location}".split("/")
+        if climbs or not all(map(storage.is_plain_name, (part.slice_id, part.stem))):
             return BAD_NAME
         return None
 
@@ -118,7 +125,7 @@ class FeedSpec:
         """The same feed with its locations taken as relative to ``root``, which they cannot leave."""
 
         def place(location: str | None) -> str | None:
-            return location and storage.join(root, location.strip("/"))
+            return location and f"{root.rstrip('/')}/{location.strip('/')}"
 
         return replace(self, tmp_location=place(self.tmp_location), feed_location=place(self.feed_location))
 
@@ -128,9 +135,4 @@ class FeedSpec:
 
 
 def _fill(template: str, variables: Mapping[str, str]) -> str:
-    def value(placeholder: re.Match) -> str:
-        if placeholder[1] not in variables:
-            raise SpecError(f"no value is given for {placeholder[0]} in {template}")
-        return variables[placeholder[1]]
-
-    return re.sub(r"\{(\w+)\}", value, template)
+    return _PLACEHOLDER.sub(lambda placeholder: variables.get(placeholder[1], placeholder[0]), template)

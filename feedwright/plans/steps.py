@@ -1,7 +1,7 @@
 """The export as separate steps, for schedulers that run and retry each step on its own.
 
 ``extract`` stages a slice and describes it in a work folder, ``package`` seals it into a bundle there, and
-``publish`` delivers that bundle. The steps share nothing but stored files.
+``publish`` delivers that bundle. The steps share nothing but stored files and the run time.
 """
 
 from collections.abc import Mapping
@@ -17,84 +17,64 @@ from feedwright.errors import BundleError
 from feedwright.frames import Fields, work_frame
 from feedwright.operators.delivery import ORDER_COLUMNS, deliver, require_success
 from feedwright.operators.publishing import publish_folder
-from feedwright.operators.staging import stage_rows
-from feedwright.plans.export import select_slice
-from feedwright.plans.spec import FeedSpec, Slice
+from feedwright.plans.slice_run import SliceRun
+from feedwright.plans.spec import FeedSpec
 from feedwright.session import concurrently, qualify
 
 
 @dataclass(frozen=True)
-class Extract:
-    """Where the steps keep the files of one slice."""
-
-    part: Slice
-    staged: str
-    work: str
-    header_file: str
-    ddl_file: str
-
-
-def extract(
-    spark: SparkSession,
-    feed: FeedSpec,
-    slice_id: str | None,
-    work_folder: str,
-    run_time: datetime,
-    parameters: Mapping[str, Any] | None = None,
-) -> list[Extract]:
-    """Stage each stem of a slice id, or of the whole feed, and write its header file and DDL file."""
-
-    def write(places: Extract) -> Extract:
-        rows, layout = select_slice(spark, feed, places.part, parameters)
-        stage_rows(rows, places.staged, feed.text_dialect, feed.order_by)
-        storage.write_text(places.header_file, layout["header"] + "\n")
-        storage.write_text(places.ddl_file, layout["ddl"])
-        return places
-
-    extracts = _extracts(spark, feed, slice_id, work_folder, run_time)
-    return concurrently(spark, (partial(write, places) for places in extracts))
-
-
-def package(
-    spark: SparkSession, feed: FeedSpec, slice_id: str | None, work_folder: str, run_time: datetime
-) -> DataFrame:
-    """Seal what ``extract`` left into bundles in the work folder, and return their manifest."""
-    orders = [_order(feed, places) for places in _extracts(spark, feed, slice_id, work_folder, run_time)]
-    return require_success(deliver(work_frame(spark, orders, ORDER_COLUMNS), run_time))
-
-
-def publish(
-    spark: SparkSession, feed: FeedSpec, slice_id: str | None, work_folder: str, run_time: datetime
-) -> DataFrame:
-    """Deliver the bundles that ``package`` left. The work folder is the caller's, and is left as it is."""
-    extracts = _extracts(spark, feed, slice_id, work_folder, run_time)
-    copying = (partial(publish_folder, spark, places.work, feed.feed_location) for places in extracts)
-    return reduce(DataFrame.union, concurrently(spark, copying))
-
-
-def _extracts(
-    spark: SparkSession, feed: FeedSpec, slice_id: str | None, work_folder: str, run_time: datetime
-) -> list[Extract]:
-    extracts = []
-    for part in feed.slices(slice_id):
-        feed.require_usable(part)
-        work = storage.join(qualify(spark, work_folder), feed.name, part.slice_id, part.stem)
-        header_file, ddl_file = (storage.join(work, f"{kind}_{feed.name}.txt") for kind in ("headers", "ddl"))
-        extracts.append(Extract(part, qualify(spark, feed.staging_folder(part, run_time)), work, header_file, ddl_file))
-    return extracts
-
-
-def _order(feed: FeedSpec, places: Extract) -> Fields:
-    for needed in (storage.join(places.staged, "_SUCCESS"), places.header_file, places.ddl_file):
-        if not storage.is_file(needed):
-            raise BundleError(f"{places.part.stem} has not been extracted: {needed} is missing")
-    return dict(
-        stem=places.part.stem,
-        target=places.work,
-        staged=places.staged,
-        allow_empty=feed.allow_empty,
-        header=storage.read_text(places.header_file).removesuffix("\n"),
-        ddl=storage.read_text(places.ddl_file),
-        delimiter=feed.delimiter,
-        legacy=feed.text_dialect.legacy,
-    )
+class SliceWork:
+    """A slice with its own folder in the work folder."""
+
+    run: SliceRun
+    folder: str
+
+    @property
+    def header_file(self) -> str:
+        return storage.join(self.folder, f"headers_{self.run.feed.name}.txt")
+
+    @property
+    def ddl_file(self) -> str:
+        return storage.join(self.folder, f"ddl_{self.run.feed.name}.txt")
+
+    def extract(self, parameters: Mapping[str, Any] | None) -> None:
+        layout = self.run.stage(self.folder, parameters)
+        storage.write_text(self.header_file, layout["header"] + "\n")
+        storage.write_text(self.ddl_file, layout["ddl"])
+
+    def orders(self) -> list[Fields]:
+        if not (self.run.is_staged() and storage.is_file(self.ddl_file)):
+            raise BundleError(f"{self.run.part.stem} has not been extracted in this run")
+        dialect = self.run.feed.text_dialect
+        header, ddl = storage.read_text(self.header_file).removesuffix("\n"), storage.read_text(self.ddl_file)
+        layout = dict(header=header, ddl=ddl, delimiter=dialect.delimiter, legacy=dialect.legacy)
+        return self.run.orders(self.folder, layout)
+
+
+class ExportSteps:
+    """The three steps for a whole feed or for one of its slice ids. An unknown id is an error."""
+
+    def __init__(
+        self, spark: SparkSession, feed: FeedSpec, work_folder: str, run_time: datetime, slice_id: str | None = None
+    ):
+        self._spark, self._feed, self._run_time = spark, feed, run_time
+        self.slices: list[SliceWork] = []
+        for part in feed.slices(slice_id):
+            feed.require_usable(part)
+            folder = storage.join(qualify(spark, work_folder), feed.name, part.slice_id, part.stem)
+            self.slices.append(SliceWork(SliceRun(spark, feed, part, run_time), folder))
+
+    def extract(self, parameters: Mapping[str, Any] | None = None) -> None:
+        """Stage each slice, replacing earlier output, and write its header file and DDL file."""
+        concurrently(self._spark, (partial(work.extract, parameters) for work in self.slices))
+
+    def package(self) -> DataFrame:
+        """Seal the staged slices into bundles in the work folder, and return their manifest."""
+        orders = [order for work in self.slices for order in work.orders()]
+        return require_success(deliver(work_frame(self._spark, orders, ORDER_COLUMNS), self._run_time))
+
+    def publish(self) -> DataFrame:
+        """Deliver the sealed bundles. The work folder is the caller's, and is left as it is."""
+        target = self._feed.feed_location
+        copying = (partial(publish_folder, self._spark, work.folder, target, self._run_time) for work in self.slices)
+        return reduce(DataFrame.union, concurrently(self._spark, copying))

@@ -7,6 +7,7 @@ so they serve an archive table as well as a folder whose files are too large for
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedwright import storage
 from feedwright.frames import Fields, deal_out, expand_rows, work_frame
@@ -42,6 +43,21 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     return expand_rows(list_folder(spark, folder), load, "content binary")
 
 
+def list_staging_area(spark: SparkSession, root: str) -> DataFrame:
+    """The files of the staged folders under ``root``, each with its ``folder`` relative to it."""
+    steps = r"(?s)\A(.*)/([^/]*)\z"
+    files = list_folder(spark, root, recursive=True).where(F.col("file_name").contains("/"))
+    split = {name: F.regexp_extract("file_name", steps, group) for group, name in enumerate(["folder", "file_name"], 1)}
+    # Spark keeps the attempts of an unfinished write in hidden folders.
+    return files.withColumns(split).where(~F.col("folder").rlike("(^|/)[_.]"))
+
+
+def with_text(files: DataFrame) -> DataFrame:
+    """Add each listed file's text as ``content``, for the operators that examine it. A cell holds up to 2 GB."""
+    loaded = expand_rows(files, lambda file: [{"content": b"".join(file_chunks(file))}], "content binary")
+    return loaded.withColumn("content", F.col("content").cast("string"))
+
+
 def byte_sources(files: DataFrame) -> list[str]:
     """The columns through which these rows give their bytes."""
     return [name for name in BYTE_SOURCES if name in files.columns]

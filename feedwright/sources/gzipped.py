@@ -30,7 +30,7 @@ def measure_files(files: DataFrame, legacy: bool = False) -> DataFrame:
         if file.get("content") is None and file.get("path") is None:
             return [{}]
         try:
-            tally = Tally.of(members.inflate(file_chunks(file)), legacy)
+            tally = Tally.of_gzip(file_chunks(file), legacy)
         except BundleError:
             return [{}]
         return [

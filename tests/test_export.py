@@ -11,6 +11,7 @@ import pytest
 from feedwright import (
     BundleError,
     DeliveryError,
+    ExportSteps,
     FeedSpec,
     QueryError,
     SpecError,
@@ -20,7 +21,6 @@ from feedwright import (
 )
 from feedwright.cli import main
 from feedwright.jobs.warehouse import VARIABLES, use_tables
-from feedwright.plans import steps
 from feedwright.plans.config import check_config_tables, config_from_tables
 from feedwright.sources.catalog import register_table, run_query
 from feedwright.sources.tables import read_table
@@ -196,15 +196,24 @@ def test_unknown_names_are_errors(spark, feed, tmp_path, selection):
     assert not list(tmp_path.iterdir())
 
 
-@pytest.mark.parametrize("change", [{"dialect": "excel"}, {"sep": ","}, {"sqls": {"a": "x"}}, {"table_name": "{x}"}])
+@pytest.mark.parametrize("change", [{"dialect": "excel"}, {"sep": ","}, {"sqls": {"a": "x"}}, {"volume_bytes": "1g"}])
 def test_mistakes_in_the_configuration_are_errors(feed, change):
     with pytest.raises(SpecError):
         feed(**change)
 
 
-@pytest.mark.parametrize("change", [{"sqls": {"..": {"a": "SELECT 1"}}}, {"sqls": {"a": {"../b": "SELECT 1"}}}])
-def test_names_cannot_lead_out_of_the_staging_area(spark, feed, tmp_path, change):
-    assert list(statuses(export_feeds(spark, [feed(**change)], RUN_TIME, strict=False)).values()) == ["bad_spec"]
+@pytest.mark.parametrize(
+    "change",
+    [
+        {"sqls": {"..": {"a": "SELECT 1"}}},
+        {"sqls": {"a": {"../b": "SELECT 1"}}},
+        {"feed_location": "out/../.."},
+        {"table_name": "{unset}"},
+        {"delimiter": '"'},
+    ],
+)
+def test_unusable_settings_are_refused_before_any_write(spark, feed, tmp_path, change):
+    assert set(statuses(export_feeds(spark, [feed(**change)], RUN_TIME, strict=False)).values()) == {"bad_spec"}
     assert not list(tmp_path.iterdir())
 
 
@@ -238,9 +247,25 @@ def test_registering_never_displaces_a_table_of_the_catalog(spark, tmp_path):
     assert spark.table("shop.accounts_test").count() == 4
 
 
-def test_packaging_needs_a_finished_extract(spark, feed, tmp_path):
+def test_packaging_needs_the_extract_of_its_own_run(spark, feed, tmp_path):
+    ExportSteps(spark, feed(), tmp_path / "work", RUN_TIME - timedelta(hours=1), "sql1").extract()
     with pytest.raises(BundleError, match="has not been extracted"):
-        steps.package(spark, feed(), "sql1", tmp_path / "work", RUN_TIME)
+        ExportSteps(spark, feed(), tmp_path / "work", RUN_TIME, "sql1").package()
+
+
+def test_volumes_add_up_across_a_restart_although_the_order_is_random(spark, feed, tmp_path, settings):
+    settings({"spark.sql.files.maxRecordsPerFile": 100})
+    spec = feed(sqls={"a": {"ids": "SELECT id FROM range(1000) ORDER BY uuid()"}}, order_by=None, volume_bytes=550)
+    with pytest.raises(DeliveryError):
+        export_feeds(spark, [spec], RUN_TIME, before_file=stop_before("ids_v0002of0005_back_feed_2311140443.ok"))
+    outcomes = statuses(export_feeds(spark, [spec], RUN_TIME))
+    assert [outcomes[stem] for stem in sorted(outcomes)] == ["kept", "delivered", "kept", "kept", "kept"]
+    ids = [int(record) for text in plain.delivered(tmp_path).values() for record in plain.records(text)[1:]]
+    assert sorted(ids) == list(range(1000))
+
+    export_feeds(spark, [spec], RUN_TIME + timedelta(hours=1))
+    with pytest.raises(DeliveryError, match="their parts are gone"):
+        export_feeds(spark, [spec], RUN_TIME)
 
 
 def test_the_check_of_configuration_tables_foretells_what_a_run_does(spark, data_dir):

@@ -84,6 +84,19 @@ def test_whole_table(spark, data_dir, tmp_path, all_records):
     assert (tmp_path / "staging" / "exposures_20231114" / "_SUCCESS").exists()
 
 
+def test_table_by_size(spark, data_dir, tmp_path, all_records, settings):
+    settings({"spark.sql.files.maxRecordsPerFile": 300})
+    report = exports.export_table_by_size(spark, data_dir, str(tmp_path), volume_bytes=40_000).collect()
+    texts, records = plain.delivered(tmp_path / "outbox"), []
+    for row in report:
+        text = texts.pop(row.stem)
+        own = plain.split_unquoted(text.decode(), "\n")[1:-1]
+        assert row[1:] == (len(own), text.count(b"\n"), len(text), md5(text))
+        records += own
+    assert len(report) > 1 and not texts
+    assert_same(Counter(records), Counter(all_records))
+
+
 def test_configured_feeds_report_each_kind_of_trouble(spark, odd_dir, tmp_path):
     report = exports.export_configured_feeds(spark, odd_dir, str(tmp_path)).collect()
     assert {(row.feed_name, row.slice_id, row.stem): row.status for row in report} == {

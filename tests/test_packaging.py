@@ -4,14 +4,17 @@ import random
 
 import pytest
 
+from feedwright import Dialect
 from feedwright.frames import as_schema, local_frame
 from feedwright.operators.packaging import merge_folders, package_folders, read_lines
+from feedwright.operators.staged_text import audit_folders, scan_staged
+from feedwright.sources.files import list_staging_area, with_text
 from tests import plain
 from tests.plain import RUN_TIME
 
 
-@pytest.fixture
-def staged(spark, settings):
+@pytest.fixture(params=["table", "folder"])
+def staged(spark, settings, tmp_path_factory, request):
     """The files, scattered, and the text that merging each folder should give."""
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
     chance = random.Random(1)
@@ -24,7 +27,13 @@ def staged(spark, settings):
     for row in sorted(rows, key=lambda row: row["file_name"]):
         merged[row["folder"]] += row["content"]
     chance.shuffle(rows)
-    return local_frame(spark, rows, "folder string, file_name string, content string"), merged
+    if request.param == "table":
+        return local_frame(spark, rows, "folder string, file_name string, content string"), merged
+    root = tmp_path_factory.mktemp("staging")
+    for row in [*rows, dict(folder="a/big_20230919/_temporary/0", file_name="part-1.csv", content="abandoned")]:
+        (root / row["folder"]).mkdir(parents=True, exist_ok=True)
+        (root / row["folder"] / row["file_name"]).write_bytes(row["content"].encode())
+    return list_staging_area(spark, root), merged
 
 
 @pytest.mark.parametrize("span_bytes", [1, 200, 10_000])
@@ -44,3 +53,12 @@ def test_packaging_twice_appends_nothing(staged, tmp_path):
     for _ in range(2):
         package_folders(files, as_schema("id int, name string"), tmp_path, RUN_TIME)
         assert plain.delivered(tmp_path) == dict(zip(["big", "small"], map(str.encode, merged.values())))
+
+
+def test_parts_of_spark_s_csv_writer_are_audited_and_read(spark, tmp_path):
+    rows = spark.range(0, 40, 1, 4).selectExpr("id", """concat('say "', id, '"\\n|') AS name""")
+    rows.write.csv(str(tmp_path / "sql1" / "old_20230919"), sep="|", escape="", emptyValue="")
+    files = with_text(list_staging_area(spark, tmp_path))
+    assert audit_folders(files).collect() == [("sql1/old_20230919", 4, 1, True, 0, 0, True)]
+    good, bad = scan_staged(files, rows.schema, Dialect(legacy=True))
+    assert sorted(good.drop("folder").collect()) == rows.collect() and bad.isEmpty()
