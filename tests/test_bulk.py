@@ -2,7 +2,6 @@
 
 import gzip
 from collections import Counter
-from pathlib import Path
 
 import duckdb
 import pytest
@@ -173,4 +172,4 @@ def test_parts_are_taken_in_numeric_order(tmp_path):
     names = ["part-00002-u.c999.txt.gz", "part-00002-u.c1000.txt.gz", "part-99999-u-c000.txt.gz", "part-100000.txt.gz"]
     for name in [*names, "_SUCCESS", ".part-00001-u-c000.txt.gz.crc"]:
         (tmp_path / name).touch()
-    assert [Path(part).name for part in staged_parts(str(tmp_path))] == names
+    assert [part.name for part in staged_parts(str(tmp_path))] == names

@@ -45,7 +45,7 @@ SALES_BUNDLE = {
 }
 
 
-@pytest.fixture(scope="module", autouse=True)
+@pytest.fixture(scope="session", autouse=True)
 def accounts(spark):
     spark.sql("CREATE DATABASE shop")
     spark.sql(
