@@ -5,13 +5,11 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BATCH_BYTES = 8 << 20
 BATCH_ROWS = 10_000
-BROADCAST_ROWS = 200_000
 TASKS_PER_CORE = 2
 
 Fields = Mapping[str, Any]
@@ -88,17 +86,3 @@ def deal_out(frame: DataFrame) -> DataFrame:
     The partition count is explicit because adaptive execution would see a few kilobytes and plan a single task.
     """
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism)
-
-
-def as_lookup(aggregate: DataFrame) -> DataFrame:
-    """Prepare an aggregate for a join with rows of which one key may hold a large share.
-
-    Adaptive execution splits such a key's partition only if both sides of the join come straight from a shuffle. An
-    aggregate on the join key would skip its shuffle, so its partitioning is given up on purpose.
-    """
-    return aggregate.hint("rebalance")
-
-
-def broadcast_if_small(keys: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast of a computed set of narrow keys if it has few rows; otherwise the join shuffles."""
-    return F.broadcast(keys) if keys.count() <= limit else keys

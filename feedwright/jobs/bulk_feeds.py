@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from feedwright import storage
 from feedwright.formats import bundle
-from feedwright.frames import as_lookup, broadcast_if_small
 from feedwright.functions.columns import day_key, matches, parse_day, total
 from feedwright.functions.names import bundle_members
 from feedwright.jobs import warehouse
@@ -17,7 +16,8 @@ from feedwright.operators.changes import daily_changes
 from feedwright.operators.ownership import ultimate_owners
 from feedwright.operators.profiling import sample_keys
 from feedwright.operators.rules import assign_by_rules
-from feedwright.operators.slicing import STEM, assign, encode_slices, fan_out, split_into_volumes
+from feedwright.operators.skew import broadcast_if_small, look_up
+from feedwright.operators.slicing import assign, encode_slices, fan_out, split_into_volumes
 from feedwright.operators.staging import read_staged, stage_slices
 from feedwright.plans.bulk import deliver_missing_slices, deliver_rows, deliver_slices
 from feedwright.receiving.verification import OK, verify_bundles
@@ -111,22 +111,19 @@ def export_by_country(
 ) -> DataFrame:
     """Deliver to each country's folder the exposures of its own obligors, and the rest as unassigned.
 
-    Shares are very unequal. Adaptive execution splits a dominant obligor in the join and a dominant country when its
-    rows are gathered, so the largest bundle is still encoded and compressed by many tasks.
+    Shares are very unequal. A dominant obligor is split in the join, and a dominant country when its rows are
+    gathered, so the largest bundle is still encoded and compressed by many tasks.
     """
     rows = exposures(spark, data_dir)
     obligors = read_table(spark, data_dir, "obligors")
     countries = obligors.where(matches(F.col("country"), "[A-Z]{2}")).select("obligor_id", "country")
-
-    def addressed(frame: DataFrame) -> DataFrame:
-        stem = F.concat(F.lit("feed_"), F.coalesce("country", F.lit("unassigned")))
-        return assign(frame.join(countries, "obligor_id", "left"), stem).select(*frame.columns, STEM)
-
+    stem = F.concat(F.lit("feed_"), F.coalesce("country", F.lit("unassigned")))
+    slices = encode_slices(assign(look_up(rows, countries, "obligor_id"), stem).drop("country"), gather=True)
     recipient = F.substring_index("stem", "_", -1)
-    target = output_folder(spark, out_dir, "outbox")
-    manifest = deliver_slices(encode_slices(addressed(rows), gather=True), target, run_time, subfolder=recipient)
-    owed = rows.groupBy("obligor_id").agg(F.sum("amount").alias("amount"))
-    amounts = addressed(owed).groupBy(F.col(STEM).alias("stem")).agg(total("amount").alias("amount_sum"))
+    manifest = deliver_slices(slices, output_folder(spark, out_dir, "outbox"), run_time, subfolder=recipient)
+
+    owed = rows.groupBy("obligor_id").agg(F.sum("amount").alias("amount")).join(countries, "obligor_id", "left")
+    amounts = owed.groupBy(stem.alias("stem")).agg(total("amount").alias("amount_sum"))
     return manifest.join(amounts, "stem").select(
         recipient.alias("recipient"), "data_filename", "data_total_records", "row_count", "amount_sum", "plain_bytes"
     )
@@ -193,7 +190,7 @@ def export_ownership_groups(
     members = owners.join(own, "obligor_id", "left").fillna(0, "own_amount")
     # Summed and joined back rather than windowed, so that a group holding most obligors is still split among tasks.
     groups = members.groupBy("top_id").agg(total("own_amount").alias("group_amount"))
-    report = members.join(as_lookup(groups), "top_id").select(*members.columns, "group_amount")
+    report = look_up(members, groups, "top_id")
     manifest = deliver_rows(report, "feed_ownership_groups", output_folder(spark, out_dir, "outbox"), run_time)
     return delivered_rows(manifest, report.schema).drop("stem")
 

@@ -1,10 +1,16 @@
--- One obligor holds a large share of the reports. Once the other sides are too large to broadcast, adaptive
--- execution splits that obligor's partition. It can do so only where both sides of a join come straight from a
--- shuffle, which the REBALANCE after the aggregate ensures for the second join too.
-WITH pledges AS (
-  SELECT /*+ REBALANCE */ exposure_id, count(*) AS pledge_count
-  FROM db.collateral
-  GROUP BY exposure_id
+-- The reports of a dominant obligor or exposure, and those without an obligor, are spread over many lanes by the task
+-- that reads them. What a dominant key is joined to is repeated in every lane; all other rows meet in lane 0.
+WITH reports AS (
+  SELECT exposure_id, obligor_id, amount, day_rk, pmod(spark_partition_id(), :lanes) AS lane
+  FROM db.exposures
+),
+borrowers AS (
+  SELECT *, explode(sequence(0, if(array_contains(:dominant_obligor_id, obligor_id), :lanes - 1, 0))) AS lane
+  FROM db.obligors
+),
+pledges AS (
+  SELECT *, explode(sequence(0, if(array_contains(:dominant_exposure_id, exposure_id), :lanes - 1, 0))) AS lane
+  FROM (SELECT exposure_id, count(*) AS pledge_count FROM db.collateral GROUP BY exposure_id)
 )
 SELECT
   e.exposure_id,
@@ -15,6 +21,8 @@ SELECT
   o.rating,
   o.obligor_id IS NOT NULL AS obligor_known,
   coalesce(p.pledge_count, 0) AS pledge_count
-FROM db.exposures e
-LEFT JOIN db.obligors o ON e.obligor_id = o.obligor_id
-LEFT JOIN pledges p ON e.exposure_id = p.exposure_id
+FROM reports e
+LEFT JOIN borrowers o
+  ON o.obligor_id = e.obligor_id AND o.lane = if(NOT array_contains(:dominant_obligor_id, e.obligor_id), 0, e.lane)
+LEFT JOIN pledges p
+  ON p.exposure_id = e.exposure_id AND p.lane = if(NOT array_contains(:dominant_exposure_id, e.exposure_id), 0, e.lane)

@@ -1,11 +1,14 @@
 """Feeds whose slice is a query of any shape. Each delivers its result and returns it as a receiver would read it."""
 
 from importlib.resources import files
+from typing import Any
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwright.formats import bundle
-from feedwright.jobs.warehouse import RUN_TIME, define_feed, output_folder, use_tables
+from feedwright.jobs.warehouse import RUN_TIME, define_feed, exposures, output_folder, use_tables
+from feedwright.operators.skew import LANES, dominant_keys
 from feedwright.plans.export import export_feeds
 from feedwright.sources.bundles import read_bundle
 
@@ -20,6 +23,13 @@ def slice_sql(name: str) -> str:
     return (files(__package__) / "slices" / f"{name}.sql").read_text(encoding="utf-8")
 
 
+def lane_parameters(spark: SparkSession, data_dir: str) -> dict[str, Any]:
+    """The values with which a slice spreads the dominant keys of exposures over the lanes of its joins."""
+    found = dominant_keys(exposures(spark, data_dir), "obligor_id", "exposure_id")
+    # Spark refuses to bind a plain list that mixes small and large integers.
+    return {"lanes": LANES, **{f"dominant_{key}": np.array(ids, np.int64) for key, ids in found.items()}}
+
+
 def export_expected_losses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Expected loss and tenor of November's performing loans."""
     return _export(spark, data_dir, out_dir, "expected_losses", "exposures")
@@ -27,7 +37,8 @@ def export_expected_losses(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def export_enriched_exposures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every report with its obligor and its number of pledged assets."""
-    return _export(spark, data_dir, out_dir, "enriched_exposures", "exposures", "obligors", "collateral")
+    tables, lanes = ("exposures", "obligors", "collateral"), lane_parameters(spark, data_dir)
+    return _export(spark, data_dir, out_dir, "enriched_exposures", *tables, parameters=lanes)
 
 
 def export_risk_grid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -37,7 +48,8 @@ def export_risk_grid(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def export_unsecured_exposures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The exposures without collateral of obligors that have any default."""
-    return _export(spark, data_dir, out_dir, "unsecured_exposures", "exposures", "collateral")
+    lanes = lane_parameters(spark, data_dir)
+    return _export(spark, data_dir, out_dir, "unsecured_exposures", "exposures", "collateral", parameters=lanes)
 
 
 def export_control_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -77,11 +89,17 @@ def export_masked_obligors(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def _export(
-    spark: SparkSession, data_dir: str, out_dir: str | None, name: str, *tables: str, position: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    name: str,
+    *tables: str,
+    parameters: dict[str, Any] | None = None,
+    position: str | None = None,
 ) -> DataFrame:
     """The checksum was taken moments ago from the very bytes delivered, so reading back does not verify it again."""
     use_tables(spark, data_dir, *tables)
     stem = f"feed_{name}"
     feed = define_feed(output_folder(spark, out_dir), name, {stem: slice_sql(name)}, tables[0], allow_empty=True)
-    export_feeds(spark, [feed], RUN_TIME)
+    export_feeds(spark, [feed], RUN_TIME, parameters=parameters)
     return read_bundle(spark, feed.feed_location, bundle.base_name(stem, RUN_TIME), verify=False, position=position)

@@ -6,7 +6,7 @@ A null in a rule means no condition; a null in a row fails any condition on it.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.frames import BROADCAST_ROWS
+from feedwright.operators.skew import BROADCAST_ROWS
 from feedwright.operators.slicing import STEM
 
 _ANY_UNIT = "*"

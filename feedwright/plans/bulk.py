@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from feedwright import storage
 from feedwright.formats import bundle
 from feedwright.formats.dialect import STANDARD, Dialect
-from feedwright.frames import broadcast_if_small, deal_out, work_frame
+from feedwright.frames import deal_out, work_frame
 from feedwright.functions.names import bundle_members
 from feedwright.operators.delivery import ORDER_COLUMNS, as_orders, deliver, layout_fields, require_success
+from feedwright.operators.skew import broadcast_if_small
 from feedwright.operators.slicing import STEM, Slices, encode_slices
 from feedwright.operators.staging import stage_rows, stage_slices
 from feedwright.session import checkpoint, qualify, scratch_folder, shared_folder

@@ -30,8 +30,9 @@ from feedwright.errors import BundleError
 from feedwright.formats import bundle, members
 from feedwright.formats.dialect import MIXED, Dialect
 from feedwright.formats.text import Tally, record_blocks
-from feedwright.frames import Fields, as_lookup, expand_rows
+from feedwright.frames import Fields, expand_rows
 from feedwright.functions.columns import matches
+from feedwright.operators.skew import splittable
 from feedwright.receiving.ledger import control_records
 from feedwright.receiving.records import parse_by_header
 from feedwright.receiving.verification import data_files
@@ -149,7 +150,7 @@ def _mark_second_copies(records: DataFrame) -> DataFrame:
     counts = numbered.where(F.col("copy_length").isNotNull()).groupBy(*_FILE, "record", "copy_no").count()
     best = counts.groupBy(*_FILE, "record").agg(F.min_by("copy_no", F.struct(-F.col("count"), "copy_no")).alias("best"))
     reason = F.coalesce("reason", F.when(F.col("copy_no") != F.col("best"), SECOND_COPY))
-    marked = numbered.join(as_lookup(best), [*_FILE, "record"], "left").withColumn("reason", reason)
+    marked = numbered.join(splittable(best), [*_FILE, "record"], "left").withColumn("reason", reason)
     return marked.drop("copy_length", "copy_no", "best")
 
 
@@ -162,17 +163,17 @@ def _cross_check(records: DataFrame, witnesses: DataFrame, expected: Expectation
 
     in_doubt = F.col("evidence").isNull() & F.col("reason").isNull()
     doubted = records.where(in_doubt)
-    weighed = doubted.withColumns(lookup_keys).join(as_lookup(seen), ["stem", *lookup_keys], "left")
+    weighed = doubted.withColumns(lookup_keys).join(splittable(seen), ["stem", *lookup_keys], "left")
     conflicts = [F.lit(False)]
     if expected.per_file:
         commonest = (F.mode(values[name], deterministic=True).alias(name) for name in expected.per_file)
         usual = doubted.groupBy(*_FILE).agg(F.struct(*commonest).alias("usual"))
-        weighed = weighed.join(as_lookup(usual), _FILE, "left")
+        weighed = weighed.join(splittable(usual), _FILE, "left")
         conflicts += [values[name] != F.col("usual")[name] for name in expected.per_file]
     if expected.per_key:
         agreed = (_sole_value(F.col("lasting")[name]).alias(name) for name in expected.per_key)
         settled = seen.groupBy("stem", "key").agg(F.struct(*agreed).alias("settled"))
-        weighed = weighed.join(as_lookup(settled), ["stem", "key"], "left")
+        weighed = weighed.join(splittable(settled), ["stem", "key"], "left")
         conflicts += [values[name] != F.col("settled")[name] for name in expected.per_key]
 
     verdicts = {

@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedwright import assign, encode_slices, fan_out
-from feedwright.frames import broadcast_if_small
 from feedwright.jobs import deliveries, steps
-from feedwright.jobs.sql_feeds import slice_sql
+from feedwright.jobs.sql_feeds import lane_parameters, slice_sql
 from feedwright.jobs.warehouse import use_tables
 from feedwright.operators.ordering import sort_evenly
 from feedwright.operators.rules import assign_by_rules
+from feedwright.operators.skew import broadcast_if_small, look_up, splittable
 from feedwright.sources.catalog import run_query
 from feedwright.sources.tables import read_table
 
@@ -85,13 +85,34 @@ def test_only_few_keys_are_broadcast(spark, as_if_large, plan):
     assert ["Broadcast" in text for text in plans] == [True, False]
 
 
-@pytest.mark.parametrize(("name", "split_joins"), [("enriched_exposures", 2), ("unsecured_exposures", 2)])
-def test_joins_split_their_dominant_keys(spark, sample_dir, skewed_dir, as_if_large, plan, name, split_joins):
+@pytest.mark.parametrize("name", ["enriched_exposures", "unsecured_exposures"])
+def test_joins_spread_their_dominant_keys_even_without_adaptive_execution(
+    spark, sample_dir, skewed_dir, as_if_large, settings, name
+):
+    settings({"spark.sql.adaptive.enabled": False, "spark.sql.files.minPartitionNum": 32})
     use_tables(spark, sample_dir, "obligors", "collateral")
     use_tables(spark, skewed_dir, "exposures")
-    rows = run_query(spark, slice_sql(name))
-    rows.collect()
-    assert plan(rows).partition("== Initial Plan ==")[0].count("(skew=true)") == split_joins
+    parameters = lane_parameters(spark, skewed_dir)
+    in_lanes, plain_join = (run_query(spark, slice_sql(name), parameters | lanes) for lanes in ({}, {"lanes": 1}))
+    assert 7 in parameters["dominant_obligor_id"] and parameters["dominant_exposure_id"] == [7]
+    assert largest_share(in_lanes) < 0.1 < largest_share(plain_join)
+    assert Counter(in_lanes.collect()) == Counter(plain_join.collect())
+
+
+def test_looking_up_spreads_dominant_and_null_keys(spark, as_if_large, settings):
+    settings({"spark.sql.adaptive.enabled": False})
+    rows = spark.range(0, 30_000, 1, 30).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    lookup = spark.range(1000).selectExpr("id AS key", "-id AS value")
+    joined = look_up(rows, lookup, "key")
+    assert largest_share(joined) < 0.15
+    assert Counter(joined.collect()) == Counter(rows.join(lookup, "key", "left").collect())
+
+
+def test_adaptive_execution_can_split_a_join_with_an_aggregate(spark, skewed_dir, as_if_large, plan):
+    rows = read_table(spark, skewed_dir, "exposures")
+    joined = rows.join(splittable(rows.groupBy("exposure_id").count()), "exposure_id", "left")
+    joined.collect()
+    assert "(skew=true)" in plan(joined)
 
 
 def test_ranking_is_limited_before_the_shuffle(spark, sample_dir, plan):
