@@ -47,22 +47,21 @@ def stage_slices(slices: Slices, folder: str) -> DataFrame:
     return staged_slices(spark, folder)
 
 
-def stage_slices_at(slices: Slices, folders: Mapping[str, str]) -> DataFrame:
-    """Stage by one write the slices named in ``folders``, each in the folder given for it, and return those.
+def stage_slices_at(slices: Slices, root: str, folder_names: Mapping[str, str]) -> DataFrame:
+    """Stage by one write the slices in ``folder_names``, and no others, each under ``root`` by the name given for it.
 
     The folders are declared as the partitions of a short-lived table, so that one overwrite replaces them all and
     touches nothing that lies beside them.
     """
     spark = slices.records.sparkSession
-    folders = {stem: _replaceable(spark, folder) for stem, folder in folders.items()}
-    if folders:
-        with scratch_table(spark, as_schema("record string, stem string"), ["stem"], "text", _WRITE_OPTIONS) as table:
-            partitions = (
-                f"PARTITION (stem = {sql_string(stem)}) LOCATION {sql_string(folder)}"
-                for stem, folder in folders.items()
-            )
-            spark.sql(f"ALTER TABLE {table} ADD {' '.join(partitions)}")
-            slices.records.select("record", "stem").write.insertInto(table, overwrite=True)
+    root = qualify(spark, root)
+    folders = {stem: _replaceable(spark, storage.join(root, name)) for stem, name in folder_names.items()}
+    if not folders:
+        return staged_folders(spark, {})
+    partitions = (f"PARTITION (stem = {sql_string(stem)}) LOCATION {sql_string(folders[stem])}" for stem in folders)
+    with scratch_table(spark, root, as_schema("record string, stem string"), ["stem"], "text", _WRITE_OPTIONS) as table:
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(partitions)}")
+        slices.records.select("record", "stem").write.insertInto(table, overwrite=True)
     for folder in folders.values():
         storage.write(storage.join(folder, "_SUCCESS"), [])
     return staged_folders(spark, folders)

@@ -1,7 +1,7 @@
 """Feeds that deliver only what is new since their last successful run."""
 
 import json
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import reduce
 
@@ -15,6 +15,8 @@ from feedwright.plans.export import export_feeds
 from feedwright.plans.spec import FeedSpec
 from feedwright.session import qualify
 
+_BEGUN, _FINISHED = ".begun", ".finished"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -28,22 +30,23 @@ class Run:
 class IncrementalFeed:
     """A feed whose SQL bounds its rows by the parameters ``:since`` (null at first) and ``:until``.
 
-    Progress is kept in a small file in ``state_folder``. A run is noted there before it starts, and counts as finished
-    only after its markers. Whatever run comes next completes an unfinished one first, under that one's own stamp, so
-    that no row is lost or delivered twice wherever the stop fell.
+    Each run leaves a note in ``state_folder`` before it starts, and another once its markers are written. Whatever
+    run comes next completes an unfinished one first, under that one's own stamp, so that no row is lost or delivered
+    twice wherever the stop fell.
     """
 
     def __init__(self, spark: SparkSession, feed: FeedSpec, state_folder: str):
         self._spark, self._feed = spark, feed
-        self._state_folder = qualify(spark, state_folder)
-        self._state_file = storage.join(self._state_folder, f"{feed.name}.json")
+        self._notes = storage.join(qualify(spark, state_folder), feed.name)
 
     def last_run(self) -> Run | None:
-        if not storage.is_file(self._state_file):
+        notes = {entry.location for entry in storage.list_folder(self._notes)}
+        begun = max((note for note in notes if note.endswith(_BEGUN)), default=None)
+        if begun is None:
             return None
-        stored = json.loads(storage.read_text(self._state_file))
-        since, until = (stored[name] and datetime.fromisoformat(stored[name]) for name in ("since", "until"))
-        return Run(since, until, stored["finished"])
+        bounds = json.loads(storage.read_text(begun))
+        since, until = (bounds[name] and datetime.fromisoformat(bounds[name]) for name in ("since", "until"))
+        return Run(since, until, finished=begun.removesuffix(_BEGUN) + _FINISHED in notes)
 
     def run(self, run_time: datetime, before_file: BeforeFile | None = None) -> DataFrame:
         """Deliver the rows up to ``run_time``, which is taken as UTC if it has no zone, and return the manifest."""
@@ -60,13 +63,14 @@ class IncrementalFeed:
         return reduce(DataFrame.union, [self._deliver(run, before_file) for run in due])
 
     def _deliver(self, run: Run, before_file: BeforeFile | None) -> DataFrame:
-        self._note(run)
         # Text with an offset names one instant, whatever the session's zone.
         bounds = {"since": run.since and run.since.isoformat(), "until": run.until.isoformat()}
+        self._note(run, _BEGUN, json.dumps(bounds))
         manifest = export_feeds(self._spark, [self._feed], run.until, parameters=bounds, before_file=before_file)
-        self._note(replace(run, finished=True))
+        self._note(run, _FINISHED, "")
         return manifest
 
-    def _note(self, run: Run) -> None:
-        text = json.dumps(vars(run), default=datetime.isoformat)
-        storage.with_retries(lambda: storage.write_text(self._state_file, text, drafts=self._state_folder))
+    def _note(self, run: Run, suffix: str, text: str) -> None:
+        note = storage.join(self._notes, f"{run.until:%Y%m%d%H%M}{suffix}")
+        if not storage.is_file(note):
+            storage.with_retries(lambda: storage.write_text(note, text, drafts=self._notes))

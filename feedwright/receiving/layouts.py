@@ -9,6 +9,7 @@ from feedwright.functions.columns import literal_pattern
 from feedwright.functions.names import bundle_members, run_day_of
 from feedwright.operators.ordering import with_previous
 from feedwright.receiving.verification import bundle_facts, data_files
+from feedwright.session import checkpoint
 from feedwright.sources.gzipped import measure_files
 
 
@@ -45,7 +46,8 @@ def check_ddl(files: DataFrame, dialect: Dialect = MIXED) -> DataFrame:
 def schema_drift(files: DataFrame, dialect: Dialect = MIXED) -> DataFrame:
     """The columns that each DDL file has added, dropped, retyped or moved since the stem's previous one."""
     ddl_files = bundle_members(files).where(F.col("kind") == bundle.DDL)
-    texts = ddl_files.select("stem", "run_rk", F.col("content").cast("string").alias("ddl"))
+    # The texts are used twice, and finding them in an archive table means reading past all its data files.
+    texts = checkpoint(ddl_files.select("stem", "run_rk", F.col("content").cast("string").alias("ddl")))
     paired = with_previous(texts, ["stem"], run_day_of(F.col("run_rk")), F.struct("run_rk", "ddl"))
 
     def declarations(ddl: str) -> Column:

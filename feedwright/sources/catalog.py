@@ -11,9 +11,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from feedwright import storage
 from feedwright.errors import QueryError, SpecError
 from feedwright.functions.columns import quoted_name
-from feedwright.session import new_folder, qualify, scratch_folder
+from feedwright.session import new_folder, qualify
 from feedwright.sources.tables import table_location
 
 _PARTITION_SECTION = "# Partition Information"
@@ -65,9 +66,10 @@ def register_table(spark: SparkSession, data_dir: str, database: str, name: str,
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(database)} LOCATION {home}")
         if _registered_from(spark, table) != location:
             spark.sql(f"DROP TABLE IF EXISTS {table}")
+            declared = f"({columns})" if columns else ""
             spark.sql(
-                f"CREATE TABLE {table} {f'({columns})' if columns else ''} USING parquet"
-                f" LOCATION {sql_string(location)} TBLPROPERTIES ('{_REGISTERED_FROM}' = {sql_string(location)})"
+                f"CREATE TABLE {table} {declared} USING parquet LOCATION {sql_string(location)}"
+                f" TBLPROPERTIES ('{_REGISTERED_FROM}' = {sql_string(location)})"
             )
         if any(row.col_name == _PARTITION_SECTION for row in spark.sql(f"DESCRIBE TABLE {table}").collect()):
             spark.catalog.recoverPartitions(table)
@@ -77,18 +79,18 @@ def register_table(spark: SparkSession, data_dir: str, database: str, name: str,
 @contextmanager
 def scratch_table(
     spark: SparkSession,
+    parent: str,
     schema: StructType,
     partition_by: Sequence[str],
     file_format: str = "parquet",
     options: Mapping[str, str] | None = None,
 ) -> Iterator[str]:
-    """The name of an empty, external, partitioned table of the current database that lasts for a ``with`` block."""
+    """An empty, external table of the current database, located under ``parent``, that lasts for a ``with`` block."""
     name = f"feedwright_{uuid4().hex}"
-    with scratch_folder(spark, "table") as folder:
-        settings = {**(options or {}), "path": folder}
+    with storage.ScratchFolder(parent, "table") as folder:
+        settings = (" ".join(map(sql_string, setting)) for setting in {**(options or {}), "path": folder}.items())
         spark.sql(
-            f"CREATE TABLE {name} ({schema.toDDL()}) USING {file_format}"
-            f" OPTIONS ({', '.join(f'{sql_string(key)} {sql_string(value)}' for key, value in settings.items())})"
+            f"CREATE TABLE {name} ({schema.toDDL()}) USING {file_format} OPTIONS ({', '.join(settings)})"
             f" PARTITIONED BY ({', '.join(map(quoted_name, partition_by))})"
         )
         try:

@@ -152,10 +152,10 @@ def test_staging_again_clears_an_emptied_slice_and_nothing_else(numbers, tmp_pat
     other_day = tmp_path / "named" / "s0_yesterday" / "part-00000.txt.gz"
     other_day.parent.mkdir(parents=True)
     other_day.write_bytes(gzip.compress(b"kept\n"))
-    folders = {stem: tmp_path / "named" / f"{stem}_today" for stem in ("s0", "s1")}
     for rows in (numbers, numbers.where("n = 1")):
         slices = encode_slices(assign(rows, F.concat(F.lit("s"), F.col("n") % 2)))
-        named, by_stem = stage_slices_at(slices, folders), stage_slices(slices, str(tmp_path / "by_stem"))
+        named = stage_slices_at(slices, tmp_path / "named", {"s0": "s0_today", "s1": "s1_today"})
+        by_stem = stage_slices(slices, tmp_path / "by_stem")
     assert bag(measure_staged(named).select("stem", "row_count")) == Counter([("s0", 0), ("s1", 1)])
     assert bag(measure_staged(by_stem).select("stem", "row_count")) == Counter([("s1", 1)])
     assert other_day.exists()
