@@ -7,14 +7,14 @@ from pyspark import cloudpickle
 from feedwright.errors import BundleError, ColumnError, DeliveryError, FeedError, QueryError, SpecError
 from feedwright.formats.dialect import Dialect
 from feedwright.operators.slicing import assign, encode_slices, fan_out, split_into_volumes
-from feedwright.plans.bulk import deliver_missing_slices, deliver_rows, deliver_slices
+from feedwright.plans.bulk import deliver_changed_slices, deliver_missing_slices, deliver_rows, deliver_slices
 from feedwright.plans.config import parse_config, read_config
 from feedwright.plans.export import export_feeds
 from feedwright.plans.incremental import IncrementalFeed
 from feedwright.plans.spec import FeedSpec, Slice
 from feedwright.plans.steps import ExportSteps
 from feedwright.session import build_session
-from feedwright.sources.bundles import read_bundle
+from feedwright.sources.bundles import read_bundle, read_volumes
 from feedwright.sources.files import read_folder
 
 __all__ = [
@@ -31,6 +31,7 @@ __all__ = [
     "SpecError",
     "assign",
     "build_session",
+    "deliver_changed_slices",
     "deliver_missing_slices",
     "deliver_rows",
     "deliver_slices",
@@ -41,6 +42,7 @@ __all__ = [
     "read_bundle",
     "read_config",
     "read_folder",
+    "read_volumes",
     "split_into_volumes",
 ]
 

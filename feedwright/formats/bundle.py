@@ -41,6 +41,16 @@ def base_name(stem: str, run_time: datetime) -> str:
     return stem + BASE_INFIX + run_stamp(run_time)
 
 
+def volume_stem(stem: str, number: int, count: int) -> str:
+    return f"{stem}_v{number:04d}of{count:04d}"
+
+
+def marked_volume_counts(file_names: Iterable[str], stem: str, run_time: datetime) -> set[int]:
+    """How many volumes a slice has in a run, according to each of its markers among the names."""
+    marker = re.compile(re.escape(stem) + r"_v\d+of(\d+)" + re.escape(file_name(base_name("", run_time), MARKER)))
+    return {int(found[1]) for found in map(marker.fullmatch, file_names) if found}
+
+
 def file_name(base: str, kind: str) -> str:
     prefix, suffix = AFFIXES[kind]
     return prefix + base + suffix

@@ -19,7 +19,7 @@ from feedwright.operators.rules import assign_by_rules
 from feedwright.operators.skew import broadcast_if_small, look_up
 from feedwright.operators.slicing import assign, encode_slices, fan_out, split_into_volumes
 from feedwright.operators.staging import read_staged, stage_slices
-from feedwright.plans.bulk import deliver_missing_slices, deliver_rows, deliver_slices
+from feedwright.plans.bulk import deliver_changed_slices, deliver_missing_slices, deliver_rows, deliver_slices
 from feedwright.receiving.verification import OK, verify_bundles
 from feedwright.session import checkpoint
 from feedwright.sources.bundles import delivered_rows
@@ -38,7 +38,7 @@ def stage_rule_slices(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Stage the possibly overlapping slices of slice_rules, and read their rows back from the staged files."""
     rules = read_table(spark, data_dir, "slice_rules")
     slices = encode_slices(assign_by_rules(exposures(spark, data_dir), rules))
-    folders = stage_slices(slices, output_folder(spark, out_dir, "staging"))
+    folders = stage_slices(slices, storage.unused_location(output_folder(spark, out_dir), "staging"))
     return read_staged(folders, slices.schema).select("stem", "exposure_id", "amount", "dep", "day_rk")
 
 
@@ -168,6 +168,18 @@ def redeliver_late_slices(
     return affected.withColumn("stem", _daily_stem()).join(manifest, "stem").select(*affected.columns, "plain_bytes")
 
 
+def redeliver_changed_days(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Deliver a bundle per business day on two nights. The second sends, and reports, only the days that changed."""
+    root, stem = output_folder(spark, out_dir), F.concat(F.lit("feed_day_"), day_key(business_day()))
+    target, state = storage.join(root, "outbox"), storage.join(root, "digests")
+    for night in (run_time - timedelta(days=1), run_time):
+        loaded = exposures(spark, data_dir).where(F.col("loaded_ts") <= night)
+        manifest = deliver_changed_slices(assign(loaded, stem), target, night, state)
+    return manifest.select("stem", "previous_row_count", "row_count", "data_total_records", "plain_bytes")
+
+
 def export_daily_changes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:

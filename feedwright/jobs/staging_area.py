@@ -52,5 +52,14 @@ def package_staged_folders(
     return manifest.select("folder", "stem", status.alias("status"), "file_count", *measures)
 
 
+def package_last_writes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Package only each folder's last write, if it is finished and untorn, so that leftovers double no rows."""
+    files, work_root = staged_text.kept_files(_staged_files(spark, data_dir)), output_folder(spark, out_dir, "work")
+    manifest = packaging.package_folders(files, as_schema(EXPOSURE_COLUMNS), work_root, run_time)
+    return manifest.where(in_target()).select("folder", "file_count", "data_total_records", "plain_bytes", "checksum")
+
+
 def _staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "staged_files")

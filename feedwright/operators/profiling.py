@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType
 from feedwright.formats.dialect import STANDARD, Dialect
 from feedwright.functions.columns import named
 from feedwright.functions.encoding import encode_record, header_line, is_blank, record_size
+from feedwright.operators.slicing import STEM
 
 # 2^14 registers give a standard error of 0.8 percent.
 SKETCH_SIZE_LOG2 = 14
@@ -39,7 +40,8 @@ def profile_text(rows: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
 
 def content_digests(rows: DataFrame, keys: Sequence[str], dialect: Dialect = STANDARD) -> DataFrame:
     """Per group, a fingerprint of its records that ignores their order: the sum of 60 bits of each one's MD5."""
-    number = F.conv(F.md5(encode_record(rows.schema, dialect)).substr(1, 15), 16, 10).cast("bigint")
+    record = encode_record(rows.drop(STEM).schema, dialect)
+    number = F.conv(F.md5(record).substr(1, 15), 16, 10).cast("bigint")
     # A decimal sum evaluates its argument twice, so the number is made to come out of a generator.
     numbered = rows.select(*keys, F.explode(F.array(number)).alias("_number"))
     digest = F.sum(F.col("_number").cast("decimal(28,0)")).cast("string")

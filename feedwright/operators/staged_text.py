@@ -1,19 +1,21 @@
 """Auditing and reading a staging area of plain text files, given as rows of ``folder``, ``file_name`` and ``content``.
 
-Each file is reduced where it is scanned, so contents are never shuffled and a huge folder is no burden on one task.
+Each file is reduced where it is scanned, so a huge folder is no burden on one task.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedwright.formats.dialect import STANDARD, Dialect
 from feedwright.functions.columns import occurrences
 from feedwright.functions.decoding import count_records, explode_records, misfit, parse_value, with_fields
+from feedwright.operators.skew import splittable
 
 TORN, WRONG_FIELD_COUNT = "torn", "wrong_field_count"
+KEEP = "keep"
 
-_WRITE_ID = r"(?s)(.{36})-c[0-9]+\.csv\z"
+_SUCCESS = "_SUCCESS"
 
 
 def is_data_file() -> Column:
@@ -44,15 +46,13 @@ def audit_folders(files: DataFrame) -> DataFrame:
 
     ``repeat_count`` counts surplus copies of a file's content, which are told apart by SHA-256.
     """
-    content = F.col("content")
-    has_text = is_data_file() & (content != "")
     facts = files.select(
         "folder",
         is_data_file().alias("is_data"),
-        (F.col("file_name") == "_SUCCESS").alias("is_success"),
-        F.nullif(F.regexp_extract("file_name", _WRITE_ID, 1), F.lit("")).alias("write_id"),
-        (has_text & (~content.endswith("\n") | (occurrences(content, '"') % 2 == 1))).alias("is_torn"),
-        F.when(has_text, F.sha2(content, 256)).alias("digest"),
+        (F.col("file_name") == _SUCCESS).alias("is_success"),
+        _write_id().alias("write_id"),
+        (is_data_file() & _is_torn()).alias("is_torn"),
+        F.when(is_data_file() & (F.col("content") != ""), F.sha2("content", 256)).alias("digest"),
     )
     folders = facts.groupBy("folder").agg(
         F.count_if("is_data").alias("file_count"),
@@ -64,6 +64,36 @@ def audit_folders(files: DataFrame) -> DataFrame:
     return folders.withColumn("safe", F.col("has_success") & (F.col("write_count") == 1) & (F.col("torn_count") == 0))
 
 
+def sort_out_writes(files: DataFrame) -> DataFrame:
+    """Per folder and ``write_id``, its files and a ``verdict``, for packaging a mixed folder without doubled rows.
+
+    Of a folder's writes, all but the one with the newest file are ``superseded``. That one is ``torn`` if a file of
+    it is, ``unfinished`` unless the folder's _SUCCESS is at least as new, and otherwise the one to ``keep``.
+    """
+    writes = files.where(_write_id().isNotNull()).groupBy("folder", _write_id().alias("write_id")).agg(
+        F.count("*").alias("file_count"),
+        F.count_if(_is_torn()).alias("torn_count"),
+        F.max("modified_ts").alias("last_modified_ts"),
+    )
+    successes = files.where(F.col("file_name") == _SUCCESS).select("folder", F.col("modified_ts").alias("success_ts"))
+    # The window holds one row per write of a folder, not one per file.
+    newest_first = Window.partitionBy("folder").orderBy(F.desc("last_modified_ts"), F.desc("write_id"))
+    verdict = (
+        F.when(F.row_number().over(newest_first) > 1, "superseded")
+        .when(F.col("torn_count") > 0, TORN)
+        .when(F.col("success_ts") >= F.col("last_modified_ts"), KEEP)
+        .otherwise("unfinished")
+    )
+    return writes.join(successes, "folder", "left").select(*writes.columns, verdict.alias("verdict"))
+
+
+def kept_files(files: DataFrame) -> DataFrame:
+    """The data files of each folder's last write, where that write is sound."""
+    kept = sort_out_writes(files).where(F.col("verdict") == KEEP)
+    marked = files.withColumn("write_id", _write_id())
+    return marked.join(splittable(kept), ["folder", "write_id"], "semi").select(*files.columns)
+
+
 def scan_staged(files: DataFrame, schema: StructType, dialect: Dialect = STANDARD) -> tuple[DataFrame, DataFrame]:
     """Split the records of the data files into good and bad ones.
 
@@ -85,3 +115,13 @@ def scan_staged(files: DataFrame, schema: StructType, dialect: Dialect = STANDAR
         "folder", "file_name", (F.col("place") + 1).alias("record_no"), "record", "reason"
     )
     return good, bad
+
+
+def _write_id() -> Column:
+    """The id that Spark's writer gave to all data files of one write; null for any other name."""
+    return F.nullif(F.regexp_extract("file_name", r"(?s)(.{36})-c[0-9]+\.csv\z", 1), F.lit(""))
+
+
+def _is_torn() -> Column:
+    content = F.col("content")
+    return (content != "") & (~content.endswith("\n") | (occurrences(content, '"') % 2 == 1))

@@ -1,6 +1,7 @@
 """Writing records as headerless, gzipped parts. This is where the bulk of an export runs, on every core.
 
-A staged folder is output of Spark's writer in overwrite mode: staging a slice again replaces all of it.
+Staging a slice again under the same name replaces all of its folder, through the overwrite mode of Spark's writer.
+That is refused if the folder holds anything but staged parts.
 """
 
 import re
@@ -29,7 +30,7 @@ _WRITE_OPTIONS = {
     "partitionOverwriteMode": "static",
 }
 _STEM_FOLDER = "stem="
-_STAGED_ENTRY = re.compile(rf"part-.*\.(txt\.gz|csv)|{_STEM_FOLDER}.*|_.*|\..*\.crc|\.spark-staging-.*", re.DOTALL)
+_STAGED_ENTRY = re.compile(r"part-.*\.(txt\.gz|csv)|_.*|\..*\.crc|\.spark-staging-.*")
 
 
 def stage_rows(rows: DataFrame, folder: str, dialect: Dialect = STANDARD, order_by: Sequence[str] = ()) -> None:
@@ -40,11 +41,12 @@ def stage_rows(rows: DataFrame, folder: str, dialect: Dialect = STANDARD, order_
 
 
 def stage_slices(slices: Slices, folder: str) -> DataFrame:
-    """Stage all slices by one write, each in a folder of its own under ``folder``, and return those folders."""
+    """Stage all slices by one write, each in a folder of its own in the new ``folder``, and return those folders."""
     spark = slices.records.sparkSession
-    writer = slices.records.select("stem", "record").write.options(**_WRITE_OPTIONS)
-    writer.partitionBy("stem").mode("overwrite").text(_replaceable(spark, folder))
-    return staged_slices(spark, folder)
+    folder = qualify(spark, folder)
+    slices.records.select("stem", "record").write.options(**_WRITE_OPTIONS).partitionBy("stem").text(folder)
+    entries = [entry for entry in storage.list_folder(folder) if entry.name.startswith(_STEM_FOLDER)]
+    return staged_folders(spark, {unquote(entry.name.removeprefix(_STEM_FOLDER)): entry.location for entry in entries})
 
 
 def stage_slices_at(slices: Slices, root: str, folder_names: Mapping[str, str]) -> DataFrame:
@@ -67,12 +69,6 @@ def stage_slices_at(slices: Slices, root: str, folder_names: Mapping[str, str])
     return staged_folders(spark, folders)
 
 
-def staged_slices(spark: SparkSession, folder: str) -> DataFrame:
-    """``stem`` and ``staged`` folder of each slice that ``stage_slices`` left under ``folder``."""
-    entries = [entry for entry in storage.list_folder(qualify(spark, folder)) if entry.name.startswith(_STEM_FOLDER)]
-    return staged_folders(spark, {unquote(entry.name.removeprefix(_STEM_FOLDER)): entry.location for entry in entries})
-
-
 def read_staged(folders: DataFrame, schema: StructType, dialect: Dialect = STANDARD) -> DataFrame:
     """The typed rows in staged folders, each after its ``stem``."""
     return block_rows(_blocks(folders, dialect), schema, dialect, has_header=False)

@@ -11,7 +11,9 @@ from feedwright.formats import bundle
 from feedwright.formats.dialect import STANDARD, Dialect
 from feedwright.frames import deal_out, work_frame
 from feedwright.functions.names import bundle_members
-from feedwright.operators.delivery import ORDER_COLUMNS, as_orders, deliver, layout_fields, require_success
+from feedwright.operators.batch_table import BatchTable
+from feedwright.operators.delivery import KEPT, ORDER_COLUMNS, as_orders, deliver, layout_fields, require_success
+from feedwright.operators.profiling import content_digests
 from feedwright.operators.skew import broadcast_if_small
 from feedwright.operators.slicing import STEM, Slices, encode_slices
 from feedwright.operators.staging import stage_rows, stage_slices
@@ -90,6 +92,29 @@ def deliver_missing_slices(
     return deliver_slices(slices, target, run_time, declared=finished, business_date=business_date)
 
 
+def deliver_changed_slices(
+    assigned: DataFrame, target: str, run_time: datetime, state_folder: str, dialect: Dialect = STANDARD
+) -> DataFrame:
+    """Deliver only the slices whose records differ from those last delivered, whatever their order.
+
+    Unlike a test of load times, this also notices corrected and deleted rows. The digests are kept in
+    ``state_folder`` and replaced only after all markers, so a failed run is made up for by the next. The manifest
+    also has ``previous_row_count``, and lists a slice that has lost all its rows as ``empty``.
+    """
+    current = checkpoint(content_digests(assigned, [STEM], dialect))
+    state = BatchTable(assigned.sparkSession, state_folder, current.schema)
+    compared = current.join(state.read().toDF(STEM, "previous_row_count", "previous_digest"), STEM, "full")
+    same = F.col("digest").eqNullSafe(F.col("previous_digest")) & (F.col("row_count") == F.col("previous_row_count"))
+    changed = checkpoint(compared.where(~same).select(F.col(STEM).alias("stem"), "previous_row_count"))
+
+    rows = assigned.join(broadcast_if_small(changed.select(F.col("stem").alias(STEM))), STEM, "semi")
+    manifest = deliver_slices(encode_slices(rows, dialect, gather=True), target, run_time, declared=changed)
+    kept = manifest.where(F.col("status") == KEPT).select(F.col("stem").alias(STEM))
+    # A bundle kept from an earlier attempt may hold older rows, so its digest is left for the next run to miss.
+    state.replace(current.join(kept, STEM, "anti"))
+    return manifest.join(changed, "stem")
+
+
 def _single_step(name: Column) -> Column:
     """A folder name taken from data must not lead out of the target."""
     unsafe = name.isNull() | name.isin("", ".", "..") | name.contains("/")

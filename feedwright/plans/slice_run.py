@@ -1,6 +1,5 @@
 """One slice of a configured feed in one run, from its SQL to the orders for its bundles."""
 
-import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
@@ -68,7 +67,7 @@ class SliceRun:
             return [order | {"staged": self.staged}]
         volumes = self._volumes()
         return [
-            order | {"stem": f"{self.part.stem}_v{number:04d}of{len(volumes):04d}", "parts": parts}
+            order | {"stem": bundle.volume_stem(self.part.stem, number, len(volumes)), "parts": parts}
             for number, parts in enumerate(volumes, 1)
         ]
 
@@ -87,9 +86,8 @@ class SliceRun:
             return not StoredBundle(target, bundle.base_name(self.part.stem, self.run_time)).has(bundle.MARKER)
         if self.is_staged():
             return False
-        ending = bundle.file_name(bundle.base_name("", self.run_time), bundle.MARKER)
-        marker = re.compile(re.escape(self.part.stem) + r"_v\d+of\d+" + re.escape(ending))
-        if any(marker.fullmatch(entry.name) for entry in storage.list_folder(target)):
+        names = (entry.name for entry in storage.list_folder(target))
+        if bundle.marked_volume_counts(names, self.part.stem, self.run_time):
             raise BundleError(f"volumes of {self.part.stem} are delivered but their parts are gone; start a new run")
         return True
 

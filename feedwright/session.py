@@ -2,7 +2,6 @@
 
 import os
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache
@@ -73,7 +72,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused location in the shared folder, for output that the caller goes on to read."""
-    return storage.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+    return storage.unused_location(shared_folder(spark), label)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> storage.ScratchFolder:

@@ -1,6 +1,8 @@
 """Reading delivered bundles back as typed rows."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +12,11 @@ from feedwright import storage
 from feedwright.errors import BundleError
 from feedwright.formats import bundle, members
 from feedwright.formats.dialect import STANDARD, Dialect
-from feedwright.formats.text import first_record, record_blocks
-from feedwright.frames import deal_out, expand_rows, work_frame
+from feedwright.formats.text import Tally, first_record, record_blocks
+from feedwright.frames import Fields, deal_out, expand_rows, work_frame
 from feedwright.functions.columns import quoted_name
 from feedwright.session import qualify
-from feedwright.sources.gzipped import SPAN_COLUMNS, block_records, block_rows, file_spans, measure_files, text_blocks
+from feedwright.sources.gzipped import SPAN_COLUMNS, block_records, block_rows, file_spans, text_blocks
 
 # The least share of a gzipped file that is worth a parsing task of its own.
 _SHARED_PARSE_BYTES = 256 << 10
@@ -54,8 +56,23 @@ class StoredBundle:
     def ddl(self) -> str:
         return storage.read_text(self.path(bundle.DDL))
 
+    def checked_spans(self, verify: bool) -> list[Fields]:
+        """The spans of the data file of a complete bundle; with ``verify``, only if it matches its control file."""
+        self.require_complete()
+        data_file = {"path": self.path(bundle.DATA)}
+        if verify:
+            tally = Tally.of_gzip(storage.read_chunks(data_file["path"]))
+            self.matching_control(tally.line_count, tally.checksum)
+        return [data_file | span for span in file_spans(data_file)]
+
     def schema(self) -> StructType:
-        columns = bundle.parse_ddl(self.ddl(), self.delimiter)
+        """The header's columns with the types of the DDL file, which may describe a whole table and not the slice."""
+        columns, names = bundle.parse_ddl(self.ddl(), self.delimiter), self.header().split(self.delimiter)
+        if [name for name, _ in columns] != names:
+            kinds = dict(columns)
+            if not kinds.keys() >= set(names):
+                raise BundleError(f"the DDL file of {self.base} does not describe all columns of its data file")
+            columns = [(name, kinds[name]) for name in names]
         return StructType.fromDDL(", ".join(f"{quoted_name(name)} {kind}" for name, kind in columns))
 
     def header(self) -> str:
@@ -76,26 +93,25 @@ def read_bundle(
     verify: bool = True,
     position: str | None = None,
 ) -> DataFrame:
-    """The rows of a complete bundle, named and typed by its DDL file, and read by as many tasks as its index allows.
+    """The rows of a complete bundle, typed by its DDL file, and read by as many tasks as its index allows.
 
     ``verify`` first checks the line count and checksum, which takes one more pass over the data file.
     ``position`` names an extra column that numbers the rows from 1 in the file's order.
     """
-    stored = StoredBundle(qualify(spark, folder), base, dialect.delimiter)
-    stored.require_complete()
-    data_file = {"path": stored.path(bundle.DATA)}
-    if verify:
-        found = measure_files(work_frame(spark, [data_file], "path string")).first()
-        stored.matching_control(found.line_count, found.checksum)
-    schema = stored.schema()
-    if stored.header() != dialect.delimiter.join(schema.names):
-        raise BundleError(f"the DDL file of {base} does not describe the columns of its data file")
-    spans = [data_file | span for span in file_spans(data_file)]
-    blocks = text_blocks(work_frame(spark, spans, f"path string, {SPAN_COLUMNS}"), dialect.legacy)
-    if len(spans) * 2 <= min(spark.sparkContext.defaultParallelism, spans[-1]["end"] // _SHARED_PARSE_BYTES):
-        # Few tasks can inflate this file, but parsing costs several times as much and can still be shared.
-        blocks = deal_out(blocks)
-    return block_rows(blocks, schema, dialect, has_header=True, position=position)
+    return _read(spark, [StoredBundle(qualify(spark, folder), base, dialect.delimiter)], dialect, verify, position)
+
+
+def read_volumes(
+    spark: SparkSession, folder: str, stem: str, run_time: datetime, dialect: Dialect = STANDARD, *, verify: bool = True
+) -> DataFrame:
+    """The rows of a slice that was delivered in volumes by size, provided that all of them are there."""
+    folder = qualify(spark, folder)
+    counts = bundle.marked_volume_counts((entry.name for entry in storage.list_folder(folder)), stem, run_time)
+    if len(counts) != 1:
+        raise BundleError(f"{folder} holds {len(counts)} sets of volumes of {bundle.base_name(stem, run_time)}")
+    [count] = counts
+    bases = (bundle.base_name(bundle.volume_stem(stem, number, count), run_time) for number in range(1, count + 1))
+    return _read(spark, [StoredBundle(folder, base, dialect.delimiter) for base in bases], dialect, verify, None)
 
 
 def delivered_rows(manifest: DataFrame, schema: StructType, dialect: Dialect = STANDARD) -> DataFrame:
@@ -113,3 +129,30 @@ def _data_blocks(manifest: DataFrame, dialect: Dialect) -> DataFrame:
         "stem", F.concat_ws("/", "target", "data_filename").alias("path")
     )
     return text_blocks(deal_out(expand_rows(files, file_spans, SPAN_COLUMNS)), dialect.legacy)
+
+
+def _read(
+    spark: SparkSession, bundles: Sequence[StoredBundle], dialect: Dialect, verify: bool, position: str | None
+) -> DataFrame:
+    """Several bundles, or one that has to be verified, are examined by tasks. One span is collected per staged part."""
+
+    def examine(row: Fields) -> list[Fields]:
+        try:
+            return StoredBundle(**row).checked_spans(verify)
+        except BundleError as error:
+            return [{"error": str(error)}]
+
+    span_columns = f"path string, {SPAN_COLUMNS}"
+    if verify or len(bundles) > 1:
+        places = work_frame(spark, map(asdict, bundles), "folder string, base string, delimiter string")
+        spans = [row.asDict() for row in expand_rows(places, examine, f"{span_columns}, error string").collect()]
+        if error := next(filter(None, (span["error"] for span in spans)), None):
+            raise BundleError(error)
+    else:
+        spans = bundles[0].checked_spans(verify)
+    blocks = text_blocks(work_frame(spark, spans, span_columns), dialect.legacy)
+    size = sum(span["end"] - span["start"] for span in spans)
+    if len(spans) * 2 <= min(spark.sparkContext.defaultParallelism, size // _SHARED_PARSE_BYTES):
+        # Few tasks can inflate these files, but parsing costs several times as much and can still be shared.
+        blocks = deal_out(blocks)
+    return block_rows(blocks, bundles[0].schema(), dialect, has_header=True, position=position)

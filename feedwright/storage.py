@@ -57,6 +57,10 @@ def join(folder: str, *relative: str) -> str:
     return "/".join([folder.rstrip("/"), *steps])
 
 
+def unused_location(folder: str, label: str) -> str:
+    return join(folder, f"{label}-{uuid.uuid4().hex}")
+
+
 def size_of(location: str) -> int | None:
     """The size of a file, or None if there is no file at ``location``."""
     store, path = _resolve(location)
@@ -129,11 +133,11 @@ def make_folder(folder: str) -> None:
 class ScratchFolder:
     """A new, uniquely named folder under ``parent`` that is removed when the ``with`` block ends.
 
-    This is the only place where the library removes anything.
+    This module offers no other way to remove anything.
     """
 
     def __init__(self, parent: str, label: str):
-        self._location = join(parent, f"{label}-{uuid.uuid4().hex}")
+        self._location = unused_location(parent, label)
 
     def __enter__(self) -> str:
         make_folder(self._location)

@@ -27,13 +27,13 @@ DAYS = [
 AMOUNTS = [None, *map(Decimal, ["0", "-7.50", "0.05", "1000", "1000.50", "10000.01", "5000000", "-99999999.99"])]
 PROBABILITIES = [None, *map(Decimal, ["0", "0.000001", "0.001", "0.01", "0.099999", "0.5", "1", "-0.1"])]
 
-# The hours in which New York's clocks went back, a due time, a run time, and a time before 1970.
+# The hours in which New York's clocks went back, a due time, run times, and a time before 1970.
 INSTANTS = [
     datetime(*parts, tzinfo=timezone.utc)
     for parts in [
         (2023, 11, 5, 5, 30), (2023, 11, 5, 6, 30), (2023, 11, 11, 4, 43), (2023, 11, 11, 4, 43, 0, 1),
         (2023, 11, 10, 10), (2023, 11, 10, 16), (2023, 11, 10, 23, 59, 59, 999999), (2023, 11, 1, 12),
-        (2023, 10, 15, 1), (2023, 11, 20, 0),
+        (2023, 10, 15, 1), (2023, 11, 14, 4, 43), (2023, 11, 20, 0),
         (1969, 12, 31, 23, 59, 59, 500000), (2023, 4, 1, 14, 45), (2023, 4, 1, 15, 15),
     ]
 ]
@@ -198,11 +198,18 @@ def staged_files(_: random.Random) -> pa.Table:
         ("sql1/feed_a_20230920", "Stray.csv", good()),
         ("sql1/feed_a_20230920", part(3) + ".tmp", "ignored"),
         ("sql1", part(0), good()),
+        ("sql2/rerun_20230919", part(0), good("first attempt")[:-9]),
+        ("sql2/rerun_20230919", part(0, "b"), good("second attempt")),
+        ("sql2/rerun_20230919", "_SUCCESS", ""),
+        ("sql2/stopped_20230919", part(0, "b"), good("first attempt")),
+        ("sql2/stopped_20230919", "_SUCCESS", ""),
+        ("sql2/stopped_20230919", part(0), good("second attempt")),
         ("ledger.v2_20230919", part(0), ""),
         ("undated_2023", ".crc", "ignored"),
     ]
     table = _listed(["folder", "file_name", "content"], *rows)
-    return table.add_column(2, "modified_ts", pa.array([INSTANTS[0]] * len(rows), INSTANT))
+    times = [INSTANTS[0] + timedelta(seconds=place) for place in range(len(rows))]
+    return table.add_column(2, "modified_ts", pa.array(times, INSTANT))
 
 
 def bundle_files(_: random.Random) -> pa.Table:

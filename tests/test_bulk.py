@@ -2,6 +2,7 @@
 
 import gzip
 from collections import Counter
+from datetime import timedelta
 
 import duckdb
 import pytest
@@ -14,6 +15,7 @@ from feedwright import (
     Dialect,
     SpecError,
     assign,
+    deliver_changed_slices,
     deliver_missing_slices,
     deliver_rows,
     deliver_slices,
@@ -24,7 +26,7 @@ from feedwright import (
 )
 from feedwright.operators.reconciling import require_same_rows
 from feedwright.operators.sealing import staged_parts
-from feedwright.operators.staging import measure_staged, stage_slices, stage_slices_at
+from feedwright.operators.staging import measure_staged, stage_rows, stage_slices_at
 from feedwright.sources.tables import read_table
 from tests import plain
 from tests.plain import RUN_TIME, bag
@@ -133,6 +135,19 @@ def test_a_rerun_delivers_only_the_missing_slices(numbers, tmp_path):
     assert len(plain.delivered(tmp_path)) == 3 and len(list(tmp_path.iterdir())) == 12
 
 
+def test_only_changed_slices_are_delivered_again(numbers, tmp_path):
+    def run(rows, day):
+        assigned, run_time = assign(rows, F.concat(F.lit("s"), F.col("n") % 4)), RUN_TIME + timedelta(days=day)
+        manifest = deliver_changed_slices(assigned, tmp_path / "target", run_time, tmp_path / "state")
+        return sorted(manifest.select("stem", "status", "previous_row_count", "row_count").collect())
+
+    assert run(numbers, 0) == [(f"s{rest}", "delivered", None, 750) for rest in range(4)]
+    corrected = numbers.withColumn("text", F.when(F.col("n") == 1, "corrected").otherwise(F.col("text")))
+    revised = corrected.where("n <> 2 AND n % 4 <> 3").orderBy(F.desc("n"))
+    assert run(revised, 1) == [("s1", "delivered", 750, 750), ("s2", "delivered", 750, 749), ("s3", "empty", 750, 0)]
+    assert run(revised, 2) == []
+
+
 def test_names_from_data_cannot_lead_out_of_the_target(numbers, tmp_path):
     with pytest.raises(DeliveryError):
         deliver_slices(encode_slices(assign(numbers, F.lit("../a"))), tmp_path / "target", RUN_TIME)
@@ -155,16 +170,14 @@ def test_staging_again_clears_an_emptied_slice_and_nothing_else(numbers, tmp_pat
     for rows in (numbers, numbers.where("n = 1")):
         slices = encode_slices(assign(rows, F.concat(F.lit("s"), F.col("n") % 2)))
         named = stage_slices_at(slices, tmp_path / "named", {"s0": "s0_today", "s1": "s1_today"})
-        by_stem = stage_slices(slices, tmp_path / "by_stem")
     assert bag(measure_staged(named).select("stem", "row_count")) == Counter([("s0", 0), ("s1", 1)])
-    assert bag(measure_staged(by_stem).select("stem", "row_count")) == Counter([("s1", 1)])
     assert other_day.exists()
 
 
 def test_staging_refuses_a_folder_that_holds_other_data(numbers, tmp_path):
     numbers.write.parquet(str(tmp_path / "table"))
     with pytest.raises(SpecError, match="not a staged folder"):
-        stage_slices(encode_slices(assign(numbers, F.lit("all"))), tmp_path / "table")
+        stage_rows(numbers, tmp_path / "table")
     assert list((tmp_path / "table").glob("*.parquet"))
 
 

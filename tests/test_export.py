@@ -18,6 +18,7 @@ from feedwright import (
     export_feeds,
     read_bundle,
     read_config,
+    read_volumes,
 )
 from feedwright.cli import main
 from feedwright.jobs.warehouse import VARIABLES, use_tables
@@ -131,6 +132,14 @@ def test_ddl_source(spark, feed, tmp_path, ddl_from, ddl):
     assert plain.delivered(tmp_path)["feed.v2"].startswith(b"id;net.amount\n1;120.50\n")
 
 
+def test_a_slice_is_read_with_the_types_of_its_table_s_ddl(spark, feed, tmp_path):
+    sqls = {"a": {"feed_sales": "SELECT amount, name FROM shop.accounts_test", "other": "SELECT 1 AS one"}}
+    export_feeds(spark, [feed(sqls=sqls, ddl_from="table", order_by=None)], RUN_TIME)
+    assert read_bundle(spark, tmp_path / "final", BASE).dtypes == [("amount", "decimal(12,2)"), ("name", "string")]
+    with pytest.raises(BundleError, match="does not describe"):
+        read_bundle(spark, tmp_path / "final", "other_back_feed_2311140443")
+
+
 def test_one_column_feeds_and_time_zones(spark, feed, tmp_path):
     sqls = {"sql1": {"times": "SELECT updated_ts FROM shop.accounts_test WHERE dep = 'sales' ORDER BY id"}}
     for dialect, last in {"standard": b'""\n', "legacy": b""}.items():
@@ -258,10 +267,13 @@ def test_volumes_add_up_across_a_restart_although_the_order_is_random(spark, fee
     spec = feed(sqls={"a": {"ids": "SELECT id FROM range(1000) ORDER BY uuid()"}}, order_by=None, volume_bytes=550)
     with pytest.raises(DeliveryError):
         export_feeds(spark, [spec], RUN_TIME, before_file=stop_before("ids_v0002of0005_back_feed_2311140443.ok"))
+    with pytest.raises(BundleError, match="ids_v0002of0005.* has no marker"):
+        read_volumes(spark, tmp_path / "final", "ids", RUN_TIME)
     outcomes = statuses(export_feeds(spark, [spec], RUN_TIME))
     assert [outcomes[stem] for stem in sorted(outcomes)] == ["kept", "delivered", "kept", "kept", "kept"]
     ids = [int(record) for text in plain.delivered(tmp_path).values() for record in plain.records(text)[1:]]
     assert sorted(ids) == list(range(1000))
+    assert sorted(read_volumes(spark, tmp_path / "final", "ids", RUN_TIME).collect()) == spark.range(1000).collect()
 
     export_feeds(spark, [spec], RUN_TIME + timedelta(hours=1))
     with pytest.raises(DeliveryError, match="their parts are gone"):

@@ -127,7 +127,7 @@ def test_compressed_staging(spark, data_dir, tmp_path):
     expected = plain.query(data_dir, expected_sql(bulk_feeds.export_units_in_order))
     assert Counter(row[:2] for row in report) == bag(expected.select(["stem", "row_count"]))
     for row in report:
-        parts = [path.read_bytes() for path in (tmp_path / "staging" / f"stem={row.stem}").glob("part-*")]
+        parts = [path.read_bytes() for path in tmp_path.glob(f"staging-*/stem={row.stem}/part-*")]
         assert (row.plain_bytes, row.stored_bytes) == (sum(map(len, map(unpack, parts))), sum(map(len, parts)))
 
 
