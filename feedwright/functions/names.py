@@ -45,11 +45,6 @@ def file_name_of(base: Column, kind: str) -> Column:
     return F.concat(F.lit(prefix), base, F.lit(suffix))
 
 
-def delivery_step(kind: Column) -> Column:
-    """A file's place, from 1, in the order of delivery."""
-    return F.array_position(F.lit(list(bundle.KINDS)), kind).cast("int")
-
-
-def of_kind(kind: str, value: Column | str) -> Column:
-    """Aggregates a bundle's files to the ``value`` of its file of that kind, null if it has none."""
-    return F.max(F.when(F.col("kind") == kind, F.col(value) if isinstance(value, str) else value))
+def of_kind(kind: str, column: str) -> Column:
+    """Aggregates a bundle's files to the ``column`` of its file of that kind, null if it has none."""
+    return F.max(F.when(F.col("kind") == kind, F.col(column)))

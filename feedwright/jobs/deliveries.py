@@ -9,17 +9,16 @@ from pyspark.sql.types import StructType
 from feedwright import storage
 from feedwright.formats import bundle
 from feedwright.frames import as_schema
-from feedwright.functions.names import bundle_members, delivery_step
+from feedwright.functions.names import bundle_members
 from feedwright.jobs.warehouse import EXPOSURE_COLUMNS, output_folder
 from feedwright.operators.batch_table import store_report
-from feedwright.operators.publishing import publish_archive, with_file_md5
+from feedwright.operators.publishing import publish_archive, published_files
 from feedwright.receiving import inventory, layouts, verification
 from feedwright.receiving.ledger import ControlLedger
 from feedwright.receiving.loading import BundleLoader, LatestState
 from feedwright.receiving.redelivery import compare_redeliveries
 from feedwright.receiving.repair import reissue_legacy_bundles
 from feedwright.receiving.salvage import Expectations, salvage
-from feedwright.sources.files import list_folder
 from feedwright.sources.tables import read_table
 
 # The receiver's tables were first loaded at this time, and are then brought up to date from the whole folder.
@@ -27,11 +26,9 @@ FIRST_LOAD = datetime(2023, 9, 26, tzinfo=timezone.utc)
 
 
 def publish_bundles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Copy every complete bundle to a target, marker last, and list the files that are then in the target."""
-    target = output_folder(spark, out_dir, "outbox")
-    publish_archive(_bundle_files(spark, data_dir), target)
-    published = with_file_md5(bundle_members(list_folder(spark, target)))
-    return published.select("file_name", "base", delivery_step(F.col("kind")).alias("step"), "size_bytes", "file_md5")
+    """Copy every complete bundle to a target, marker last, and describe its files as the target holds them."""
+    outcomes = publish_archive(_bundle_files(spark, data_dir), output_folder(spark, out_dir, "outbox"))
+    return published_files(outcomes).select("file_name", "base", "step", "size_bytes", "file_md5")
 
 
 def list_bundles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedwright import storage
 from feedwright.errors import FeedError
 from feedwright.formats import bundle
-from feedwright.frames import Fields, expand_rows, run_for_effect
+from feedwright.frames import Fields, deal_out, expand_rows, run_for_effect
 from feedwright.functions.names import bundle_members
 from feedwright.operators.delivery import DELIVERED, FAILED, KEPT, require_success
 from feedwright.operators.sealing import write_bundle
@@ -20,42 +20,24 @@ from feedwright.sources.files import BYTE_SOURCES, file_chunks, list_folder
 
 
 def publish_folder(spark: SparkSession, work_folder: str, target: str, run_time: datetime | None = None) -> DataFrame:
-    """Deliver every bundle that has all four files in ``work_folder``; return ``stem``, ``base`` and ``status``.
+    """Deliver every bundle that has all four files in ``work_folder``, and return each ``base`` with its ``status``.
 
     Bundles are copied side by side, the files of each in order with the marker last. One that is already marked in
     the target is left alone, so a failed call can simply be repeated. ``run_time`` restricts it to one run's bundles.
     """
-    work_folder, target = qualify(spark, work_folder), qualify(spark, target)
-    markers = bundle_members(list_folder(spark, work_folder)).where(F.col("kind") == bundle.MARKER)
+    files = bundle_members(list_folder(spark, work_folder))
     if run_time is not None:
-        markers = markers.where(F.col("run_rk") == bundle.run_stamp(run_time))
-    with scratch_folder(spark, "work") as drafts:
-
-        def copy(marker: Fields) -> Iterator[Fields]:
-            source, destination = StoredBundle(work_folder, marker["base"]), StoredBundle(target, marker["base"])
-            try:
-                if not all(map(source.has, bundle.KINDS)):
-                    return
-                if destination.has(bundle.MARKER):
-                    destination.require_complete()
-                    yield {"status": KEPT}
-                else:
-                    write_bundle(destination, lambda kind: storage.read_chunks(source.path(kind)), drafts)
-                    yield {"status": DELIVERED}
-            except (FeedError, OSError) as error:
-                yield {"status": FAILED, "error": str(error)}
-
-        outcomes = expand_rows(markers.select("stem", "base"), copy, "status string, error string")
-        return require_success(checkpoint(outcomes))
+        files = files.where(F.col("run_rk") == bundle.run_stamp(run_time))
+    return _copy_bundles(_markers(files), qualify(spark, work_folder), qualify(spark, target))
 
 
 def publish_archive(files: DataFrame, target: str) -> DataFrame:
-    """Deliver the complete bundles in a table of ``file_name`` and ``content``, which is only read.
+    """Like ``publish_folder``, for a table of ``file_name`` and ``content``. The table is only read.
 
-    Its files are laid out in a work folder by the tasks that scan them, so that no content is shuffled. The work
-    copies are cleared after delivery.
+    Its files are laid out in a work folder by the tasks that scan them, so that no content is shuffled and no folder
+    has to be listed. The work copies are cleared after delivery.
     """
-    spark = files.sparkSession
+    spark, members = files.sparkSession, bundle_members(files)
     with scratch_folder(spark, "unpacked") as work_folder:
 
         def lay_out(file: Fields) -> Iterator[Fields]:
@@ -63,18 +45,46 @@ def publish_archive(files: DataFrame, target: str) -> DataFrame:
             storage.write(path, file_chunks(file), drafts=work_folder)
             yield {"path": path}
 
-        contents = bundle_members(files).select("file_name", "content")
-        run_for_effect(expand_rows(contents, lay_out, "path string", BYTE_SOURCES))
-        return publish_folder(spark, work_folder, target)
+        run_for_effect(expand_rows(members.select("file_name", "content"), lay_out, "path string", BYTE_SOURCES))
+        return _copy_bundles(deal_out(_markers(members)), work_folder, qualify(spark, target))
+
+
+def published_files(outcomes: DataFrame) -> DataFrame:
+    """The files of published bundles as read from their target, each with its ``step``, size and MD5 as stored."""
+
+    def describe(outcome: Fields) -> Iterator[Fields]:
+        for step, kind in enumerate(bundle.KINDS, 1):
+            name, md5, size = bundle.file_name(outcome["base"], kind), hashlib.md5(usedforsecurity=False), 0
+            for chunk in storage.read_chunks(storage.join(outcome["target"], name)):
+                md5.update(chunk)
+                size += len(chunk)
+            yield dict(file_name=name, step=step, size_bytes=size, file_md5=md5.hexdigest())
 
+    added = "file_name string, step int, size_bytes bigint, file_md5 string"
+    return expand_rows(outcomes.select("target", "base"), describe, added, dropped=["target"])
+
+
+def _markers(members: DataFrame) -> DataFrame:
+    return members.where(F.col("kind") == bundle.MARKER).select("stem", "base")
+
+
+def _copy_bundles(markers: DataFrame, work_folder: str, target: str) -> DataFrame:
+    with scratch_folder(markers.sparkSession, "work") as drafts:
+
+        def copy(marker: Fields) -> Iterator[Fields]:
+            source, destination = StoredBundle(work_folder, marker["base"]), StoredBundle(target, marker["base"])
+            try:
+                if all(map(source.has, bundle.KINDS)):
+                    yield {"target": target, "status": _copy_one(source, destination, drafts)}
+            except (FeedError, OSError) as error:
+                yield {"target": target, "status": FAILED, "error": str(error)}
 
-def with_file_md5(files: DataFrame) -> DataFrame:
-    """Replace each row's bytes by ``file_md5``, their MD5 as stored."""
+        return require_success(checkpoint(expand_rows(markers, copy, "target string, status string, error string")))
 
-    def digest(file: Fields) -> Iterator[Fields]:
-        md5 = hashlib.md5(usedforsecurity=False)
-        for chunk in file_chunks(file):
-            md5.update(chunk)
-        yield {"file_md5": md5.hexdigest()}
 
-    return expand_rows(files, digest, "file_md5 string", BYTE_SOURCES)
+def _copy_one(source: StoredBundle, destination: StoredBundle, drafts: str) -> str:
+    if destination.has(bundle.MARKER):
+        destination.require_complete()
+        return KEPT
+    write_bundle(destination, lambda kind: storage.read_chunks(source.path(kind)), drafts)
+    return DELIVERED

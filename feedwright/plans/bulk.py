@@ -110,7 +110,7 @@ def deliver_changed_slices(
     rows = assigned.join(broadcast_if_small(changed.select(F.col("stem").alias(STEM))), STEM, "semi")
     manifest = deliver_slices(encode_slices(rows, dialect, gather=True), target, run_time, declared=changed)
     kept = manifest.where(F.col("status") == KEPT).select(F.col("stem").alias(STEM))
-    # A bundle kept from an earlier attempt may hold older rows, so its digest is left for the next run to miss.
+    # A bundle kept from an earlier attempt may hold older rows, so without a digest the next run sends it again.
     state.replace(current.join(kept, STEM, "anti"))
     return manifest.join(changed, "stem")
 

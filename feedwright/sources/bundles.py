@@ -44,7 +44,7 @@ class StoredBundle:
     def control(self) -> dict[str, str | int]:
         return bundle.parse_control(storage.read_text(self.path(bundle.CONTROL)), self.delimiter)
 
-    def matching_control(self, line_count: int | None, checksum: str | None) -> dict[str, str | int]:
+    def matching_control(self, line_count: int, checksum: str) -> dict[str, str | int]:
         """The control record, provided that it describes this bundle's data file as measured."""
         control = self.control()
         claimed = (control["data_filename"], control["data_total_records"], control["checksum"])
@@ -134,7 +134,7 @@ def _data_blocks(manifest: DataFrame, dialect: Dialect) -> DataFrame:
 def _read(
     spark: SparkSession, bundles: Sequence[StoredBundle], dialect: Dialect, verify: bool, position: str | None
 ) -> DataFrame:
-    """Several bundles, or one that has to be verified, are examined by tasks. One span is collected per staged part."""
+    """Tasks examine the bundles, unless there is only one index to read. At most a span per part is collected."""
 
     def examine(row: Fields) -> list[Fields]:
         try:
@@ -152,7 +152,8 @@ def _read(
         spans = bundles[0].checked_spans(verify)
     blocks = text_blocks(work_frame(spark, spans, span_columns), dialect.legacy)
     size = sum(span["end"] - span["start"] for span in spans)
-    if len(spans) * 2 <= min(spark.sparkContext.defaultParallelism, size // _SHARED_PARSE_BYTES):
+    parser_count = min(spark.sparkContext.defaultParallelism, size // _SHARED_PARSE_BYTES)
+    if parser_count >= 2 * len(spans):
         # Few tasks can inflate these files, but parsing costs several times as much and can still be shared.
-        blocks = deal_out(blocks)
+        blocks = blocks.repartitionById(parser_count, "block_no")
     return block_rows(blocks, bundles[0].schema(), dialect, has_header=True, position=position)

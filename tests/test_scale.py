@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from feedwright import assign, encode_slices, fan_out
+from feedwright import assign, deliver_rows, encode_slices, fan_out, read_bundle
 from feedwright.jobs import deliveries, steps
 from feedwright.jobs.sql_feeds import lane_parameters, slice_sql
 from feedwright.jobs.warehouse import use_tables
@@ -14,6 +14,7 @@ from feedwright.operators.rules import assign_by_rules
 from feedwright.operators.skew import broadcast_if_small, look_up, splittable
 from feedwright.sources.catalog import run_query
 from feedwright.sources.tables import read_table
+from tests.plain import RUN_TIME
 
 
 @pytest.fixture
@@ -32,6 +33,7 @@ def as_if_large(settings):
     settings(
         {
             "spark.sql.shuffle.partitions": 32,
+            "spark.sql.files.minPartitionNum": 32,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8_000,
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1_000,
@@ -89,7 +91,7 @@ def test_only_few_keys_are_broadcast(spark, as_if_large, plan):
 def test_joins_spread_their_dominant_keys_even_without_adaptive_execution(
     spark, sample_dir, skewed_dir, as_if_large, settings, name
 ):
-    settings({"spark.sql.adaptive.enabled": False, "spark.sql.files.minPartitionNum": 32})
+    settings({"spark.sql.adaptive.enabled": False})
     use_tables(spark, sample_dir, "obligors", "collateral")
     use_tables(spark, skewed_dir, "exposures")
     parameters = lane_parameters(spark, skewed_dir)
@@ -147,3 +149,18 @@ def test_a_huge_surplus_of_copies_is_written_by_several_tasks_from_one_scan(spar
     shares = Counter(row.task for row in rows.collect() if row.section == "surplus")
     assert sorted(shares.values()) == [5_000, 10_000, 10_000, 10_000, 10_000]
     assert plan(rows).partition("== Initial Plan ==")[0].count("Scan parquet") == 1
+
+
+def test_too_many_rules_are_shuffled_with_the_same_result(spark, odd_dir, as_if_large, plan, monkeypatch):
+    tables = read_table(spark, odd_dir, "exposures").select("dep", "day_rk"), read_table(spark, odd_dir, "slice_rules")
+    broadcast = assign_by_rules(*tables)
+    monkeypatch.setattr("feedwright.operators.rules.BROADCAST_ROWS", 3)
+    shuffled = assign_by_rules(*tables)
+    assert "Broadcast" in plan(broadcast) and "Broadcast" not in plan(shuffled)
+    assert Counter(shuffled.collect()) == Counter(broadcast.collect())
+
+
+def test_a_bundle_is_not_taken_for_small_because_its_list_of_files_is(spark, tmp_path, plan):
+    deliver_rows(spark.range(5), "ids", tmp_path, RUN_TIME)
+    rows = read_bundle(spark, tmp_path, "ids_back_feed_2311140443")
+    assert "Broadcast" not in plan(rows.join(spark.range(10**12), "id"))

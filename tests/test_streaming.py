@@ -2,12 +2,14 @@
 
 import random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from feedwright.jobs import streams, warehouse
 from feedwright.jobs.expected import expected_sql
 from feedwright.sources.tables import stream_table
+from feedwright.streaming.snapshot import LatestSnapshot
 from feedwright.streaming.staging import StreamedSlices
 from tests import plain
 from tests.plain import RUN_TIME, assert_same, bag
@@ -56,3 +58,19 @@ def test_a_bundle_is_announced_in_the_wave_that_completes_it_and_never_again(spa
         assert sorted(announced().elements()) == sorted(row for row in at_once if len(bundles.get(row[0], ())) == 4)
     pq.write_table(so_far, tmp_path / "bundle_files.parquet" / "sent_again.parquet")
     assert announced() == at_once
+
+
+def test_a_running_stream_keeps_its_snapshot_through_a_compaction(spark, tmp_path):
+    (tmp_path / "reports.parquet").mkdir()
+    for version in random.Random(3).sample(range(10), 10):
+        table = pa.table({"id": [0, version], "version": [version] * 2, "text": [f"v{version}"] * 2})
+        pq.write_table(table, tmp_path / "reports.parquet" / f"{version}.parquet")
+    stream = stream_table(spark, tmp_path, "reports", "id bigint, version bigint, text string", batch_bytes=1)
+    snapshot = LatestSnapshot(stream, tmp_path / "out", "id", ["version"])
+    query = snapshot.start("0 seconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(snapshot.read().collect()) == [(0, 9, "v9", 11), *((key, key, f"v{key}", 1) for key in range(1, 10))]
+    assert list(tmp_path.glob("out/output/_commits/*replace*"))
