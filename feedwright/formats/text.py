@@ -17,23 +17,24 @@ class RecordScanner:
         self.line_count = 0
         self.nul_quote_count = 0
         self._legacy = legacy
-        self._quote_count = 0
+        self._in_quotes = False
         self._last_byte = _LF
 
     def record_ends(self, chunk: bytes) -> np.ndarray:
         """The offsets just past each record that ends in ``chunk``, which must not be empty."""
         data = np.frombuffer(chunk, np.uint8)
-        line_feeds = np.flatnonzero(data == _LF)
-        quotes = np.flatnonzero(data == _QUOTE)
+        places = np.flatnonzero((data == _LF) | (data == _QUOTE))
+        is_line_feed = data[places] == _LF
+        is_quote = ~is_line_feed
         if self._legacy:
-            escaped = np.where(quotes > 0, data[quotes - 1], self._last_byte) == 0
+            escaped = is_quote & (np.where(places > 0, data[places - 1], self._last_byte) == 0)
             self.nul_quote_count += int(escaped.sum())
-            quotes = quotes[~escaped]
-        outside = (np.searchsorted(quotes, line_feeds) + self._quote_count) % 2 == 0
-        self.line_count += len(line_feeds)
-        self._quote_count += len(quotes)
+            is_quote &= ~escaped
+        in_quotes = np.logical_xor.accumulate(is_quote) ^ self._in_quotes
+        self.line_count += int(is_line_feed.sum())
+        self._in_quotes ^= bool(is_quote.sum() % 2)
         self._last_byte = chunk[-1]
-        return line_feeds[outside] + 1
+        return places[is_line_feed & ~in_quotes] + 1
 
 
 class Tally:

@@ -18,7 +18,7 @@ from feedwright.session import new_folder, qualify
 from feedwright.sources.tables import table_location
 
 _PARTITION_SECTION = "# Partition Information"
-_REGISTERED_FROM = "feedwright.registered_from"
+_REGISTERED = "feedwright.registered"
 _registering = threading.Lock()
 
 
@@ -57,21 +57,27 @@ def table_columns(spark: SparkSession, database: str, table: str) -> list[tuple[
 def register_table(spark: SparkSession, data_dir: str, database: str, name: str, columns: str | None = None) -> None:
     """Make a Parquet table of a folder known as an external table of ``database``; no data is copied.
 
-    An entry made by an earlier call is pointed at the new folder. Anyone else's table of that name is an error.
+    An entry made by an earlier call is pointed at the new folder. Anyone else's table of that name is left as it is,
+    and is an error unless it lies in this very place.
     """
     table, location = qualified_name(database, name), qualify(spark, table_location(data_dir, name))
     with _registering:
-        if not spark.catalog.databaseExists(database):
-            home = sql_string(new_folder(spark, database))
+        details = _details(spark, table) if spark.catalog.tableExists(table) else {}
+        is_in_place = storage.is_same(details.get("Location", ""), location)
+        if details and _REGISTERED not in details.get("Table Properties", ""):
+            if not is_in_place:
+                raise SpecError(f"the catalog already has a table {table}, which does not lie in {data_dir}")
+            return
+        if not is_in_place:
+            home, declared = sql_string(new_folder(spark, database)), f"({columns})" if columns else ""
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(database)} LOCATION {home}")
-        if _registered_from(spark, table) != location:
             spark.sql(f"DROP TABLE IF EXISTS {table}")
-            declared = f"({columns})" if columns else ""
             spark.sql(
                 f"CREATE TABLE {table} {declared} USING parquet LOCATION {sql_string(location)}"
-                f" TBLPROPERTIES ('{_REGISTERED_FROM}' = {sql_string(location)})"
+                f" TBLPROPERTIES ('{_REGISTERED}' = 'true')"
             )
-        if any(row.col_name == _PARTITION_SECTION for row in spark.sql(f"DESCRIBE TABLE {table}").collect()):
+            details = _details(spark, table)
+        if _PARTITION_SECTION in details:
             spark.catalog.recoverPartitions(table)
         spark.catalog.refreshTable(table)
 
@@ -99,13 +105,8 @@ def scratch_table(
             spark.sql(f"DROP TABLE {name}")
 
 
-def _registered_from(spark: SparkSession, table: str) -> str | None:
-    if not spark.catalog.tableExists(table):
-        return None
-    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
-    if _REGISTERED_FROM not in properties:
-        raise SpecError(f"the catalog already has a table {table} of its own")
-    return properties[_REGISTERED_FROM]
+def _details(spark: SparkSession, table: str) -> dict[str, str]:
+    return {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
 
 
 @contextmanager

@@ -44,6 +44,11 @@ def has_scheme(location: str) -> bool:
     return _LOCATION.fullmatch(location).group(1) is not None
 
 
+def is_same(one: str, other: str) -> bool:
+    """Whether two spellings, such as ``file:/a`` and ``file:///a``, name one location."""
+    return _split(one) == _split(other)
+
+
 def is_plain_name(name: str) -> bool:
     """Whether ``name`` is a single path step that cannot lead out of its folder."""
     return name not in ("", ".", "..") and not re.search(r"[/\x00-\x1f]", name)

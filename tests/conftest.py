@@ -2,12 +2,16 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
 from feedwright import build_session
 from tests import odd_tables
 
+hypothesis.settings.register_profile("repeatable", deadline=None, derandomize=True, max_examples=300)
+hypothesis.settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:

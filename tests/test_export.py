@@ -256,6 +256,13 @@ def test_registering_never_displaces_a_table_of_the_catalog(spark, tmp_path):
     assert spark.table("shop.accounts_test").count() == 4
 
 
+def test_registering_accepts_a_table_that_the_catalog_has_in_the_same_place(spark, tmp_path):
+    folder = tmp_path / "with space"
+    spark.range(3).write.option("path", str(folder / "ids.parquet")).saveAsTable("shop.ids")
+    register_table(spark, str(folder), "shop", "ids")
+    assert spark.table("shop.ids").count() == 3
+
+
 def test_packaging_needs_the_extract_of_its_own_run(spark, feed, tmp_path):
     ExportSteps(spark, feed(), tmp_path / "work", RUN_TIME - timedelta(hours=1), "sql1").extract()
     with pytest.raises(BundleError, match="has not been extracted"):
