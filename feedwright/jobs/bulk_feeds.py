@@ -17,7 +17,7 @@ from feedwright.operators.ownership import ultimate_owners
 from feedwright.operators.profiling import sample_keys
 from feedwright.operators.rules import assign_by_rules
 from feedwright.operators.skew import broadcast_if_small, look_up
-from feedwright.operators.slicing import assign, encode_slices, fan_out, split_into_volumes
+from feedwright.operators.slicing import assign, encode_slices, split_into_volumes
 from feedwright.operators.staging import read_staged, stage_slices
 from feedwright.plans.bulk import deliver_changed_slices, deliver_missing_slices, deliver_rows, deliver_slices
 from feedwright.receiving.verification import OK, verify_bundles
@@ -64,15 +64,6 @@ def export_units_in_order(
     return manifest.select("stem", *warehouse.FILE_MEASURES)
 
 
-def checksum_intraday_slices(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = RUN_TIME
-) -> DataFrame:
-    """Deliver the intraday slices from one scan and in a repeatable order, for comparing their checksums."""
-    assigned = fan_out(exposures(spark, data_dir), warehouse.intraday_conditions())
-    slices = encode_slices(assigned, order_by=["exposure_id"])
-    return deliver_slices(slices, output_folder(spark, out_dir, "outbox"), run_time).select("stem", "checksum")
-
-
 def export_units_to_store(
     spark: SparkSession,
     data_dir: str,

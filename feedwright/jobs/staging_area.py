@@ -24,6 +24,11 @@ def count_staged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged_text.count_folder_records(_staged_files(spark, data_dir))
 
 
+def checksum_staged_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The MD5 of each folder's files behind their header, to tell whether a delivered bundle was made from them."""
+    return packaging.checksum_folders(_staged_files(spark, data_dir), as_schema(EXPOSURE_COLUMNS))
+
+
 def scan_staged_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the staged records as typed rows. Damaged records and folders without data are written to reports."""
     files, root = _staged_files(spark, data_dir), output_folder(spark, out_dir)

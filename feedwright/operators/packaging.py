@@ -6,7 +6,7 @@ Files are range-partitioned by folder and name, so a huge folder is shared among
 
 from collections.abc import Iterable, Iterator
 from datetime import datetime
-from itertools import chain, groupby
+from itertools import groupby
 from operator import itemgetter
 
 from pyspark import TaskContext
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from feedwright import storage
 from feedwright.formats import members
 from feedwright.formats.dialect import STANDARD, Dialect
+from feedwright.formats.text import Tally
 from feedwright.frames import TASKS_PER_CORE, Fields, deal_out, expand_rows, map_partitions
 from feedwright.functions.encoding import header_line
 from feedwright.operators.delivery import as_orders, deliver, require_success
@@ -54,14 +55,12 @@ def merge_folders(
 
     Returns the merged files as spans of whole lines, each with the number of its first line, for ``read_lines``.
     """
-    merged_root = qualify(files.sparkSession, merged_root)
-    head = f"{header_line(schema, dialect)}\n".encode()
+    merged_root, header = qualify(files.sparkSession, merged_root), header_line(schema, dialect)
     with scratch_folder(files.sparkSession, "stretches") as scratch:
 
         def merge(folder: Fields) -> Iterator[Fields]:
             path, spans = storage.join(merged_root, folder["folder"] + ".txt"), _LineSpans(span_bytes)
-            stretches = (storage.read_chunks(part.location) for part in staged_parts(folder["staged"]))
-            storage.write(path, map(spans.add, chain([head], *stretches)), drafts=scratch)
+            storage.write(path, map(spans.add, _merged_text(header, folder["staged"])), drafts=scratch)
             return ({"path": path, **span} for span in spans.finish())
 
         folders = _write_stretches(files.where(is_data_file()), scratch, compress=False)
@@ -69,6 +68,18 @@ def merge_folders(
         return checkpoint(expand_rows(folders, merge, added, dropped=["staged", "file_count"]))
 
 
+def checksum_folders(files: DataFrame, schema: StructType, dialect: Dialect = STANDARD) -> DataFrame:
+    """The ``checksum`` that the bundle of each folder with a data file would carry, without making the bundle."""
+    header = header_line(schema, dialect)
+
+    def digest(folder: Fields) -> Iterator[Fields]:
+        yield {"checksum": Tally.of(_merged_text(header, folder["staged"])).checksum}
+
+    with scratch_folder(files.sparkSession, "stretches") as scratch:
+        folders = _write_stretches(files.where(is_data_file()), scratch, compress=False)
+        return checkpoint(expand_rows(folders, digest, "checksum string", dropped=["staged"]))
+
+
 def read_lines(spans: DataFrame) -> DataFrame:
     """``folder``, ``line_no`` from 1 and ``line`` for every physical line of merged files, span by span."""
 
@@ -101,6 +112,12 @@ def _write_stretches(files: DataFrame, scratch: str, compress: bool) -> DataFram
     return deal_out(stretches.groupBy("folder", "staged").agg(F.sum("file_count").alias("file_count")))
 
 
+def _merged_text(header: str, stretches: str) -> Iterator[bytes]:
+    yield f"{header}\n".encode()
+    for stretch in staged_parts(stretches):
+        yield from storage.read_chunks(stretch.location)
+
+
 def _in_order(files: DataFrame) -> DataFrame:
     """Files that have a path are shuffled by name alone, and read by the task that they fall to."""
     keys, is_data = ("folder", "file_name"), is_data_file().alias("is_data")

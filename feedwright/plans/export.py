@@ -1,5 +1,6 @@
 """Running configured feeds from their SQL to their bundles."""
 
+import logging
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from datetime import datetime
@@ -33,6 +34,8 @@ _STATUS_OF_ERROR = {
 }
 _SLICE_COLUMNS = "feed_name string, slice_id string"
 
+_log = logging.getLogger(__name__)
+
 
 def export_feeds(
     spark: SparkSession,
@@ -84,4 +87,6 @@ def _stage_or_refuse(run: SliceRun, claims: Counter, parameters: Mapping[str, An
         return [names | order for order in run.orders(run.feed.feed_location, layout)]
     except tuple(_STATUS_OF_ERROR) as error:
         status = next(status for kind, status in _STATUS_OF_ERROR.items() if isinstance(error, kind))
-        return [dict(names, status=status, error=" ".join(str(error).strip().split("\n")[:2]))]
+        summary = " ".join(str(error).strip().split("\n")[:2])
+        _log.warning("Slice %s of feed %s is not delivered: %s", run.part.stem, run.feed.name, summary)
+        return [dict(names, status=status, error=summary)]
