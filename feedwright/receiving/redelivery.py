@@ -50,6 +50,8 @@ def _differences(data: DataFrame, pairs: DataFrame, dialect: Dialect) -> DataFra
     later = pairs.select("stem", "run_rk", F.col("run_rk").alias("later_run_rk"), F.lit(1).alias("sign"))
     earlier = pairs.select("stem", "previous_run_rk", "run_rk", F.lit(-1))
     blocks = text_blocks(data.join(later.union(earlier), ["stem", "run_rk"]), dialect.legacy)
+    # A large file's blocks go separate ways, each to meet its counterpart, with which it shares most records.
+    blocks = blocks.hint("rebalance", "stem", "later_run_rk", "block_no")
     records = block_records(blocks, dialect.legacy).where(~F.col("torn")).withColumns(
         {"is_header": F.col("record_no") == 0, "record": standard_quoting(F.col("record"), dialect)}
     )

@@ -159,7 +159,8 @@ def _cross_check(records: DataFrame, witnesses: DataFrame, expected: Expectation
     values = F.col("values")
     lasting = (values[name].alias(name) for name in expected.schema.names if name not in expected.per_file)
     lookup_keys = {"key": values[expected.key], "lasting": F.struct(*lasting)}
-    seen = witnesses.withColumns(lookup_keys).select("stem", *lookup_keys, F.lit(True).alias("is_seen")).distinct()
+    testimony = witnesses.withColumns(lookup_keys).select("stem", *lookup_keys, F.lit(True).alias("is_seen"))
+    seen = checkpoint(testimony.distinct())
 
     in_doubt = F.col("evidence").isNull() & F.col("reason").isNull()
     doubted = records.where(in_doubt)
