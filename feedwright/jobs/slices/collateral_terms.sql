@@ -1,3 +1,5 @@
+-- One row per pledged asset. Terms that are not valid JSON give nulls. The next valuation is due the agreed number
+-- of months after the last.
 WITH parsed AS (
   SELECT
     collateral_id,

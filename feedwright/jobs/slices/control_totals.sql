@@ -1,3 +1,5 @@
+-- Each day's totals at four levels: 0 by unit and currency, 1 by unit, 2 by currency and 3 overall.
+--
 -- Codes are trimmed as the feed will trim them, or groups that look alike in the file would stay apart.
 WITH tidied AS (
   SELECT

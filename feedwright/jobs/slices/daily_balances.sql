@@ -1,3 +1,5 @@
+-- One row per exposure and day with the amount last reported, its change, and the peak of the last seven such rows.
+--
 -- An aggregate, not a window, picks each day's report. Repeats collapse before the shuffle, and the window below
 -- holds at most one row per day for an exposure.
 WITH balances AS (

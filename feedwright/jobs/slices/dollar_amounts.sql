@@ -1,3 +1,5 @@
+-- One row per report of a real business day, converted at the latest rate of that day or before, as last restated.
+--
 -- Each rate is carried forward day by day until the next one, which turns the search for the last known rate into an
 -- equi-join with a table of currencies times days. Days after the last rate of all look up that last day.
 WITH final_rates AS (

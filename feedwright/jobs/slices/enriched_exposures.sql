@@ -1,3 +1,5 @@
+-- One row per report, with its obligor if that is known and the number of assets pledged for the exposure.
+--
 -- The reports of a dominant obligor or exposure, and those without an obligor, are spread over many lanes by the task
 -- that reads them. What a dominant key is joined to is repeated in every lane; all other rows meet in lane 0.
 WITH reports AS (

@@ -1,3 +1,5 @@
+-- One row per November report of a loan of ordinary size that is not known to be in default. The tenor is counted
+-- from the closing run: matured, due within a year, due later, or open-ended.
 SELECT
   exposure_id,
   CAST(round(amount * default_prob, 2) AS DECIMAL(18, 2)) AS expected_loss,

@@ -1,3 +1,5 @@
+-- The twenty obligors with the greatest sum of amounts on each day, in the order in which they are delivered.
+--
 -- Spark applies the limit on the rank in each task before the shuffle, so a day's obligors never meet in one task.
 WITH ranked AS (
   SELECT

@@ -1,3 +1,5 @@
+-- The pairs of exposure and amount reported in October or November, listed in four sections.
+--
 -- The sections are November UNION, INTERSECT, EXCEPT and EXCEPT ALL October. All four follow from how often a pair
 -- occurs in each month, which takes one scan where the set operators would take eight.
 WITH pairs AS (

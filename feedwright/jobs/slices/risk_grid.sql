@@ -1,3 +1,5 @@
+-- One row per unit, day and band of default probability, also where no report falls into it.
+--
 -- The reports are reduced to cells first. Each unit's list of cells is then padded with a zero for every day and
 -- band, so no join multiplies rows. Both lists are as long as the calendar, whatever the size of the table.
 WITH reports AS (

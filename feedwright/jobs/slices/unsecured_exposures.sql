@@ -1,3 +1,5 @@
+-- The reports of exposures without collateral whose obligor has defaulted on anything, on any day.
+--
 -- The reports of a dominant obligor or exposure are spread over many lanes by the task that reads them. The keys that
 -- they are checked against are made distinct first, and the dominant ones among those are repeated in every lane.
 WITH reports AS (

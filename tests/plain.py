@@ -2,11 +2,9 @@
 
 import gzip
 import hashlib
-import inspect
 import re
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Callable
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -103,11 +101,6 @@ def delivered(folder: Path) -> dict[str, bytes]:
     return found
 
 
-def run_job(job: Callable, spark: SparkSession, data_dir: str, out_dir: Path) -> DataFrame:
-    writes_files = "out_dir" in inspect.signature(job).parameters
-    return job(spark, data_dir, out_dir=str(out_dir)) if writes_files else job(spark, data_dir)
-
-
 def query(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):

@@ -1,31 +1,43 @@
 """Every job that has expected SQL returns exactly its rows, and every bundle it leaves passes a receiver's checks."""
 
-import importlib
-import inspect
-import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 
-from feedwright import jobs
-from feedwright.jobs.deliveries import publish_bundles
+from feedwright.jobs import runner
 from feedwright.jobs.expected import expected_sql, has_expected_sql
 from tests import plain
 
-MODULES = [importlib.import_module(f"{jobs.__name__}.{found.name}") for found in pkgutil.iter_modules(jobs.__path__)]
-JOBS = [
-    job
-    for module in MODULES
-    for _, job in inspect.getmembers(module, inspect.isfunction)
-    if job.__module__ == module.__name__ and has_expected_sql(job)
-]
+JOBS = {name: job for name, job in runner.all_jobs().items() if has_expected_sql(job)}
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_job_returns_what_its_sql_states(spark, data_dir, tmp_path, job):
-    actual, expected = plain.run_job(job, spark, data_dir, tmp_path), plain.query(data_dir, expected_sql(job))
-    assert actual.columns == expected.column_names
+@pytest.fixture(scope="module")
+def runs(request, spark, data_dir, tmp_path_factory):
+    """On tables this small a job mostly waits for Spark, so the selected ones run side by side."""
+
+    def run(name, out_dir):
+        return runner.run_job(JOBS[name], spark, data_dir, str(out_dir)).toArrow(), out_dir
+
+    selected = {item.callspec.params["name"] for item in request.session.items if "runs" in item.fixturenames}
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in sorted(selected)}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_returns_what_its_sql_states(runs, data_dir, name):
+    (actual, out_dir), expected = runs[name].result(), plain.query(data_dir, expected_sql(JOBS[name]))
+    assert actual.column_names == expected.column_names
     assert expected.num_rows > 0
     plain.assert_same(plain.bag(actual), plain.bag(expected))
-    copies_unchecked = job is publish_bundles
+    copies_unchecked = name == "publish_bundles"
     if not copies_unchecked:
-        plain.delivered(tmp_path)
+        plain.delivered(out_dir)
+
+
+def test_jobs_are_listed_and_run_from_the_command_line(spark, odd_dir, tmp_path, capsys):
+    runner.main([])
+    assert len(capsys.readouterr().out.splitlines()) == len(runner.all_jobs())
+    runner.main(["count_staged_records", "--data-dir", odd_dir, "--out-dir", str(tmp_path)], spark)
+    stored = pq.read_table(tmp_path / "reports" / "count_staged_records").drop_columns("commit_id")
+    assert plain.bag(stored) == plain.bag(plain.query(odd_dir, expected_sql(JOBS["count_staged_records"])))

@@ -7,11 +7,12 @@ from datetime import datetime, timezone
 from decimal import Decimal
 from itertools import pairwise
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from feedwright.jobs import audits, bulk_feeds, deliveries, exports, rendering, steps, streams
+from feedwright.jobs import audits, bulk_feeds, deliveries, exports, rendering, staging_area, steps, streams
 from feedwright.jobs.expected import expected_sql
 from tests import plain
 from tests.plain import assert_same, bag, md5, unpack
@@ -122,6 +123,53 @@ def test_configured_feeds_report_each_kind_of_trouble(spark, odd_dir, tmp_path):
         assert row[4:] == ((row_count, text.count(b"\n"), len(text)) if text else (None, None, None))
 
 
+def test_configured_feeds_deliver_the_rows_of_their_queries(spark, sample_dir, tmp_path):
+    report = exports.export_configured_feeds(spark, sample_dir, str(tmp_path)).where("status = 'delivered'").collect()
+    queries = dict(bag(plain.query(sample_dir, "SELECT stem, sql_text FROM feed_slices")).keys())
+    delimiters = dict(bag(plain.query(sample_dir, "SELECT feed_name, delimiter FROM feed_specs")).keys())
+    texts = plain.delivered(tmp_path)
+    assert sorted(row.stem for row in report) == sorted(texts) == [
+        "feed_currency_totals", "feed_defaults.v2", "feed_desk_cards", "feed_desk_retail", "feed_desk_treasury",
+        "feed_over_limit", "feed_sites", "fx_rates", "obligors",
+    ]
+    for row in report:
+        expected = plain.query(sample_dir, queries.get(row.stem, f"FROM {row.stem}").replace("db.", ""))
+        text = texts[row.stem]
+        header, *records = (plain.fields(record, delimiters[row.feed_name]) for record in plain.records(text))
+        assert header == expected.column_names and {len(record) for record in records} == {len(header)}
+        assert Counter((record[0],) for record in records) == bag(pa.table([expected[0].cast("string")], ["first"]))
+        assert row[4:] == (expected.num_rows, text.count(b"\n"), len(text))
+
+
+def test_publishing_leaves_nothing_but_whole_bundles(spark, data_dir, tmp_path, bundles):
+    whole = {base: files for base, files in bundles.items() if len(files) == 4}
+    for _ in range(2):
+        assert deliveries.publish_bundles(spark, data_dir, str(tmp_path)).count() == 4 * len(whole)
+        found = plain.contents_of(tmp_path / "outbox")
+        assert plain.bundles_among(found) == whole and len(found) == 4 * len(whole)
+
+
+def test_backfill_accounts_for_every_row_and_can_be_repeated(spark, odd_dir, tmp_path):
+    first = bulk_feeds.backfill_history(spark, odd_dir, str(tmp_path)).collect()
+    set_aside, rows = pq.read_table(tmp_path / "set_aside"), pq.read_table(f"{odd_dir}/exposures.parquet")
+    assert sum(row.row_count for row in first) + set_aside.num_rows == rows.num_rows
+    written = {path: path.stat().st_mtime_ns for path in (tmp_path / "outbox").iterdir()}
+    assert sorted(bulk_feeds.backfill_history(spark, odd_dir, str(tmp_path)).collect()) == sorted(first)
+    assert {path: path.stat().st_mtime_ns for path in (tmp_path / "outbox").iterdir()} == written
+
+
+def test_staged_scan_accounts_for_every_record(spark, data_dir, tmp_path):
+    good_count = staging_area.scan_staged_files(spark, data_dir, str(tmp_path)).count()
+    staged = pq.read_table(f"{data_dir}/staged_files.parquet").to_pylist()
+    data_files = [file for file in staged if file["file_name"].endswith(".csv")]
+    pieces = [plain.split_unquoted(file["content"], "\n") for file in data_files]
+    reasons = Counter(pq.read_table(tmp_path / "quarantine")["reason"].to_pylist())
+    assert reasons.pop("torn", 0) == sum(tail != "" for *_, tail in pieces)
+    assert good_count + reasons.total() == sum(len(records) for *records, _ in pieces)
+    without_data = {file["folder"] for file in staged} - {file["folder"] for file in data_files}
+    assert set(pq.read_table(tmp_path / "folders_without_data")["folder"].to_pylist()) == without_data
+
+
 def test_compressed_staging(spark, data_dir, tmp_path):
     report = steps.stage_compressed(spark, data_dir, str(tmp_path)).collect()
     expected = plain.query(data_dir, expected_sql(bulk_feeds.export_units_in_order))
