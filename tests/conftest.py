@@ -19,8 +19,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[*,2]",
         "spark.driver.memory": "3g",
-        # Short queries are over before the optimizing compiler pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Australia/Lord_Howe",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
