@@ -15,7 +15,7 @@ from typing import Any, NamedTuple, TypeVar
 
 from feedwright.errors import BundleError
 
-# On feed text, level 4 takes under half the time of the default level for files less than a tenth larger.
+# On feed text, level 4 takes about half the time of the default level, for files about a tenth larger.
 LEVEL = 4
 HADOOP_LEVEL = "FOUR"
 

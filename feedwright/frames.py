@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -86,3 +86,14 @@ def deal_out(frame: DataFrame) -> DataFrame:
     The partition count is explicit because adaptive execution would see a few kilobytes and plan a single task.
     """
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism)
+
+
+def spread(scan: DataFrame, key: Column | str) -> DataFrame:
+    """Share a table that a single task would read among all cores, by ``key``. Any other is returned as it is.
+
+    Encoding or parsing rows costs several times as much as this shuffle. ``scan`` must not contain a shuffle itself,
+    since counting the partitions would run it.
+    """
+    if scan.rdd.getNumPartitions() > 1:
+        return scan
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, key)

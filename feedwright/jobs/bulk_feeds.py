@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedwright import storage
 from feedwright.formats import bundle
+from feedwright.frames import spread
 from feedwright.functions.columns import day_key, matches, parse_day, total
 from feedwright.functions.names import bundle_members
 from feedwright.jobs import warehouse
@@ -37,7 +38,7 @@ DUE_AFTER = timedelta(days=1, hours=4, minutes=43)
 def stage_rule_slices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stage the possibly overlapping slices of slice_rules, and read their rows back from the staged files."""
     rules = read_table(spark, data_dir, "slice_rules")
-    slices = encode_slices(assign_by_rules(exposures(spark, data_dir), rules))
+    slices = encode_slices(assign_by_rules(spread(exposures(spark, data_dir), "dep"), rules))
     folders = stage_slices(slices, storage.unused_location(output_folder(spark, out_dir), "staging"))
     return read_staged(folders, slices.schema).select("stem", "exposure_id", "amount", "dep", "day_rk")
 
@@ -47,7 +48,7 @@ def deliver_rule_slices(
 ) -> DataFrame:
     """Deliver the slices of slice_rules that have rows, and report every rule with whether its marker is there."""
     rules, target = read_table(spark, data_dir, "slice_rules"), output_folder(spark, out_dir, "outbox")
-    slices = encode_slices(assign_by_rules(exposures(spark, data_dir), rules))
+    slices = encode_slices(assign_by_rules(spread(exposures(spark, data_dir), "dep"), rules))
     manifest = deliver_slices(slices, target, run_time, declared=rules)
     markers = bundle_members(list_folder(spark, target)).where(F.col("kind") == bundle.MARKER).select("base", "kind")
     return manifest.join(markers, "base", "left").select(
@@ -89,7 +90,8 @@ def export_in_volumes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Deliver exposures as sixteen equal, ordered volumes, each a bundle that can be checked alone."""
-    volumes = split_into_volumes(exposures(spark, data_dir), "exposures", VOLUME_COUNT, order_by=["exposure_id"])
+    rows = spread(exposures(spark, data_dir), "exposure_id")
+    volumes = split_into_volumes(rows, "exposures", VOLUME_COUNT, order_by=["exposure_id"])
     manifest = deliver_slices(volumes, output_folder(spark, out_dir, "outbox"), run_time)
     ranges = volumes.records.groupBy("stem", "volume").agg(
         F.min("key_0").alias("first_id"), F.max("key_0").alias("last_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright import storage
-from feedwright.frames import as_schema
+from feedwright.frames import as_schema, spread
 from feedwright.jobs.warehouse import EXPOSURE_COLUMNS, RUN_TIME, output_folder
 from feedwright.operators import packaging, staged_text
 from feedwright.operators.batch_table import store_report
@@ -32,7 +32,7 @@ def checksum_staged_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_staged_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the staged records as typed rows. Damaged records and folders without data are written to reports."""
     files, root = _staged_files(spark, data_dir), output_folder(spark, out_dir)
-    good, bad = staged_text.scan_staged(files, as_schema(EXPOSURE_COLUMNS))
+    good, bad = staged_text.scan_staged(spread(files, "file_name"), as_schema(EXPOSURE_COLUMNS))
     store_report(bad, storage.join(root, "quarantine"))
     without_data = staged_text.count_data_files(files).where(F.col("file_count") == 0).select("folder")
     store_report(without_data, storage.join(root, "folders_without_data"))

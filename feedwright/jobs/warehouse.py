@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedwright import storage
 from feedwright.formats import bundle
+from feedwright.frames import spread
 from feedwright.functions.columns import matches, parse_day
 from feedwright.operators.slicing import assign
 from feedwright.plans.spec import FeedSpec
@@ -102,4 +103,5 @@ def business_day() -> Column:
 
 def unit_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exposures of each proper unit, assigned to the slice ``feed_<dep>``."""
-    return assign(exposures(spark, data_dir).where(has_proper_unit()), F.concat(F.lit("feed_"), "dep"))
+    rows = spread(exposures(spark, data_dir), "dep").where(has_proper_unit())
+    return assign(rows, F.concat(F.lit("feed_"), "dep"))

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from feedwright import storage
 from feedwright.errors import BundleError
 from feedwright.formats import bundle, members
-from feedwright.frames import Fields
+from feedwright.frames import Fields, spread
+from feedwright.functions.columns import named
 from feedwright.functions.encoding import check_columns
 from feedwright.operators.delivery import layout_fields
 from feedwright.operators.sealing import staged_parts
@@ -57,7 +58,9 @@ class SliceRun:
         check_columns(rows.schema, feed.text_dialect)
         described = table_columns(self.spark, feed.feed_table_db, feed.table_name) if feed.ddl_from == "table" else None
         if self._needs_staging(qualify(self.spark, target)):
-            stage_rows(rows, self.staged, feed.text_dialect, feed.order_by)
+            # A query may have ordered its rows, so only a whole table is free to be spread.
+            shared = rows if feed.queries else spread(rows, named(rows.columns[0]))
+            stage_rows(shared, self.staged, feed.text_dialect, feed.order_by)
             storage.with_retries(lambda: storage.write(self._staged_note, []))
         return layout_fields(rows.schema, feed.text_dialect, described)
 

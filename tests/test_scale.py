@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedwright import assign, deliver_rows, encode_slices, fan_out, read_bundle
+from feedwright.frames import spread
 from feedwright.jobs import deliveries, steps
 from feedwright.jobs.sql_feeds import lane_parameters, slice_sql
 from feedwright.jobs.warehouse import use_tables
@@ -82,6 +83,10 @@ def test_taking_stock_reads_no_content(spark, sample_dir, plan, job):
     assert "content" not in plan(job(spark, sample_dir))
 
 
+def test_only_a_table_of_one_split_is_spread(spark, plan):
+    assert ["Exchange" in plan(spread(spark.range(0, 9, 1, splits), "id")) for splits in (1, 2)] == [True, False]
+
+
 def test_only_few_keys_are_broadcast(spark, as_if_large, plan):
     plans = [plan(spark.range(9).join(broadcast_if_small(spark.range(size), limit=5), "id")) for size in (5, 6)]
     assert ["Broadcast" in text for text in plans] == [True, False]
