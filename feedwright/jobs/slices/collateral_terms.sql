@@ -3,7 +3,8 @@
 WITH parsed AS (
   SELECT
     collateral_id,
-    try_parse_json(terms) AS terms,
+    -- The parser stops after the first value. Inside a list, anything that follows that value is an error.
+    try_variant_get(try_parse_json('[' || terms || ']'), '$[0]') AS terms,
     array_join(sort_array(array_distinct(tags)), ',') AS tag_list,
     array_max(valuations.amount) AS top_valuation,
     array_max(valuations.valued_dt) AS last_valued_dt

@@ -98,14 +98,16 @@ def deliver_changed_slices(
     """Deliver only the slices whose records differ from those last delivered, whatever their order.
 
     Unlike a test of load times, this also notices corrected and deleted rows. The digests are kept in
-    ``state_folder`` and replaced only after all markers, so a failed run is made up for by the next. The manifest
-    also has ``previous_row_count``, and lists a slice that has lost all its rows as ``empty``.
+    ``state_folder``. Those of changed slices are blanked before delivery and filled in after it, so the next run makes
+    up for a failed one. The manifest also has ``previous_row_count``, and lists a slice that is gone as ``empty``.
     """
     current = checkpoint(content_digests(assigned, [STEM], dialect))
     state = BatchTable(assigned.sparkSession, state_folder, current.schema)
     compared = current.join(state.read().toDF(STEM, "previous_row_count", "previous_digest"), STEM, "full")
-    same = F.col("digest").eqNullSafe(F.col("previous_digest")) & (F.col("row_count") == F.col("previous_row_count"))
-    changed = checkpoint(compared.where(~same).select(F.col(STEM).alias("stem"), "previous_row_count"))
+    same = (F.col("digest") == F.col("previous_digest")) & (F.col("row_count") == F.col("previous_row_count"))
+    changed = checkpoint(compared.where(~same.eqNullSafe(True)).select(F.col(STEM).alias("stem"), "previous_row_count"))
+    sent_before = compared.where(F.col("previous_row_count").isNotNull())
+    state.replace(sent_before.select(STEM, "previous_row_count", F.when(same, F.col("digest"))).toDF(*current.columns))
 
     rows = assigned.join(broadcast_if_small(changed.select(F.col("stem").alias(STEM))), STEM, "semi")
     manifest = deliver_slices(encode_slices(rows, dialect, gather=True), target, run_time, declared=changed)

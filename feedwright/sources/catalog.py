@@ -1,5 +1,6 @@
 """The catalog side of a feed: its tables, and the SQL of its slices."""
 
+import re
 import threading
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -17,6 +18,7 @@ from feedwright.functions.columns import quoted_name
 from feedwright.session import new_folder, qualify
 from feedwright.sources.tables import table_location
 
+_FINAL_SEMICOLON = re.compile(r""";[;\s]*+(?:--[^'"`\n]*+\s*+)*\Z""")
 _PARTITION_SECTION = "# Partition Information"
 _REGISTERED = "feedwright.registered"
 _registering = threading.Lock()
@@ -39,7 +41,7 @@ def run_query(spark: SparkSession, sql: str, parameters: Mapping[str, Any] | Non
     enclosing the text turns any other statement into a syntax error.
     """
     with _as_query_error():
-        return spark.sql("(" + sql.rstrip().rstrip(";") + "\n)", args=dict(parameters or {}))
+        return spark.sql("(" + _FINAL_SEMICOLON.sub("", sql) + "\n)", args=dict(parameters or {}))
 
 
 def scan_table(spark: SparkSession, database: str, table: str) -> DataFrame:

@@ -155,10 +155,12 @@ class ScratchFolder:
 
 
 def with_retries(action: Callable[[], Result]) -> Result:
-    """Run a repeatable action, trying again after growing pauses while the storage reports errors."""
+    """Run a repeatable action, trying again after growing pauses while the storage's error may pass."""
     for pause in RETRY_PAUSES:
         try:
             return action()
+        except (FileNotFoundError, PermissionError):
+            raise
         except OSError:
             time.sleep(pause)
     return action()

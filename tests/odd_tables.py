@@ -102,6 +102,7 @@ def collateral(chance: random.Random) -> pa.Table:
     terms = [
         None, "", "null", '{"lien_ra', '{"lien_rank": 1, "review_months": 6', '{"lien_rank": null, "insurer": {}}',
         '{\n"lien_rank": 2,\n"review_months": 6, "insurer": {"name": " A \\"Re\\" \\u00e9|"}}',
+        '{"lien_rank": 1} and more', "{'lien_rank': 1}",
     ]
     table = _drawn(
         chance,

@@ -148,6 +148,17 @@ def test_only_changed_slices_are_delivered_again(numbers, tmp_path):
     assert run(revised, 2) == []
 
 
+def test_a_change_sent_by_a_failed_run_and_then_undone_is_sent_again(spark, tmp_path):
+    def run(day, rows):
+        assigned = assign(spark.sql(f"VALUES {rows} AS t(name, n)"), F.col("name"))
+        return deliver_changed_slices(assigned, tmp_path / "target", RUN_TIME + timedelta(days=day), tmp_path / "state")
+
+    run(0, "('a', 1)")
+    with pytest.raises(DeliveryError):
+        run(1, "('a', 2), ('not/a/name', 0)")
+    assert [row.stem for row in run(2, "('a', 1)").collect()] == ["a"]
+
+
 def test_names_from_data_cannot_lead_out_of_the_target(numbers, tmp_path):
     with pytest.raises(DeliveryError):
         deliver_slices(encode_slices(assign(numbers, F.lit("../a"))), tmp_path / "target", RUN_TIME)

@@ -250,6 +250,11 @@ def test_only_complete_queries_run(spark, sql):
     assert spark.table("shop.accounts_test").count() == 4
 
 
+@pytest.mark.parametrize("ending", ["", ";", " ; -- done\n", " -- done; really"])
+def test_a_query_may_end_in_a_semicolon_or_comment(spark, ending):
+    assert run_query(spark, "SELECT '; -- x'" + ending).collect() == [("; -- x",)]
+
+
 def test_registering_never_displaces_a_table_of_the_catalog(spark, tmp_path):
     with pytest.raises(SpecError):
         register_table(spark, str(tmp_path), "shop", "accounts_test")
