@@ -1,5 +1,7 @@
 """Exceptions raised by the library."""
 
+from pyspark.sql import DataFrame
+
 
 class FeedError(Exception):
     """Base class of every error that the library raises on purpose."""
@@ -22,4 +24,11 @@ class BundleError(FeedError):
 
 
 class DeliveryError(FeedError):
-    """At least one slice of a run was not delivered."""
+    """At least one slice of a run was not delivered.
+
+    If the run got to its end, ``manifest`` says what became of every slice, and ``failure_count`` how many failed.
+    """
+
+    def __init__(self, message: str, manifest: DataFrame | None = None, failure_count: int | None = None):
+        super().__init__(message)
+        self.manifest, self.failure_count = manifest, failure_count

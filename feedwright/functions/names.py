@@ -12,21 +12,25 @@ _BASE = rf"(?s:.+){literal_pattern(bundle.BASE_INFIX)}[0-9]{{{_STAMP_LENGTH}}}"
 
 def bundle_members(files: DataFrame) -> DataFrame:
     """The rows whose ``file_name`` belongs to a bundle, with ``kind``, ``base``, ``stem`` and ``run_rk`` added."""
-    name = F.col("file_name")
-    patterns, kinds, bases = [], [], []
-    for kind, (prefix, suffix) in bundle.AFFIXES.items():
-        is_kind = name.startswith(prefix) & name.endswith(suffix)
-        patterns.append(literal_pattern(prefix) + _BASE + literal_pattern(suffix))
-        kinds.append(F.when(is_kind, kind))
-        bases.append(F.when(is_kind, F.substring(name, len(prefix) + 1, F.length(name) - len(prefix + suffix))))
-    base = F.col("base")
+    name, base = F.col("file_name"), F.col("base")
     return (
-        files.where(matches(name, "|".join(patterns)))
-        .withColumns({"kind": F.coalesce(*kinds), "base": F.coalesce(*bases)})
+        files.where(names_file_of(name, *bundle.KINDS))
+        .withColumns(_kind_and_base(name))
         .withColumns({"stem": stem_of(base), "run_rk": run_stamp_of(base)})
     )
 
 
+def names_file_of(name: Column, *kinds: str) -> Column:
+    """Whether ``name`` is that of a bundle's file of one of the ``kinds``."""
+    affixes = (bundle.AFFIXES[kind] for kind in kinds)
+    return matches(name, "|".join(_BASE.join(map(literal_pattern, both)) for both in affixes))
+
+
+def base_of(name: Column) -> Column:
+    """The base in a file's name; null if the file belongs to no bundle."""
+    return F.when(names_file_of(name, *bundle.KINDS), _kind_and_base(name)["base"])
+
+
 def stem_of(base: Column) -> Column:
     return F.left(base, F.length(base) - (len(bundle.BASE_INFIX) + _STAMP_LENGTH))
 
@@ -48,3 +52,12 @@ def file_name_of(base: Column, kind: str) -> Column:
 def of_kind(kind: str, column: str) -> Column:
     """Aggregates a bundle's files to the ``column`` of its file of that kind, null if it has none."""
     return F.max(F.when(F.col("kind") == kind, F.col(column)))
+
+
+def _kind_and_base(name: Column) -> dict[str, Column]:
+    kinds, bases = [], []
+    for kind, (prefix, suffix) in bundle.AFFIXES.items():
+        is_kind = name.startswith(prefix) & name.endswith(suffix)
+        kinds.append(F.when(is_kind, kind))
+        bases.append(F.when(is_kind, F.substring(name, len(prefix) + 1, F.length(name) - len(prefix + suffix))))
+    return {"kind": F.coalesce(*kinds), "base": F.coalesce(*bases)}

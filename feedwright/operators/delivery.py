@@ -4,6 +4,7 @@ The input has one row per bundle, its *order*. The output, the *manifest*, says
 """
 
 import logging
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 
@@ -22,7 +23,7 @@ from feedwright.operators.sealing import BeforeFile, Seal, has_text, staged_part
 from feedwright.session import checkpoint, scratch_folder
 from feedwright.sources.bundles import StoredBundle
 
-DELIVERED, KEPT, EMPTY, FAILED = "delivered", "kept", "empty", "failed"
+DELIVERED, KEPT, EMPTY, INCOMPLETE, FAILED = "delivered", "kept", "empty", "incomplete", "failed"
 
 # The records of an order are those in its staged folder, or in its list of parts; with neither it has none.
 ORDER_COLUMNS = (
@@ -35,7 +36,6 @@ _RESULT_COLUMNS = (
     " aws_insert_ts string, snap_dt string, business_date string, checksum string, row_count bigint,"
     " plain_bytes bigint"
 )
-_SLICES_QUOTED = 10
 
 _log = logging.getLogger(__name__)
 
@@ -98,13 +98,21 @@ def in_target() -> Column:
 
 
 def require_success(manifest: DataFrame) -> DataFrame:
-    """The manifest, unless a slice went wrong. Slices that were withheld for being empty are only logged."""
-    absent = manifest.where(~in_target()).orderBy(F.col("error").isNull(), "stem").take(_SLICES_QUOTED)
-    failures = [f"{row.stem}: {row.status}, {row.error}" for row in absent if row.error is not None]
+    """The manifest, unless it has an ``error``. DeliveryError then names every failed slice and carries the manifest.
+
+    A slice that was withheld without an error, for being empty or unfinished, is only logged.
+    """
+    absent = manifest.where(F.col("error").isNotNull() | F.col("status").isin(EMPTY, INCOMPLETE))
+    failures, withheld = [], defaultdict(set)
+    for stem, status, error in absent.select("stem", "status", "error").collect():
+        if error is None:
+            withheld[status].add(stem)
+        else:
+            failures.append(f"{stem}: {status}, {error}")
+    for status, stems in withheld.items():
+        _log.warning("Withheld as %s: %s", status, ", ".join(sorted(stems)))
     if failures:
-        raise DeliveryError(f"some slices were not delivered, among them {'; '.join(failures)}")
-    if absent:
-        _log.warning("Empty slices were withheld, among them %s", ", ".join(row.stem for row in absent))
+        raise DeliveryError(f"{len(failures)} not delivered. {'; '.join(sorted(failures))}", manifest, len(failures))
     return manifest
 
 

@@ -18,9 +18,6 @@ from feedwright.functions.columns import quoted_name
 from feedwright.session import qualify
 from feedwright.sources.gzipped import SPAN_COLUMNS, block_records, block_rows, file_spans, text_blocks
 
-# The least share of a gzipped file that is worth a parsing task of its own.
-_SHARED_PARSE_BYTES = 256 << 10
-
 
 @dataclass(frozen=True)
 class StoredBundle:
@@ -151,9 +148,4 @@ def _read(
     else:
         spans = bundles[0].checked_spans(verify)
     blocks = text_blocks(work_frame(spark, spans, span_columns), dialect.legacy)
-    size = sum(span["end"] - span["start"] for span in spans)
-    parser_count = min(spark.sparkContext.defaultParallelism, size // _SHARED_PARSE_BYTES)
-    if parser_count >= 2 * len(spans):
-        # Few tasks can inflate these files, but parsing costs several times as much and can still be shared.
-        blocks = blocks.repartitionById(parser_count, "block_no")
     return block_rows(blocks, bundles[0].schema(), dialect, has_header=True, position=position)

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright import storage
+from feedwright.formats import bundle
 from feedwright.frames import Fields, deal_out, expand_rows, work_frame
+from feedwright.functions.names import names_file_of
 from feedwright.session import qualify
 
 BYTE_SOURCES = ("content", "path", "start", "end")
-SIDE_FILE_MAX_BYTES = 16 << 20
 
 
 def list_files(folders: DataFrame, recursive: bool = False) -> DataFrame:
@@ -37,10 +38,11 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A delivery folder with the ``content`` of its control and DDL files. Data files are streamed when needed."""
 
     def load(file: Fields) -> Iterator[Fields]:
-        is_side_file = file["file_name"].endswith(".txt") and file["size_bytes"] <= SIDE_FILE_MAX_BYTES
-        yield {"content": b"".join(file_chunks(file)) if is_side_file else None}
+        yield {"content": b"".join(file_chunks(file)) if file["is_side_file"] else None}
 
-    return expand_rows(list_folder(spark, folder), load, "content binary")
+    is_side_file = names_file_of(F.col("file_name"), bundle.CONTROL, bundle.DDL)
+    files = list_folder(spark, folder).withColumn("is_side_file", is_side_file)
+    return expand_rows(files, load, "content binary", dropped=["is_side_file"])
 
 
 def list_staging_area(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,7 @@ from feedwright import (
     export_feeds,
     read_bundle,
     read_config,
+    read_folder,
     read_volumes,
 )
 from feedwright.cli import main
@@ -187,6 +188,25 @@ def test_a_marked_bundle_is_neither_staged_nor_written_again(spark, feed, tmp_pa
     assert list(readable(tmp_path / "final").values()).count(HEADER + SALES) == 2
 
 
+def test_a_failing_run_exposes_every_failure(spark, feed, tmp_path):
+    broken = {f"broken_{number}": "SELECT no_such_column" for number in range(25)}
+    with pytest.raises(DeliveryError) as failure:
+        export_feeds(spark, [feed(sqls={"a": broken | {"sound": "SELECT 1 AS id"}})], RUN_TIME)
+    assert failure.value.failure_count == 25 and all(f"{stem}: bad_query" in str(failure.value) for stem in broken)
+    assert statuses(failure.value.manifest) == dict.fromkeys(broken, "bad_query") | {"sound": "delivered"}
+
+
+def test_side_files_are_read_whole_and_told_by_their_names(spark, feed, tmp_path):
+    export_feeds(spark, [feed()], RUN_TIME)
+    control = tmp_path / "final" / f"ctl_{BASE}.txt"
+    control.write_bytes(control.read_bytes() + b"\n" + b" " * (17 << 20))
+    (tmp_path / "final" / "notes.txt").write_text("no part of a bundle")
+    loaded = read_folder(spark, tmp_path / "final").where("content IS NOT NULL")
+    sizes = {path.name: path.stat().st_size for path in (control, control.with_name(f"ddl_{BASE}.txt"))}
+    assert dict(loaded.selectExpr("file_name", "length(content)").collect()) == sizes
+    assert main(["verify", "--folder", str(tmp_path / "final")], spark) == 0
+
+
 def test_a_tampered_bundle_is_neither_kept_nor_read(spark, feed, tmp_path):
     export_feeds(spark, [feed()], RUN_TIME)
     # The wrong amount is made up for the test.

@@ -3,11 +3,11 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from feedwright import assign, deliver_rows, encode_slices, fan_out, read_bundle
-from feedwright.frames import spread
-from feedwright.jobs import deliveries, steps
+from feedwright.jobs import deliveries, exports, steps
 from feedwright.jobs.sql_feeds import lane_parameters, slice_sql
 from feedwright.jobs.warehouse import use_tables
 from feedwright.operators.ordering import sort_evenly
@@ -83,8 +83,13 @@ def test_taking_stock_reads_no_content(spark, sample_dir, plan, job):
     assert "content" not in plan(job(spark, sample_dir))
 
 
-def test_only_a_table_of_one_split_is_spread(spark, plan):
-    assert ["Exchange" in plan(spread(spark.range(0, 9, 1, splits), "id")) for splits in (1, 2)] == [True, False]
+@pytest.mark.parametrize("job", [exports.export_whole_table, exports.export_table_by_size, steps.stage_compressed])
+def test_an_unordered_export_shuffles_nothing_even_from_one_split(spark, sample_dir, tmp_path, plan, monkeypatch, job):
+    staged, write_text = [], DataFrameWriter.text
+    monkeypatch.setattr(DataFrameWriter, "text", lambda self, path: staged.append(self._df) or write_text(self, path))
+    job(spark, sample_dir, str(tmp_path))
+    assert read_table(spark, sample_dir, "exposures").rdd.getNumPartitions() == 1
+    assert ["Exchange" in plan(records) for records in staged] == [False]
 
 
 def test_only_few_keys_are_broadcast(spark, as_if_large, plan):
