@@ -1,12 +1,15 @@
 """Column expressions and DataFrame steps that several corpus operators share. Everything here stays in the JVM."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedwright.session import new_folder, saved
+from feedwright import storage
+from feedwright.operators.skew import broadcast_if_small
+from feedwright.session import new_folder, saved, scratch_folder
 
 _COPIES_PER_RUN = 4096
 
@@ -37,6 +40,13 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     return saved(frame, new_folder(frame.sparkSession, label))
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``stored`` for steps on the way to a result. Its tables are removed when the block ends."""
+    with scratch_folder(spark, "steps") as folder:
+        yield lambda frame: saved(frame, storage.unused_location(folder, "table"))
+
+
 def repeat_rows(frame: DataFrame, count: str) -> DataFrame:
     """Each row ``count`` times, numbered from 0 in a new column ``copy``. No array grows as long as a large count."""
     last = F.col(count) - 1
@@ -53,3 +63,9 @@ def one_row_per_key(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFram
     place = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     single = keyed.withColumn("place", place).where(F.col("place") == 1)
     return single.join(wanted.toDF("key"), "key", "left_semi").select("row.*")
+
+
+def without_keys(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``key`` is no value of the single column of ``unwanted``."""
+    keys = broadcast_if_small(stored(unwanted.toDF("key").distinct(), "keys"))
+    return docs.select(key.alias("key"), F.struct("*").alias("row")).join(keys, "key", "left_anti").select("row.*")

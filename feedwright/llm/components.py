@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.llm.columns import stored
+from feedwright.llm.columns import scratch_tables, stored
 from feedwright.operators.skew import look_up
 
 LINKS_AT_ONCE = 1_000_000
@@ -23,18 +23,31 @@ def label_components(nodes: DataFrame, links: DataFrame, links_at_once: int = LI
     """
     remaining = links.select(F.xxhash64("a").alias("a"), F.xxhash64("b").alias("b"))
     passes = []
-    while not passes or not remaining.isEmpty():
-        stars = remaining.mapInArrow(lambda batches: _stars(batches, links_at_once), "a long, b long")
-        stars = stored(stars, "stars")
-        moves = stored(stars.groupBy(F.col("a").alias("source")).agg(F.min("b").alias("target")), "moves")
-        moved = _follow(_follow(stars, "a", moves), "b", moves).where(F.col("a") != F.col("b"))
-        remaining = stored(moved.distinct(), "links")
-        passes.append(moves)
-
-    settled = passes.pop()
-    for moves in reversed(passes):
-        settled = stored(_follow_onwards(moves, settled), "moves")
-    return _follow(nodes.withColumn("component", F.xxhash64("node")), "component", settled)
+    with scratch_tables(nodes.sparkSession) as keep:
+        while not passes or not remaining.isEmpty():
+            stars = keep(remaining.mapInArrow(lambda batches: _stars(batches, links_at_once), "a long, b long"))
+            moves = keep(stars.groupBy(F.col("a").alias("source")).agg(F.min("b").alias("target")))
+            passes.append(moves)
+            # A task names a node as an outer end only once, so this side of the stars has no dominant key.
+            centres = stars.join(moves.toDF("a", "target"), "a").select(F.col("target").alias("a"), "b")
+            remaining = keep(_follow(centres, "b", moves).where(F.col("a") != F.col("b")).distinct())
+        settled = passes.pop()
+        for moves in reversed(passes):
+            settled = keep(_follow_onwards(moves, settled))
+        return stored(_follow(nodes.withColumn("component", F.xxhash64("node")), "component", settled), "components")
+
+
+def link_to_least(one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
+    """Link every node ``a`` to ``b``, the least that the given links lead to, by hooking and pointer jumping."""
+    nodes, ends = np.unique(np.stack([one, other]), return_inverse=True)
+    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+        ends = root[ends]
+    outer = np.flatnonzero(root != np.arange(len(nodes)))
+    return pa.record_batch({"a": nodes[outer], "b": nodes[root[outer]]})
 
 
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
@@ -49,26 +62,16 @@ def _follow_onwards(moves: DataFrame, later: DataFrame) -> DataFrame:
 
 
 def _stars(batches: Iterator[pa.RecordBatch], links_at_once: int) -> Iterator[pa.RecordBatch]:
+    def contract(links: list[pa.RecordBatch]) -> pa.RecordBatch:
+        return link_to_least(*(end.to_numpy() for end in pa.concat_batches(links).columns))
+
     held, count = [], 0
     for batch in batches:
         for start in range(0, batch.num_rows, links_at_once):
             held.append(batch[start:start + links_at_once])
             count += held[-1].num_rows
             if count >= links_at_once:
-                yield _link_to_least(pa.concat_batches(held))
+                yield contract(held)
                 held, count = [], 0
     if held:
-        yield _link_to_least(pa.concat_batches(held))
-
-
-def _link_to_least(links: pa.RecordBatch) -> pa.RecordBatch:
-    """Link every node to the least one that ``links`` connect it with, by hooking trees and jumping pointers."""
-    nodes, ends = np.unique(np.stack([links["a"].to_numpy(), links["b"].to_numpy()]), return_inverse=True)
-    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-    while (ends[0] != ends[1]).any():
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-        ends = root[ends]
-    outer = np.flatnonzero(root != np.arange(len(nodes)))
-    return pa.record_batch({"a": nodes[outer], "b": nodes[root[outer]]})
+        yield contract(held)

@@ -1,17 +1,7 @@
-"""Near-duplicate detection by SimHash, with neighbours found by meet-in-the-middle ball hashing.
-
-Two fingerprints lie within the radius exactly if some variant lies halfway between them. So every distinct fingerprint
-emits all its variants within half the radius, and the variants are shuffled to find those that collide.
-
-An odd radius leaves one bit over, which one of the two fingerprints must flip in addition. Fingerprints at an odd
-distance differ in parity, so the one with an even number of set bits does it. And most of their differing bits lie in
-one half of the word, so that outer shell needs only flips within one half. At radius 3 that makes 561 variants per
-fingerprint on average instead of 2,081, and no link is lost.
-"""
+"""Near-duplicate detection by SimHash. Only fingerprints are shuffled; ``hamming`` finds those that lie close."""
 
 from functools import partial
-from itertools import combinations, repeat
-from math import ceil
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +11,12 @@ from xxhash import xxh64_intdigest
 
 from feedwright.errors import SpecError
 from feedwright.llm.batches import map_slices
-from feedwright.llm.columns import long_id, one_row_per_key, stored, whole_text
+from feedwright.llm.columns import long_id, one_row_per_key, scratch_tables, stored, whole_text
 from feedwright.llm.components import label_components
+from feedwright.llm.hamming import BITS, LARGEST_RADIUS, link_fingerprints
 from feedwright.operators.skew import look_up
 
-BITS = 64
 HASH_SEED = 42
-LARGEST_RADIUS = 5
-VARIANTS_PER_TASK = 4_000_000
 
 _SHINGLES_AT_ONCE = 50_000
 
@@ -71,34 +59,6 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(2 * votes > shingle_count).view(np.uint64)[0])
 
 
-def link_fingerprints(fingerprints: DataFrame, radius: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of the distinct values of ``fingerprint`` that connect them as all pairs within ``radius`` do.
-
-    A fingerprint that reaches a variant within half the radius is near all others that emit it. So they are linked to
-    the least such one, not to each other, and a crowded variant yields no more links than it has rows.
-    """
-    half, value = radius // 2, F.col("fingerprint")
-    ball = [flips for size in range(half + 1) for flips in _flips(range(BITS), size)]
-    halves = (range(BITS // 2), range(BITS // 2, BITS)) if radius % 2 else ()
-    shell = [flips for bits in halves for flips in _flips(bits, half + 1)]
-
-    # Adaptive execution sizes a stage by the bytes that go in, and cannot know how many variants come out.
-    variant_count = fingerprints.count() * (len(ball) + len(shell) / 2)
-    tasks = max(ceil(variant_count / VARIANTS_PER_TASK), fingerprints.sparkSession.sparkContext.defaultParallelism)
-    dealt = fingerprints.select(value).repartition(tasks, value)
-
-    def variants(flips: Column) -> DataFrame:
-        flipped = dealt.select(value, F.explode(flips).alias("flips"))
-        return flipped.select(value.bitwiseXOR(F.col("flips")).alias("variant"), "flips").repartition(tasks, "variant")
-
-    origin = F.col("variant").bitwiseXOR(F.col("flips"))
-    hubs = variants(_longs(ball)).groupBy("variant").agg(F.min(origin).alias("hub"))
-    emitted = variants(F.when(F.bit_count(value) % 2 == 0, _longs(ball + shell)).otherwise(_longs(ball)))
-    collisions = emitted.join(hubs.hint("shuffle_hash"), "variant").where(origin != F.col("hub"))
-    pairs = collisions.select(F.least(origin, "hub").alias("a"), F.greatest(origin, "hub").alias("b")).distinct()
-    return pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= radius)
-
-
 def _with_leaders(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     """Each row's id, text hash and fingerprint, with the id and text hash of its group's first row as ``leader``."""
     if shingle_words < 1 or not 0 <= radius <= LARGEST_RADIUS:
@@ -107,9 +67,9 @@ def _with_leaders(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame
     schema = "doc_id long, text_hash long, fingerprint long"
     rows = stored(map_slices(texts, partial(_fingerprint_slice, shingle_words), schema), "fingerprints")
     rank = F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", "text_hash")
-    distinct = stored(rows.groupBy("fingerprint").agg(F.min(rank).alias("first")), "distinct-fingerprints")
-    nodes = distinct.withColumnRenamed("fingerprint", "node")
-    labelled = stored(label_components(nodes, link_fingerprints(distinct, radius)), "components")
+    with scratch_tables(docs.sparkSession) as keep:
+        distinct = keep(rows.groupBy("fingerprint").agg(F.min(rank).alias("first")))
+        labelled = label_components(distinct.toDF("node", "first"), link_fingerprints(distinct, radius))
     leaders = labelled.groupBy("component").agg(F.min("first").alias("leader"))
     by_fingerprint = look_up(labelled, leaders, "component").select(F.col("node").alias("fingerprint"), "leader")
     return look_up(rows, by_fingerprint, "fingerprint")
@@ -123,13 +83,3 @@ def _fingerprint_slice(shingle_words: int, batch: pa.RecordBatch) -> list:
 
 def _text_hash() -> Column:
     return F.xxhash64(whole_text()).alias("text_hash")
-
-
-def _flips(bits: range, size: int) -> list[int]:
-    return [sum(1 << bit for bit in chosen) for chosen in combinations(bits, size)]
-
-
-def _longs(values: list[int]) -> Column:
-    """A constant array of unsigned values as Spark's signed longs."""
-    signed = np.array(values, np.uint64).view(np.int64)
-    return F.split(F.lit(",".join(map(str, signed))), ",").cast("array<long>")

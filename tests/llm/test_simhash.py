@@ -1,7 +1,7 @@
 import random
 import re
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import pytest
 from xxhash import xxh64_intdigest
@@ -9,7 +9,8 @@ from xxhash import xxh64_intdigest
 from feedwright import SpecError
 from feedwright.llm import jobs, simhash
 from feedwright.llm.components import label_components
-from feedwright.llm.simhash import drop_near_duplicates, group_near_duplicates, link_fingerprints
+from feedwright.llm.hamming import LARGEST_RADIUS, link_fingerprints
+from feedwright.llm.simhash import drop_near_duplicates, group_near_duplicates
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, with_clashing_columns
 
 
@@ -48,19 +49,24 @@ def signed(value: int) -> int:
     return value - (value >> 63 << 64)
 
 
-@pytest.mark.parametrize("radius", range(simhash.LARGEST_RADIUS + 1))
-def test_balls_connect_exactly_what_all_pairs_do(spark, radius):
+@pytest.mark.parametrize("radius, variants_per_cell", [*product(range(LARGEST_RADIUS + 1), [10**6]), (3, 1000)])
+def test_balls_connect_exactly_what_all_pairs_do(spark, radius, variants_per_cell):
     draw, values = random.Random(radius), {0, 1 << 63, (1 << 64) - 1}
     for _ in range(300):
         centre, flipped = draw.getrandbits(64), draw.sample(range(64), draw.choice([radius, radius + 1, radius // 2]))
         values |= {centre, centre ^ sum(1 << bit for bit in flipped)}
     values |= {sum(1 << bit for bit in draw.sample(range(24, 40), 6)) for _ in range(150)}
     table = spark.createDataFrame([(signed(value),) for value in values], "fingerprint long")
-    links = [(a % (1 << 64), b % (1 << 64)) for a, b in link_fingerprints(table, radius).collect()]
+    links = [(a % (1 << 64), b % (1 << 64)) for a, b in link_fingerprints(table, radius, variants_per_cell).collect()]
     assert len(links) == len(set(links))
     assert plain_components(values, links) == near_groups(values, radius)
 
 
+def test_a_dense_cluster_yields_a_linear_number_of_links(spark):
+    links = link_fingerprints(spark.range(4096).toDF("fingerprint"), 3).collect()
+    assert len(links) < 7 * 4096 and len({end for link in links for end in link}) == 4096
+
+
 def test_components_of_chains_and_stars_need_no_task_to_see_them_whole(spark):
     links = [*pairwise(range(60)), *((100, leaf) for leaf in range(101, 180)), (200, 201), (201, 200), (300, 300)]
     nodes = spark.range(310).toDF("node")
