@@ -16,8 +16,9 @@ from tokenizers import Tokenizer
 
 from feedwright import storage
 from feedwright.errors import SpecError
+from feedwright.frames import deal_out
 from feedwright.llm.batches import map_slices, owners_of, per_worker
-from feedwright.llm.columns import long_id, repeat_rows, stored, whole_text
+from feedwright.llm.columns import long_id, repeat_rows, scratch_tables, whole_text
 from feedwright.llm.pretokens import Encode, cut, require_separable
 
 BROADCAST_BYTES = 48 << 20
@@ -38,8 +39,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, broadcast_bytes: int = BR
 
     ``tokenizer_path`` names a SentencePiece ``.model`` or a ``.json`` file of the tokenizers library. The pieces of
     each distinct pre-token are counted once, joined to every document's pre-token frequencies, and summed. The
-    commonest pre-tokens, as many as fit ``broadcast_bytes``, are joined where the text is read. Only the rare ones are
-    shuffled, so the join has no hot key. The result does not depend on that bound.
+    commonest pre-tokens, as many as fit ``broadcast_bytes``, are joined where the text is read. The frequencies of the
+    rare ones are shuffled and sorted by pre-token, and each is counted where its rows meet. So the join has no hot key
+    and only one side to shuffle. The result does not depend on the bound.
 
     A null or empty text has no bytes and no tokens, and a text of any length is counted whole. Rows with a null or
     repeated ``doc_id``, and repeated rows, each get their own row. Other columns are ignored; no rows give no rows.
@@ -53,43 +55,50 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, broadcast_bytes: int = BR
         F.octet_length(text).cast("long").alias("n_bytes"),
         F.when(text == "", "").otherwise(F.concat(F.lit(load(content).lead), text)).alias("text"),
     )
-    vocabulary = stored(_vocabulary(texts, per_worker(docs.sparkSession, load, content)), "pretokens")
-    is_common = _common_condition(vocabulary, broadcast_bytes)
-    common = vocabulary.where(is_common).select("pretoken", "pieces").toArrow()
-    known = docs.sparkSession.sparkContext.broadcast(dict(zip(*(column.to_numpy().tolist() for column in common))))
+    count_pieces = _piece_counter(per_worker(docs.sparkSession, load, content))
+    with scratch_tables(docs.sparkSession) as keep:
+        recurring = keep(_recurring_pretokens(texts))
+        common = recurring.where(_common_condition(recurring, broadcast_bytes))
+        counted = deal_out(common).select("pretoken", count_pieces("pretoken")).toArrow()
+    known = docs.sparkSession.sparkContext.broadcast(dict(zip(*(column.to_numpy().tolist() for column in counted))))
 
     schema = "doc_id long, text_hash long, n_bytes long, pretoken string, uses long"
     usage = map_slices(texts, partial(_join_common, known), schema)
-    # A subtotal has no pre-token. It gets a key that spreads well and, ending in a space, equals no pre-token.
-    subtotal_key = F.concat(F.xxhash64("doc_id", "text_hash", F.spark_partition_id()).cast("string"), F.lit(" "))
-    keyed = usage.withColumn("pretoken", F.coalesce("pretoken", subtotal_key))
-    totals = (
-        keyed.join(vocabulary.where(~is_common).drop("uses"), "pretoken", "left")
-        .groupBy("doc_id", "text_hash")
-        .agg(
-            F.max("n_bytes").alias("n_bytes"),
-            F.count("n_bytes").alias("copies"),
-            F.sum(F.col("uses") * F.coalesce("pieces", F.lit(1))).alias("tokens"),
-        )
+    # A subtotal has no pre-token and may go anywhere.
+    lanes = usage.withColumn("lane", F.when(F.col("pretoken").isNull(), F.spark_partition_id()))
+    met = lanes.hint("rebalance", "pretoken", "lane").sortWithinPartitions(F.xxhash64("pretoken"))
+    totals = met.withColumn("pieces", count_pieces("pretoken")).groupBy("doc_id", "text_hash").agg(
+        F.max("n_bytes").alias("n_bytes"),
+        F.count("n_bytes").alias("copies"),
+        F.sum(F.col("uses") * F.coalesce("pieces", F.lit(1))).alias("tokens"),
     )
     return repeat_rows(totals, "copies").select("doc_id", "n_bytes", F.expr("tokens div copies").alias("n_tokens"))
 
 
-def _vocabulary(texts: DataFrame, model: Callable[[], _Model]) -> DataFrame:
-    """Every distinct pre-token, with its uses in the corpus and its number of pieces."""
-
-    def tally(batch: pa.RecordBatch) -> list:
-        pretokens = cut(batch["text"])
-        return [pretokens.distinct, np.bincount(pretokens.codes)]
+def _piece_counter(model: Callable[[], _Model]) -> Callable[[str], Column]:
+    """The number of pieces of a pre-token. Of equal ones that stand together, one is tokenized."""
 
     @F.arrow_udf("int")
     def count_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = model().encode_pretoken
-        for pretokens in batches:
-            yield pa.array([len(encode(each)) for each in pretokens.to_numpy(zero_copy_only=False)], pa.int32())
+        for pretokens in map(pa.Array.dictionary_encode, batches):
+            distinct = pretokens.dictionary.to_numpy(zero_copy_only=False)
+            yield pa.array(np.fromiter(map(len, map(encode, distinct)), np.int32)).take(pretokens.indices)
+
+    # Under an aggregate, Spark drops a sort unless a function that it feeds is marked so.
+    return count_pieces.asNondeterministic()
+
+
+def _recurring_pretokens(texts: DataFrame) -> DataFrame:
+    """The candidates for the broadcast: pre-tokens that recur within a few megabytes, with their uses there."""
+
+    def tally(batch: pa.RecordBatch) -> list:
+        pretokens = cut(batch["text"])
+        uses = np.bincount(pretokens.codes)
+        return [pretokens.distinct.filter(uses > 1), uses[uses > 1]]
 
     tallies = map_slices(texts.select("text"), tally, "pretoken string, uses long")
-    return tallies.groupBy("pretoken").agg(F.sum("uses").alias("uses")).withColumn("pieces", count_pieces("pretoken"))
+    return tallies.groupBy("pretoken").agg(F.sum("uses").alias("uses"))
 
 
 def _common_condition(vocabulary: DataFrame, broadcast_bytes: int) -> Column:
