@@ -1,4 +1,7 @@
-"""Reads a page, however badly formed, into its blocks of text, each with the block elements that enclose it."""
+"""Reads a page, however badly formed, into its blocks of text, each with the block elements that enclose it.
+
+A block ends at the edge of a block element, at a rule, and at an empty line made by ``<br>``.
+"""
 
 import re
 from collections import Counter
@@ -10,7 +13,8 @@ from typing import NamedTuple
 # Elements by their part in a page. Any other element is inline.
 FLOW = frozenset("address blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre "
                  "summary table tbody tfoot thead tr ul".split())
-CONTAINERS = frozenset("article aside center dialog div fieldset footer form header main menu nav section td th".split())
+CONTAINERS = frozenset("article aside center dialog div fieldset footer form header main menu nav section td "
+                       "th".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSHOWN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title "
                     "video".split())
@@ -46,6 +50,10 @@ class Block(NamedTuple):
     text: str
     linked_chars: int
 
+    @property
+    def link_share(self) -> float:
+        return self.linked_chars / len(self.text)
+
 
 class Page(NamedTuple):
     """``elements`` are in the order of their start tags, so each comes after its parent. The first is the root."""
@@ -97,12 +105,13 @@ class _Reader(HTMLParser):
         root = Element("body", (), None, False, False)
         self.page = Page([root], [])
         self._stack, self._open_tags = [_Open("body", root, 0, False)], Counter()
-        self._pieces, self._linked_chars = [], 0
+        self._pieces, self._linked_chars, self._line_is_blank = [], 0, True
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag == "br":
+        if tag == "br" and not self._line_is_blank:
             self._pieces.append(" ")
-        elif tag == "hr":
+            self._line_is_blank = True
+        elif tag in ("br", "hr"):
             self._end_block()
         elif tag in FLOW or tag in CONTAINERS:
             self._open_block(tag, _Marks(attrs))
@@ -125,6 +134,7 @@ class _Reader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._stack[-1].is_hidden:
             self._pieces.append(data)
+            self._line_is_blank &= data.isspace()
             if self._open_tags["a"]:
                 self._linked_chars += len(data.strip())
 

@@ -1,12 +1,20 @@
 """The main text of web pages by tag-path ratios (after Wu et al., "Web News Extraction via Path Ratios", 2013).
 
-The paragraphs of an article share one path of tags from the root, and hold more text and punctuation per node than the
-items of menus and teasers, which share others. A page is judged by itself, so there is no shuffle and no hot site.
+The paragraphs of an article share one path of tags from the root. They hold more text and punctuation per node than the
+items of a menu, and more per container than teasers or comments, which each stand in a box of their own.
+
+1. *Aggregate* text length and punctuation per root-to-leaf path, as ratios to its nodes and to its containers.
+2. *Smooth* the ratios along the tree of paths, so that a heading or list shares those of its article.
+3. *Fuse* them to one score per path.
+4. *Threshold*: keep the text at the end of every path that comes near the best.
+
+A page is judged by itself, so there is no shuffle and no hot site.
 """
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field
 from math import prod
 
 import pyarrow as pa
@@ -17,53 +25,58 @@ from feedwright.llm.columns import long_id, whole_text
 from feedwright.llm.html_blocks import FLOW, Block, Element, Page, read_page
 
 THRESHOLD = 0.4
-MAX_LINK_SHARE = 0.5
-# The share of its features that a path passes on when smoothing: out of a container, and into one.
-OUTWARD_SHARE = 0.25
-INWARD_SHARE = 0.6
-# A page that puts its headline and text in an article element is believed that far.
-OUTSIDE_ARTICLE_WEIGHT = 0.05
+# A block with more of its text in links is no content. Paragraphs may cite much, and a headline may be a link.
+MAX_LINK_SHARES = {"p": 0.9, "h1": 1.0, None: 0.5}
+# A container is cluttered if a third of its blocks have a quarter of their text in links, as bylines and adverts do.
+CLUTTER_LINK_SHARE, CLUTTER_BLOCK_SHARE = 1 / 4, 1 / 3
+# The share of its ratios that a path passes on when smoothing: out of a container, and into one.
+OUTWARD_SHARE, INWARD_SHARE = 0.25, 0.6
+# What ratios count for in a row of cluttered boxes, away from the headline, and outside an article element that has it.
+LISTED_WEIGHT, REMOTE_WEIGHT, OUTSIDE_ARTICLE_WEIGHT = 0.25, 0.25, 0.05
 HEADLINE_WEIGHT = 8
 
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，；：！？،؟।]")
 
+Ratios = tuple[float, ...]
+
 
 @dataclass(eq=False)
 class _Path:
-    """A path of tags from the root, with totals over the text blocks at its end."""
+    """A path of tags from the root, with totals over the text blocks at its end and counts of all blocks below it."""
 
     tag: str
     parent: "_Path | None"
-    in_article: bool
+    has_headline: bool
+    elements: int = 0
     nodes: int = 0
     chars: int = 0
-    linked_chars: int = 0
     punctuation: int = 0
+    containers: set[Element] = field(default_factory=set)
+    blocks_below: int = 0
+    linked_below: int = 0
 
-    def add(self, block: Block) -> None:
-        self.nodes += 1
-        self.chars += len(block.text)
-        self.linked_chars += block.linked_chars
-        self.punctuation += len(_PUNCTUATION.findall(block.text))
+    def ratios(self) -> Ratios:
+        totals = (self.chars, 1 + self.punctuation) if self.nodes else (0, 0)
+        return tuple(total / max(count, 1) for total in totals for count in (self.nodes, len(self.containers)))
 
-    def is_links(self) -> bool:
-        is_prose = self.in_article and self.tag in ("p", "h1")
-        return self.linked_chars > MAX_LINK_SHARE * self.chars and not is_prose
+    def is_article(self) -> bool:
+        return self.tag == "article" and self.has_headline and self.blocks_below > 1
 
-    def features(self, weight: float) -> tuple[float, ...]:
-        """Text length and punctuation, each in all and as a ratio to the number of nodes."""
-        if not self.nodes or self.is_links():
-            return (0.0,) * 4
-        length, punctuation = weight * (1 + self.chars - self.linked_chars), weight * (1 + self.punctuation)
-        return length, length / self.nodes, punctuation, punctuation / self.nodes
+    def is_cluttered(self) -> bool:
+        is_box = self.tag not in FLOW and not self.has_headline
+        return is_box and self.linked_below >= CLUTTER_BLOCK_SHARE * self.blocks_below
+
+    def is_running_text(self) -> bool:
+        """Paragraphs, lists and the like, or else a row of boxes that each wrap one block."""
+        return self.tag in FLOW or 1 < self.blocks_below <= self.elements
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Per row: ``page_id``, ``url``, and the ``text`` that ``main_text`` finds in its ``html``.
 
     Null or empty html, or a page without content, gives the empty text. A long or deeply nested page is read whole, in
-    linear time. Paths that tie for the best score all stay. Rows with a null or repeated ``page_id``, and repeated rows,
-    each get their own row. Other columns are ignored; no rows give no rows.
+    linear time. Paths that tie for the best score all stay. Rows with a null or repeated ``page_id``, and repeated
+    rows, each get their own row. Other columns are ignored; no rows give no rows.
     """
 
     def extract(batch: pa.RecordBatch) -> list:
@@ -76,80 +89,138 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The blocks whose path scores at least ``threshold`` of the best, in page order and parted by empty lines.
 
-    What the page itself marks as furniture, such as ``<nav>`` or ``class="comments"``, does not compete.
+    Links do not compete, nor does what the page itself marks as furniture, such as ``<nav>`` or ``class="comments"``.
     """
     page = read_page(html)
-    path_of = _paths(page.elements)
-    furniture = _furniture(page)
-    candidates = [block for block in page.blocks if block.element not in furniture]
-    for block in candidates:
-        path_of[block.element].add(block)
-    scores = _fuse(_smooth(_measure(list(dict.fromkeys(path_of.values())))))
+    titled = _around_headline(page)
+    paths, placed = _aggregate(Page(page.elements, _outside_furniture(page, titled)), titled)
+    scores = _fuse(_smooth(_weigh(paths)))
     least = threshold * max(scores.values())
+    headline_weight = {path: HEADLINE_WEIGHT for path in paths if path.has_headline and path.tag in FLOW}
+    return "\n\n".join(text for text, path in placed if scores[path] * headline_weight.get(path, 1) >= least)
+
+
+def _around_headline(page: Page) -> set[Element]:
+    """The ``h1`` elements, or else the first ``h2``, with all that enclose them."""
+    first, second = ([block.element for block in page.blocks if block.element.tag == tag] for tag in ("h1", "h2"))
+    titled = set()
+    for element in first or second[:1]:
+        while element and element not in titled:
+            titled.add(element)
+            element = element.parent
+    return titled
+
+
+def _outside_furniture(page: Page, titled: set[Element]) -> list[Block]:
+    """An element that is marked as furniture but holds the headline and most of the text only wraps the page."""
+    body = (block for block in page.blocks if block.element.tag != "h1")
+    chars = _totals_below(page, ((block.element, len(block.text) - block.linked_chars) for block in body))
+    furniture = set()
+    for element in page.elements:
+        wraps_page = element.tag != "header" and element in titled and 2 * chars[element] > chars[page.elements[0]]
+        if element.parent in furniture or element.is_furniture and not wraps_page:
+            furniture.add(element)
+    return [block for block in page.blocks if block.element not in furniture]
 
-    def is_content(path: _Path) -> bool:
-        return not path.is_links() and scores[path] * (HEADLINE_WEIGHT if path.tag == "h1" else 1) >= least
-
-    return "\n\n".join(block.text for block in candidates if is_content(path_of[block.element]))
 
+def _totals_below(page: Page, amounts: Iterable[tuple[Element, int]]) -> Counter:
+    totals = Counter()
+    for element, amount in amounts:
+        totals[element] += amount
+    for element in reversed(page.elements):
+        totals[element.parent] += totals[element]
+    return totals
 
-def _paths(elements: list[Element]) -> dict[Element, _Path]:
-    """Each element's path. A container's class and id count as part of its tag."""
-    path_of, known = {}, {}
-    for element in elements:
-        parent = path_of.get(element.parent)
-        step = parent, element.tag, () if element.tag in FLOW else element.names
-        if step not in known:
-            known[step] = _Path(element.tag, parent, element.in_article)
-        path_of[element] = known[step]
-    return path_of
 
+def _aggregate(page: Page, titled: set[Element]) -> tuple[list[_Path], list[tuple[str, _Path]]]:
+    """All paths, each after its parent, and the text and path of every block that is not made of links.
 
-def _furniture(page: Page) -> set[Element]:
-    """Elements in page furniture. A marked one that holds the headline and most of the text only wraps the page."""
-    body_chars, titled = Counter(), set()
-    for block in page.blocks:
-        if block.element.tag == "h1":
-            titled.add(block.element)
-        else:
-            body_chars[block.element] += len(block.text) - block.linked_chars
-    for element in reversed(page.elements):
-        body_chars[element.parent] += body_chars[element]
-        if element in titled:
-            titled.add(element.parent)
-    furniture, all_chars = set(), body_chars[page.elements[0]]
+    A block's container is the nearest one that holds other blocks too. Boxes with the same tag share a path unless
+    their class, id, column in a table or hold of the headline tells them apart.
+    """
+    blocks = _totals_below(page, ((block.element, 1) for block in page.blocks))
+    linked = _totals_below(page, ((block.element, block.link_share > CLUTTER_LINK_SHARE) for block in page.blocks))
+    known, path_of, container_of, columns = {}, {}, {}, Counter()
     for element in page.elements:
-        wraps_page = element.tag != "header" and element in titled and 2 * body_chars[element] > all_chars
-        if element.parent in furniture or element.is_furniture and not wraps_page:
-            furniture.add(element)
-    return furniture
-
-
-def _measure(paths: list[_Path]) -> dict[_Path, tuple[float, ...]]:
-    article_tags = {path.tag for path in paths if path.nodes and path.in_article}
-    outside = OUTSIDE_ARTICLE_WEIGHT if article_tags > {"h1"} else 1
-    return {path: path.features(1 if path.in_article else outside) for path in paths}
+        columns[element.parent] += element.tag == "td"
+        if element.parent and not blocks[element]:
+            continue
+        parent, has_headline = path_of.get(element.parent), element in titled
+        marks = () if element.tag in FLOW or element.tag == "section" else (element.names, columns[element.parent])
+        step = parent, element.tag, has_headline, marks
+        path = path_of[element] = known.get(step) or known.setdefault(step, _Path(element.tag, parent, has_headline))
+        path.elements += 1
+        path.blocks_below += blocks[element]
+        path.linked_below += linked[element]
+        is_container = element.tag not in FLOW and blocks[element] > 1
+        container_of[element] = element if is_container else container_of.get(element.parent, element)
+
+    placed = []
+    for block in page.blocks:
+        if block.link_share <= MAX_LINK_SHARES.get(block.element.tag, MAX_LINK_SHARES[None]):
+            path = path_of[block.element]
+            path.nodes += 1
+            path.chars += max(len(block.text) - block.linked_chars, 1)
+            path.punctuation += len(_PUNCTUATION.findall(block.text))
+            path.containers.add(container_of[block.element])
+            placed.append((block.text, path))
+    return list(known.values()), placed
+
+
+def _weigh(paths: list[_Path]) -> dict[_Path, Ratios]:
+    """Each path's ratios, lowered where its place in the page speaks against it."""
+    listed = _at_or_below(paths, lambda path: path.elements > 1 and path.is_cluttered())
+    ratios = {path: _scaled(path.ratios(), LISTED_WEIGHT if path in listed else 1) for path in paths}
+    near, elsewhere = _at_or_below(paths, _Path.is_article), OUTSIDE_ARTICLE_WEIGHT
+    if not near:
+        story = _story(_fuse(ratios))
+        near, elsewhere = _at_or_below(paths, lambda path: path is story), REMOTE_WEIGHT
+    return {path: own if path in near else _scaled(own, elsewhere) for path, own in ratios.items()}
+
+
+def _story(scores: dict[_Path, float]) -> _Path:
+    """The innermost container that has the headline and text at least half as good as the best, or else the root."""
+    best_below = {path: 0 if path.has_headline and path.tag in FLOW else score for path, score in scores.items()}
+    root, *branches = scores
+    for path in reversed(branches):
+        best_below[path.parent] = max(best_below[path.parent], best_below[path])
+    holders = (path for path in reversed(branches) if path.has_headline and 2 * best_below[path] >= best_below[root])
+    return next(holders, root)
 
 
-def _smooth(features: dict[_Path, tuple[float, ...]]) -> dict[_Path, tuple[float, ...]]:
-    """Let each path take over the features of better ones nearby, so that a heading or list shares its article's.
+def _smooth(ratios: dict[_Path, Ratios]) -> dict[_Path, Ratios]:
+    """Let each path take over the ratios of better ones nearby.
 
-    Features spread up the tree of paths and then down it, and fade where they cross the edge of a container.
+    Ratios spread up the tree of paths and then down it. Outside an article element they fade at the edge of every
+    container, and they never enter a cluttered one.
     """
-    smoothed = dict(features)
+    smoothed, in_article = dict(ratios), _at_or_below(ratios, _Path.is_article)
 
     def pass_on(source: _Path, target: _Path, share: float) -> None:
-        smoothed[target] = tuple(map(max, smoothed[target], [share * value for value in smoothed[source]]))
+        smoothed[target] = tuple(map(max, smoothed[target], _scaled(smoothed[source], share)))
 
-    branches = [path for path in features if path.parent]
+    _, *branches = ratios
     for path in reversed(branches):
-        pass_on(path, path.parent, 1 if path.tag in FLOW or path.parent.in_article else OUTWARD_SHARE)
+        pass_on(path, path.parent, 1 if path.is_running_text() or path.parent in in_article else OUTWARD_SHARE)
     for path in branches:
-        inward = INWARD_SHARE if path.parent.parent else OUTWARD_SHARE
-        pass_on(path.parent, path, 1 if path.tag in FLOW or path.parent.in_article else inward)
+        if not path.is_cluttered():
+            inward = INWARD_SHARE if path.parent.parent else OUTWARD_SHARE
+            pass_on(path.parent, path, 1 if path.tag in FLOW or path.parent in in_article else inward)
     return smoothed
 
 
-def _fuse(features: dict[_Path, tuple[float, ...]]) -> dict[_Path, float]:
-    """One score per path: the geometric mean of its features."""
-    return {path: prod(values) ** (1 / len(values)) for path, values in features.items()}
+def _fuse(ratios: dict[_Path, Ratios]) -> dict[_Path, float]:
+    """One score per path: the geometric mean of its ratios."""
+    return {path: prod(own) ** (1 / len(own)) for path, own in ratios.items()}
+
+
+def _scaled(ratios: Ratios, factor: float) -> Ratios:
+    return ratios if factor == 1 else tuple(factor * ratio for ratio in ratios)
+
+
+def _at_or_below(paths: Iterable[_Path], test: Callable[[_Path], bool]) -> set[_Path]:
+    found = set()
+    for path in paths:
+        if path.parent in found or test(path):
+            found.add(path)
+    return found

@@ -41,6 +41,33 @@ def test_ratios_alone_find_the_article_in_a_layout_table():
     assert blocks(page) == PARAGRAPHS
 
 
+def boxes(template: str, count: int, words: int) -> str:
+    return "".join(template.format(prose(20 + box, words)) for box in range(count))
+
+
+COMMENT = '<div><div><a href="/u">A reader</a> 2 days ago</div><p>{}</p><a href="#">Reply</a></div>'
+TEASER = '<article><h3><a href="/">More</a></h3><p>{}</p></article>'
+UNMARKED_LAYOUTS = {
+    "bare divisions": f"<div><div><h1>Title</h1>{BODY}</div><div><p>{prose(9, 40)}</p></div></div>",
+    "divisions for paragraphs": f"<div><h1>Title</h1>{BODY.replace('p>', 'div>')}</div><div><div>Imprint.</div></div>",
+    "wrapped paragraphs": f"<div><h1>Title</h1>{''.join(f'<div><p>{text}</p></div>' for text in PARAGRAPHS)}</div>",
+    "line breaks": f"<table><tr><td>{LINKS}<td><h1>Title</h1>{'<br> <br>'.join(PARAGRAPHS)}<td>{prose(9, 15)}</table>",
+    "sections": f"<div><h1>Title</h1>{''.join(f'<section id={text[:5]}><p>{text}</section>' for text in PARAGRAPHS)}",
+    "long notice": f"<div><p>{prose(11, 120)}</p><button>OK</button></div><div><h1>Title</h1>{BODY}</div>",
+    "comments below": f"<div><h1>Title</h1>{BODY}</div><div><h3>Responses</h3>{boxes(COMMENT, 20, 80)}</div>",
+    "comments inside": f"<article><h1>Title</h1>{BODY}<section><h2>Views</h2>{boxes(COMMENT, 3, 40)}</section>",
+    "teasers": f"<main><article><h1>Title</h1>{BODY}</article>{boxes(TEASER, 3, 30)}</main>",
+    "advert inside": f'<article><h1>Title</h1><div>Advertisement <a href="/b">Buy it now</a></div>{BODY}</article>',
+    "read more": f'<div><h1>Title</h1>{BODY}<p><a href="/x">Read more about it here</a></p></div>',
+    "misleading class": f'<div class="layout-sidebar"><div><h2>Title</h2>{BODY}</div><div>{prose(9, 20)}</div></div>',
+}
+
+
+@pytest.mark.parametrize("layout", UNMARKED_LAYOUTS)
+def test_the_article_is_found_where_no_name_gives_it_away(layout):
+    assert blocks(LINKS + UNMARKED_LAYOUTS[layout]) == ["Title", *PARAGRAPHS]
+
+
 @pytest.mark.parametrize(
     "furniture",
     [
@@ -80,7 +107,10 @@ def test_paths_that_tie_both_stay():
     assert blocks('<div class="x">Same size.</div><div class="y">Same size.</div>') == ["Same size."] * 2
 
 
-@given(st.lists(st.sampled_from([*"<>/&;\"= x", "<p>", "</p>", "<li>", "<td>", "</div>", "<div", "<a>", "</a>", "<![", "<!--", "<svg>", "</svg>"])))
+MARKUP = [*'<>/&;"= x', *"<p> </p> <li> <td> </div> <div <a> </a> <![ <!-- <svg> </svg> <h1> <br> <article>".split()]
+
+
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_any_markup_gives_a_text(parts):
     text = main_text("".join(parts))
     assert text == text.strip()
