@@ -9,15 +9,28 @@ from pyspark.sql import functions as F
 from feedwright.frames import local_frame
 from feedwright.session import checkpoint
 
+# How much of a text decides its range. Spark samples the keys of ranges and gathers them in one process.
+RANGE_KEY_BYTES = 200
+
 
 def sort_evenly(rows: DataFrame) -> DataFrame:
     """Sort by all columns, across partitions and within them.
 
-    Identical rows are interchangeable, so the partition they come from serves as a last key. It spreads a huge group
-    of copies over many ranges, and unlike a random salt it is the same when a lost task is run again.
+    Ranges are cut on a beginning of each text, and each partition is then sorted by whole values. What follows a text
+    that was cut short takes no part in the ranges, so the order stays exact.
+
+    Rows that agree without having been cut are interchangeable, so the partition they come from serves as a last key.
+    It spreads a huge group of copies over many ranges, and unlike a random salt it is the same when a task is repeated.
     """
-    salted = rows.withColumn("_origin", F.spark_partition_id())
-    return salted.repartitionByRange(*salted.columns).drop("_origin").sortWithinPartitions(*rows.columns)
+    keys, all_whole = [], F.lit(True)
+    for name, kind in rows.dtypes:
+        if kind in ("string", "binary"):
+            keys.append(F.when(all_whole, F.substring(F.col(name).cast("binary"), 1, RANGE_KEY_BYTES + 1)))
+            all_whole &= F.zeroifnull(F.octet_length(name)) <= RANGE_KEY_BYTES
+        else:
+            keys.append(F.when(all_whole, F.col(name)))
+    salted = rows.withColumn("_origin", F.when(all_whole, F.spark_partition_id()))
+    return salted.repartitionByRange(*keys, "_origin").drop("_origin").sortWithinPartitions(*rows.columns)
 
 
 def with_positions(ordered: DataFrame) -> tuple[DataFrame, int]:
