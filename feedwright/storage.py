@@ -5,13 +5,13 @@ these few operations go through Arrow's file systems. Locations are spelled as f
 without percent-encoding, or a local path.
 """
 
-import errno
 import os
 import posixpath
 import re
 import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from typing import NamedTuple, TypeVar
 
@@ -25,6 +25,8 @@ RETRY_PAUSES = (0.1, 0.5, 2.5)
 _LOCATION = re.compile(r"(?:([A-Za-z][A-Za-z0-9+.-]*):(?=/)(?://([^/]*))?)?(.*)", re.DOTALL)
 _ARROW_SCHEMES = {"": "file", "s3a": "s3", "s3n": "s3"}
 _SCHEMES_WITH_RENAME = ("file", "hdfs", "viewfs")
+# S3 refuses to copy a larger object in one request.
+_LARGEST_COPY = {"s3": 5 << 30}
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 Result = TypeVar("Result")
@@ -68,7 +70,7 @@ def unused_location(folder: str, label: str) -> str:
 
 def size_of(location: str) -> int | None:
     """The size of a file, or None if there is no file at ``location``."""
-    store, path = _resolve(location)
+    store, path = resolve(location)
     return store.get_file_info(path).size
 
 
@@ -77,14 +79,14 @@ def is_file(location: str) -> bool:
 
 
 def is_folder(location: str) -> bool:
-    store, path = _resolve(location)
+    store, path = resolve(location)
     return store.get_file_info(path).type == fs.FileType.Directory
 
 
 def list_folder(folder: str, recursive: bool = False) -> list[Entry]:
     """The entries of a folder; a missing folder has none."""
     folder = folder.rstrip("/")
-    store, path = _resolve(folder)
+    store, path = resolve(folder)
     found = store.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=recursive))
     names = (info.path[len(path):].lstrip("/") for info in found)
     return [Entry(name, f"{folder}/{name}", info.is_file, info.size, info.mtime) for name, info in zip(names, found)]
@@ -92,7 +94,7 @@ def list_folder(folder: str, recursive: bool = False) -> list[Entry]:
 
 def read_chunks(location: str, start: int = 0, end: int | None = None) -> Iterator[bytes]:
     """Stream a file, or the bytes from ``start`` up to ``end``, in constant memory."""
-    store, path = _resolve(location)
+    store, path = resolve(location)
     with store.open_input_file(path) as source:
         end = source.size() if end is None else end
         for offset in range(start, end, CHUNK_BYTES):
@@ -106,22 +108,19 @@ def read_text(location: str) -> str:
 def write(location: str, chunks: Iterable[bytes], drafts: str | None = None) -> None:
     """Create or replace a file.
 
-    Given a ``drafts`` folder on the same file system, the file is written there and renamed, so that two attempts
-    of one task cannot interleave. Object stores need no draft: an upload becomes visible when it is closed.
+    Given a ``drafts`` folder, the file is written there and gets its name only once it is whole. So a broken upload
+    leaves nothing under that name, and two attempts of one task cannot interleave. If no rename leads from ``drafts``
+    to ``location``, the draft goes into a hidden scratch folder beside the file.
     """
-    store, path = _resolve(location)
-    make_folder(posixpath.dirname(location))
-    if drafts is None or not _can_rename(drafts, location):
-        _upload(store, path, chunks)
-        return
-    _, draft = _resolve(join(drafts, f".{uuid.uuid4().hex}.draft"))
-    _upload(store, draft, chunks)
-    try:
-        store.move(draft, path)
-    except OSError as error:
-        if error.errno != errno.EXDEV:
-            raise
-        store.copy_file(draft, path)
+    folder = posixpath.dirname(location)
+    make_folder(folder)
+    if drafts is None:
+        _upload(location, chunks)
+    elif _can_rename(drafts, folder):
+        _write_by_draft(location, chunks, join(drafts, f".{uuid.uuid4().hex}.draft"))
+    else:
+        with ScratchFolder(folder, ".drafts") as beside:
+            _write_by_draft(location, chunks, join(beside, f"{posixpath.basename(location)}.draft"))
 
 
 def write_text(location: str, text: str, drafts: str | None = None) -> None:
@@ -131,7 +130,7 @@ def write_text(location: str, text: str, drafts: str | None = None) -> None:
 def make_folder(folder: str) -> None:
     """Create a folder and its parents. Object stores have no folders, so nothing happens there."""
     if _split(folder)[0] in _SCHEMES_WITH_RENAME:
-        store, path = _resolve(folder)
+        store, path = resolve(folder)
         store.create_dir(path)
 
 
@@ -150,10 +149,24 @@ class ScratchFolder:
 
     def __exit__(self, *_) -> None:
         if is_folder(self._location):
-            store, path = _resolve(self._location)
+            store, path = resolve(self._location)
             with_retries(lambda: store.delete_dir(path))
 
 
+@contextmanager
+def mounted(address: str, store: fs.FileSystem, root: str) -> Iterator[None]:
+    """For one ``with`` block, reach ``address``, such as ``s3a://bucket``, as the folder ``root`` of ``store``.
+
+    This serves stores that need an endpoint or credentials of their own. Tasks started in the block use it too.
+    """
+    key = "{}://{}/".format(*_split(address))
+    _connections[key] = store, root
+    try:
+        yield
+    finally:
+        del _connections[key]
+
+
 def with_retries(action: Callable[[], Result]) -> Result:
     """Run a repeatable action, trying again after growing pauses while the storage's error may pass."""
     for pause in RETRY_PAUSES:
@@ -166,12 +179,8 @@ def with_retries(action: Callable[[], Result]) -> Result:
     return action()
 
 
-def _split(location: str) -> tuple[str, str, str]:
-    scheme, authority, path = _LOCATION.fullmatch(location).groups("")
-    return _ARROW_SCHEMES.get(scheme, scheme), authority, path
-
-
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
+def resolve(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a location, and its path there."""
     scheme, authority, path = _split(location)
     if scheme == "file":
         return fs.LocalFileSystem(), os.path.abspath(path)
@@ -182,14 +191,35 @@ def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     return store, root.rstrip("/") + path
 
 
-def _can_rename(source: str, destination: str) -> bool:
-    scheme, authority, _ = _split(destination)
-    return scheme in _SCHEMES_WITH_RENAME and _split(source)[:2] == (scheme, authority)
+def _split(location: str) -> tuple[str, str, str]:
+    scheme, authority, path = _LOCATION.fullmatch(location).groups("")
+    return _ARROW_SCHEMES.get(scheme, scheme), authority, path
+
+
+def _can_rename(source_folder: str, destination_folder: str) -> bool:
+    *place, source = _split(source_folder)
+    scheme, authority, destination = _split(destination_folder)
+    if scheme not in _SCHEMES_WITH_RENAME or place != [scheme, authority]:
+        return False
+    return scheme != "file" or os.stat(source).st_dev == os.stat(destination).st_dev
+
+
+def _write_by_draft(location: str, chunks: Iterable[bytes], draft: str) -> None:
+    size = _upload(draft, chunks)
+    (store, path), (_, draft_path), scheme = resolve(location), resolve(draft), _split(location)[0]
+    if scheme in _SCHEMES_WITH_RENAME:
+        store.move(draft_path, path)
+    elif size <= _LARGEST_COPY.get(scheme, size):
+        store.copy_file(draft_path, path)
+    else:
+        _upload(location, read_chunks(draft))
 
 
-def _upload(store: fs.FileSystem, path: str, chunks: Iterable[bytes]) -> None:
+def _upload(location: str, chunks: Iterable[bytes]) -> int:
+    store, path = resolve(location)
     with store.open_output_stream(path, compression=None) as sink:
         sent = sum(map(sink.write, chunks))
     stored = store.get_file_info(path).size
     if stored != sent:
         raise OSError(f"{path} holds {stored} of the {sent} bytes sent")
+    return sent

@@ -14,19 +14,21 @@ from tests.plain import RUN_TIME
 
 @pytest.fixture
 def bucket(tmp_path, monkeypatch):
-    """Mounts ``s3a://bucket``. It cannot rename, and the first uploads of each key leave garbage and fail."""
+    """Mounts ``s3a://bucket``. It cannot rename, and the first uploads of each file leave garbage and fail."""
     folder, attempts = tmp_path / "bucket", tmp_path / "attempts"
 
     def mount(failures):
         class Bucket:
             get_file_info = staticmethod(lambda path: fs.LocalFileSystem().get_file_info(path))
             open_input_file = staticmethod(lambda path: fs.LocalFileSystem().open_input_file(path))
+            copy_file = staticmethod(lambda source, copy: fs.LocalFileSystem().copy_file(source, copy))
+            delete_dir = staticmethod(lambda path: fs.LocalFileSystem().delete_dir(path))
 
             def open_output_stream(self, path, compression):
                 Path(path).parent.mkdir(parents=True, exist_ok=True)
                 with attempts.open("a") as log:
-                    log.write(f"{path}\n")
-                if attempts.read_text().split("\n").count(path) <= failures:
+                    log.write(f"{Path(path).name}\n")
+                if attempts.read_text().split("\n").count(Path(path).name) <= failures:
                     Path(path).write_bytes(b"garbage")
                     raise OSError("service unavailable")
                 return fs.LocalFileSystem().open_output_stream(path, compression)
@@ -44,23 +46,38 @@ def test_failed_uploads_are_repeated(spark, bucket):
     assert plain.delivered(folder) == {"ids": b"id\n0\n1\n2\n"} and len(plain.contents_of(folder / "outbox")) == 4
 
 
-def test_an_outage_leaves_no_marker_and_publishing_again_mends_it(spark, bucket, tmp_path):
+def test_an_outage_leaves_no_file_and_publishing_again_mends_it(spark, bucket, tmp_path):
     deliver_rows(spark.range(3), "ids", tmp_path / "work", RUN_TIME)
     folder = bucket(failures=99)
     with pytest.raises(DeliveryError, match="service unavailable"):
         publish_folder(spark, tmp_path / "work", "s3a://bucket/outbox")
-    assert not list(folder.rglob("*.ok"))
+    assert not list((folder / "outbox").iterdir())
     bucket(failures=0)
     for status in ("delivered", "kept"):
         assert publish_folder(spark, tmp_path / "work", "s3a://bucket/outbox").first().status == status
         assert plain.contents_of(folder / "outbox") == plain.contents_of(tmp_path / "work")
 
 
-def test_an_interrupted_write_leaves_the_old_file(tmp_path):
-    def interrupted():
-        yield b"new"
-        raise OSError("lost")
+def interrupted():
+    yield b"new"
+    raise OSError("lost")
+
+
+def test_a_source_that_fails_in_mid_upload_leaves_nothing_in_the_store(bucket, tmp_path):
+    folder = bucket(failures=0)
+    with pytest.raises(OSError, match="lost"):
+        storage.write("s3a://bucket/outbox/file", interrupted(), str(tmp_path))
+    assert not list((folder / "outbox").iterdir())
+
 
+def test_a_draft_too_large_for_the_store_to_copy_is_streamed(bucket, tmp_path, monkeypatch):
+    folder = bucket(failures=0)
+    monkeypatch.setitem(storage._LARGEST_COPY, "s3", 3)
+    storage.write_text("s3a://bucket/outbox/file", "four", str(tmp_path))
+    assert [(path.name, path.read_text()) for path in (folder / "outbox").iterdir()] == [("file", "four")]
+
+
+def test_an_interrupted_write_leaves_the_old_file(tmp_path):
     storage.write_text(str(tmp_path / "out" / "file"), "old")
     with pytest.raises(OSError), storage.ScratchFolder(str(tmp_path), "drafts") as drafts:
         storage.write(str(tmp_path / "out" / "file"), interrupted(), drafts)
