@@ -15,6 +15,9 @@ _NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType, T.VariantType, T.UserDefi
 
 # Beyond this scale Java writes small decimals with an exponent.
 _LARGEST_PLAIN_SCALE = 6
+# Before version 19, Java prints 2e23 as 1.9999999999999998E23. Jackson, which Spark ships with, prints the fewest
+# digits that identify a number on every runtime.
+_SHORTEST_PRINTER = "com.fasterxml.jackson.core.io.NumberOutput"
 
 
 def check_columns(schema: T.StructType, dialect: Dialect = STANDARD) -> None:
@@ -81,20 +84,11 @@ def _writable(field: T.StructField, dialect: Dialect) -> Column:
         return value
     if isinstance(kind, T.DecimalType) and kind.scale > _LARGEST_PLAIN_SCALE:
         return F.replace(F.format_number(value, kind.scale), F.lit(","))
-    if isinstance(kind, T.DoubleType):
-        return _shortest_text(value)
+    if isinstance(kind, (T.DoubleType, T.FloatType)):
+        return F.when(value.isNotNull(), F.reflect(F.lit(_SHORTEST_PRINTER), F.lit("toString"), value, F.lit(True)))
     return value
 
 
-def _shortest_text(number: Column) -> Column:
-    """A double in the fewest digits that identify it. Before version 19, Java prints 2e23 as 1.9999999999999998E23."""
-    text = number.cast("string")
-    attempts = [F.format_string(f"%.{places}E", number) for places in (14, 15, 16)]
-    shortest = F.coalesce(*(F.when(attempt.cast("double") == number, attempt) for attempt in attempts), text)
-    tidy = F.regexp_replace(shortest, r"(\.\d+?)0*E\+?(-?)0*", "$1E$2")
-    return F.when(text.rlike(r"\d{15}E"), tidy).otherwise(text)
-
-
 def _as_text(value: Column, kind: T.DataType) -> Column:
     """Text that is blank or null exactly if the value's field is empty."""
     return value if isinstance(kind, T.StringType) else F.when(value.isNotNull(), "value")

@@ -51,9 +51,8 @@ def content_digests(rows: DataFrame, keys: Sequence[str], dialect: Dialect = STA
 def estimate_sizes(rows: DataFrame, keys: Sequence[str], delimiter: str = STANDARD.delimiter) -> DataFrame:
     """Per group, the unpacked size of its data file. Every row is counted: a sample would miss rare, huge values."""
     header_bytes = len(header_line(rows.schema, Dialect(delimiter)).encode()) + 1
-    return rows.groupBy(*keys).agg(
-        F.count("*").alias("row_count"),
-        (F.sum(record_size(rows.schema, delimiter)) + header_bytes).alias("estimated_bytes"),
+    return rows.select(*keys, record_size(rows.schema, delimiter).alias("_size")).groupBy(*keys).agg(
+        F.count("*").alias("row_count"), (F.sum("_size") + header_bytes).alias("estimated_bytes")
     )
 
 

@@ -1,3 +1,5 @@
+import math
+import random
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
@@ -29,7 +31,8 @@ STRINGS = [
 
 
 def encoded(spark, schema, rows, dialect=Dialect()):
-    frame = local_frame(spark, (dict(zip(as_schema(schema).names, row)) for row in rows), schema)
+    names = as_schema(schema).names
+    frame = local_frame(spark, (dict(zip(names, row)) for row in rows), schema)
     return [record for record, in frame.select(encode_record(frame.schema, dialect)).collect()]
 
 
@@ -48,7 +51,10 @@ def test_strings_in_both_dialects(spark):
         ("double", -2e23, "-2.0E23"),
         ("double", 2.82879384806159e17, "2.82879384806159E17"),
         ("double", 1.2345678901234567e-10, "1.2345678901234568E-10"),
+        ("double", 5.184289087584659e18, "5.184289087584659E18"),
         ("double", float("-inf"), "-Infinity"),
+        ("double", float("nan"), "NaN"),
+        ("float", 0.1, "0.1"),
         ("decimal(20,10)", Decimal("0"), "0.0000000000"),
         ("decimal(38,10)", Decimal("-1234567890123456789012345.00000001"), "-1234567890123456789012345.0000000100"),
         ("binary", b"A\n", "[41 0A]"),
@@ -62,6 +68,15 @@ def test_scalars(spark, kind, value, text):
     assert encoded(spark, f"id int, v {kind}", [(1, value), (2, None)]) == [f"1|{text}", "2|"]
 
 
+def test_doubles_have_the_digits_that_python_prints(spark):
+    draw = random.Random(0)
+    numbers = [math.ldexp(draw.uniform(0.5, 1), draw.randint(-80, 90)) for _ in range(50_000)]
+    numbers += [2.0**exponent for exponent in range(-1000, 1000)]
+    texts = encoded(spark, "v double", zip(numbers))
+    assert list(map(Decimal, texts)) == [Decimal(repr(number)) for number in numbers]
+    assert ["E" not in text for text in texts] == [1e-3 <= number < 1e7 for number in numbers]
+
+
 def test_lone_empty_field_survives_except_in_the_legacy_dialect(spark):
     rows = [("a",), (None,), ("",), (" ",), ("#b",)]
     assert encoded(spark, "x string", rows) == ["a", '""', '""', '""', '"#b"']
