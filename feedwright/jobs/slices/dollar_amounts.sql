@@ -1,32 +1,5 @@
--- One row per report of a real business day, converted at the latest rate of that day or before, as last restated.
---
--- Each rate is carried forward day by day until the next one, which turns the search for the last known rate into an
--- equi-join with a table of currencies times days. Days after the last rate of all look up that last day.
-WITH final_rates AS (
-  SELECT currency, rate_dt, max(struct(published_ts, usd_rate)).usd_rate AS usd_rate
-  FROM db.fx_rates
-  WHERE usd_rate IS NOT NULL
-  GROUP BY currency, rate_dt
-),
-periods AS (
-  SELECT
-    *,
-    coalesce(
-      lead(rate_dt) OVER (PARTITION BY currency ORDER BY rate_dt) - 1,
-      (SELECT max(rate_dt) FROM db.fx_rates)
-    ) AS last_dt
-  FROM final_rates
-),
-daily_rates AS (
-  SELECT currency, rate_dt, usd_rate, rate_dt + age AS lookup_dt
-  FROM periods
-  LATERAL VIEW explode(sequence(0, datediff(last_dt, rate_dt))) AS age
-),
-reports AS (
-  SELECT *, least(business_dt, (SELECT max(rate_dt) FROM db.fx_rates)) AS lookup_dt
-  FROM (SELECT *, try_to_date(day_rk, 'yyyyMMdd') AS business_dt FROM db.exposures WHERE day_rk RLIKE r'\A[0-9]{8}\z')
-  WHERE business_dt IS NOT NULL
-)
+-- One row per report of a real business day, converted at the rate in force. The parameter names a view of the rows
+-- of rates_in_force.sql.
 SELECT
   e.exposure_id,
   e.day_rk,
@@ -34,5 +7,6 @@ SELECT
   r.rate_dt,
   r.usd_rate,
   CAST(round(e.amount * r.usd_rate, 2) AS DECIMAL(24, 2)) AS usd_amount
-FROM reports e
-LEFT JOIN daily_rates r ON e.currency = r.currency AND e.lookup_dt = r.lookup_dt
+FROM db.exposures e
+LEFT JOIN IDENTIFIER(:rates) r ON e.currency = r.currency AND e.day_rk = r.day_rk
+WHERE CASE WHEN e.day_rk RLIKE r'\A[0-9]{8}\z' THEN try_to_date(e.day_rk, 'yyyyMMdd') END IS NOT NULL

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedwright.formats import bundle
 from feedwright.jobs.warehouse import RUN_TIME, define_feed, exposures, output_folder, use_tables
-from feedwright.operators.skew import LANES, dominant_keys
+from feedwright.operators.skew import LANES, broadcast_if_small, dominant_keys
 from feedwright.plans.export import export_feeds
+from feedwright.session import checkpoint
 from feedwright.sources.bundles import read_bundle
+from feedwright.sources.catalog import run_query, scratch_view
 
 MASK_NAME_FUNCTION = """
 CREATE OR REPLACE TEMPORARY FUNCTION mask_name(name STRING) RETURNS STRING
@@ -78,8 +80,14 @@ def export_collateral_terms(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def export_dollar_amounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Exposures converted to dollars at the last rate known for their business day."""
-    return _export(spark, data_dir, out_dir, "dollar_amounts", "exposures", "fx_rates")
+    """Exposures converted to dollars at the last rate known for their business day.
+
+    The rates are first resolved for the currencies and days that occur, and broadcast only if they are few.
+    """
+    use_tables(spark, data_dir, "exposures", "fx_rates")
+    rates = checkpoint(run_query(spark, slice_sql("rates_in_force")))
+    with scratch_view(broadcast_if_small(rates)) as view:
+        return _export(spark, data_dir, out_dir, "dollar_amounts", "exposures", parameters={"rates": view})
 
 
 def export_masked_obligors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ from feedwright.sources.tables import table_location
 
 _FINAL_SEMICOLON = re.compile(r""";[;\s]*+(?:--[^'"`\n]*+\s*+)*\Z""")
 _PARTITION_SECTION = "# Partition Information"
+_PARTITIONS_AT_ONCE = 500
 _REGISTERED = "feedwright.registered"
 _registering = threading.Lock()
 
@@ -84,6 +85,17 @@ def register_table(spark: SparkSession, data_dir: str, database: str, name: str,
         spark.catalog.refreshTable(table)
 
 
+@contextmanager
+def scratch_view(rows: DataFrame) -> Iterator[str]:
+    """An unused name by which SQL can read ``rows`` during a ``with`` block."""
+    name = f"feedwright_{uuid4().hex}"
+    rows.createTempView(name)
+    try:
+        yield name
+    finally:
+        rows.sparkSession.catalog.dropTempView(name)
+
+
 @contextmanager
 def scratch_table(
     spark: SparkSession,
@@ -94,17 +106,41 @@ def scratch_table(
     options: Mapping[str, str] | None = None,
 ) -> Iterator[str]:
     """An empty, external table of the current database, located under ``parent``, that lasts for a ``with`` block."""
-    name = f"feedwright_{uuid4().hex}"
     with storage.ScratchFolder(parent, "table") as folder:
-        settings = (" ".join(map(sql_string, setting)) for setting in {**(options or {}), "path": folder}.items())
-        spark.sql(
-            f"CREATE TABLE {name} ({schema.toDDL()}) USING {file_format} OPTIONS ({', '.join(settings)})"
-            f" PARTITIONED BY ({', '.join(map(quoted_name, partition_by))})"
-        )
-        try:
+        with declared_table(spark, folder, schema, partition_by, file_format, options) as name:
             yield name
-        finally:
-            spark.sql(f"DROP TABLE {name}")
+
+
+@contextmanager
+def declared_table(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    partition_by: Sequence[str],
+    file_format: str = "parquet",
+    options: Mapping[str, str] | None = None,
+) -> Iterator[str]:
+    """Name ``folder`` as an external table for a ``with`` block. It has no partitions until they are added."""
+    name = f"feedwright_{uuid4().hex}"
+    settings = (" ".join(map(sql_string, setting)) for setting in {**(options or {}), "path": folder}.items())
+    spark.sql(
+        f"CREATE TABLE {name} ({schema.toDDL()}) USING {file_format} OPTIONS ({', '.join(settings)})"
+        f" PARTITIONED BY ({', '.join(map(quoted_name, partition_by))})"
+    )
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def add_partitions(spark: SparkSession, table: str, column: str, folders: Mapping[str, str]) -> None:
+    """Tell the catalog the folder of each value of a table's partition column, in statements of bounded size."""
+    clauses = [
+        f"PARTITION ({quoted_name(column)} = {sql_string(value)}) LOCATION {sql_string(folder)}"
+        for value, folder in folders.items()
+    ]
+    for first in range(0, len(clauses), _PARTITIONS_AT_ONCE):
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(clauses[first:first + _PARTITIONS_AT_ONCE])}")
 
 
 def _details(spark: SparkSession, table: str) -> dict[str, str]:

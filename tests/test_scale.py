@@ -1,5 +1,6 @@
 """What must hold for large data: filters reach the scan, shuffles are few, and dominant keys are split."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -10,7 +11,7 @@ from feedwright import assign, deliver_rows, encode_slices, fan_out, read_bundle
 from feedwright.jobs import deliveries, exports, steps
 from feedwright.jobs.sql_feeds import lane_parameters, slice_sql
 from feedwright.jobs.warehouse import use_tables
-from feedwright.operators.ordering import sort_evenly
+from feedwright.operators.ordering import RANGE_KEY_BYTES, sort_evenly
 from feedwright.operators.rules import assign_by_rules
 from feedwright.operators.skew import broadcast_if_small, look_up, splittable
 from feedwright.sources.catalog import run_query
@@ -132,7 +133,7 @@ def test_ranking_is_limited_before_the_shuffle(spark, sample_dir, plan):
     assert "row_number(), 20, Partial" in plan(run_query(spark, slice_sql("largest_obligors")))
 
 
-@pytest.mark.parametrize("name", ["risk_grid", "dollar_amounts"])
+@pytest.mark.parametrize("name", ["risk_grid", "rates_in_force"])
 def test_grids_and_rate_lookups_pair_no_rows_blindly(spark, sample_dir, plan, name):
     use_tables(spark, sample_dir, "exposures", "fx_rates")
     text = plan(run_query(spark, slice_sql(name)))
@@ -145,6 +146,23 @@ def test_sorting_spreads_a_dominant_group_of_copies(spark, as_if_large, settings
     assert largest_share(sort_evenly(rows.withColumn("text", F.md5(F.col("key").cast("string"))))) < 0.1
 
 
+def test_sorting_spreads_long_texts_under_a_dominant_key(spark, as_if_large, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    rows = spark.range(0, 20_000, 1, 12).selectExpr("7 AS key", "repeat(md5(string(id)), 20) AS text")
+    assert largest_share(sort_evenly(rows)) < 0.1
+
+
+def test_ranges_see_only_the_beginning_of_a_text_and_the_order_is_still_exact(spark, as_if_large, settings):
+    settings({"spark.sql.adaptive.enabled": False})
+    endings = ("", "a", "ab", "abc", "abd", "abca", "abcb", "é", "日")
+    texts = ["é" * (RANGE_KEY_BYTES // 2 - 1) + ending for ending in endings]
+    values = [(first, number, last) for first in [*texts, ""] for number in range(3) for last in texts] * 2
+    ordered = sort_evenly(spark.createDataFrame(values, "first string, number int, last string"))
+    assert ordered.collect() == sorted(values)
+    [ranges] = re.findall("rangepartitioning.*", ordered._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(r"(?<!substring\(cast\()(?<!octet_length\()(first|last)#", ranges)
+
+
 def test_gathering_spreads_a_dominant_slice(spark, skewed_dir, as_if_large):
     assigned = assign(read_table(spark, skewed_dir, "exposures"), F.col("obligor_id").cast("string"))
     assert largest_share(encode_slices(assigned, gather=True).records) < 0.15
