@@ -4,9 +4,10 @@ import sys
 
 from pyspark import cloudpickle
 
-from feedwright.errors import BundleError, ColumnError, DeliveryError, FeedError, QueryError, SpecError
+from feedwright.errors import BundleError, ColumnError, DeliveryError, FeedError, NoInputError, QueryError, SpecError
 from feedwright.formats.dialect import Dialect
 from feedwright.operators.slicing import assign, encode_slices, fan_out, split_into_volumes
+from feedwright.operators.work_files import reconcile_folders
 from feedwright.plans.bulk import deliver_changed_slices, deliver_missing_slices, deliver_rows, deliver_slices
 from feedwright.plans.config import parse_config, read_config
 from feedwright.plans.export import export_feeds
@@ -26,6 +27,7 @@ __all__ = [
     "FeedError",
     "FeedSpec",
     "IncrementalFeed",
+    "NoInputError",
     "QueryError",
     "Slice",
     "SpecError",
@@ -43,6 +45,7 @@ __all__ = [
     "read_config",
     "read_folder",
     "read_volumes",
+    "reconcile_folders",
     "split_into_volumes",
 ]
 

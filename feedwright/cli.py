@@ -1,16 +1,19 @@
-"""The command line: run configured feeds, whole or step by step, and verify a delivery folder."""
+"""The command line: run configured feeds, whole or step by step, and check work and delivery folders."""
 
 import argparse
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime, timezone
+from typing import TextIO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.errors import FeedError
+from feedwright.errors import DeliveryError, FeedError, SpecError
 from feedwright.formats.dialect import Dialect
-from feedwright.operators.delivery import require_success
+from feedwright.functions.columns import quoted_name
+from feedwright.operators.work_files import reconcile_folders
 from feedwright.plans.config import find_feed, read_config
 from feedwright.plans.export import export_feeds
 from feedwright.plans.incremental import IncrementalFeed
@@ -21,63 +24,76 @@ from feedwright.session import build_session
 from feedwright.sources.files import read_folder
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command, printing its report as JSON lines. The exit status is 1 if anything went wrong."""
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None, out: TextIO | None = None) -> int:
+    """Run one command, printing its report to ``out`` as JSON lines. The exit status is 1 if anything went wrong."""
     arguments = _parser().parse_args(argv)
     try:
-        return arguments.run(spark or build_session(), arguments)
+        row_count = _print_rows(arguments.run(_session(spark, dict(arguments.conf)), arguments), out)
     except FeedError as error:
+        if isinstance(error, DeliveryError) and error.manifest is not None:
+            _print_rows(error.manifest, out)
         print(f"feedwright: {error}", file=sys.stderr)
         return 1
+    return int(arguments.run is _faulty_bundles and row_count > 0)
 
 
-def _export(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    feeds, parameters = read_config(arguments.config, dict(arguments.var)), dict(arguments.param)
-    manifest = export_feeds(
-        spark, feeds, arguments.run_time, arguments.feed, arguments.slice, parameters=parameters, strict=False
-    )
-    _print_rows(manifest)
-    require_success(manifest)
-    return 0
+def _session(running: SparkSession | None, settings: Mapping[str, str]) -> SparkSession:
+    """A metastore is chosen when a session starts, so one that is handed in must have the settings already."""
+    if running is None:
+        return build_session(settings=settings)
+    for name, value in settings.items():
+        if running.sql(f"SET {quoted_name(name)}").first().value != value:
+            raise SpecError(f"the running session was not started with the given {name}")
+    return running
+
+
+def _export(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    chosen = arguments.feed, arguments.slice
+    return export_feeds(spark, _feeds(arguments), arguments.run_time, *chosen, parameters=dict(arguments.param))
+
+
+def _increment(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    feed = find_feed(_feeds(arguments), arguments.feed)
+    return IncrementalFeed(spark, feed, arguments.state).run(arguments.run_time)
 
 
-def _increment(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    _print_rows(IncrementalFeed(spark, _feed(arguments), arguments.state).run(arguments.run_time))
-    return 0
+def _extract(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return _steps(spark, arguments).extract(dict(arguments.param))
 
 
-def _extract(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    _steps(spark, arguments).extract(dict(arguments.param))
-    return 0
+def _package(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return _steps(spark, arguments).package()
 
 
-def _package(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    _print_rows(_steps(spark, arguments).package())
-    return 0
+def _publish(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return _steps(spark, arguments).publish()
 
 
-def _publish(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    _print_rows(_steps(spark, arguments).publish())
-    return 0
+def _reconcile(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    statuses = reconcile_folders(spark, arguments.work, arguments.folder, arguments.report).groupBy("status")
+    return statuses.agg(F.count("*").alias("file_count"), F.sum("size_bytes").alias("size_bytes"))
 
 
-def _verify(spark: SparkSession, arguments: argparse.Namespace) -> int:
+def _faulty_bundles(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     verdicts = verify_bundles(read_folder(spark, arguments.folder), Dialect(arguments.delimiter))
-    return int(_print_rows(verdicts.where(F.col("status") != OK)) > 0)
+    return verdicts.where(F.col("status") != OK)
 
 
-def _feed(arguments: argparse.Namespace) -> FeedSpec:
-    return find_feed(read_config(arguments.config, dict(arguments.var)), arguments.feed)
+def _feeds(arguments: argparse.Namespace) -> list[FeedSpec]:
+    feeds = read_config(arguments.config, dict(arguments.var))
+    return [replace(feed, fail_on_empty=True) for feed in feeds] if arguments.fail_on_empty else feeds
 
 
 def _steps(spark: SparkSession, arguments: argparse.Namespace) -> ExportSteps:
-    return ExportSteps(spark, _feed(arguments), arguments.work, arguments.run_time, arguments.slice)
+    feed = find_feed(_feeds(arguments), arguments.feed)
+    return ExportSteps(spark, feed, arguments.work, arguments.run_time, arguments.slice)
 
 
-def _print_rows(report: DataFrame) -> int:
-    row_count = 0
-    for row_count, (line,) in enumerate(report.select(F.to_json(F.struct("*"))).toLocalIterator(), 1):
-        print(line)
+def _print_rows(report: DataFrame, out: TextIO | None) -> int:
+    """Fetching takes a job per partition, so the lines are first packed into as few as their size allows."""
+    lines, row_count = report.select(F.to_json(F.struct("*"))).hint("rebalance"), 0
+    for row_count, (line,) in enumerate(lines.toLocalIterator(), 1):
+        print(line, file=out)
     return row_count
 
 
@@ -104,22 +120,26 @@ def _parser() -> argparse.ArgumentParser:
         "--work": dict(help="work folder that the steps share"),
         "--state": dict(help="folder that keeps the feed's progress"),
         "--folder": dict(help="folder of bundles"),
+        "--report": dict(help="folder for the status of each work file and the list of those that may be expired"),
         "--delimiter": dict(default="|", help="delimiter of the control files"),
+        "--fail-on-empty": dict(action="store_true", help="fail, once the others are through, if a slice is empty"),
+        "--conf": dict(assignments, help="Spark setting, such as spark.sql.catalogImplementation=hive"),
     }
-    step = "--config --feed --work --run-time"
+    step, configured = "--config --feed --work --run-time", "--var --fail-on-empty"
     commands = (
-        ("export", _export, "run feeds end to end", "--config", "--var --feed --slice --param --run-time"),
-        ("increment", _increment, "deliver what is new", "--config --feed --state", "--var --run-time"),
-        ("extract", _extract, "stage slices", step, "--var --slice --param"),
-        ("package", _package, "seal staged slices in the work folder", step, "--var --slice"),
-        ("publish", _publish, "deliver sealed bundles", step, "--var --slice"),
-        ("verify", _verify, "list the bundles that fail their checks", "--folder", "--delimiter"),
+        ("export", _export, "run feeds end to end", "--config", f"{configured} --feed --slice --param --run-time"),
+        ("increment", _increment, "deliver what is new", "--config --feed --state", f"{configured} --run-time"),
+        ("extract", _extract, "stage slices", step, f"{configured} --slice --param"),
+        ("package", _package, "seal staged slices in the work folder", step, f"{configured} --slice"),
+        ("publish", _publish, "deliver sealed bundles", step, f"{configured} --slice"),
+        ("reconcile", _reconcile, "list the work files that are safely delivered", "--work --folder --report", ""),
+        ("verify", _faulty_bundles, "list the bundles that fail their checks", "--folder", "--delimiter"),
     )
     parser = argparse.ArgumentParser(prog="feedwright", description=__doc__)
     subparsers = parser.add_subparsers(required=True)
     for name, run, summary, required, optional in commands:
         command = subparsers.add_parser(name, help=summary)
         command.set_defaults(run=run)
-        for flag in f"{required} {optional}".split():
+        for flag in f"{required} {optional} --conf".split():
             command.add_argument(flag, required=flag in required.split(), **options[flag])
     return parser

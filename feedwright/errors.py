@@ -23,6 +23,10 @@ class BundleError(FeedError):
     """Stored files are incomplete or damaged, or disagree with what is claimed about them."""
 
 
+class NoInputError(BundleError):
+    """A step does not find what the step before it should have left."""
+
+
 class DeliveryError(FeedError):
     """At least one slice of a run was not delivered.
 

@@ -46,9 +46,13 @@ class Mark(NamedTuple):
 
 
 class Inflater:
-    """Unpacks consecutive members in pieces of bounded size, checking the length and CRC of each."""
+    """Unpacks consecutive members in pieces of bounded size, checking the length and CRC of each.
+
+    ``checked_bytes`` counts the plain bytes of the members that have passed.
+    """
 
     def __init__(self) -> None:
+        self.checked_bytes = self._plain_bytes = 0
         self._member = zlib.decompressobj(_GZIP_WINDOW)
 
     def feed(self, packed: bytes) -> Iterator[bytes]:
@@ -65,6 +69,9 @@ class Inflater:
                 yield from _up_to_damage(before, packed)
                 raise BundleError(f"not valid gzip: {error}") from error
             packed = self._member.unused_data if self._member.eof else self._member.unconsumed_tail
+            self._plain_bytes += len(plain)
+            if self._member.eof:
+                self.checked_bytes = self._plain_bytes
             if plain:
                 yield plain
             elif not packed:
@@ -113,6 +120,11 @@ def index_member(marks: Sequence[Mark], own_offset: int) -> bytes:
     return _INDEX_HEAD + lengths + payload + _EMPTY_BODY
 
 
+def index_bytes(mark_count: int) -> int:
+    """The most that the index of so many marks adds to a file."""
+    return len(index_member([Mark(0, 0)], 0)) + 16 * min(mark_count, _INDEX_MAX_MARKS)
+
+
 def read_index(tail: bytes, file_size: int) -> list[Mark]:
     """The marks in a file's last bytes; just its beginning if it has no index or the index is not its own."""
     member = tail[max(tail.rfind(_INDEX_HEAD), 0):]

@@ -2,107 +2,145 @@
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 
 from feedwright.formats import members
 
-_LF, _QUOTE = b'\n"'
-
-
-class RecordScanner:
-    """Finds the line feeds that end records, namely those outside quotes, across chunk borders."""
+# One stray quote can make the rest of a file a single record. No more than this of a record is ever held in memory.
+LONGEST_RECORD_BYTES = 64 << 20
 
-    def __init__(self, legacy: bool) -> None:
-        self.line_count = 0
-        self.nul_quote_count = 0
-        self._legacy = legacy
-        self._in_quotes = False
-        self._last_byte = _LF
-
-    def record_ends(self, chunk: bytes) -> np.ndarray:
-        """The offsets just past each record that ends in ``chunk``, which must not be empty."""
-        data = np.frombuffer(chunk, np.uint8)
-        places = np.flatnonzero((data == _LF) | (data == _QUOTE))
-        is_line_feed = data[places] == _LF
-        is_quote = ~is_line_feed
-        if self._legacy:
-            escaped = is_quote & (np.where(places > 0, data[places - 1], self._last_byte) == 0)
-            self.nul_quote_count += int(escaped.sum())
-            is_quote &= ~escaped
-        in_quotes = np.logical_xor.accumulate(is_quote) ^ self._in_quotes
-        self.line_count += int(is_line_feed.sum())
-        self._in_quotes ^= bool(is_quote.sum() % 2)
-        self._last_byte = chunk[-1]
-        return places[is_line_feed & ~in_quotes] + 1
+_LF, _QUOTE = b'\n"'
 
 
 class Tally:
-    """The checksum and counts of the plain form of a file, header included."""
+    """The checksum and line count of the plain form of a file, header included. Quotes are not followed.
 
-    def __init__(self, legacy: bool = False) -> None:
-        self.plain_bytes = 0
-        self.record_count = 0
-        self.at_record_end = True
+    ``first_line`` ends early if it is longer than any record can be.
+    """
+
+    def __init__(self) -> None:
+        self.plain_bytes = self.line_count = self.nul_quote_count = 0
         self.first_line = bytearray()
         self._md5 = hashlib.md5(usedforsecurity=False)
-        self._scanner = RecordScanner(legacy)
+        self._last_byte = b""
 
     @classmethod
-    def of(cls, chunks: Iterable[bytes], legacy: bool = False) -> "Tally":
-        tally = cls(legacy)
+    def of(cls, chunks: Iterable[bytes]) -> "Tally":
+        tally = cls()
         for chunk in chunks:
             tally.add(chunk)
         return tally
 
     @classmethod
-    def of_gzip(cls, packed: Iterable[bytes], legacy: bool = False) -> "Tally":
-        return cls.of(members.one_ahead(members.inflate(packed)), legacy)
+    def of_gzip(cls, packed: Iterable[bytes]) -> "Tally":
+        return cls.of(members.one_ahead(members.inflate(packed)))
 
     def add(self, chunk: bytes) -> bytes:
         """Count ``chunk`` and hand it back, so that a stream can be measured on its way elsewhere."""
         if chunk:
             if not self.line_count:
-                self.first_line += chunk.partition(b"\n")[0]
-            ends = self._scanner.record_ends(chunk)
+                self.first_line += chunk.partition(b"\n")[0][:LONGEST_RECORD_BYTES - len(self.first_line)]
+            if self._last_byte == b"\0" or b"\0" in chunk:
+                self.nul_quote_count += (self._last_byte + chunk).count(b'\0"')
             self._md5.update(chunk)
             self.plain_bytes += len(chunk)
-            self.record_count += len(ends)
-            self.at_record_end = len(chunk) in ends[-1:]
+            self.line_count += int(np.count_nonzero(np.frombuffer(chunk, np.uint8) == _LF))
+            self._last_byte = chunk[-1:]
         return chunk
 
     @property
     def checksum(self) -> str:
         return self._md5.hexdigest()
 
-    @property
-    def line_count(self) -> int:
-        return self._scanner.line_count
+
+class Counts(NamedTuple):
+    """The lines and records of a stretch of text. Stretches can be counted side by side and put together afterwards."""
+
+    plain_bytes: int = 0
+    line_count: int = 0
+    record_count: int = 0
+    opens_quote: bool = False
+    ends_line: bool = True
+
+    @classmethod
+    def of(cls, chunks: Iterable[bytes], legacy: bool = False) -> "Counts":
+        scanner, plain_bytes, record_count = _RecordScanner(legacy), 0, 0
+        for chunk in filter(None, chunks):
+            plain_bytes += len(chunk)
+            record_count += len(scanner.record_ends(chunk))
+        return cls(plain_bytes, scanner.line_count, record_count, scanner.in_quotes, scanner.last_byte == _LF)
 
     @property
-    def nul_quote_count(self) -> int:
-        return self._scanner.nul_quote_count
+    def at_record_end(self) -> bool:
+        return self.ends_line and not self.opens_quote
+
+    def followed_by(self, later: "Counts") -> "Counts":
+        """After an open quote, just those line feeds of ``later`` end records that otherwise would not."""
+        return Counts(
+            self.plain_bytes + later.plain_bytes,
+            self.line_count + later.line_count,
+            self.record_count + (later.line_count - later.record_count if self.opens_quote else later.record_count),
+            self.opens_quote != later.opens_quote,
+            later.ends_line if later.plain_bytes else self.ends_line,
+        )
+
+
+class Block(NamedTuple):
+    """Whole records, or else a fragment of one that is torn or too long."""
+
+    records_before: int
+    text: bytes
+    is_whole: bool
 
 
-def record_blocks(chunks: Iterable[bytes], legacy: bool) -> Iterator[tuple[int, bytes]]:
-    """Regroup a stream into blocks of whole records, each with the count of records before it.
+def record_blocks(chunks: Iterable[bytes], legacy: bool) -> Iterator[Block]:
+    """Regroup a stream into blocks, without losing a byte.
 
-    Text after the last whole record comes as a block of its own.
+    Text after the last whole record comes as a fragment, and a record beyond LONGEST_RECORD_BYTES as several.
     """
-    scanner = RecordScanner(legacy)
-    before, held = 0, []
+    scanner, before, held, is_whole = _RecordScanner(legacy), 0, bytearray(), True
     for chunk in filter(None, chunks):
-        ends = scanner.record_ends(chunk)
+        ends, taken = scanner.record_ends(chunk), 0
+        if len(ends) and not is_whole:
+            yield Block(before, bytes(held) + chunk[:ends[0]], False)
+            before, held, is_whole, taken, ends = before + 1, bytearray(), True, ends[0], ends[1:]
         if len(ends):
-            yield before, b"".join([*held, chunk[:ends[-1]]])
-            before, held = before + len(ends), [chunk[ends[-1]:]]
-        else:
-            held.append(chunk)
-    if any(held):
-        yield before, b"".join(held)
+            yield Block(before, bytes(held) + chunk[taken:ends[-1]], True)
+            before, held, taken = before + len(ends), bytearray(), ends[-1]
+        held += chunk[taken:]
+        if len(held) > LONGEST_RECORD_BYTES or not is_whole:
+            for start in range(0, len(held), members.PIECE_BYTES):
+                yield Block(before, bytes(held[start:start + members.PIECE_BYTES]), False)
+            held, is_whole = bytearray(), False
+    if held:
+        yield Block(before, bytes(held), False)
 
 
 def first_record(block: bytes, legacy: bool) -> bytes | None:
     """The first whole record of a block, without its line feed."""
-    ends = RecordScanner(legacy).record_ends(block)
+    ends = _RecordScanner(legacy).record_ends(block)
     return block[:ends[0] - 1] if len(ends) else None
+
+
+class _RecordScanner:
+    """Finds the line feeds that end records, namely those outside quotes, across chunk borders."""
+
+    def __init__(self, legacy: bool) -> None:
+        self.line_count, self.in_quotes, self.last_byte = 0, False, _LF
+        self._legacy = legacy
+
+    def record_ends(self, chunk: bytes) -> np.ndarray:
+        """The offsets just past each record that ends in ``chunk``, which must not be empty."""
+        data = np.frombuffer(chunk, np.uint8)
+        places = np.flatnonzero((data == _LF) | (data == _QUOTE))
+        is_line_feed = data[places] == _LF
+        is_quote = ~is_line_feed
+        if self._legacy:
+            is_quote &= np.where(places > 0, data[places - 1], self.last_byte) != 0
+        in_quotes = np.logical_xor.accumulate(is_quote) ^ self.in_quotes
+        self.line_count += int(is_line_feed.sum())
+        self.in_quotes ^= bool(is_quote.sum() % 2)
+        self.last_byte = chunk[-1]
+        return places[is_line_feed & ~in_quotes] + 1

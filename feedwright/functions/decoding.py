@@ -32,19 +32,21 @@ def count_records(text: Column) -> Column:
     return occurrences(F.regexp_replace(text, _QUOTED, ""), "\n")
 
 
-def explode_records(texts: DataFrame, legacy: bool = False) -> DataFrame:
+def explode_records(texts: DataFrame, legacy: bool = False, is_whole: Column | bool = True) -> DataFrame:
     """Replace the column ``text`` by one row per record: ``place`` from 0, ``record`` and ``torn``.
 
-    A record is torn if it follows the text's last line feed outside quotes.
+    A record is torn if it follows the text's last line feed outside quotes. Unless ``is_whole``, a text is a fragment
+    that may begin inside quotes, and all of it is one torn record, even if it is null.
     """
     others = [name for name in texts.columns if name != "text"]
-    pieces = texts.select(*others, split_outside_quotes(F.col("text"), "\n", legacy).alias("pieces"))
+    split = F.when(F.lit(is_whole), split_outside_quotes(F.col("text"), "\n", legacy)).otherwise(F.array("text"))
+    pieces = texts.select(*others, split.alias("pieces"))
     # The outer form keeps the optimizer from adding a size filter that would split every text again.
     records = pieces.withColumn("last_place", F.size("pieces") - 1).select(
         *others, "last_place", F.posexplode_outer("pieces").alias("place", "record")
     )
     torn = F.col("place") == F.col("last_place")
-    return records.where(~torn | (F.col("record") != "")).withColumn("torn", torn).drop("last_place")
+    return records.where(~(torn & F.col("record").eqNullSafe(""))).withColumn("torn", torn).drop("last_place")
 
 
 def with_fields(records: DataFrame, dialect: Dialect) -> DataFrame:

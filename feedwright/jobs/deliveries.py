@@ -1,4 +1,4 @@
-"""Jobs on the bundles of earlier runs, kept in the table bundle_files."""
+"""Jobs on the bundles of earlier runs, kept in the tables bundle_files and restored_files."""
 
 from datetime import datetime, timezone
 
@@ -14,6 +14,7 @@ from feedwright.jobs.warehouse import EXPOSURE_COLUMNS, output_folder
 from feedwright.operators.batch_table import store_report
 from feedwright.operators.publishing import publish_archive, published_files
 from feedwright.receiving import inventory, layouts, verification
+from feedwright.receiving.history import write_history
 from feedwright.receiving.ledger import ControlLedger
 from feedwright.receiving.loading import BundleLoader, LatestState
 from feedwright.receiving.redelivery import compare_redeliveries
@@ -97,6 +98,12 @@ def merge_latest_positions(spark: SparkSession, data_dir: str, out_dir: str | No
     return positions.read()
 
 
+def keep_position_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a table of when each position opened, changed its amount and closed, to show the book as of any run."""
+    folder = output_folder(spark, out_dir, "position_history")
+    return write_history(_bundle_files(spark, data_dir), _position_columns("amount"), "exposure_id", folder)
+
+
 def repair_legacy_bundles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reissue the sound bundles whose quotes are escaped with NUL, so that ordinary readers can load them."""
     return reissue_legacy_bundles(_bundle_files(spark, data_dir), output_folder(spark, out_dir, "reissued"))
@@ -104,11 +111,19 @@ def repair_legacy_bundles(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def salvage_damaged_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Recover the trustworthy records of damaged data files. Those withheld are stored with the reason."""
+    return _salvage(_bundle_files(spark, data_dir), output_folder(spark, out_dir, "withheld"))
+
+
+def salvage_restored_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Recover what can be trusted of the bundles that were restored from a poor backup, and store the rest apart."""
+    return _salvage(read_table(spark, data_dir, "restored_files"), output_folder(spark, out_dir, "withheld"))
+
+
+def _salvage(files: DataFrame, withheld_folder: str) -> DataFrame:
     per_file, per_key = ("dep", "day_rk"), ("obligor_id", "product", "currency", "note")
     schema = _position_columns(*per_key, "amount", "updated_ts", *per_file)
-    expected = Expectations(schema, "exposure_id", per_file, per_key)
-    recovered, withheld = salvage(_bundle_files(spark, data_dir), expected)
-    store_report(withheld, output_folder(spark, out_dir, "withheld"))
+    recovered, withheld = salvage(files, Expectations(schema, "exposure_id", per_file, per_key))
+    store_report(withheld, withheld_folder)
     return recovered
 
 

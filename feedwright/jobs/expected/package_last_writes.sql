@@ -10,12 +10,21 @@ WITH last_writes AS (
   WHERE write_id <> ''
   GROUP BY folder, write_id
   QUALIFY row_number() OVER (PARTITION BY folder ORDER BY max(modified_ts) DESC, write_id DESC) = 1
+),
+folders AS (
+  SELECT folder, max(modified_ts) FILTER (file_name = '_SUCCESS') AS success_ts FROM staged_files GROUP BY folder
 )
 SELECT
   folder,
-  file_count,
-  len(string_split(plain, chr(10))) - 1 AS data_total_records,
-  strlen(plain) AS plain_bytes,
-  md5(plain) AS checksum
-FROM last_writes JOIN staged_files USING (folder)
-WHERE file_name = '_SUCCESS' AND modified_ts >= last_modified_ts AND untorn AND body <> ''
+  CASE
+    WHEN body IS NULL THEN 'no_files'
+    WHEN NOT untorn THEN 'torn'
+    WHEN success_ts IS NULL OR success_ts < last_modified_ts THEN 'unfinished'
+    WHEN body = '' THEN 'empty'
+    ELSE 'packaged'
+  END AS status,
+  coalesce(file_count, 0) AS file_count,
+  if(status = 'packaged', len(string_split(plain, chr(10))) - 1, NULL) AS data_total_records,
+  if(status = 'packaged', strlen(plain), NULL) AS plain_bytes,
+  if(status = 'packaged', md5(plain), NULL) AS checksum
+FROM folders LEFT JOIN last_writes USING (folder)

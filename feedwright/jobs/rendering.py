@@ -5,11 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwright import storage
 from feedwright.formats import bundle
 from feedwright.formats.dialect import Dialect
 from feedwright.functions.encoding import encode_record
 from feedwright.jobs.sql_feeds import slice_sql
 from feedwright.jobs.warehouse import RUN_TIME, define_feed, exposures, output_folder, use_tables
+from feedwright.operators.batch_table import store_report
 from feedwright.operators.delivery import require_success
 from feedwright.operators.reconciling import require_same_rows
 from feedwright.plans.export import BAD_COLUMNS, export_feeds
@@ -80,10 +82,15 @@ def export_flattened_collateral(
 def prove_round_trip(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Deliver exposures, load them from the verified bundle alone, and fail unless they are the source's rows."""
+    """Deliver exposures, load them from the verified bundle alone, and fail unless they are the source's rows.
+
+    The bundle is parsed once, into a table, which is then both compared and returned.
+    """
     use_tables(spark, data_dir, "exposures")
-    feed = define_feed(output_folder(spark, out_dir), "exposure_copy", allow_empty=True)
+    root = output_folder(spark, out_dir)
+    feed = define_feed(root, "exposure_copy", allow_empty=True)
     export_feeds(spark, [feed], run_time)
-    received = read_bundle(spark, feed.feed_location, bundle.base_name(feed.table_name, run_time))
+    parsed = read_bundle(spark, feed.feed_location, bundle.base_name(feed.table_name, run_time))
+    received = store_report(parsed, storage.join(root, "received"))
     require_same_rows(exposures(spark, data_dir), received)
     return received

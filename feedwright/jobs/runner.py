@@ -3,12 +3,15 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedwright.errors import SpecError
 from feedwright.jobs import (
     audits,
     bulk_feeds,
+    commands,
     deliveries,
     exports,
     recovery,
@@ -22,7 +25,9 @@ from feedwright.jobs.warehouse import output_folder
 from feedwright.operators.batch_table import store_report
 from feedwright.session import build_session
 
-_MODULES = (exports, recovery, steps, staging_area, bulk_feeds, sql_feeds, rendering, audits, deliveries, streams)
+_MODULES = (
+    exports, commands, recovery, steps, staging_area, bulk_feeds, sql_feeds, rendering, audits, deliveries, streams
+)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -35,9 +40,14 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def run_job(job: Callable[..., DataFrame], spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    writes_files = "out_dir" in inspect.signature(job).parameters
-    return job(spark, data_dir, out_dir=out_dir) if writes_files else job(spark, data_dir)
+def run_job(
+    job: Callable[..., DataFrame], spark: SparkSession, data_dir: str, out_dir: str, run_time: datetime | None = None
+) -> DataFrame:
+    """Run a job with those of the options that it takes."""
+    taken, options = inspect.signature(job).parameters, {"out_dir": out_dir, "run_time": run_time}
+    if run_time and "run_time" not in taken:
+        raise SpecError(f"{job.__name__} takes no run time")
+    return job(spark, data_dir, **{name: value for name, value in options.items() if value and name in taken})
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -46,6 +56,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     parser.add_argument("job", nargs="?", choices=jobs, metavar="JOB")
     parser.add_argument("--data-dir", help="folder of the warehouse's Parquet tables")
     parser.add_argument("--out-dir", help="folder for the job's files, and for its report under reports/")
+    parser.add_argument("--run-time", type=datetime.fromisoformat, help="time that stamps the job's bundles")
     arguments = parser.parse_args(argv)
     if arguments.job is None:
         for name, job in jobs.items():
@@ -54,5 +65,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if not (arguments.data_dir and arguments.out_dir):
         parser.error("a job needs --data-dir and --out-dir")
     spark = spark or build_session(arguments.job)
-    report = run_job(jobs[arguments.job], spark, arguments.data_dir, arguments.out_dir)
+    report = run_job(jobs[arguments.job], spark, arguments.data_dir, arguments.out_dir, arguments.run_time)
     store_report(report, output_folder(spark, arguments.out_dir, "reports", arguments.job)).show()

@@ -11,6 +11,7 @@ from feedwright.jobs.warehouse import EXPOSURE_COLUMNS, RUN_TIME, output_folder
 from feedwright.operators import packaging, staged_text
 from feedwright.operators.batch_table import store_report
 from feedwright.operators.delivery import in_target
+from feedwright.session import checkpoint
 from feedwright.sources.tables import read_table
 
 
@@ -60,10 +61,17 @@ def package_staged_folders(
 def package_last_writes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Package only each folder's last write, if it is finished and untorn, so that leftovers double no rows."""
-    files, work_root = staged_text.kept_files(_staged_files(spark, data_dir)), output_folder(spark, out_dir, "work")
-    manifest = packaging.package_folders(files, as_schema(EXPOSURE_COLUMNS), work_root, run_time)
-    return manifest.where(in_target()).select("folder", "file_count", "data_total_records", "plain_bytes", "checksum")
+    """Package only each folder's last write, so that leftovers double no rows, and give every folder a status.
+
+    A folder is ``packaged`` unless it has ``no_files`` or its last write is ``torn``, ``unfinished`` or ``empty``.
+    """
+    files, work_root = _staged_files(spark, data_dir), output_folder(spark, out_dir, "work")
+    writes = checkpoint(staged_text.last_writes(files))
+    kept = staged_text.kept_files(files, writes)
+    manifest = packaging.package_folders(kept, as_schema(EXPOSURE_COLUMNS), work_root, run_time).drop("file_count")
+    status = F.when(in_target(), "packaged").otherwise(F.coalesce("status", "verdict")).alias("status")
+    measures = ("file_count", "data_total_records", "plain_bytes", "checksum")
+    return writes.join(manifest, "folder", "left").select("folder", status, *measures)
 
 
 def _staged_files(spark: SparkSession, data_dir: str) -> DataFrame:

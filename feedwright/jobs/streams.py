@@ -1,4 +1,7 @@
-"""Jobs that read a table as a stream. Run again with the same ``out_dir``, each takes only the files that are new."""
+"""Jobs that read a table as a stream. Run again with the same ``out_dir``, each takes only the files that are new.
+
+Those that deliver bundles then need a new ``run_time``, and fail without one.
+"""
 
 from datetime import datetime, timedelta
 
@@ -9,7 +12,6 @@ from feedwright import storage
 from feedwright.functions.columns import total
 from feedwright.jobs import warehouse
 from feedwright.jobs.warehouse import RUN_TIME, output_folder
-from feedwright.plans.bulk import deliver_rows
 from feedwright.sources.tables import stream_table
 from feedwright.streaming.arrivals import BundleArrivals
 from feedwright.streaming.snapshot import LatestSnapshot
@@ -52,7 +54,7 @@ def stream_latest_reports(
     reports = _exposures(spark, data_dir).select("exposure_id", "amount", "updated_ts", "loaded_ts")
     snapshot = LatestSnapshot(reports, storage.join(root, "latest_reports"), "exposure_id", warehouse.REPORT_RANK)
     snapshot.catch_up()
-    deliver_rows(snapshot.read(), "feed_latest_reports", storage.join(root, "outbox"), run_time)
+    snapshot.deliver("feed_latest_reports", storage.join(root, "outbox"), run_time)
     return snapshot.read()
 
 

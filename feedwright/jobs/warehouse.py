@@ -58,7 +58,12 @@ def define_feed(
     root: str, name: str, sql_by_stem: Mapping[str, str] | None = None, table: str = "exposures", **options: Any
 ) -> FeedSpec:
     """A feed with the warehouse's usual settings, staged in ``<root>/staging`` and delivered to ``<root>/outbox``."""
-    settings = {
+    return FeedSpec.from_mapping(name, feed_settings(sql_by_stem, table) | options, VARIABLES).placed_under(root)
+
+
+def feed_settings(sql_by_stem: Mapping[str, str] | None, table: str = "exposures") -> dict[str, Any]:
+    """A feed's entry for a configuration, with the warehouse's usual settings and relative locations."""
+    return {
         "tmp_location": "staging",
         "feed_location": "outbox",
         "feed_table_db": DATABASE,
@@ -66,7 +71,6 @@ def define_feed(
         "delimiter": "|",
         "sqls": {f"sql{number}": {stem: sql} for number, (stem, sql) in enumerate((sql_by_stem or {}).items(), 1)},
     }
-    return FeedSpec.from_mapping(name, settings | options, VARIABLES).placed_under(root)
 
 
 def bundle_of(feed: FeedSpec, stem: str, run_time: datetime) -> StoredBundle:

@@ -1,4 +1,4 @@
-"""Turning staged folders into delivered bundles, all in one Spark job.
+"""Turning staged folders into delivered bundles: one Spark job counts all their parts, and one seals them all.
 
 The input has one row per bundle, its *order*. The output, the *manifest*, says what became of each order.
 """
@@ -13,29 +13,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedwright import storage
-from feedwright.errors import DeliveryError, FeedError, SpecError
-from feedwright.formats import bundle
+from feedwright.errors import BundleError, DeliveryError, FeedError, SpecError
+from feedwright.formats import bundle, members
 from feedwright.formats.dialect import Dialect
-from feedwright.formats.text import Tally
-from feedwright.frames import Fields, expand_rows
+from feedwright.formats.text import Counts, Tally
+from feedwright.frames import Fields, deal_out, expand_rows
 from feedwright.functions.encoding import header_line
-from feedwright.operators.sealing import BeforeFile, Seal, has_text, staged_parts, write_bundle
+from feedwright.operators.sealing import BeforeFile, Seal, staged_parts, write_bundle
 from feedwright.session import checkpoint, scratch_folder
 from feedwright.sources.bundles import StoredBundle
+from feedwright.sources.gzipped import COUNT_COLUMNS, count_file
 
 DELIVERED, KEPT, EMPTY, INCOMPLETE, FAILED = "delivered", "kept", "empty", "incomplete", "failed"
 
 # The records of an order are those in its staged folder, or in its list of parts; with neither it has none.
 ORDER_COLUMNS = (
     "stem string, target string, staged string, parts array<string>, business_date string, allow_empty boolean,"
-    " header string, ddl string, delimiter string, legacy boolean"
+    " fail_on_empty boolean, header string, ddl string, delimiter string, legacy boolean"
 )
-_SPENT_COLUMNS = ("staged", "parts", "business_date", "allow_empty", "header", "ddl", "delimiter", "legacy")
-_RESULT_COLUMNS = (
-    "base string, status string, error string, data_filename string, data_total_records bigint, run_rk string,"
-    " aws_insert_ts string, snap_dt string, business_date string, checksum string, row_count bigint,"
-    " plain_bytes bigint"
+_SPENT_COLUMNS = "staged parts business_date allow_empty fail_on_empty header ddl delimiter legacy".split()
+CONTROL_COLUMNS = (
+    "data_filename string, data_total_records bigint, run_rk string, aws_insert_ts string, snap_dt string,"
+    " business_date string, checksum string"
 )
+_RESULT_COLUMNS = f"base string, status string, error string, {CONTROL_COLUMNS}, row_count bigint, plain_bytes bigint"
 
 _log = logging.getLogger(__name__)
 
@@ -62,7 +63,8 @@ def as_orders(
     """Complete rows of ``stem``, ``staged`` and ``target`` to orders for slices that share one layout."""
     layout = {name: F.lit(value) for name, value in layout_fields(schema, dialect).items()}
     dated, no_parts = F.lit(business_date).cast("string"), F.lit(None).cast("array<string>")
-    return places.withColumns({**layout, "parts": no_parts, "business_date": dated, "allow_empty": F.lit(False)})
+    when_empty = dict.fromkeys(("allow_empty", "fail_on_empty"), F.lit(False))
+    return places.withColumns({**layout, **when_empty, "parts": no_parts, "business_date": dated})
 
 
 def deliver(orders: DataFrame, run_time: datetime, before_file: BeforeFile | None = None) -> DataFrame:
@@ -73,7 +75,8 @@ def deliver(orders: DataFrame, run_time: datetime, before_file: BeforeFile | Non
     - ``delivered``: its four files were written, replacing any that an unfinished attempt left.
     - ``kept``: its marker was already there. Receivers may be reading such a bundle, so it is checked but never
       rewritten. That also makes it safe to repeat a lost task or a whole run.
-    - ``empty``: nothing was staged, and nothing is written unless ``allow_empty`` is set.
+    - ``empty``: nothing was staged, and nothing is written unless ``allow_empty`` is set. Under ``fail_on_empty``
+      that is an ``error``.
     - ``failed``: see ``error``. The other orders go on.
 
     Control fields are read back from the target. ``before_file`` is called in the task with each file's name just
@@ -89,7 +92,8 @@ def deliver(orders: DataFrame, run_time: datetime, before_file: BeforeFile | Non
                 result = {"status": FAILED, "error": str(error)}
             yield {"base": stored.base, **result}
 
-        return checkpoint(expand_rows(orders, carry_out, _RESULT_COLUMNS, dropped=_SPENT_COLUMNS))
+        counted = _with_counted_parts(orders, run_time)
+        return checkpoint(expand_rows(counted, carry_out, _RESULT_COLUMNS, dropped=_SPENT_COLUMNS))
 
 
 def in_target() -> Column:
@@ -116,21 +120,53 @@ def require_success(manifest: DataFrame) -> DataFrame:
     return manifest
 
 
+def _with_counted_parts(orders: DataFrame, run_time: datetime) -> DataFrame:
+    """Replace each order's ``parts`` by the ``path`` and ``counts`` of each, or its ``fault``, counted on all cores.
+
+    An order that has no parts, or whose bundle is marked, gets one entry without a path. Since markers appear as the
+    delivery goes on, the result is fixed before it begins.
+    """
+
+    def locate(order: Fields) -> list[Fields]:
+        try:
+            if StoredBundle(order["target"], bundle.base_name(order["stem"], run_time)).has(bundle.MARKER):
+                return [{}]
+            paths = [part.location for part in staged_parts(order["staged"])] if order["staged"] else order["parts"]
+        except (FeedError, OSError) as error:
+            return [{"fault": str(error)}]
+        return [dict(place=place, path=path) for place, path in enumerate(paths or [None])]
+
+    def count(part: Fields) -> Iterator[Fields]:
+        try:
+            counts = count_file(part, part["legacy"])._asdict() if part["path"] else None
+            yield {"counts": counts, "fault": part["fault"]}
+        except (FeedError, OSError) as error:
+            yield {"fault": str(error)}
+
+    located = expand_rows(orders, locate, "place int, path string, fault string", dropped=["parts"])
+    counted = expand_rows(deal_out(located), count, f"counts struct<{COUNT_COLUMNS}>, fault string", dropped=["fault"])
+    parts = F.sort_array(F.collect_list(F.struct("place", "path", "counts", "fault"))).alias("parts")
+    return checkpoint(deal_out(counted.groupBy(*orders.drop("parts").columns).agg(parts)))
+
+
 def _deliver_one(
     order: Fields, stored: StoredBundle, run_time: datetime, drafts: str, before_file: BeforeFile | None
 ) -> Fields:
     if not storage.is_plain_name(order["stem"]):
         raise SpecError(f"{order['stem']!r} cannot begin a file name")
+    if fault := next(filter(None, (part["fault"] for part in order["parts"])), None):
+        raise BundleError(fault)
     if stored.has(bundle.MARKER):
         stored.require_complete()
-        status = KEPT
-        tally = Tally.of_gzip(storage.read_chunks(stored.path(bundle.DATA)), order["legacy"])
+        tally, plain = Tally(), members.inflate(storage.read_chunks(stored.path(bundle.DATA)))
+        counts = Counts.of(map(tally.add, members.one_ahead(plain)), order["legacy"])
+        status, checksum = KEPT, tally.checksum
     else:
-        parts = [part.location for part in staged_parts(order["staged"])] if order["staged"] else order["parts"] or []
-        if not (order["allow_empty"] or has_text(parts)):
-            return {"status": EMPTY, "row_count": 0}
+        parts = [(part["path"], Counts(**part["counts"])) for part in order["parts"] if part["path"]]
+        if not (order["allow_empty"] or any(counts.plain_bytes for _, counts in parts)):
+            return {"status": EMPTY, "row_count": 0, "error": "it has no records" if order["fail_on_empty"] else None}
         seal = Seal(order, parts, stored.base, run_time)
         write_bundle(stored, seal.content, drafts, before_file)
-        status, tally = DELIVERED, seal.tally
-    control = stored.matching_control(tally.line_count, tally.checksum)
-    return {"status": status, **control, "row_count": tally.record_count - 1, "plain_bytes": tally.plain_bytes}
+        status, counts, checksum = DELIVERED, seal.counts, seal.checksum
+    control = stored.matching_control(counts.line_count, checksum)
+    return {"status": status, **control, "row_count": counts.record_count - 1, "plain_bytes": counts.plain_bytes}

@@ -8,27 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright import storage
-from feedwright.errors import FeedError
+from feedwright.errors import FeedError, NoInputError
 from feedwright.formats import bundle
 from feedwright.frames import Fields, deal_out, expand_rows, run_for_effect
 from feedwright.functions.names import bundle_members
-from feedwright.operators.delivery import DELIVERED, FAILED, KEPT, require_success
+from feedwright.operators.delivery import CONTROL_COLUMNS, DELIVERED, INCOMPLETE, KEPT, in_target, require_success
 from feedwright.operators.sealing import write_bundle
 from feedwright.session import checkpoint, qualify, scratch_folder
 from feedwright.sources.bundles import StoredBundle
 from feedwright.sources.files import BYTE_SOURCES, file_chunks, list_folder
 
+UPLOAD_FAILED = "upload_failed"
+
 
 def publish_folder(spark: SparkSession, work_folder: str, target: str, run_time: datetime | None = None) -> DataFrame:
-    """Deliver every bundle that has all four files in ``work_folder``, and return each ``base`` with its ``status``.
+    """Deliver the bundles in ``work_folder``, and return each ``base`` with its ``status`` as ``copy_bundles`` does.
 
-    Bundles are copied side by side, the files of each in order with the marker last. One that is already marked in
-    the target is left alone, so a failed call can simply be repeated. ``run_time`` restricts it to one run's bundles.
+    A bundle that lacks a file is withheld and logged. A failed copy is an error, and so is a work folder that does not
+    exist. ``run_time`` restricts the call to one run's bundles.
     """
+    work_folder = qualify(spark, work_folder)
+    if not storage.is_folder(work_folder):
+        raise NoInputError(f"there is no work folder {work_folder}")
     files = bundle_members(list_folder(spark, work_folder))
     if run_time is not None:
         files = files.where(F.col("run_rk") == bundle.run_stamp(run_time))
-    return _copy_bundles(_markers(files), qualify(spark, work_folder), qualify(spark, target))
+    return require_success(copy_bundles(_bundles(files, work_folder, target)))
 
 
 def publish_archive(files: DataFrame, target: str) -> DataFrame:
@@ -46,7 +51,7 @@ def publish_archive(files: DataFrame, target: str) -> DataFrame:
             yield {"path": path}
 
         run_for_effect(expand_rows(members.select("file_name", "content"), lay_out, "path string", BYTE_SOURCES))
-        return _copy_bundles(deal_out(_markers(members)), work_folder, qualify(spark, target))
+        return require_success(copy_bundles(_bundles(members, work_folder, target)))
 
 
 def published_files(outcomes: DataFrame) -> DataFrame:
@@ -61,28 +66,46 @@ def published_files(outcomes: DataFrame) -> DataFrame:
             yield dict(file_name=name, step=step, size_bytes=size, file_md5=md5.hexdigest())
 
     added = "file_name string, step int, size_bytes bigint, file_md5 string"
-    return expand_rows(outcomes.select("target", "base"), describe, added, dropped=["target"])
+    return expand_rows(outcomes.where(in_target()).select("target", "base"), describe, added, dropped=["target"])
+
 
+def published_controls(outcomes: DataFrame, delimiter: str) -> DataFrame:
+    """The ``stem`` of each published bundle with its control record, as read from the target."""
 
-def _markers(members: DataFrame) -> DataFrame:
-    return members.where(F.col("kind") == bundle.MARKER).select("stem", "base")
+    def control(outcome: Fields) -> Iterator[Fields]:
+        yield StoredBundle(outcome["target"], outcome["base"], delimiter).control()
 
+    places = outcomes.where(in_target()).select("stem", "target", "base")
+    return expand_rows(places, control, CONTROL_COLUMNS, dropped=["target", "base"])
 
-def _copy_bundles(markers: DataFrame, work_folder: str, target: str) -> DataFrame:
-    with scratch_folder(markers.sparkSession, "work") as drafts:
 
-        def copy(marker: Fields) -> Iterator[Fields]:
-            source, destination = StoredBundle(work_folder, marker["base"]), StoredBundle(target, marker["base"])
+def copy_bundles(bundles: DataFrame) -> DataFrame:
+    """Copy each row's ``base`` from its ``work_folder`` to its ``target``, and add ``status`` and ``error``.
+
+    Bundles are copied side by side, the files of each in order with the marker last. One is ``delivered``, or ``kept``
+    if the target has its marker already, so a failed call can simply be repeated. Otherwise it is ``incomplete`` in its
+    work folder, or its ``upload_failed``.
+    """
+    with scratch_folder(bundles.sparkSession, "work") as drafts:
+
+        def copy(row: Fields) -> Iterator[Fields]:
+            source, destination = (StoredBundle(row[folder], row["base"]) for folder in ("work_folder", "target"))
             try:
-                if all(map(source.has, bundle.KINDS)):
-                    yield {"target": target, "status": _copy_one(source, destination, drafts)}
+                yield {"status": _copy_one(source, destination, drafts)}
             except (FeedError, OSError) as error:
-                yield {"target": target, "status": FAILED, "error": str(error)}
+                yield {"status": UPLOAD_FAILED, "error": str(error)}
+
+        return checkpoint(expand_rows(bundles, copy, "status string, error string", dropped=["work_folder"]))
+
 
-        return require_success(checkpoint(expand_rows(markers, copy, "target string, status string, error string")))
+def _bundles(members: DataFrame, work_folder: str, target: str) -> DataFrame:
+    places = {"work_folder": F.lit(work_folder), "target": F.lit(qualify(members.sparkSession, target))}
+    return deal_out(members.select("stem", "base").distinct()).withColumns(places)
 
 
 def _copy_one(source: StoredBundle, destination: StoredBundle, drafts: str) -> str:
+    if not all(map(source.has, bundle.KINDS)):
+        return INCOMPLETE
     if destination.has(bundle.MARKER):
         destination.require_complete()
         return KEPT

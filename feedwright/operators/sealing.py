@@ -1,10 +1,11 @@
 """The part of a delivery that runs inside one task per bundle.
 
 A bundle has a single data file and the MD5 of all of it, and MD5 cannot be put together from the digests of parts.
-One pass over each file is therefore unavoidable. It is kept as light as it can be: parts arrive already encoded and
-compressed, are copied as they are, and are inflated only to be measured, a megabyte at a time.
+One pass over each file is therefore unavoidable. It is kept as light as it can be: parts arrive already encoded,
+compressed and counted, are copied as they are, and are inflated only to be hashed, a megabyte at a time.
 """
 
+import hashlib
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import datetime
@@ -12,7 +13,7 @@ from datetime import datetime
 from feedwright import storage
 from feedwright.errors import BundleError, DeliveryError
 from feedwright.formats import bundle, members
-from feedwright.formats.text import Tally
+from feedwright.formats.text import Counts
 from feedwright.frames import Fields
 from feedwright.sources.bundles import StoredBundle
 
@@ -30,11 +31,6 @@ def staged_parts(folder: str) -> list[storage.Entry]:
     return [entry for *_, entry in numbered]
 
 
-def has_text(parts: Iterable[str]) -> bool:
-    """Whether any part unpacks to at least a byte. Spark writes an empty part even for a result without rows."""
-    return any(any(members.inflate(storage.read_chunks(part))) for part in parts)
-
-
 def write_bundle(
     stored: StoredBundle,
     content: Callable[[str], Iterable[bytes]],
@@ -51,34 +47,39 @@ def write_bundle(
 class Seal:
     """The contents of a new bundle. The control file describes the data file as it was last streamed."""
 
-    def __init__(self, order: Fields, parts: Sequence[str], base: str, run_time: datetime):
+    def __init__(self, order: Fields, parts: Sequence[tuple[str, Counts]], base: str, run_time: datetime):
         self._order, self._parts, self._base, self._run_time = order, parts, base, run_time
-        self.tally = Tally()
+        self.counts, self.checksum = Counts(), ""
 
     def content(self, kind: str) -> Iterable[bytes]:
         if kind == bundle.DATA:
             return self._data_file()
         if kind == bundle.CONTROL:
             record = bundle.control_record(
-                self._base, self._run_time, self.tally.line_count, self.tally.checksum, self._order["business_date"]
+                self._base, self._run_time, self.counts.line_count, self.checksum, self._order["business_date"]
             )
             return [bundle.control_text(record, self._order["delimiter"]).encode()]
         return [self._order["ddl"].encode()] if kind == bundle.DDL else []
 
     def _data_file(self) -> Iterator[bytes]:
-        self.tally = tally = Tally(self._order["legacy"])
-        head = b"".join(members.deflate([tally.add(f"{self._order['header']}\n".encode())]))
+        header = f"{self._order['header']}\n".encode()
+        md5, counts = hashlib.md5(header, usedforsecurity=False), Counts.of([header])
+        head = b"".join(members.deflate([header]))
         yield head
-        offset, marks = len(head), [members.Mark(0, 0)]
-        for place, part in enumerate(self._parts):
-            if place and tally.at_record_end:
-                marks.append(members.Mark(offset, tally.record_count))
+        offset, hashed_bytes, marks = len(head), len(header), [members.Mark(0, 0)]
+        for place, (part, own_counts) in enumerate(self._parts):
+            if place and counts.at_record_end:
+                marks.append(members.Mark(offset, counts.record_count))
             for packed, plain in members.one_ahead(_packed_and_plain(part)):
-                tally.add(plain)
-                offset += len(packed)
+                md5.update(plain)
+                offset, hashed_bytes = offset + len(packed), hashed_bytes + len(plain)
                 yield packed
+            counts = counts.followed_by(own_counts)
+            if hashed_bytes != counts.plain_bytes:
+                raise BundleError(f"{part} has changed since it was counted")
         if len(marks) > 1:
             yield members.index_member(marks, offset)
+        self.counts, self.checksum = counts, md5.hexdigest()
 
 
 def _ask(before_file: BeforeFile, file_name: str) -> None:

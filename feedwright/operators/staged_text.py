@@ -3,7 +3,7 @@
 Each file is reduced where it is scanned, so a huge folder is no burden on one task.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,7 +13,7 @@ from feedwright.functions.decoding import count_records, explode_records, misfit
 from feedwright.operators.skew import splittable
 
 TORN, WRONG_FIELD_COUNT = "torn", "wrong_field_count"
-KEEP = "keep"
+KEEP, NO_FILES = "keep", "no_files"
 
 _SUCCESS = "_SUCCESS"
 
@@ -64,32 +64,33 @@ def audit_folders(files: DataFrame) -> DataFrame:
     return folders.withColumn("safe", F.col("has_success") & (F.col("write_count") == 1) & (F.col("torn_count") == 0))
 
 
-def sort_out_writes(files: DataFrame) -> DataFrame:
-    """Per folder and ``write_id``, its files and a ``verdict``, for packaging a mixed folder without doubled rows.
+def last_writes(files: DataFrame) -> DataFrame:
+    """Per folder, the ``write_id`` of its newest data file, with that write's ``file_count`` and a ``verdict``.
 
-    Of a folder's writes, all but the one with the newest file are ``superseded``. That one is ``torn`` if a file of
-    it is, ``unfinished`` unless the folder's _SUCCESS is at least as new, and otherwise the one to ``keep``.
+    The write is ``torn`` if a file of it is, ``unfinished`` unless the folder's _SUCCESS is at least as new, and
+    otherwise the one to ``keep``. A folder without data files has ``no_files``.
     """
-    writes = files.where(_write_id().isNotNull()).groupBy("folder", _write_id().alias("write_id")).agg(
+    writes = files.groupBy("folder", _write_id().alias("write_id")).agg(
         F.count("*").alias("file_count"),
-        F.count_if(_is_torn()).alias("torn_count"),
-        F.max("modified_ts").alias("last_modified_ts"),
+        F.bool_or(_is_torn()).alias("is_torn"),
+        F.max("modified_ts").alias("last_ts"),
+        F.max(F.when(F.col("file_name") == _SUCCESS, F.col("modified_ts"))).alias("success_ts"),
     )
-    successes = files.where(F.col("file_name") == _SUCCESS).select("folder", F.col("modified_ts").alias("success_ts"))
-    # The window holds one row per write of a folder, not one per file.
-    newest_first = Window.partitionBy("folder").orderBy(F.desc("last_modified_ts"), F.desc("write_id"))
+    ranked = F.when(F.col("write_id").isNotNull(), F.struct("last_ts", "write_id", "file_count", "is_torn"))
+    folders = writes.groupBy("folder").agg(F.max(ranked).alias("last"), F.max("success_ts").alias("success_ts"))
     verdict = (
-        F.when(F.row_number().over(newest_first) > 1, "superseded")
-        .when(F.col("torn_count") > 0, TORN)
-        .when(F.col("success_ts") >= F.col("last_modified_ts"), KEEP)
+        F.when(F.col("last").isNull(), NO_FILES)
+        .when(F.col("last.is_torn"), TORN)
+        .when(F.col("success_ts") >= F.col("last.last_ts"), KEEP)
         .otherwise("unfinished")
     )
-    return writes.join(successes, "folder", "left").select(*writes.columns, verdict.alias("verdict"))
+    file_count = F.zeroifnull("last.file_count").alias("file_count")
+    return folders.select("folder", "last.write_id", file_count, verdict.alias("verdict"))
 
 
-def kept_files(files: DataFrame) -> DataFrame:
-    """The data files of each folder's last write, where that write is sound."""
-    kept = sort_out_writes(files).where(F.col("verdict") == KEEP)
+def kept_files(files: DataFrame, writes: DataFrame) -> DataFrame:
+    """The data files of those ``last_writes`` that are sound."""
+    kept = writes.where(F.col("verdict") == KEEP)
     marked = files.withColumn("write_id", _write_id())
     return marked.join(splittable(kept), ["folder", "write_id"], "semi").select(*files.columns)
 

@@ -5,10 +5,12 @@ That is refused if the folder holds anything but staged parts.
 """
 
 import re
-from collections.abc import Mapping, Sequence
-from urllib.parse import unquote
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,12 +18,13 @@ from feedwright import storage
 from feedwright.errors import SpecError
 from feedwright.formats import members
 from feedwright.formats.dialect import STANDARD, Dialect
-from feedwright.frames import as_schema, work_frame
+from feedwright.frames import as_schema, expand_rows, work_frame
 from feedwright.operators.slicing import STEM, Slices, assign, encode_slices
 from feedwright.session import qualify
-from feedwright.sources.catalog import scratch_table, sql_string
+from feedwright.sources.catalog import add_partitions, scratch_table
 from feedwright.sources.files import list_files
-from feedwright.sources.gzipped import block_records, block_rows, measure_files, text_blocks
+from feedwright.sources.gzipped import COUNT_COLUMNS, block_records, block_rows, count_file, text_blocks
+from feedwright.sources.tables import partition_folders
 
 # Static overwriting also clears a slice that has become empty, which the dynamic mode would leave in place.
 _WRITE_OPTIONS = {
@@ -29,15 +32,25 @@ _WRITE_OPTIONS = {
     "zlib.compress.level": members.HADOOP_LEVEL,
     "partitionOverwriteMode": "static",
 }
-_STEM_FOLDER = "stem="
+_RUN_BYTES = 8 << 20
 _STAGED_ENTRY = re.compile(r"part-.*\.(txt\.gz|csv)|_.*|\..*\.crc|\.spark-staging-.*")
 
 
-def stage_rows(rows: DataFrame, folder: str, dialect: Dialect = STANDARD, order_by: Sequence[str] = ()) -> None:
-    """Stage one slice in ``folder``. Without ``order_by``, an order that the rows already have is kept."""
+def stage_rows(
+    rows: DataFrame,
+    folder: str,
+    dialect: Dialect = STANDARD,
+    order_by: Sequence[str] = (),
+    part_bytes: int | None = None,
+) -> None:
+    """Stage one slice in ``folder``. Without ``order_by``, an order that the rows already have is kept.
+
+    With ``part_bytes``, a task begins a new part before one would hold more text than that.
+    """
     encoded = encode_slices(assign(_with_distinct_names(rows), F.lit("")), dialect, order_by=order_by)
-    writer = encoded.records.select("record").write.options(**_WRITE_OPTIONS)
-    writer.mode("overwrite").text(_replaceable(rows.sparkSession, folder))
+    records = encoded.records.select("record")
+    writer = records.write if part_bytes is None else _rolling_writer(records, part_bytes)
+    writer.options(**_WRITE_OPTIONS).mode("overwrite").text(_replaceable(rows.sparkSession, folder))
 
 
 def stage_slices(slices: Slices, folder: str) -> DataFrame:
@@ -45,8 +58,7 @@ def stage_slices(slices: Slices, folder: str) -> DataFrame:
     spark = slices.records.sparkSession
     folder = qualify(spark, folder)
     slices.records.select("stem", "record").write.options(**_WRITE_OPTIONS).partitionBy("stem").text(folder)
-    entries = [entry for entry in storage.list_folder(folder) if entry.name.startswith(_STEM_FOLDER)]
-    return staged_folders(spark, {unquote(entry.name.removeprefix(_STEM_FOLDER)): entry.location for entry in entries})
+    return staged_folders(spark, partition_folders(folder, "stem"))
 
 
 def stage_slices_at(slices: Slices, root: str, folder_names: Mapping[str, str]) -> DataFrame:
@@ -60,9 +72,8 @@ def stage_slices_at(slices: Slices, root: str, folder_names: Mapping[str, str])
     folders = {stem: _replaceable(spark, storage.join(root, name)) for stem, name in folder_names.items()}
     if not folders:
         return staged_folders(spark, {})
-    partitions = (f"PARTITION (stem = {sql_string(stem)}) LOCATION {sql_string(folders[stem])}" for stem in folders)
     with scratch_table(spark, root, as_schema("record string, stem string"), ["stem"], "text", _WRITE_OPTIONS) as table:
-        spark.sql(f"ALTER TABLE {table} ADD {' '.join(partitions)}")
+        add_partitions(spark, table, "stem", folders)
         slices.records.select("record", "stem").write.insertInto(table, overwrite=True)
     for folder in folders.values():
         storage.write(storage.join(folder, "_SUCCESS"), [])
@@ -82,7 +93,7 @@ def read_staged_records(folders: DataFrame, dialect: Dialect = STANDARD) -> Data
 def measure_staged(folders: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
     """``row_count``, ``plain_bytes`` and ``stored_bytes`` of each staged folder, from its files."""
     sums = {"row_count": "record_count", "plain_bytes": "plain_bytes", "stored_bytes": "size_bytes"}
-    parts = measure_files(_parts(folders).select("stem", "path", "size_bytes"), dialect.legacy)
+    parts = expand_rows(_parts(folders), lambda part: [count_file(part, dialect.legacy)._asdict()], COUNT_COLUMNS)
     return (
         parts.unionByName(folders.select("stem"), allowMissingColumns=True)
         .groupBy("stem")
@@ -96,6 +107,37 @@ def staged_folders(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame
     return work_frame(spark, rows, "stem string, staged string")
 
 
+def _rolling_writer(records: DataFrame, part_bytes: int) -> DataFrameWriter:
+    """Spark's writer can only count rows, so records are first joined to runs of bounded size, each one row.
+
+    A single record that is longer than a run is never cut, and so can make its part exceed the bound.
+    """
+    run_bytes = min(part_bytes, _RUN_BYTES)
+
+    def join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, room = [], run_bytes
+        for batch in batches:
+            texts = batch["record"].cast(pa.string())
+            while len(texts):
+                ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1)
+                count = max(np.searchsorted(ends, room, side="right"), 0 if held else 1)
+                if count:
+                    held.append(texts[:count])
+                    texts, room = texts[count:], room - ends[count - 1]
+                if len(texts):
+                    yield _as_run(held)
+                    held, room = [], run_bytes
+        if held:
+            yield _as_run(held)
+
+    return records.mapInArrow(join_runs, "run string").write.option("maxRecordsPerFile", part_bytes // run_bytes)
+
+
+def _as_run(records: Sequence[pa.Array]) -> pa.RecordBatch:
+    together = pa.concat_arrays(records)
+    return pa.record_batch({"run": pc.binary_join(pa.ListArray.from_arrays([0, len(together)], together), "\n")})
+
+
 def _parts(folders: DataFrame) -> DataFrame:
     files = list_files(folders.select("stem", F.col("staged").alias("location")))
     return files.where(F.col("file_name").startswith("part-"))

@@ -2,7 +2,7 @@
 
 import logging
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 from functools import partial
 from itertools import chain
@@ -12,7 +12,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from feedwright.errors import BundleError, ColumnError, QueryError, SpecError
+from feedwright.errors import BundleError, ColumnError, NoInputError, QueryError, SpecError
 from feedwright.frames import Fields, local_frame, work_frame
 from feedwright.operators.delivery import FAILED, ORDER_COLUMNS, deliver, require_success
 from feedwright.operators.sealing import BeforeFile
@@ -21,18 +21,19 @@ from feedwright.plans.slice_run import SliceRun
 from feedwright.plans.spec import FeedSpec
 from feedwright.session import concurrently
 
-BAD_SPEC, BAD_QUERY, BAD_COLUMNS = "bad_spec", "bad_query", "bad_columns"
+BAD_SPEC, BAD_QUERY, BAD_COLUMNS, NO_INPUT = "bad_spec", "bad_query", "bad_columns", "no_input"
+SLICE_COLUMNS = "feed_name string, slice_id string"
 
 _STATUS_OF_ERROR = {
     SpecError: BAD_SPEC,
     QueryError: BAD_QUERY,
     PySparkException: BAD_QUERY,
     ColumnError: BAD_COLUMNS,
+    NoInputError: NO_INPUT,
     BundleError: FAILED,
     Py4JJavaError: FAILED,
     OSError: FAILED,
 }
-_SLICE_COLUMNS = "feed_name string, slice_id string"
 
 _log = logging.getLogger(__name__)
 
@@ -52,7 +53,8 @@ def export_feeds(
 
     Slices are staged by concurrent Spark jobs and then sealed and delivered together. A slice that goes wrong stops
     no other: it gets the status ``bad_spec``, ``bad_query``, ``bad_columns`` or ``failed``, and under ``strict``
-    DeliveryError is raised once the rest are through. Empty slices are withheld and reported, but are no error.
+    DeliveryError is raised once the rest are through. Empty slices are withheld and reported; they are an error only
+    in a feed with ``fail_on_empty``.
 
     To restart a run, call this again with the same ``run_time``. Slices whose marker is in the target are not
     selected again; all others start afresh.
@@ -64,29 +66,38 @@ def export_feeds(
     runs = [SliceRun(spark, feed, part, run_time) for feed in feeds for part in feed.slices(slice_id)]
     claims = Counter(place for run in runs for place in run.claimed_places())
 
-    staging = (partial(_stage_or_refuse, run, claims, parameters) for run in runs)
-    outcomes = list(chain.from_iterable(concurrently(spark, staging)))
-    orders = [outcome for outcome in outcomes if "error" not in outcome]
-    refusals = [outcome for outcome in outcomes if "error" in outcome]
+    def stage(run: SliceRun) -> list[Fields]:
+        for place in run.claimed_places():
+            if claims[place] > 1:
+                raise SpecError(f"another feed also writes {place}")
+        return run.orders(run.feed.feed_location, run.stage(run.feed.feed_location, parameters))
 
-    manifest = deliver(work_frame(spark, orders, f"{_SLICE_COLUMNS}, {ORDER_COLUMNS}"), run_time, before_file)
-    if refusals:
-        refused = local_frame(spark, refusals, f"{_SLICE_COLUMNS}, stem string, status string, error string")
-        manifest = manifest.unionByName(refused, allowMissingColumns=True)
+    orders, refusals = attempt_each(spark, runs, stage)
+    manifest = deliver(work_frame(spark, orders, f"{SLICE_COLUMNS}, {ORDER_COLUMNS}"), run_time, before_file)
+    manifest = with_refusals(manifest, refusals)
     return require_success(manifest) if strict else manifest
 
 
-def _stage_or_refuse(run: SliceRun, claims: Counter, parameters: Mapping[str, Any] | None) -> list[Fields]:
-    """The orders for a slice, once it is staged, or else its status and error."""
-    names = dict(feed_name=run.feed.name, slice_id=run.part.slice_id, stem=run.part.stem)
-    try:
-        for place in run.claimed_places():
-            if claims[place] > 1:
-                raise SpecError(f"another feed also writes {place}")
-        layout = run.stage(run.feed.feed_location, parameters)
-        return [names | order for order in run.orders(run.feed.feed_location, layout)]
-    except tuple(_STATUS_OF_ERROR) as error:
-        status = next(status for kind, status in _STATUS_OF_ERROR.items() if isinstance(error, kind))
-        summary = " ".join(str(error).strip().split("\n")[:2])
-        _log.warning("Slice %s of feed %s is not delivered: %s", run.part.stem, run.feed.name, summary)
-        return [dict(names, status=status, error=summary)]
+def attempt_each(
+    spark: SparkSession, runs: Iterable[SliceRun], work: Callable[[SliceRun], list[Fields]]
+) -> tuple[list[Fields], list[Fields]]:
+    """Do ``work`` for all slices side by side. Returns its rows, and the status and error of each that failed."""
+
+    def attempt(run: SliceRun) -> list[Fields]:
+        names = dict(feed_name=run.feed.name, slice_id=run.part.slice_id, stem=run.part.stem)
+        try:
+            return [names | row for row in work(run)]
+        except tuple(_STATUS_OF_ERROR) as error:
+            status = next(status for kind, status in _STATUS_OF_ERROR.items() if isinstance(error, kind))
+            summary = " ".join(str(error).strip().split("\n")[:2])
+            _log.warning("Slice %s of feed %s is not delivered: %s", run.part.stem, run.feed.name, summary)
+            return [dict(names, status=status, error=summary)]
+
+    rows = list(chain.from_iterable(concurrently(spark, (partial(attempt, run) for run in runs))))
+    return [row for row in rows if "error" not in row], [row for row in rows if "error" in row]
+
+
+def with_refusals(manifest: DataFrame, refusals: list[Fields]) -> DataFrame:
+    """The manifest, with a row more for each slice that ``attempt_each`` failed for."""
+    refused = local_frame(manifest.sparkSession, refusals, f"{SLICE_COLUMNS}, stem string, status string, error string")
+    return manifest.unionByName(refused, allowMissingColumns=True)

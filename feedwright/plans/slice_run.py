@@ -25,8 +25,9 @@ from feedwright.sources.catalog import run_query, scan_table, table_columns
 class SliceRun:
     """Stages a slice and orders its bundle. ``target`` is where the bundle is sealed: its destination or a work folder.
 
-    A feed with ``volume_bytes`` gets a bundle for each stretch of staged parts of about that size. Volumes take no
-    shuffle and are sealed side by side, so they are how a table too large for one task's pass is delivered.
+    A feed with ``volume_bytes`` is staged in parts of at most half that much text, and gets a bundle for each stretch
+    of parts whose data file keeps the bound. Volumes take no shuffle and are sealed side by side, so they are how a
+    table too large for one task's pass is delivered.
     """
 
     spark: SparkSession
@@ -57,15 +58,17 @@ class SliceRun:
         check_columns(rows.schema, feed.text_dialect)
         described = table_columns(self.spark, feed.feed_table_db, feed.table_name) if feed.ddl_from == "table" else None
         if self._needs_staging(qualify(self.spark, target)):
-            stage_rows(rows, self.staged, feed.text_dialect, feed.order_by)
+            part_bytes = feed.volume_bytes and max(feed.volume_bytes // 2, 1)
+            stage_rows(rows, self.staged, feed.text_dialect, feed.order_by, part_bytes)
             storage.with_retries(lambda: storage.write(self._staged_note, []))
         return layout_fields(rows.schema, feed.text_dialect, described)
 
     def orders(self, target: str, layout: Fields) -> list[dict[str, Any]]:
-        order = dict(layout, stem=self.part.stem, target=qualify(self.spark, target), allow_empty=self.feed.allow_empty)
+        when_empty = dict(allow_empty=self.feed.allow_empty, fail_on_empty=self.feed.fail_on_empty)
+        order = dict(layout, stem=self.part.stem, target=qualify(self.spark, target), **when_empty)
         if self.feed.volume_bytes is None:
             return [order | {"staged": self.staged}]
-        volumes = self._volumes()
+        volumes = self._volumes(layout["header"])
         return [
             order | {"stem": bundle.volume_stem(self.part.stem, number, len(volumes)), "parts": parts}
             for number, parts in enumerate(volumes, 1)
@@ -91,11 +94,13 @@ class SliceRun:
             raise BundleError(f"volumes of {self.part.stem} are delivered but their parts are gone; start a new run")
         return True
 
-    def _volumes(self) -> list[list[str]]:
+    def _volumes(self, header: str) -> list[list[str]]:
+        """The parts of each volume. Beside them, a data file holds the header and an index."""
+        room = self.feed.volume_bytes - sum(map(len, members.deflate([f"{header}\n".encode()])))
         volumes, size = [[]], 0
         for part in staged_parts(self.staged):
             if part.size > members.EMPTY_MEMBER_BYTES:
-                if volumes[-1] and size + part.size > self.feed.volume_bytes:
+                if volumes[-1] and size + part.size + members.index_bytes(len(volumes[-1]) + 1) > room:
                     volumes.append([])
                     size = 0
                 volumes[-1].append(part.location)

@@ -20,7 +20,12 @@ UNFILLED_PLACEHOLDER, BAD_DELIMITER, BAD_NAME = "unfilled_placeholder", "bad_del
 
 REQUIRED_SETTINGS = ("tmp_location", "feed_location", "feed_table_db", "table_name", "delimiter")
 TEMPLATED_SETTINGS = ("tmp_location", "feed_location", "feed_table_db", "table_name")
-_CHOICES = {"dialect": ("standard", "legacy"), "ddl_from": ("result", "table"), "allow_empty": (False, True)}
+_CHOICES = {
+    "dialect": ("standard", "legacy"),
+    "ddl_from": ("result", "table"),
+    "allow_empty": (False, True),
+    "fail_on_empty": (False, True),
+}
 _OPTIONAL_SETTINGS = (*_CHOICES, "time_zone", "order_by", "volume_bytes")
 _PLACEHOLDER = re.compile(r"\{(\w+)\}")
 
@@ -52,6 +57,7 @@ class FeedSpec:
     time_zone: str = "UTC"
     ddl_from: str = "result"
     allow_empty: bool = False
+    fail_on_empty: bool = False
     order_by: tuple[str, ...] = ()
     volume_bytes: int | None = None
 

@@ -4,30 +4,42 @@
 ``publish`` delivers that bundle. The steps share nothing but stored files and the run time.
 """
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedwright import storage
-from feedwright.errors import BundleError
+from feedwright.errors import NoInputError
+from feedwright.formats import bundle
+from feedwright.formats.dialect import Dialect
 from feedwright.frames import Fields, work_frame
-from feedwright.operators.delivery import ORDER_COLUMNS, deliver, require_success
-from feedwright.operators.publishing import publish_folder
+from feedwright.operators.delivery import EMPTY, INCOMPLETE, ORDER_COLUMNS, deliver, in_target, require_success
+from feedwright.operators.publishing import copy_bundles
+from feedwright.operators.staging import measure_staged
+from feedwright.plans.export import SLICE_COLUMNS, attempt_each, with_refusals
 from feedwright.plans.slice_run import SliceRun
 from feedwright.plans.spec import FeedSpec
-from feedwright.session import concurrently, qualify
+from feedwright.session import qualify
+
+STAGED = "staged"
 
 
 @dataclass(frozen=True)
 class SliceWork:
-    """A slice with its own folder in the work folder."""
+    """What the steps leave for each other in a slice's own folder under ``work_folder``."""
 
     run: SliceRun
-    folder: str
+    work_folder: str
+
+    @property
+    def folder(self) -> str:
+        self.run.feed.require_usable(self.run.part)
+        return storage.join(self.work_folder, self.run.feed.name, self.run.part.slice_id, self.run.part.stem)
 
     @property
     def header_file(self) -> str:
@@ -37,44 +49,78 @@ class SliceWork:
     def ddl_file(self) -> str:
         return storage.join(self.folder, f"ddl_{self.run.feed.name}.txt")
 
-    def extract(self, parameters: Mapping[str, Any] | None) -> None:
+    @property
+    def packing_list(self) -> str:
+        """The name and row count of each bundle that this run packaged. An empty slice has an empty list."""
+        return storage.join(self.folder, f"packaged_{bundle.run_stamp(self.run.run_time)}.json")
+
+    def extract(self, parameters: Mapping[str, Any] | None) -> list[Fields]:
         layout = self.run.stage(self.folder, parameters)
         storage.write_text(self.header_file, layout["header"] + "\n")
         storage.write_text(self.ddl_file, layout["ddl"])
+        return [{"staged": self.run.staged}]
 
     def orders(self) -> list[Fields]:
-        if not (self.run.is_staged() and storage.is_file(self.ddl_file)):
-            raise BundleError(f"{self.run.part.stem} has not been extracted in this run")
+        if not (storage.is_file(self.ddl_file) and self.run.is_staged()):
+            raise NoInputError(f"it has not been extracted in this run to {self.run.staged} and {self.folder}")
         dialect = self.run.feed.text_dialect
         header, ddl = storage.read_text(self.header_file).removesuffix("\n"), storage.read_text(self.ddl_file)
         layout = dict(header=header, ddl=ddl, delimiter=dialect.delimiter, legacy=dialect.legacy)
-        return self.run.orders(self.folder, layout)
+        return self.run.orders(self.folder, layout | {"packing_list": self.packing_list})
+
+    def packaged(self) -> list[Fields]:
+        if not storage.is_file(self.packing_list):
+            raise NoInputError(f"it has not been packaged in this run in {self.folder}")
+        entries = json.loads(storage.read_text(self.packing_list))
+        target = qualify(self.run.spark, self.run.feed.feed_location)
+        bundles = [dict(entry, work_folder=self.folder, target=target) for entry in entries]
+        return bundles or [dict(status=EMPTY, error="it has no records" if self.run.feed.fail_on_empty else None)]
 
 
 class ExportSteps:
-    """The three steps for a whole feed or for one of its slice ids. An unknown id is an error."""
+    """The three steps for a whole feed or for one of its slice ids. An unknown id is an error.
+
+    Each step returns a manifest with the ``status`` and ``row_count`` of what it passed on. A slice that goes wrong
+    stops no other, and DeliveryError is raised once the rest are through. A slice for which the step before left
+    nothing has gone wrong, with the status ``no_input``.
+    """
 
     def __init__(
         self, spark: SparkSession, feed: FeedSpec, work_folder: str, run_time: datetime, slice_id: str | None = None
     ):
         self._spark, self._feed, self._run_time = spark, feed, run_time
-        self.slices: list[SliceWork] = []
-        for part in feed.slices(slice_id):
-            feed.require_usable(part)
-            folder = storage.join(qualify(spark, work_folder), feed.name, part.slice_id, part.stem)
-            self.slices.append(SliceWork(SliceRun(spark, feed, part, run_time), folder))
+        self._runs = [SliceRun(spark, feed, part, run_time) for part in feed.slices(slice_id)]
+        self._work_folder = qualify(spark, work_folder)
+        self.slices = list(map(self._work, self._runs))
+
+    def extract(self, parameters: Mapping[str, Any] | None = None) -> DataFrame:
+        """Stage each slice, replacing earlier output, and write its header file and DDL file.
 
-    def extract(self, parameters: Mapping[str, Any] | None = None) -> None:
-        """Stage each slice, replacing earlier output, and write its header file and DDL file."""
-        concurrently(self._spark, (partial(work.extract, parameters) for work in self.slices))
+        The staged records are counted only if the manifest is read.
+        """
+        staged, refusals = attempt_each(self._spark, self._runs, lambda run: self._work(run).extract(parameters))
+        folders = work_frame(self._spark, staged, "stem string, staged string")
+        counts = measure_staged(folders, Dialect(legacy=self._feed.dialect == "legacy")).select("stem", "row_count")
+        return require_success(with_refusals(counts.withColumn("status", F.lit(STAGED)), refusals))
 
     def package(self) -> DataFrame:
-        """Seal the staged slices into bundles in the work folder, and return their manifest."""
-        orders = [order for work in self.slices for order in work.orders()]
-        return require_success(deliver(work_frame(self._spark, orders, ORDER_COLUMNS), self._run_time))
+        """Seal the staged slices into bundles in the work folder, and list them there for the next step."""
+        orders, refusals = attempt_each(self._spark, self._runs, lambda run: self._work(run).orders())
+        columns = f"{SLICE_COLUMNS}, packing_list string, {ORDER_COLUMNS}"
+        manifest = deliver(work_frame(self._spark, orders, columns), self._run_time)
+        entries = F.to_json(F.collect_list(F.when(in_target(), F.struct("stem", "base", "row_count"))))
+        for location, text, error_count in manifest.groupBy("packing_list").agg(entries, F.count("error")).collect():
+            if not error_count:
+                storage.write_text(location, text)
+        return require_success(with_refusals(manifest.drop("packing_list"), refusals))
 
     def publish(self) -> DataFrame:
-        """Deliver the sealed bundles. The work folder is the caller's, and is left as it is."""
-        target = self._feed.feed_location
-        copying = (partial(publish_folder, self._spark, work.folder, target, self._run_time) for work in self.slices)
-        return reduce(DataFrame.union, concurrently(self._spark, copying))
+        """Deliver the bundles that were packaged. The work folder is the caller's, and is left as it is."""
+        bundles, refusals = attempt_each(self._spark, self._runs, lambda run: self._work(run).packaged())
+        columns = f"{SLICE_COLUMNS}, stem string, base string, row_count bigint, work_folder string, target string"
+        copied = copy_bundles(work_frame(self._spark, bundles, columns))
+        error = F.when(F.col("status") == INCOMPLETE, "a file of it has left the work folder").otherwise(F.col("error"))
+        return require_success(with_refusals(copied.withColumn("error", error), refusals))
+
+    def _work(self, run: SliceRun) -> SliceWork:
+        return SliceWork(run, self._work_folder)

@@ -15,7 +15,7 @@ from feedwright.sources.gzipped import measure_files
 
 def headers_in_use(files: DataFrame, dialect: Dialect = MIXED) -> DataFrame:
     """Per stem and distinct ``header`` of its readable data files: its columns, its files and the runs they span."""
-    headers = measure_files(data_files(files), dialect.legacy).where(F.col("plain_bytes") > 0)
+    headers = measure_files(data_files(files)).where(F.col("plain_bytes") > 0)
     counted = headers.groupBy("stem", F.col("first_line").alias("header")).agg(
         F.count("*").alias("file_count"), F.min("run_rk").alias("first_run_rk"), F.max("run_rk").alias("last_run_rk")
     )
@@ -24,7 +24,7 @@ def headers_in_use(files: DataFrame, dialect: Dialect = MIXED) -> DataFrame:
 
 def check_ddl(files: DataFrame, dialect: Dialect = MIXED) -> DataFrame:
     """Compare the names in each DDL file with its data file's header: ``same``, ``reordered`` or ``different``."""
-    names = bundle_facts(files, dialect).where(F.col("ddl").isNotNull() & (F.col("plain_bytes") > 0)).select(
+    names = bundle_facts(files).where(F.col("ddl").isNotNull() & (F.col("plain_bytes") > 0)).select(
         "base",
         F.split("first_line", literal_pattern(dialect.delimiter)).alias("header"),
         _names(F.array_remove(_column_lines(F.col("ddl")), ""), dialect).alias("ddl"),

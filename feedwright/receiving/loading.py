@@ -2,28 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedwright import storage
-from feedwright.errors import BundleError
 from feedwright.formats.dialect import MIXED, Dialect
 from feedwright.frames import as_schema
 from feedwright.functions.columns import named
-from feedwright.functions.names import bundle_members, run_day_of
 from feedwright.operators.batch_table import BatchTable, UpsertTable
-from feedwright.receiving.records import parse_by_header
-from feedwright.receiving.verification import bundle_facts, data_files, refusal
-from feedwright.sources.gzipped import text_blocks
+from feedwright.receiving.intake import is_verdict, take_in
+from feedwright.session import qualify, scratch_tables
+
+_ROWS, _REJECTED, _BUNDLES = "rows", "rejected_records", "bundles"
 
 
 class BundleLoader:
     """Appends the records of sound bundles to a table, each bundle once, and quarantines whatever is not sound.
 
-    A load first commits its verdicts on the bundles, and then their rows and rejected records under the same batch
-    number. If it stops in between, the next load finishes that batch before it looks at anything new.
+    Rows, rejected records and the verdicts on bundles are sections of one table. A load is a single write to it, so it
+    takes effect whole or not at all, and parses each record once.
     """
 
     def __init__(
@@ -36,69 +34,68 @@ class BundleLoader:
         dialect: Dialect = MIXED,
     ):
         self._schema, self._key, self._dialect = schema, key, dialect
-        self._verdicts = BatchTable(spark, storage.join(folder, "bundles"), "base string, reason string")
-        row_columns = f"stem string, run_rk string, {schema.toDDL()}"
-        self._rows = BatchTable(spark, storage.join(folder, "rows"), row_columns, partition_by)
-        rejected_columns = "stem string, run_rk string, record_no bigint, record string, reason string"
-        self._rejected = BatchTable(spark, storage.join(folder, "rejected_records"), rejected_columns)
+        finding = "struct<base string, record_no bigint, record string, reason string>"
+        columns = f"section string, stem string, run_rk string, {schema.toDDL()}, finding {finding}"
+        self._table = BatchTable(spark, folder, columns, ["section", *partition_by])
 
     def load(self, files: DataFrame) -> None:
         """Load the bundles that are not loaded yet. Refused ones are tried again, as their files may have come."""
-        if self._rows.last_batch_no() < self._verdicts.last_batch_no():
-            missing = self._last_accepted().join(data_files(files), "base", "anti").first()
-            if missing:
-                raise BundleError(f"an interrupted load needs the files of {missing.base} again")
-            self._write_records(files)
-        known = self._verdicts.read()
-        fresh = bundle_members(files).join(_accepted(known), "base", "anti").select(*files.columns)
-        self._verdicts.append(_verdicts(fresh, self._dialect).join(known, ["base", "reason"], "anti"))
-        self._write_records(files)
+        found = take_in(files, self._schema, self._key, self._dialect, known=self._accepted())
+        is_row = ~is_verdict() & F.col("reason").isNull()
+        self._table.append(
+            found.select(
+                F.when(is_row, _ROWS).when(is_verdict(), _BUNDLES).otherwise(_REJECTED).alias("section"),
+                "stem",
+                "run_rk",
+                *(F.when(is_row, F.col("values")[name]).alias(name) for name in self._schema.names),
+                F.when(~is_row, F.struct("base", "record_no", "record", "reason")).alias("finding"),
+            )
+        )
 
     def rows(self) -> DataFrame:
-        return self._rows.read()
+        return self._section(_ROWS).drop("section", "finding")
 
     def rejected_records(self) -> DataFrame:
-        return self._rejected.read()
+        return self._section(_REJECTED).select("stem", "run_rk", "finding.*").drop("base")
 
     def refused_bundles(self) -> DataFrame:
         """``base`` and each ``reason`` given so far, for the bundles that no load has accepted."""
-        verdicts = self._verdicts.read()
-        return verdicts.join(_accepted(verdicts), "base", "anti")
-
-    def _last_accepted(self) -> DataFrame:
-        return _accepted(self._verdicts.read([self._verdicts.last_batch_no()]))
-
-    def _write_records(self, files: DataFrame) -> None:
-        batch_no = self._verdicts.last_batch_no()
-        # Runs of one day carry the same business day, so gathering them gives few, large files in each partition.
-        blocks = _blocks(files, self._last_accepted(), run_day_of(F.col("run_rk")), self._dialect)
-        rejected = F.col("reason").isNotNull()
-        parsed = parse_by_header(blocks, self._schema, self._key, self._dialect)
-        records = parsed.withColumn("record", F.when(rejected, F.col("record"))).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self._rejected.append(records.where(rejected), batch_no)
-            self._rows.append(records.where(~rejected).select("stem", "run_rk", "values.*"), batch_no)
-        finally:
-            records.unpersist()
+        return self._verdicts().distinct().join(self._accepted(), "base", "anti")
+
+    def _accepted(self) -> DataFrame:
+        return self._verdicts().where(F.col("reason").isNull()).select("base")
+
+    def _verdicts(self) -> DataFrame:
+        return self._section(_BUNDLES).select("finding.base", "finding.reason")
+
+    def _section(self, name: str) -> DataFrame:
+        return self._table.read().where(F.col("section") == name)
 
 
 class LatestState:
     """Per stem and key, the values of the latest run that held it, with the first and last such run.
 
     The winner follows from the run stamp and the place in the file alone, so late and repeated bundles do no harm.
+    A merge costs what is new: it skips the bundles merged before, and only now and then rewrites the table.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: str, dialect: Dialect = MIXED):
-        self._schema, self._key, self._dialect = schema, key, dialect
+        self._schema, self._key, self._dialect, folder = schema, key, dialect, qualify(spark, folder)
         stored = as_schema(f"stem string, {schema.toDDL()}, first_run_rk string, last_run_rk string, record_no bigint")
-        self._table = UpsertTable(BatchTable(spark, folder, stored), self._latest, max_batches=1)
+        self._table = UpsertTable(BatchTable(spark, storage.join(folder, "state"), stored), self._latest)
+        self._merged = BatchTable(spark, storage.join(folder, "merged_bundles"), "base string")
 
     def merge(self, files: DataFrame) -> None:
-        """Update and insert from the good records of the sound bundles. The old table stands until all is written."""
-        blocks = _blocks(files, _accepted(_verdicts(files, self._dialect)), F.col("stem"), self._dialect)
-        records = parse_by_header(blocks, self._schema, self._key, self._dialect).where(F.col("reason").isNull())
-        runs = (F.col("run_rk").alias(name) for name in ("first_run_rk", "last_run_rk"))
-        self._table.upsert(records.select("stem", "values.*", *runs, "record_no"))
+        """Update and insert from the good records of the sound bundles. The old table stands until all is written.
+
+        Bundles are noted as merged last. After a stop before that they are merged again, which changes nothing.
+        """
+        found = take_in(files, self._schema, self._key, self._dialect, known=self._merged.read())
+        with scratch_tables(files.sparkSession) as keep:
+            sound = keep(found.drop("record")).where(F.col("reason").isNull())
+            runs = (F.col("run_rk").alias(name) for name in ("first_run_rk", "last_run_rk"))
+            self._table.upsert(sound.where(~is_verdict()).select("stem", "values.*", *runs, "record_no"))
+            self._merged.append(sound.where(is_verdict()).hint("rebalance"))
 
     def read(self) -> DataFrame:
         return self._table.read().drop("record_no")
@@ -111,17 +108,3 @@ class LatestState:
         )
         flat = grouped.select("*", "winner.*")
         return flat.select("stem", *map(named, self._schema.names), "first_run_rk", "last_run_rk", "record_no")
-
-
-def _verdicts(files: DataFrame, dialect: Dialect) -> DataFrame:
-    return bundle_facts(files, dialect).select("base", refusal(dialect).alias("reason"))
-
-
-def _accepted(verdicts: DataFrame) -> DataFrame:
-    return verdicts.where(F.col("reason").isNull()).select("base")
-
-
-def _blocks(files: DataFrame, bases: DataFrame, together: Column, dialect: Dialect) -> DataFrame:
-    """The text of the given bundles. Small files meet by ``together``; the blocks of a large one go separate ways."""
-    blocks = text_blocks(data_files(files).join(bases, "base", "semi").drop("base"), dialect.legacy)
-    return blocks.withColumn("together", together).hint("rebalance", "together", "block_no").drop("together")

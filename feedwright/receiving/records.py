@@ -5,16 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedwright.formats.dialect import Dialect
-from feedwright.functions.decoding import misfit, parse_value, split_fields, with_fields
+from feedwright.functions.decoding import fitting_value, misfit, parse_value, split_fields, with_fields
 from feedwright.operators.staged_text import TORN, WRONG_FIELD_COUNT
 from feedwright.sources.gzipped import block_records
 
 
-def parse_by_header(blocks: DataFrame, schema: StructType, key: str, dialect: Dialect) -> DataFrame:
+def parse_by_header(
+    blocks: DataFrame, schema: StructType, key: str, dialect: Dialect, lenient: bool = False
+) -> DataFrame:
     """One row per record after the header: the block's own columns, ``record_no``, ``record``, ``reason``, ``values``.
 
     ``values`` is a struct of the columns of ``schema``, null where the header lacks one. ``reason`` is null for a
     good record, or else torn, wrong_field_count, no_<key> or bad_<column>. Headers are looked up once per block.
+    Under ``lenient`` only the key must fit its type, and any other field that does not is null.
     """
     header = blocks.withColumn("names", split_fields(F.col("header").cast("string"), dialect))
     places = F.array(*((F.array_position("names", name) - 1).cast("int") for name in schema.names))
@@ -27,8 +30,9 @@ def parse_by_header(blocks: DataFrame, schema: StructType, key: str, dialect: Di
         F.when(F.col("torn"), TORN)
         .when(F.size("fields") != F.col("width"), WRONG_FIELD_COUNT)
         .when(F.coalesce(fields[key], F.lit("")) == "", f"no_{key}"),
-        *(misfit(fields[column.name], column, dialect) for column in schema),
+        *(misfit(fields[column.name], column, dialect) for column in schema if column.name == key or not lenient),
     )
-    values = (parse_value(fields[column.name], column.dataType, dialect).alias(column.name) for column in schema)
+    value_of = fitting_value if lenient else parse_value
+    values = (value_of(fields[column.name], column.dataType, dialect).alias(column.name) for column in schema)
     parsed = records.withColumns({"reason": reason, "values": F.struct(*values)})
     return parsed.drop("width", "places", "torn", "fields")

@@ -18,7 +18,7 @@ def compare_redeliveries(files: DataFrame, dialect: Dialect = MIXED) -> DataFram
     have several runs, checksums show which of those differ, and only these are compared record by record.
     """
     data = data_files(files).drop("base").withColumn("day", run_day_of(F.col("run_rk")))
-    pairs = checkpoint(_pairs(data, dialect))
+    pairs = checkpoint(_pairs(data))
     differences = _differences(data.drop("day"), pairs.where(~F.col("same_bytes")), dialect)
     compared = pairs.join(differences, ["stem", "run_rk"], "left").fillna(0)
     verdict = (
@@ -30,9 +30,9 @@ def compare_redeliveries(files: DataFrame, dialect: Dialect = MIXED) -> DataFram
     return compared.select("stem", "run_rk", "previous_run_rk", "added_count", "removed_count", verdict)
 
 
-def _pairs(data: DataFrame, dialect: Dialect) -> DataFrame:
+def _pairs(data: DataFrame) -> DataFrame:
     busy_days = data.groupBy("stem", "day").count().where(F.col("count") > 1)
-    measured = measure_files(data.join(busy_days, ["stem", "day"], "semi"), dialect.legacy)
+    measured = measure_files(data.join(busy_days, ["stem", "day"], "semi"))
     # Stamps are by the minute, so a window over one stem and day is small.
     same_day = Window.partitionBy("stem", "day").orderBy("run_rk")
     fingerprint = F.struct("checksum", "plain_bytes")

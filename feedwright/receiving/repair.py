@@ -9,7 +9,7 @@ from feedwright import storage
 from feedwright.errors import BundleError
 from feedwright.formats import bundle, members
 from feedwright.formats.dialect import Dialect
-from feedwright.formats.text import Tally, record_blocks
+from feedwright.formats.text import Tally
 from feedwright.frames import Fields, deal_out, expand_rows
 from feedwright.operators.sealing import write_bundle
 from feedwright.receiving.verification import bundle_facts, data_files, refusal
@@ -25,7 +25,7 @@ def reissue_legacy_bundles(files: DataFrame, target: str, delimiter: str = "|")
     ``replaced_count`` and the measures of the new data file.
     """
     dialect, target = Dialect(delimiter, legacy=True), qualify(files.sparkSession, target)
-    affected = bundle_facts(files, dialect).where(refusal(dialect).isNull() & (F.col("nul_quote_count") > 0)).select(
+    affected = bundle_facts(files).where(refusal(dialect).isNull() & (F.col("nul_quote_count") > 0)).select(
         "base",
         F.col("nul_quote_count").alias("replaced_count"),
         F.col("control").cast("binary"),
@@ -69,5 +69,10 @@ class _Reissue:
         return [self._old["ddl"]] if kind == bundle.DDL else []
 
     def _repaired_text(self) -> Iterator[bytes]:
-        blocks = record_blocks(members.inflate(file_chunks(self._old)), legacy=True)
-        return (text.replace(b'\x00"', b'""') for _, text in blocks)
+        """Each piece's last byte is held back, since it may be a NUL whose quote begins the next."""
+        last_byte = b""
+        for piece in members.inflate(file_chunks(self._old)):
+            repaired = (last_byte + piece).replace(b'\x00"', b'""')
+            yield repaired[:-1]
+            last_byte = repaired[-1:]
+        yield last_byte

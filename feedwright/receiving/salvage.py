@@ -4,20 +4,23 @@ The ``damage`` of a file is the first of these that applies:
 
 - ``not_gzipped``: the plain text was sent as it is.
 - ``cut_off``: the gzip data ends early. What unpacks before the cut is exact.
-- ``corrupt``: the gzip data is invalid or fails its CRC, so what unpacks may be wrong.
+- ``corrupt``: a gzip member is invalid or fails its CRC. The members before it are exact, but it may be wrong.
+- ``doubled``: its header comes again, because the file was written twice. Either write may be unfinished.
 - ``shortened``: it has another checksum and fewer lines than its control file says.
 - ``altered``: it has another checksum.
-- ``doubled``: its header comes again, because the file was written twice.
 
-The ``evidence`` for a record, from strong to weak:
+A record is recovered only on one of these kinds of ``evidence``, from strong to weak:
 
-- ``checksum``: the file's text has the checksum of its control file.
-- ``intact``: text is missing or repeated, but nothing suggests that the rest was changed.
+- ``checksum``: the file's text, or the one of its two writes that the record is in, has the control file's checksum.
+- ``intact``: text is missing or repeated, but nothing suggests that the record's own stretch was changed.
 - ``corroborated``: the file was changed somewhere, but a sound delivery of the stem has the same record.
-- ``uncontradicted``: the file was changed somewhere, and nothing known speaks for or against this record.
+
+Any other record of a changed file may be the very one that was changed. It is withheld as ``contradicted`` if something
+known speaks against it, and otherwise as ``unconfirmed``.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import or_
@@ -29,7 +32,7 @@ from pyspark.sql.types import StructType
 from feedwright.errors import BundleError
 from feedwright.formats import bundle, members
 from feedwright.formats.dialect import MIXED, Dialect
-from feedwright.formats.text import Tally, record_blocks
+from feedwright.formats.text import Counts, Tally
 from feedwright.frames import Fields, expand_rows
 from feedwright.functions.columns import matches
 from feedwright.operators.skew import splittable
@@ -42,11 +45,12 @@ from feedwright.sources.gzipped import BLOCK_COLUMNS, cut_blocks
 
 NOT_GZIPPED, CUT_OFF, CORRUPT = "not_gzipped", "cut_off", "corrupt"
 SHORTENED, ALTERED, DOUBLED = "shortened", "altered", "doubled"
-CHECKSUM, INTACT, CORROBORATED, UNCONTRADICTED = "checksum", "intact", "corroborated", "uncontradicted"
-SECOND_COPY, CONTRADICTED = "second_copy", "contradicted"
+CHECKSUM, INTACT, CORROBORATED = "checksum", "intact", "corroborated"
+SECOND_COPY, CONTRADICTED, UNCONFIRMED = "second_copy", "contradicted", "unconfirmed"
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _FILE = ["stem", "run_rk"]
+_COPY_BLOCK_COLUMNS = f"copy_no int, is_surplus boolean, {BLOCK_COLUMNS}"
 
 
 @dataclass(frozen=True)
@@ -66,15 +70,16 @@ def salvage(files: DataFrame, expected: Expectations, dialect: Dialect = MIXED)
     """Split the records of the damaged data files into recovered and withheld ones.
 
     Both have ``stem``, ``run_rk``, ``record_no`` and ``damage``. The recovered go on with ``evidence`` and the typed
-    columns, the withheld with the ``record`` and the ``reason``. Sound files are left to the ordinary load.
+    columns, the withheld with the ``record``, its ``values`` and the ``reason``. Sound files are left to the ordinary
+    load.
     """
 
-    def unpack(file: Fields) -> Iterator[Fields]:
-        return cut_blocks(_Remains(file), dialect.legacy)
-
     def records_of(chosen: DataFrame) -> DataFrame:
-        blocks = expand_rows(data_files(files).drop("base").join(chosen, _FILE), unpack, BLOCK_COLUMNS, BYTE_SOURCES)
-        return parse_by_header(blocks.hint("rebalance", *_FILE, "block_no"), expected.schema, expected.key, dialect)
+        unpack, spent = partial(_blocks, legacy=dialect.legacy), [*BYTE_SOURCES, "restart", "sound_copy"]
+        blocks = expand_rows(data_files(files).drop("base").join(chosen, _FILE), unpack, _COPY_BLOCK_COLUMNS, spent)
+        records = parse_by_header(blocks.hint("rebalance", *_FILE, "block_no"), expected.schema, expected.key, dialect)
+        before_damage = F.when(F.col("record_no") < F.col("exact_records"), INTACT)
+        return records.withColumn("evidence", F.coalesce("evidence", before_damage)).drop("exact_records")
 
     diagnoses = checkpoint(diagnose(files, dialect))
     records = checkpoint(_mark_second_copies(records_of(diagnoses.where(F.col("damage").isNotNull()))))
@@ -84,74 +89,117 @@ def salvage(files: DataFrame, expected: Expectations, dialect: Dialect = MIXED)
 
     place = (*_FILE, "record_no", "damage")
     recovered = weighed.where(F.col("reason").isNull()).select(*place, "evidence", "values.*")
-    return recovered, weighed.where(F.col("reason").isNotNull()).select(*place, "record", "reason")
+    return recovered, weighed.where(F.col("reason").isNotNull()).select(*place, "record", "values", "reason")
 
 
 def diagnose(files: DataFrame, dialect: Dialect = MIXED) -> DataFrame:
     """Per data file: its ``damage`` if any, and the ``evidence`` for all its records, null if they are in doubt.
 
-    ``copy_length`` is the number of records before the header comes again, null if it does not.
+    In a corrupt file, the first ``exact_records`` are beyond doubt. In one that was written twice, ``restart`` is the
+    offset of the second header in the text, and ``sound_copy`` the number of a write that has the control checksum.
     """
     claims = control_records(files, dialect).where(matches(F.col("checksum"), bundle.CONTROL_FIELDS["checksum"]))
-    added = "fault string, found string, line_count bigint, copy_length bigint"
+    added = "fault string, found string, line_count bigint, exact_records bigint, restart bigint, copies array<string>"
     examined = expand_rows(data_files(files), partial(_examine, legacy=dialect.legacy), added, BYTE_SOURCES).join(
         claims.select("base", "data_total_records", "checksum"), "base", "left"
     )
 
-    differs, repeated = F.col("found") != F.col("checksum"), F.col("copy_length").isNotNull()
-    surplus_lines = F.zeroifnull(F.col("line_count") - F.col("data_total_records"))
-    explained = (surplus_lines < 0) | (repeated & (surplus_lines > 0))
-    damage = F.coalesce(
-        "fault",
-        F.when(differs & (surplus_lines < 0), SHORTENED).when(differs & ~explained, ALTERED).when(repeated, DOUBLED),
-    )
+    differs, repeated = F.col("found") != F.col("checksum"), F.col("restart").isNotNull()
+    is_short = F.col("line_count") < F.col("data_total_records")
+    sound_copy = F.nullifzero(F.array_position("copies", F.col("checksum"))) - 1
+    damage = F.coalesce("fault", F.when(repeated, DOUBLED).when(differs & is_short, SHORTENED).when(differs, ALTERED))
     evidence = (
-        F.when(~differs, CHECKSUM)
-        .when(F.col("fault") == CUT_OFF, INTACT)
-        .when((F.col("fault") == CORRUPT) | (differs & ~explained), None)
-        .otherwise(INTACT)
+        F.when(~differs | sound_copy.isNotNull(), CHECKSUM)
+        .when(F.col("fault") == CORRUPT, None)
+        .when((F.col("fault") == CUT_OFF) | is_short | differs.isNull(), INTACT)
     )
-    return examined.select(*_FILE, "copy_length", damage.alias("damage"), evidence.alias("evidence"))
+    findings = {"sound_copy": sound_copy, "damage": damage, "evidence": evidence}
+    return examined.withColumns(findings).select(*_FILE, "exact_records", "restart", *findings)
 
 
 class _Remains:
-    """As much plain text as a data file still gives. After it has been read, ``fault`` says what was wrong."""
+    """As much plain text as a data file still gives.
+
+    After it has been read, ``fault`` says what was wrong, and ``checked_bytes`` how much of it has passed gzip's CRC.
+    """
 
     def __init__(self, file: Fields):
         self._file = file
         self.fault: str | None = None
+        self.checked_bytes = 0
 
     def __iter__(self) -> Iterator[bytes]:
         if not _GZIP_MAGIC.startswith(next(file_chunks(self._file), b"")[:2]):
             self.fault = NOT_GZIPPED
             yield from file_chunks(self._file)
             return
+        inflater = members.Inflater()
         try:
-            yield from members.inflate(file_chunks(self._file))
-        except members.CutOffError:
-            self.fault = CUT_OFF
-        except BundleError:
-            self.fault = CORRUPT
+            for chunk in file_chunks(self._file):
+                yield from inflater.feed(chunk)
+            inflater.finish()
+        except BundleError as error:
+            self.fault = CUT_OFF if isinstance(error, members.CutOffError) else CORRUPT
+        self.checked_bytes = inflater.checked_bytes
 
 
 def _examine(file: Fields, legacy: bool) -> Iterator[Fields]:
-    remains, tally, copy_length = _Remains(file), Tally(legacy), None
-    for records_before, block in record_blocks(map(tally.add, remains), legacy):
-        line_starts = (b"\n" if records_before else b" ") + block
-        repeat = line_starts.find(b"\n" + tally.first_line + b"\n")
-        if copy_length is None and repeat >= 0:
-            copy_length = records_before + Tally.of([block[:repeat]], legacy).record_count or None
-    yield dict(fault=remains.fault, found=tally.checksum, line_count=tally.line_count, copy_length=copy_length)
+    remains, tally = _Remains(file), Tally()
+    restart = _second_header(remains, tally)
+    found = dict(fault=remains.fault, found=tally.checksum, line_count=tally.line_count, restart=restart)
+    if restart:
+        found["copies"] = [Tally.of(copy).checksum for copy in _copies(file, restart)]
+    elif remains.fault == CORRUPT:
+        found["exact_records"] = Counts.of(_stretch(file, 0, remains.checked_bytes), legacy).record_count
+    yield found
+
+
+def _second_header(text: Iterable[bytes], tally: Tally) -> int | None:
+    """Tally all the text, and find where its first line comes again, even in the middle of an unfinished line."""
+    restart, window = None, b""
+    for piece in map(tally.add, text):
+        if restart is None and tally.line_count and tally.first_line:
+            window = window[-len(tally.first_line):] + piece
+            offset = tally.plain_bytes - len(window)
+            place = window.find(tally.first_line + b"\n", int(offset == 0))
+            restart = offset + place if place >= 0 else None
+    return restart
+
+
+def _copies(file: Fields, restart: int | None) -> list[Iterator[bytes]]:
+    return [_stretch(file, 0, restart), _stretch(file, restart)] if restart else [_stretch(file, 0)]
+
+
+def _stretch(file: Fields, start: int, end: float = math.inf) -> Iterator[bytes]:
+    offset = 0
+    for piece in _Remains(file):
+        if offset >= end:
+            return
+        yield piece[max(start - offset, 0):min(end - offset, len(piece))]
+        offset += len(piece)
+
+
+def _blocks(file: Fields, legacy: bool) -> Iterator[Fields]:
+    """Each write is cut into records by itself, so that a quote left open by the first does not garble the second."""
+    first_record_no, copies = 0, _copies(file, file["restart"])
+    for copy_no, text in enumerate(copies):
+        marks = dict(copy_no=copy_no, is_surplus=file["sound_copy"] not in (None, copy_no)) if file["restart"] else {}
+        yield from (block | marks for block in cut_blocks(text, legacy, first_record_no))
+        if copy_no + 1 < len(copies):
+            counts = Counts.of(_stretch(file, 0, file["restart"]), legacy)
+            first_record_no = counts.record_count + (not counts.at_record_end)
 
 
 def _mark_second_copies(records: DataFrame) -> DataFrame:
-    """Keep each record only in the earliest copy that has it most often, so that the sender's own repeats stay."""
-    numbered = records.withColumn("copy_no", F.expr("record_no DIV copy_length"))
-    counts = numbered.where(F.col("copy_length").isNotNull()).groupBy(*_FILE, "record", "copy_no").count()
+    """Keep each record only in the earliest copy that has it most often, so that the sender's own repeats stay.
+
+    Where one copy has the control checksum, the other counts for nothing.
+    """
+    counts = records.where(~F.col("is_surplus")).groupBy(*_FILE, "record", "copy_no").count()
     best = counts.groupBy(*_FILE, "record").agg(F.min_by("copy_no", F.struct(-F.col("count"), "copy_no")).alias("best"))
-    reason = F.coalesce("reason", F.when(F.col("copy_no") != F.col("best"), SECOND_COPY))
-    marked = numbered.join(splittable(best), [*_FILE, "record"], "left").withColumn("reason", reason)
-    return marked.drop("copy_length", "copy_no", "best")
+    reason = F.coalesce("reason", F.when(F.col("is_surplus") | (F.col("copy_no") != F.col("best")), SECOND_COPY))
+    marked = records.join(splittable(best), [*_FILE, "record"], "left").withColumn("reason", reason)
+    return marked.drop("is_surplus", "copy_no", "best")
 
 
 def _cross_check(records: DataFrame, witnesses: DataFrame, expected: Expectations) -> DataFrame:
@@ -170,7 +218,7 @@ def _cross_check(records: DataFrame, witnesses: DataFrame, expected: Expectation
         commonest = (F.mode(values[name], deterministic=True).alias(name) for name in expected.per_file)
         usual = doubted.groupBy(*_FILE).agg(F.struct(*commonest).alias("usual"))
         weighed = weighed.join(splittable(usual), _FILE, "left")
-        conflicts += [values[name] != F.col("usual")[name] for name in expected.per_file]
+        conflicts += [~values[name].eqNullSafe(F.col("usual")[name]) for name in expected.per_file]
     if expected.per_key:
         agreed = (_sole_value(F.col("lasting")[name]).alias(name) for name in expected.per_key)
         settled = seen.groupBy("stem", "key").agg(F.struct(*agreed).alias("settled"))
@@ -178,8 +226,8 @@ def _cross_check(records: DataFrame, witnesses: DataFrame, expected: Expectation
         conflicts += [values[name] != F.col("settled")[name] for name in expected.per_key]
 
     verdicts = {
-        "reason": F.when(reduce(or_, conflicts), CONTRADICTED),
-        "evidence": F.when(F.col("is_seen"), CORROBORATED).otherwise(UNCONTRADICTED),
+        "reason": F.when(reduce(or_, conflicts), CONTRADICTED).when(F.col("is_seen").isNull(), UNCONFIRMED),
+        "evidence": F.when(F.col("is_seen"), CORROBORATED),
     }
     return records.where(~in_doubt).union(weighed.withColumns(verdicts).select(*records.columns))
 

@@ -25,7 +25,7 @@ def data_files(files: DataFrame) -> DataFrame:
     return bundle_members(files).where(F.col("kind") == bundle.DATA).select(*BUNDLE_KEYS, *byte_sources(files))
 
 
-def file_facts(files: DataFrame, dialect: Dialect = MIXED) -> DataFrame:
+def file_facts(files: DataFrame) -> DataFrame:
     """Per file of a bundle, the ``text`` of a control or DDL file or the measures of a data file. Takes streams too."""
     is_data = F.col("kind") == bundle.DATA
     split = bundle_members(files).select(
@@ -35,12 +35,12 @@ def file_facts(files: DataFrame, dialect: Dialect = MIXED) -> DataFrame:
         F.when(F.col("kind").isin(bundle.CONTROL, bundle.DDL), F.col("content")).alias("text"),
         *(F.when(is_data, F.col(name)).alias(name) for name in byte_sources(files)),
     )
-    return measure_files(split, dialect.legacy).withColumn("text", F.col("text").cast("string"))
+    return measure_files(split).withColumn("text", F.col("text").cast("string"))
 
 
-def bundle_facts(files: DataFrame, dialect: Dialect = MIXED) -> DataFrame:
+def bundle_facts(files: DataFrame) -> DataFrame:
     """Per bundle: its ``file_count``, ``control`` and ``ddl`` texts, and the measures of its data file."""
-    return file_facts(files, dialect).groupBy(*BUNDLE_KEYS).agg(
+    return file_facts(files).groupBy(*BUNDLE_KEYS).agg(
         F.count("*").alias("file_count"),
         of_kind(bundle.CONTROL, "text").alias("control"),
         of_kind(bundle.DDL, "text").alias("ddl"),
@@ -85,7 +85,7 @@ def verify_bundles(files: DataFrame, dialect: Dialect = MIXED) -> DataFrame:
         .when(checksum != F.col("checksum"), CHECKSUM_MISMATCH)
         .otherwise(OK)
     )
-    return bundle_facts(files, dialect).select(
+    return bundle_facts(files).select(
         "base",
         status.alias("status"),
         F.col("line_count").alias("actual_records"),

@@ -2,8 +2,9 @@
 
 import os
 import tempfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import lru_cache
 from typing import TypeVar
 
@@ -93,6 +94,13 @@ def saved(frame: DataFrame, location: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that saves a step on the way to a result as a table. The tables last for one ``with`` block."""
+    with scratch_folder(spark, "steps") as folder:
+        yield lambda frame: saved(frame, storage.unused_location(folder, "table"))
+
+
 @lru_cache(maxsize=1)
 def _default_file_system(spark: SparkSession) -> str:
     return spark.sql("SET fs.defaultFS").first().value

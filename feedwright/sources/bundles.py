@@ -75,7 +75,7 @@ class StoredBundle:
     def header(self) -> str:
         """The data file's first record; only the beginning of the file is read."""
         blocks = record_blocks(members.inflate(storage.read_chunks(self.path(bundle.DATA))), legacy=False)
-        header = next((first_record(block, legacy=False) for _, block in blocks), None)
+        header = next((first_record(block.text, legacy=False) for block in blocks), None)
         if header is None:
             raise BundleError(f"the data file of {self.base} has no header")
         return header.decode()

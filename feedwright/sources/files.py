@@ -6,7 +6,7 @@ so they serve an archive table as well as a folder whose files are too large for
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright import storage
@@ -65,6 +65,11 @@ def byte_sources(files: DataFrame) -> list[str]:
     return [name for name in BYTE_SOURCES if name in files.columns]
 
 
+def stored_size(files: DataFrame) -> Column:
+    """The size of each row's file, whichever way the row gives its bytes."""
+    return F.col("size_bytes") if "size_bytes" in files.columns else F.octet_length("content").cast("bigint")
+
+
 def file_chunks(file: Fields) -> Iterator[bytes]:
     """Inside a task, the stored bytes of a row's file, or those from its ``start`` to its ``end``."""
     content = file.get("content")

@@ -10,34 +10,31 @@ from feedwright import storage
 from feedwright.errors import BundleError
 from feedwright.formats import members
 from feedwright.formats.dialect import STANDARD, Dialect
-from feedwright.formats.text import Tally, first_record, record_blocks
+from feedwright.formats.text import Counts, Tally, first_record, record_blocks
 from feedwright.frames import Fields, as_schema, expand_rows
 from feedwright.functions.decoding import explode_records, require_value, with_fields
 from feedwright.sources.files import BYTE_SOURCES, file_chunks
 
 SPAN_COLUMNS = "start bigint, end bigint, first_record_no bigint"
-BLOCK_COLUMNS = "block_no int, first_record_no bigint, header binary, text binary"
-MEASURE_COLUMNS = (
-    "plain_bytes bigint, line_count bigint, record_count bigint, nul_quote_count bigint, checksum string,"
-    " first_line string"
-)
+BLOCK_COLUMNS = "block_no int, first_record_no bigint, header binary, text binary, is_whole boolean"
+MEASURE_COLUMNS = "plain_bytes bigint, line_count bigint, nul_quote_count bigint, checksum string, first_line string"
+COUNT_COLUMNS = "plain_bytes bigint, line_count bigint, record_count bigint, opens_quote boolean, ends_line boolean"
 
 
-def measure_files(files: DataFrame, legacy: bool = False) -> DataFrame:
+def measure_files(files: DataFrame) -> DataFrame:
     """Replace each row's bytes by the measures of their plain form; all null unless they are complete, valid gzip."""
 
     def measure(file: Fields) -> list[Fields]:
         if file.get("content") is None and file.get("path") is None:
             return [{}]
         try:
-            tally = Tally.of_gzip(file_chunks(file), legacy)
+            tally = Tally.of_gzip(file_chunks(file))
         except BundleError:
             return [{}]
         return [
             dict(
                 plain_bytes=tally.plain_bytes,
                 line_count=tally.line_count,
-                record_count=tally.record_count,
                 nul_quote_count=tally.nul_quote_count,
                 checksum=tally.checksum,
                 first_line=tally.first_line.decode(errors="replace"),
@@ -47,6 +44,11 @@ def measure_files(files: DataFrame, legacy: bool = False) -> DataFrame:
     return expand_rows(files, measure, MEASURE_COLUMNS, dropped=BYTE_SOURCES)
 
 
+def count_file(file: Fields, legacy: bool) -> Counts:
+    """Inside a task, the lines and records of a row's gzipped file."""
+    return Counts.of(members.inflate(file_chunks(file)), legacy)
+
+
 def file_spans(file: Fields) -> list[Fields]:
     """The byte ranges of the file at ``path`` that can be unpacked independently, as far as its index tells."""
     size = storage.size_of(file["path"])
@@ -61,10 +63,11 @@ def file_spans(file: Fields) -> list[Fields]:
 def cut_blocks(plain: Iterable[bytes], legacy: bool, first_record_no: int = 0) -> Iterator[Fields]:
     """Inside a task, rows of BLOCK_COLUMNS for a stream of plain text; ``header`` is the stream's first record."""
     header = None
-    for block_no, (records_before, text) in enumerate(record_blocks(plain, legacy)):
+    for block_no, (records_before, text, is_whole) in enumerate(record_blocks(plain, legacy)):
         if block_no == 0:
             header = first_record(text, legacy)
-        yield dict(block_no=block_no, first_record_no=first_record_no + records_before, header=header, text=text)
+        first = first_record_no + records_before
+        yield dict(block_no=block_no, first_record_no=first, header=header, text=text, is_whole=is_whole)
 
 
 def text_blocks(files: DataFrame, legacy: bool = False) -> DataFrame:
@@ -79,8 +82,9 @@ def text_blocks(files: DataFrame, legacy: bool = False) -> DataFrame:
 def block_records(blocks: DataFrame, legacy: bool = False) -> DataFrame:
     """One row per record of each block: ``record_no`` in its file from 0, ``record`` and ``torn``."""
     texts = blocks.drop("block_no", "header").withColumn("text", F.col("text").cast("string"))
-    numbered = explode_records(texts, legacy).withColumn("record_no", F.col("first_record_no") + F.col("place"))
-    return numbered.drop("first_record_no", "place")
+    records = explode_records(texts, legacy, is_whole=F.col("is_whole"))
+    numbered = records.withColumn("record_no", F.col("first_record_no") + F.col("place"))
+    return numbered.drop("first_record_no", "place", "is_whole")
 
 
 def block_rows(

@@ -2,8 +2,11 @@
 
 import os
 import re
+from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from feedwright import storage
 from feedwright.session import qualify
@@ -21,6 +24,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: str | Non
     return reader.parquet(table_location(data_dir, name))
 
 
+def stored_schema(spark: SparkSession, data_dir: str, name: str, partition_by: Sequence[str] = ()) -> StructType:
+    """The columns in the table's files. Partition columns that only name its folders follow as text."""
+    schema = spark.read.parquet(table_location(data_dir, name), recursiveFileLookup=True).schema
+    in_folder_names = [StructField(column, StringType()) for column in partition_by if column not in schema.names]
+    return StructType(schema.fields + in_folder_names)
+
+
+def partition_folders(folder: str, column: str) -> dict[str, str]:
+    """The folder of each value, in a folder that Spark has written partitioned by ``column``."""
+    entries = (entry for entry in storage.list_folder(folder) if entry.name.startswith(f"{column}="))
+    return {unquote(entry.name.partition("=")[2]): entry.location for entry in entries}
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, columns: str, batch_bytes: int = STREAM_BATCH_BYTES
 ) -> DataFrame:

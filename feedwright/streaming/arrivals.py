@@ -21,7 +21,7 @@ class BundleArrivals(Restartable):
 
     def __init__(self, files: DataFrame, folder: str, dialect: Dialect = MIXED):
         super().__init__(files, folder)
-        facts = file_facts(files, dialect).withColumns(
+        facts = file_facts(files).withColumns(
             {"batch_ts": F.current_timestamp(), "claim": claimed_checksum(F.col("text"), dialect)}
         )
         is_kind = {kind: F.col("kind") == kind for kind in bundle.KINDS}

@@ -2,11 +2,14 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedwright import storage
+from feedwright.errors import DeliveryError
+from feedwright.formats import bundle
 from feedwright.frames import run_for_effect
 from feedwright.operators.batch_table import BatchTable
 from feedwright.session import qualify
@@ -19,6 +22,7 @@ class Restartable(ABC):
         self._spark = stream.sparkSession
         folder = qualify(self._spark, folder)
         self._checkpoint, self._output = storage.join(folder, "checkpoint"), storage.join(folder, "output")
+        self._runs = storage.join(folder, "runs")
 
     @abstractmethod
     def _writer(self) -> DataStreamWriter:
@@ -32,6 +36,19 @@ class Restartable(ABC):
         """Process the input that has arrived so far, and stop."""
         self._writer().trigger(availableNow=True).start(checkpointLocation=self._checkpoint).awaitTermination()
 
+    def claim_run(self, run_time: datetime) -> None:
+        """Tie ``run_time`` to the batches processed so far, before their result is delivered under it.
+
+        A marked bundle is never rewritten, so a run can be repeated only while the stream has not moved on.
+        """
+        commits = (entry.name for entry in storage.list_folder(storage.join(self._checkpoint, "commits")))
+        last_batch = str(max(map(int, filter(str.isdigit, commits)), default=-1))
+        note = storage.join(self._runs, bundle.run_stamp(run_time))
+        if not storage.is_file(note):
+            storage.write_text(note, last_batch, drafts=self._runs)
+        elif storage.read_text(note) != last_batch:
+            raise DeliveryError(f"rows have come since run {bundle.run_stamp(run_time)}; give them a new run time")
+
     @staticmethod
     def _store_updates(
         aggregates: DataFrame, table: BatchTable, store: Callable[[DataFrame, int], None]

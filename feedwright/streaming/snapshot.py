@@ -1,12 +1,14 @@
 """The latest report of each key, kept current while reports stream in."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedwright.operators.batch_table import BatchTable, UpsertTable
+from feedwright.plans.bulk import deliver_rows
 from feedwright.streaming.running import Restartable
 
 
@@ -30,6 +32,11 @@ class LatestSnapshot(Restartable):
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def deliver(self, stem: str, target: str, run_time: datetime) -> DataFrame:
+        """Deliver the table as it stands as one bundle, and return the manifest."""
+        self.claim_run(run_time)
+        return deliver_rows(self.read(), stem, target, run_time)
+
     def _winners(self, reports: DataFrame) -> DataFrame:
         grouped = reports.groupBy(self._key).agg(
             F.max(F.struct(*self._ranked)).alias("winner"), F.sum("report_count").alias("report_count")

@@ -32,6 +32,7 @@ class StreamedSlices(Restartable):
 
     def deliver(self, target: str, run_time: datetime) -> DataFrame:
         """Seal what is staged into the very bundles that an ordered batch run would deliver; return the manifest."""
+        self.claim_run(run_time)
         layout = self._slices.records
         staged = self._spark.read.schema(layout.schema).parquet(self._output).select(*layout.columns)
         return deliver_slices(Slices(sort_evenly(staged), self._slices.schema, self._slices.dialect), target, run_time)

@@ -52,7 +52,7 @@ POSITIONS_DDL = b"exposure_id|bigint\namount|decimal(18,2)\nnote|string\nday_rk|
 def write(folder: Path, empty: bool = False) -> str:
     """Write all tables to a folder; with ``empty``, only their columns."""
     builders = (exposures, obligors, collateral, fx_rates, feed_specs, feed_slices, slice_rules, staged_files)
-    for build in (*builders, bundle_files, documents, pages):
+    for build in (*builders, bundle_files, restored_files, documents, labels, pages):
         table = build(random.Random(build.__name__))
         pq.write_table(table.slice(0, 0) if empty else table, folder / f"{build.__name__}.parquet")
     return str(folder)
@@ -263,11 +263,20 @@ def bundle_files(_: random.Random) -> pa.Table:
     return pa.Table.from_pylist(rows)
 
 
+def restored_files(chance: random.Random) -> pa.Table:
+    return bundle_files(chance)
+
+
 def documents(chance: random.Random) -> pa.Table:
     table = _drawn(chance, 40, **{name: (TEXTS, pa.string()) for name in ("text", "lang", "source")})
     return table.add_column(0, "doc_id", [chance.sample(range(200), 40)]).append_column("n_chars", [[5] * 40])
 
 
+def labels(chance: random.Random) -> pa.Table:
+    table = _drawn(chance, 100, **{name: ([0, 1, None], pa.int32()) for name in ("quality", "toxic")})
+    return table.add_column(0, "doc_id", [chance.sample(range(200), 100)])
+
+
 def pages(chance: random.Random) -> pa.Table:
     table = _drawn(chance, 10, url=(TEXTS, pa.string()), html=(TEXTS, pa.string()))
     return table.add_column(0, "page_id", [chance.sample(range(200), 10)])

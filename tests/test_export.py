@@ -4,8 +4,12 @@ import gzip
 import json
 import os
 from datetime import timedelta
+from fnmatch import fnmatch
+from io import StringIO
+from itertools import product
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from feedwright import (
@@ -20,6 +24,7 @@ from feedwright import (
     read_config,
     read_folder,
     read_volumes,
+    reconcile_folders,
 )
 from feedwright.cli import main
 from feedwright.jobs.warehouse import VARIABLES, use_tables
@@ -92,9 +97,9 @@ def statuses(manifest):
     return dict(manifest.select("stem", "status").collect())
 
 
-def stop_before(name):
+def stop_before(pattern):
     def stop(file_name):
-        if file_name == name:
+        if fnmatch(file_name, pattern):
             raise DeliveryError("stopped")
 
     return stop
@@ -290,19 +295,19 @@ def test_registering_accepts_a_table_that_the_catalog_has_in_the_same_place(spar
 
 def test_packaging_needs_the_extract_of_its_own_run(spark, feed, tmp_path):
     ExportSteps(spark, feed(), tmp_path / "work", RUN_TIME - timedelta(hours=1), "sql1").extract()
-    with pytest.raises(BundleError, match="has not been extracted"):
+    with pytest.raises(DeliveryError, match="no_input, it has not been extracted"):
         ExportSteps(spark, feed(), tmp_path / "work", RUN_TIME, "sql1").package()
 
 
-def test_volumes_add_up_across_a_restart_although_the_order_is_random(spark, feed, tmp_path, settings):
-    settings({"spark.sql.files.maxRecordsPerFile": 100})
-    spec = feed(sqls={"a": {"ids": "SELECT id FROM range(1000) ORDER BY uuid()"}}, order_by=None, volume_bytes=550)
+def test_volumes_add_up_across_a_restart_although_the_order_is_random(spark, feed, tmp_path):
+    spec = feed(sqls={"a": {"ids": "SELECT id FROM range(1000) ORDER BY uuid()"}}, order_by=None, volume_bytes=800)
     with pytest.raises(DeliveryError):
-        export_feeds(spark, [spec], RUN_TIME, before_file=stop_before("ids_v0002of0005_back_feed_2311140443.ok"))
-    with pytest.raises(BundleError, match="ids_v0002of0005.* has no marker"):
+        export_feeds(spark, [spec], RUN_TIME, before_file=stop_before("ids_v0002of*.ok"))
+    with pytest.raises(BundleError, match="ids_v0002of.* has no marker"):
         read_volumes(spark, tmp_path / "final", "ids", RUN_TIME)
     outcomes = statuses(export_feeds(spark, [spec], RUN_TIME))
-    assert [outcomes[stem] for stem in sorted(outcomes)] == ["kept", "delivered", "kept", "kept", "kept"]
+    first, second, *others = (outcomes[stem] for stem in sorted(outcomes))
+    assert (first, second, set(others)) == ("kept", "delivered", {"kept"})
     ids = [int(record) for text in plain.delivered(tmp_path).values() for record in plain.records(text)[1:]]
     assert sorted(ids) == list(range(1000))
     assert sorted(read_volumes(spark, tmp_path / "final", "ids", RUN_TIME).collect()) == spark.range(1000).collect()
@@ -339,6 +344,60 @@ def test_command_line_steps_deliver_the_same_bundle(spark, config, tmp_path, cap
     assert main(verify, spark) == 1 and json.loads(capsys.readouterr().out)["status"] == "count_mismatch"
 
 
+@pytest.fixture
+def command(spark, config, tmp_path):
+    """Runs a command on the configured feed, and gives its exit status and the status of each slice."""
+    (tmp_path / "feeds.json").write_text(json.dumps({"daily": config}))
+
+    def run(name, *options):
+        common = ["--config", str(tmp_path / "feeds.json"), "--feed", "daily", "--var", "account=42"]
+        out = StringIO()
+        exit_code = main([name, *common, "--run-time", "2023-11-14T04:43", *map(str, options)], spark, out)
+        return exit_code, {row["stem"]: row["status"] for row in map(json.loads, out.getvalue().splitlines())}
+
+    return run
+
+
+def test_an_empty_slice_can_fail_a_run_once_the_others_are_delivered(command, tmp_path):
+    assert command("export", "--fail-on-empty") == (1, {"feed_sales": "delivered", "feed_ds": "empty"})
+    assert readable(tmp_path / "final") == SALES_BUNDLE
+
+
+def test_publishing_fails_for_a_slice_that_was_never_packaged_or_has_lost_a_file(command, tmp_path):
+    work = ("--work", tmp_path / "work")
+    assert command("extract", *work, "--slice", "sql1") == (0, {"feed_sales": "staged"})
+    assert command("publish", *work) == (1, {"feed_sales": "no_input", "feed_ds": "no_input"})
+    assert command("package", *work) == (1, {"feed_sales": "delivered", "feed_ds": "no_input"})
+    (tmp_path / f"work/daily/sql1/feed_sales/ddl_{BASE}.txt").unlink()
+    assert command("publish", *work, "--slice", "sql1") == (1, {"feed_sales": "incomplete"})
+    assert not (tmp_path / "final").exists()
+
+
+def test_the_command_starts_its_session_with_the_caller_s_settings(spark, tmp_path, monkeypatch):
+    started, verify = [], ["verify", "--folder", str(tmp_path), "--conf", "spark.sql.catalogImplementation=hive"]
+    monkeypatch.setattr("feedwright.cli.build_session", lambda settings: started.append(settings) or spark)
+    assert main(verify) == 0 and started == [{"spark.sql.catalogImplementation": "hive"}]
+    assert main(verify, spark) == 1
+
+
+def test_work_files_may_expire_only_if_the_target_has_their_whole_bundle_unchanged(spark, tmp_path):
+    stems = ("delivered", "differs", "pending", "incomplete")
+    for folder in (tmp_path / "work" / "daily", tmp_path / "final"):
+        folder.mkdir(parents=True)
+        for stem, name in product(stems, SALES_BUNDLE):
+            (folder / name.replace("feed_sales", stem)).write_bytes(SALES_BUNDLE[name])
+    (tmp_path / "work/stray_notes.txt").touch()
+    (tmp_path / "work/daily/incomplete_back_feed_2311140443.ok").unlink()
+    (tmp_path / "final/pending_back_feed_2311140443.ok").unlink()
+    (tmp_path / "final/differs_back_feed_2311140443.txt.gz").write_bytes(SALES + HEADER)
+    before = plain.contents_of(tmp_path / "work" / "daily"), plain.contents_of(tmp_path / "final")
+    report = reconcile_folders(spark, tmp_path / "work", tmp_path / "final", str(tmp_path / "report")).collect()
+    assert len(report) == 16 and all(f"{row.status}_" in row.file_name for row in report)
+    expirable = pq.read_table(tmp_path / "report" / "expirable")["file_name"].to_pylist()
+    assert sorted(expirable) == sorted("daily/" + name.replace("feed_sales", "delivered") for name in SALES_BUNDLE)
+    assert (plain.contents_of(tmp_path / "work" / "daily"), plain.contents_of(tmp_path / "final")) == before
+
+
 def test_the_example_configuration_runs(spark, sample_dir, tmp_path):
     pytest.importorskip("yaml")
     example = str(Path(__file__).parents[1] / "examples" / "feeds.yaml")

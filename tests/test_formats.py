@@ -1,6 +1,8 @@
 import gzip
 from datetime import datetime
+from functools import reduce
 from itertools import pairwise
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given
@@ -9,7 +11,7 @@ from hypothesis import strategies as st
 from feedwright import BundleError
 from feedwright.formats import bundle, members
 from feedwright.formats.members import Mark
-from feedwright.formats.text import Tally, record_blocks
+from feedwright.formats.text import Counts, Tally, record_blocks
 from tests import plain
 
 feed_bytes = st.text('a"\n\0', max_size=60).map(str.encode)
@@ -20,23 +22,44 @@ def chunked(data, cuts):
     return [data[start:end] for start, end in pairwise([0, *sorted(cuts), None])]
 
 
+@given(feed_bytes, cut_points)
+def test_tally_does_not_depend_on_chunk_borders(text, cuts):
+    tally = Tally.of(chunked(text, cuts))
+    assert (tally.line_count, tally.plain_bytes, tally.checksum) == (text.count(b"\n"), len(text), plain.md5(text))
+    assert (tally.first_line, tally.nul_quote_count) == (text.split(b"\n")[0], text.count(b'\0"'))
+
+
 @given(feed_bytes, cut_points, st.booleans())
-def test_tally_does_not_depend_on_chunk_borders(text, cuts, legacy):
-    tally = Tally.of(chunked(text, cuts), legacy)
+def test_records_are_counted_across_chunk_borders(text, cuts, legacy):
+    counts = Counts.of(chunked(text, cuts), legacy)
     *records, rest = plain.split_unquoted((text.replace(b'\0"', b'""') if legacy else text).decode(), "\n")
-    assert (tally.record_count, tally.at_record_end) == (len(records), not rest)
-    assert (tally.line_count, tally.plain_bytes, tally.checksum) == (text.count(b"\n"), len(text), plain.md5(text))
-    assert (tally.first_line, tally.nul_quote_count) == (text.split(b"\n")[0], text.count(b'\0"') * legacy)
+    assert (counts.record_count, counts.at_record_end) == (len(records), not rest)
+    assert (counts.line_count, counts.plain_bytes) == (text.count(b"\n"), len(text))
+
+
+@given(feed_bytes, cut_points)
+def test_counts_of_stretches_add_up_wherever_they_are_cut(text, cuts):
+    assert reduce(Counts.followed_by, (Counts.of([stretch]) for stretch in chunked(text, cuts))) == Counts.of([text])
 
 
 @given(feed_bytes, cut_points)
 def test_blocks_hold_whole_records_and_lose_nothing(text, cuts):
     blocks, records = list(record_blocks(chunked(text, cuts), legacy=True)), []
-    for records_before, block in blocks:
-        assert records_before == len(records)
-        records += plain.records(block)
+    for block in blocks:
+        assert block.records_before == len(records)
+        records += plain.records(block.text)
     assert records == plain.records(text)
-    assert b"".join(block for _, block in blocks) == text
+    assert b"".join(block.text for block in blocks) == text
+
+
+@given(feed_bytes)
+def test_an_overlong_record_comes_in_fragments_and_the_others_keep_their_numbers(text):
+    with patch("feedwright.formats.text.LONGEST_RECORD_BYTES", 6):
+        blocks = list(record_blocks(chunked(text, range(2, 60, 2)), legacy=True))
+    assert b"".join(block.text for block in blocks) == text and all(len(block.text) <= 8 for block in blocks)
+    whole = {pair for before, own, is_whole in blocks if is_whole for pair in enumerate(plain.records(own), before)}
+    numbered = set(enumerate(plain.records(text)))
+    assert {pair for pair in numbered if len(pair[1]) <= 6} <= whole <= numbered
 
 
 @given(st.lists(feed_bytes, min_size=1, max_size=4), cut_points, st.integers(0, 30))

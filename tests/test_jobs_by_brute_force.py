@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from feedwright.jobs import audits, bulk_feeds, deliveries, exports, rendering, staging_area, steps, streams
+from feedwright.jobs import audits, bulk_feeds, commands, deliveries, exports, rendering, staging_area, steps, streams
 from feedwright.jobs.expected import expected_sql
 from tests import plain
 from tests.plain import assert_same, bag, md5, unpack
@@ -85,8 +85,7 @@ def test_whole_table(spark, data_dir, tmp_path, all_records):
     assert (tmp_path / "staging" / "exposures_20231114" / "_SUCCESS").exists()
 
 
-def test_table_by_size(spark, data_dir, tmp_path, all_records, settings):
-    settings({"spark.sql.files.maxRecordsPerFile": 300})
+def test_table_by_size(spark, data_dir, tmp_path, all_records):
     report = exports.export_table_by_size(spark, data_dir, str(tmp_path), volume_bytes=40_000).collect()
     texts, records = plain.delivered(tmp_path / "outbox"), []
     for row in report:
@@ -95,9 +94,26 @@ def test_table_by_size(spark, data_dir, tmp_path, all_records, settings):
         assert row[1:] == (len(own), text.count(b"\n"), len(text), md5(text))
         records += own
     assert len(report) > 1 and not texts
+    sizes = [path.stat().st_size for path in (tmp_path / "outbox").glob("*.gz")]
+    assert max(sizes) <= 40_000 and sum(sizes) > 20_000 * (len(sizes) - 1)
     assert_same(Counter(records), Counter(all_records))
 
 
+def test_ddl_files_describe_the_table_as_it_is_stored(spark, odd_dir, tmp_path):
+    rows = pq.read_table(f"{odd_dir}/exposures.parquet")
+    pq.write_table(rows.set_column(4, "amount", rows["amount"].cast("double")), tmp_path / "exposures.parquet")
+    assert ("table", 5, "amount", "double", "amount|double") in steps.write_ddl_files(spark, str(tmp_path)).collect()
+    (tmp_path / "exposures.parquet").write_text("not parquet")
+    with pytest.raises(Exception, match="not a Parquet file"):
+        steps.write_ddl_files(spark, str(tmp_path))
+
+
+def test_failed_steps_leave_nothing_in_the_target(spark, sample_dir, tmp_path):
+    commands.rehearse_step_failures(spark, sample_dir, str(tmp_path))
+    assert list(plain.delivered(tmp_path / "outbox")) == ["feed_intra_day_sales"]
+    assert len(list((tmp_path / "outbox").iterdir())) == 4
+
+
 def test_configured_feeds_report_each_kind_of_trouble(spark, odd_dir, tmp_path):
     report = exports.export_configured_feeds(spark, odd_dir, str(tmp_path)).collect()
     assert {(row.feed_name, row.slice_id, row.stem): row.status for row in report} == {
@@ -292,6 +308,25 @@ def test_latest_positions(spark, data_dir, tmp_path, bundles):
     assert_same(bag(deliveries.merge_latest_positions(spark, data_dir, str(tmp_path))), Counter(latest.values()))
 
 
+def test_position_history(spark, data_dir, tmp_path, bundles):
+    opened, expected = defaultdict(dict), Counter()
+    for base, text in sound(bundles).items():
+        (header, *others), stem, run_rk = list(map(plain.fields, plain.records(text))) or [[]], base[:-21], base[-10:]
+        amounts = {}
+        for row in (dict(zip(header, values)) for values in others if len(values) == len(header)):
+            key, amount = (re.fullmatch(SPELLINGS[name][0], row.get(name) or "") for name in ("exposure_id", "amount"))
+            if key:
+                amounts[int(key[0])] = amount and Decimal(amount[0])
+        for key, (since, amount) in list(opened[stem].items()):
+            if amounts.get(key, "gone") != amount:
+                expected[stem, key, since, run_rk, amount, "changed" if key in amounts else "closed"] += 1
+                del opened[stem][key]
+        opened[stem] = {key: (run_rk, amount) for key, amount in amounts.items()} | opened[stem]
+    for stem, own in opened.items():
+        expected.update((stem, key, since, None, amount, None) for key, (since, amount) in own.items())
+    assert_same(bag(deliveries.keep_position_history(spark, data_dir, str(tmp_path))), expected)
+
+
 def test_second_runs(spark, data_dir, bundles):
     usable = sorted((base, unpack(files.get("data"))) for base, files in bundles.items() if unpack(files.get("data")))
     expected = Counter()

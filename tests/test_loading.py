@@ -1,13 +1,17 @@
 """The receiver's tables under repeated, late and interrupted loads."""
 
+import gzip
 from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from feedwright import BundleError, read_folder
+from feedwright import read_folder
+from feedwright.formats import members
 from feedwright.frames import as_schema
 from feedwright.operators.batch_table import BatchTable, UpsertTable
+from feedwright.receiving.history import as_of, write_history
 from feedwright.receiving.loading import BundleLoader, LatestState
 from tests import plain
 from tests.plain import bag, files_frame, make_bundle
@@ -42,23 +46,67 @@ def test_a_bundle_is_loaded_once_and_only_when_whole(spark, loader):
     }
 
 
-def test_an_interrupted_load_is_finished_by_the_next(spark, loader, tmp_path):
-    (tmp_path / "tables").mkdir()
-    obstacle = tmp_path / "tables" / "rows"
-    obstacle.write_text("a file where the table should be")
-    with pytest.raises(Exception, match="rows"):
-        loader.load(files_frame(spark, {EARLY: BUNDLES[EARLY]}))
-    obstacle.unlink()
-    with pytest.raises(BundleError, match=EARLY):
-        loader.load(files_frame(spark, {LATE: BUNDLES[LATE]}))
+def write_bundle_files(folder, base, files):
+    folder.mkdir(exist_ok=True)
+    for kind, content in files.items():
+        (folder / plain.FILE_NAMES[kind].format(base)).write_bytes(content)
+
+
+def with_unreadable_data(spark, folder, base):
+    """A folder of all the bundles in which opening one's data file fails the job."""
+    for own, files in BUNDLES.items():
+        write_bundle_files(folder, own, files)
+    return read_folder(spark, folder).withColumn("path", F.replace("path", F.lit(base), F.lit("gone")))
+
+
+def test_an_interrupted_load_leaves_nothing_and_the_next_does_it_all(spark, loader, tmp_path):
+    with pytest.raises(Exception, match="gone.txt.gz"):
+        loader.load(with_unreadable_data(spark, tmp_path / "inbox", LATE))
+    assert loader.rows().isEmpty()
     loader.load(files_frame(spark, BUNDLES))
     assert bag(loader.rows().drop("stem")) == ROWS and loader.rejected_records().count() == 4
 
 
-def test_a_large_file_in_a_folder_is_loaded_block_by_block(spark, loader, tmp_path):
+def test_a_second_merge_opens_no_bundle_that_was_merged_before(spark, tmp_path):
+    state = LatestState(spark, tmp_path / "tables", as_schema("id int, day string"), "id")
+    state.merge(files_frame(spark, {EARLY: BUNDLES[EARLY]}))
+    state.merge(with_unreadable_data(spark, tmp_path / "inbox", EARLY))
+    assert sorted(state.read().select("id", "day").collect()) == [(1, "wed"), (2, "mon")]
+    assert not list(tmp_path.rglob("*replace*"))
+
+
+def test_all_that_follows_a_stray_quote_is_quarantined_in_bounded_pieces(spark, loader, monkeypatch):
+    monkeypatch.setattr("feedwright.formats.text.LONGEST_RECORD_BYTES", members.PIECE_BYTES)
+    swallowed = b'"' + b"3|tue\n" * 900_000 + b'"\n'
+    loader.load(files_frame(spark, {EARLY: make_bundle(EARLY, b"id|day\n1|mon\n" + swallowed + b"2|mon\n")}))
+    assert sorted(loader.rows().select("id").collect()) == [(1,), (2,)]
+    pieces = loader.rejected_records().select("record_no", "reason", F.length("record").alias("size")).collect()
+    assert {piece[:2] for piece in pieces} == {(2, "torn")}
+    assert sum(piece.size for piece in pieces) == len(swallowed)
+    assert max(piece.size for piece in pieces) <= members.PIECE_BYTES
+
+
+def test_history_follows_changes_gaps_and_empty_snapshots(spark, tmp_path):
+    texts = [b"1|1.00\n2|2.00\n3|\n", b"1|9.00\n1|1.00\n2|2.50\n3|3.5\n", b"1|7.00\n", b"", b"1|1.00\nx|1.00\n"]
+    runs = [f"23091{day}0400" for day in range(5)]
+    bases = [f"a_back_feed_{run}" for run in runs]
+    bundles = {base: make_bundle(base, b"id|amount\n" + text) for base, text in zip(bases, texts)}
+    del bundles[bases[2]]["marker"]
+    history = write_history(files_frame(spark, bundles), as_schema("id int, amount decimal(9,2)"), "id", tmp_path)
+    assert set(history.collect()) == {
+        ("a", 1, runs[0], runs[3], 1, "closed"),
+        ("a", 1, runs[4], None, 1, None),
+        ("a", 2, runs[0], runs[1], 2, "changed"),
+        ("a", 2, runs[1], runs[3], 2.5, "closed"),
+        ("a", 3, runs[0], runs[3], None, "closed"),
+    }
+    assert dict(as_of(history, runs[2]).select("id", "amount").collect()) == {1: 1, 2: 2.5, 3: None}
+
+
+def test_a_large_file_in_a_folder_is_loaded_block_by_block(spark, loader, tmp_path, monkeypatch):
+    monkeypatch.setattr("feedwright.receiving.intake._HELD_BYTES", members.PIECE_BYTES)
     text = b"day|id|note\n" + b"".join(b'mon|%d|"a\n\0"b"\n' % number for number in range(200_000))
-    for kind, content in make_bundle(EARLY, text).items():
-        (tmp_path / plain.FILE_NAMES[kind].format(EARLY)).write_bytes(content)
+    write_bundle_files(tmp_path, EARLY, make_bundle(EARLY, text) | {"data": gzip.compress(text, compresslevel=0)})
     loader.load(read_folder(spark, tmp_path))
     assert sorted(loader.rows().toArrow()["id"].to_pylist()) == list(range(200_000))
 

@@ -1,13 +1,14 @@
 """Salvage against the truth: sound bundles are damaged in known ways. All damage is made up for the test."""
 
 import gzip
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from feedwright.frames import as_schema
-from feedwright.jobs.deliveries import salvage_damaged_files
+from feedwright.jobs.deliveries import salvage_damaged_files, salvage_restored_files
 from feedwright.receiving.salvage import Expectations, salvage
 from tests import plain
 from tests.plain import files_frame, make_bundle
@@ -15,6 +16,7 @@ from tests.plain import files_frame, make_bundle
 HEADER = b"id|owner|amount|day\n"
 TEXT = HEADER + b'1|"a\nb"|1.00|tue\n2|b|2.00|tue\n2|b|2.00|tue\n3|c|3.50|tue\n4|d|4.00|tue\n'
 DAY_BEFORE = TEXT.replace(b"tue", b"mon").replace(b"3.50", b"3.00")
+ROTTEN_END = gzip.compress(TEXT[-9:], 0).replace(b"4.00", b"5.00")
 EVERY = [1, 2, 2, 3, 4]
 
 # The data file that arrived, with the damage, the ids and the evidence that salvage should report.
@@ -24,11 +26,18 @@ CASES = {
     "no_trailer": (gzip.compress(TEXT)[:-8], "cut_off", EVERY, {"checksum"}),
     "cut": (gzip.compress(TEXT, compresslevel=0)[:-10], "cut_off", [1, 2, 2, 3], {"intact"}),
     "short": (gzip.compress(TEXT.replace(b"3|c|3.50|tue\n", b"")), "shortened", [1, 2, 2, 4], {"intact"}),
-    "twice": (gzip.compress(TEXT * 2), "doubled", EVERY, {"intact"}),
-    "one_and_a_half": (gzip.compress(TEXT + TEXT[:-30]), "doubled", EVERY, {"intact"}),
-    "other_day": (gzip.compress(TEXT[:-2] + b"d\n"), "altered", [1, 2, 2, 3], {"corroborated", "uncontradicted"}),
+    "twice": (gzip.compress(TEXT * 2), "doubled", EVERY, {"checksum"}),
+    "one_and_a_half": (gzip.compress(TEXT + TEXT[:-30]), "doubled", EVERY, {"checksum"}),
+    "restarted_in_quotes": (gzip.compress(HEADER + b'9|z|9.00|tue\n1|"a' + TEXT), "doubled", EVERY, {"checksum"}),
+    "two_beginnings": (gzip.compress(HEADER + TEXT[:-30]), "doubled", [1, 2], {"intact"}),
+    "other_day": (gzip.compress(TEXT[:-2] + b"d\n"), "altered", [1, 2, 2], {"corroborated"}),
     "other_owner": (gzip.compress(TEXT.replace(b"|c|", b"|x|")), "altered", [1, 2, 2, 4], {"corroborated"}),
+    "other_amount": (gzip.compress(TEXT.replace(b"2.00", b"9.00", 1)), "altered", [1, 2, 4], {"corroborated"}),
+    "other_new_amount": (gzip.compress(TEXT.replace(b"3.50", b"9.50")), "altered", [1, 2, 2, 4], {"corroborated"}),
+    "other_key": (gzip.compress(TEXT.replace(b"2|b", b"7|b", 1)), "altered", [1, 2, 4], {"corroborated"}),
     "bit_rot": (gzip.compress(TEXT, 0).replace(b"|c|", b"|x|"), "corrupt", [1, 2, 2, 4], {"corroborated"}),
+    "rot_in_last_member": (gzip.compress(TEXT[:-9]) + ROTTEN_END, "corrupt", [1, 2, 2, 3], {"intact"}),
+    "junk_at_end": (gzip.compress(TEXT) + b"junk", "corrupt", EVERY, {"checksum"}),
 }
 
 
@@ -44,7 +53,9 @@ def test_each_kind_of_damage(spark):
         own = [row for row in rows if row.stem == stem]
         assert ([row.id for row in own], {row.evidence for row in own}) == (ids, evidence), stem
         assert all(row.damage == damage for row in own), stem
-    assert {row.reason for row in withheld.collect()} == {"torn", "bad_id", "second_copy", "contradicted"}
+    reasons = {(row.stem, row.record): row.reason for row in withheld.collect()}
+    assert set(reasons.values()) == {"torn", "bad_id", "second_copy", "contradicted", "unconfirmed"}
+    assert reasons["other_new_amount", "3|c|9.50|tue"] == reasons["other_key", "7|b|2.00|tue"] == "unconfirmed"
 
 
 def test_accuracy_on_held_out_deliveries(spark, sample_dir, tmp_path):
@@ -54,24 +65,48 @@ def test_accuracy_on_held_out_deliveries(spark, sample_dir, tmp_path):
         lambda text: gzip.compress(text)[:-40],
         lambda text: gzip.compress(text + text),
         lambda text: gzip.compress(text.replace(b"|USD|", b"|USE|", 1)),
+        lambda text: gzip.compress(re.sub(rb"\.\d\d\b", rb"1\g<0>", text, count=1)),
+        lambda text: gzip.compress(re.sub(rb"\n\d", rb"\g<0>7", text, count=2)),
     ]
-    truth = Counter()
+    truth, unaltered = Counter(), set()
     for place, (base, own) in enumerate(sorted(bundles.items())[::4]):
         text = plain.unpack(own.get("data")) or b""
         header, *records = plain.records(text) or [""]
         if own.get("control", b"").endswith(plain.md5(text).encode()) and b"|USD|" in text and header not in records:
-            own["data"] = damages[place % 3](text)
+            own["data"] = damages[place % 5](text)
+            unaltered |= {base} if place % 5 < 2 else set()
             rows = (dict(zip(plain.fields(header), plain.fields(record))) for record in records)
             truth.update((base, row["exposure_id"], row["currency"], row["amount"]) for row in rows)
     arrived = pa.Table.from_pylist(plain.file_rows(bundles, files[0]["modified_ts"]))
     pq.write_table(arrived, tmp_path / "bundle_files.parquet")
 
-    found = Counter(
-        (f"{row.stem}_back_feed_{row.run_rk}", str(row.exposure_id), row.currency, row.amount)
-        for row in salvage_damaged_files(spark, str(tmp_path), str(tmp_path / "out"))
-        .selectExpr("stem", "run_rk", "exposure_id", "currency", "string(amount)")
-        .collect()
-    )
-    damaged = {base for base, *_ in truth}
+    def listed(rows):
+        names = "stem || '_back_feed_' || run_rk", "string(exposure_id)", "currency", "string(amount)"
+        return Counter(map(tuple, rows.selectExpr(*names).collect()))
+
+    found = listed(salvage_damaged_files(spark, str(tmp_path), str(tmp_path / "out")))
+    withheld = spark.read.parquet(str(tmp_path / "out" / "withheld")).where("reason = 'unconfirmed'")
+    set_apart = listed(withheld.select("stem", "run_rk", "values.*"))
+    damaged, provable = {base for base, *_ in truth}, Counter(row for row in truth.elements() if row[0] in unaltered)
     assert len(damaged) > 10 and not [row for row in found - truth if row[0] in damaged]
-    assert (found & truth).total() > 0.95 * truth.total()
+    assert (found & provable).total() > 0.95 * provable.total()
+    assert (found + set_apart & truth).total() > 0.95 * truth.total()
+
+
+def test_records_recovered_from_a_poor_backup_stand_in_their_files(spark, sample_dir, tmp_path):
+    files = pq.read_table(f"{sample_dir}/restored_files.parquet").to_pylist()
+    bundles = plain.bundles_among({file["file_name"]: file["content"] for file in files})
+    recovered, found = salvage_restored_files(spark, sample_dir, str(tmp_path)), defaultdict(Counter)
+    for row in recovered.selectExpr("stem", "run_rk", "evidence", "string(exposure_id)", "string(amount)").collect():
+        found[f"{row.stem}_back_feed_{row.run_rk}"][row.exposure_id, row.amount] += 1
+    compared = 0
+    for base, own in bundles.items():
+        text = plain.unpack(own.get("data")) or own.get("data", b"")
+        restart = text.find(text.partition(b"\n")[0] + b"\n", 1)
+        writes = [text[:restart], text[restart:]] if restart > 0 else [own.get("data", b"")]
+        for write in [write for write in writes if own.get("control", b"").endswith(plain.md5(write).encode())][:1]:
+            header, *records = map(plain.fields, plain.records(write))
+            rows = [dict(zip(header, record)) for record in records if len(record) == len(header)]
+            assert found[base] == Counter((row["exposure_id"], row.get("amount")) for row in rows), base
+            compared += 1
+    assert compared > 1 and len(found) > compared

@@ -1,11 +1,13 @@
 """Streams that get their input in waves, and lose the commit of a batch, end where a single run ends."""
 
 import random
+from datetime import timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from feedwright import DeliveryError
 from feedwright.jobs import streams, warehouse
 from feedwright.jobs.expected import expected_sql
 from feedwright.sources.tables import stream_table
@@ -33,10 +35,23 @@ def waves(odd_dir, name, tmp_path):
 @pytest.mark.parametrize("job", [streams.stream_hourly_totals, streams.stream_latest_reports])
 def test_tables_are_current_after_each_wave(spark, odd_dir, tmp_path, job):
     (tmp_path / "so_far").mkdir()
-    for so_far in waves(odd_dir, "exposures", tmp_path):
+    for hours, so_far in enumerate(waves(odd_dir, "exposures", tmp_path)):
         pq.write_table(so_far, tmp_path / "so_far" / "exposures.parquet")
         expected = plain.query(tmp_path / "so_far", expected_sql(job))
-        assert_same(bag(job(spark, str(tmp_path), str(tmp_path / "out"))), bag(expected))
+        stamp = {"run_time": RUN_TIME + timedelta(hours=hours)} if job is streams.stream_latest_reports else {}
+        assert_same(bag(job(spark, str(tmp_path), str(tmp_path / "out"), **stamp)), bag(expected))
+        if stamp:
+            assert len(plain.records(plain.delivered(tmp_path)["feed_latest_reports"])) == 1 + expected.num_rows
+
+
+@pytest.mark.parametrize("job", [streams.stream_intraday_feed, streams.stream_latest_reports])
+def test_a_run_can_be_repeated_but_new_rows_are_refused_under_its_run_time(spark, odd_dir, tmp_path, job):
+    arrivals, folders = waves(odd_dir, "exposures", tmp_path), (str(tmp_path), str(tmp_path / "out"))
+    next(arrivals)
+    assert bag(job(spark, *folders)) == bag(job(spark, *folders))
+    next(arrivals)
+    with pytest.raises(DeliveryError, match="new run time"):
+        job(spark, *folders)
 
 
 def test_slices_staged_in_waves_give_the_bundles_of_a_batch_run(spark, odd_dir, tmp_path):
