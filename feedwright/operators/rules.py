@@ -6,26 +6,31 @@ A null in a rule means no condition; a null in a row fails any condition on it.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.operators.skew import BROADCAST_ROWS
+from feedwright.operators.skew import BROADCAST_ROWS, broadcast_if_small
 from feedwright.operators.slicing import STEM
+from feedwright.session import checkpoint
 
 _ANY_UNIT = "*"
 
 
-def assign_by_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Put each row into the slice of every rule it matches, in one scan that skips the days no rule asks for."""
+def assign_by_rules(rows: DataFrame, rules: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Give each row that matches any rule the list of their stems. Days that no rule asks for are not read.
+
+    Rules meet the distinct pairs of day and unit, so a row costs one lookup however many rules there are.
+    """
 
     def bound(aggregate: Column, name: str) -> Column:
         return F.when(F.count(name) == F.count("*"), aggregate)
 
-    rule_count, first_day, last_day = rules.agg(
-        F.count("*"), bound(F.min("first_day_rk"), "first_day_rk"), bound(F.max("last_day_rk"), "last_day_rk")
-    ).first()
+    bounds = bound(F.min("first_day_rk"), "first_day_rk"), bound(F.max("last_day_rk"), "last_day_rk")
+    first_day, last_day = rules.agg(*bounds).first()
     if first_day is not None:
         rows = rows.where(F.col("day_rk") >= first_day)
     if last_day is not None:
         rows = rows.where(F.col("day_rk") <= last_day)
-    return _match(rows, F.broadcast(rules) if rule_count <= BROADCAST_ROWS else rules, "inner")
+    pair, matched = F.struct("day_rk", "dep"), _match(rows.select("day_rk", "dep").distinct(), rules, "inner")
+    stems = checkpoint(matched.groupBy(pair.alias("_pair")).agg(F.sort_array(F.collect_list(STEM)).alias(STEM)))
+    return rows.withColumn("_pair", pair).join(broadcast_if_small(stems, broadcast_rows), "_pair").drop("_pair")
 
 
 def coverage(rows: DataFrame, rules: DataFrame) -> DataFrame:

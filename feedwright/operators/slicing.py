@@ -7,7 +7,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from feedwright.formats.dialect import STANDARD, Dialect
 from feedwright.functions.columns import named
@@ -39,10 +39,17 @@ def fan_out(rows: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
 
 
 def render(assigned: DataFrame, dialect: Dialect, keys: Sequence[str] = ()) -> Slices:
-    """Assigned rows, batch or streaming, as ``stem``, the sort ``keys`` as ``key_0``, ``key_1``, ... and ``record``."""
+    """Assigned rows, batch or streaming, as ``stem``, the sort ``keys`` as ``key_0``, ``key_1``, ... and ``record``.
+
+    A row that is assigned a list of stems is encoded once, and its record is then repeated for each.
+    """
     schema = StructType([field for field in assigned.schema if field.name != STEM])
     kept = [named(name).alias(f"key_{place}") for place, name in enumerate(keys)]
-    records = assigned.select(F.col(STEM).alias("stem"), *kept, encode_record(schema, dialect).alias("record"))
+    record = encode_record(schema, dialect)
+    if isinstance(assigned.schema[STEM].dataType, ArrayType):
+        copies = F.inline(F.arrays_zip(STEM, F.array_repeat(record, F.size(STEM)))).alias("_own_stem", "_record")
+        assigned, record = assigned.select("*", copies).withColumn(STEM, F.col("_own_stem")), F.col("_record")
+    records = assigned.select(F.col(STEM).alias("stem"), *kept, record.alias("record"))
     if dialect.legacy and len(schema) == 1:
         records = records.where(F.col("record").isNotNull())
     return Slices(records, schema, dialect)

@@ -11,6 +11,7 @@ from feedwright.formats.dialect import STANDARD, Dialect
 from feedwright.functions.columns import occurrences
 from feedwright.functions.decoding import count_records, explode_records, misfit, parse_value, with_fields
 from feedwright.operators.skew import splittable
+from feedwright.session import new_folder, saved
 
 TORN, WRONG_FIELD_COUNT = "torn", "wrong_field_count"
 KEEP, NO_FILES = "keep", "no_files"
@@ -96,7 +97,7 @@ def kept_files(files: DataFrame, writes: DataFrame) -> DataFrame:
 
 
 def scan_staged(files: DataFrame, schema: StructType, dialect: Dialect = STANDARD) -> tuple[DataFrame, DataFrame]:
-    """Split the records of the data files into good and bad ones.
+    """Split the records of the data files into good and bad ones. They are parsed once, into the shared folder.
 
     The good are typed rows after their ``folder``. The bad have ``folder``, ``file_name``, ``record_no`` from 1,
     the ``record`` itself and the first ``reason`` that applies: torn, wrong_field_count or bad_<column>.
@@ -108,13 +109,14 @@ def scan_staged(files: DataFrame, schema: StructType, dialect: Dialect = STANDAR
         F.when(F.col("torn"), TORN).when(F.size("fields") != len(schema), WRONG_FIELD_COUNT),
         *(misfit(field, column, dialect) for field, column in fields),
     )
-    checked = records.withColumn("reason", reason)
-    good = checked.where(F.col("reason").isNull()).select(
-        "folder", *(parse_value(field, column.dataType, dialect).alias(column.name) for field, column in fields)
-    )
-    bad = checked.where(F.col("reason").isNotNull()).select(
-        "folder", "file_name", (F.col("place") + 1).alias("record_no"), "record", "reason"
+    is_bad = F.col("reason").isNotNull()
+    values = (parse_value(field, column.dataType, dialect).alias(column.name) for field, column in fields)
+    finding = F.struct("file_name", (F.col("place") + 1).alias("record_no"), "record", "reason")
+    parsed = records.withColumn("reason", reason).select(
+        "folder", F.when(~is_bad, F.struct(*values)).alias("good"), F.when(is_bad, finding).alias("bad")
     )
+    stored = saved(parsed, new_folder(files.sparkSession, "records"))
+    good, bad = (stored.where(F.col(kind).isNotNull()).select("folder", f"{kind}.*") for kind in ("good", "bad"))
     return good, bad
 
 

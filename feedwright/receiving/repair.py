@@ -37,7 +37,9 @@ def reissue_legacy_bundles(files: DataFrame, target: str, delimiter: str = "|")
             tally = _Reissue(old).deliver(StoredBundle(target, old["base"], delimiter), drafts)
             yield dict(data_total_records=tally.line_count, plain_bytes=tally.plain_bytes, checksum=tally.checksum)
 
-        bundles = deal_out(data_files(files).drop("stem", "run_rk").join(affected, "base"))
+        bundles = data_files(files).drop("stem", "run_rk").join(affected, "base")
+        # Rows that hold their bytes are shared out by size already, and are not worth a second shuffle.
+        bundles = deal_out(bundles) if "path" in files.columns else bundles
         added = "data_total_records bigint, plain_bytes bigint, checksum string"
         return checkpoint(expand_rows(bundles, reissue, added, dropped=[*BYTE_SOURCES, "control", "ddl"]))
 

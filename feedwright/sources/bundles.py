@@ -89,13 +89,18 @@ def read_bundle(
     *,
     verify: bool = True,
     position: str | None = None,
+    share_parsing: bool = False,
 ) -> DataFrame:
     """The rows of a complete bundle, typed by its DDL file, and read by as many tasks as its index allows.
 
     ``verify`` first checks the line count and checksum, which takes one more pass over the data file.
     ``position`` names an extra column that numbers the rows from 1 in the file's order.
+    ``share_parsing`` shuffles the text. That suits a large file without an index, which only one task can unpack.
     """
-    return _read(spark, [StoredBundle(qualify(spark, folder), base, dialect.delimiter)], dialect, verify, position)
+    stored = StoredBundle(qualify(spark, folder), base, dialect.delimiter)
+    blocks = _blocks(spark, [stored], dialect, verify)
+    shared = blocks.hint("rebalance", "first_record_no") if share_parsing else blocks
+    return block_rows(shared, stored.schema(), dialect, has_header=True, position=position)
 
 
 def read_volumes(
@@ -108,7 +113,8 @@ def read_volumes(
         raise BundleError(f"{folder} holds {len(counts)} sets of volumes of {bundle.base_name(stem, run_time)}")
     [count] = counts
     bases = (bundle.base_name(bundle.volume_stem(stem, number, count), run_time) for number in range(1, count + 1))
-    return _read(spark, [StoredBundle(folder, base, dialect.delimiter) for base in bases], dialect, verify, None)
+    volumes = [StoredBundle(folder, base, dialect.delimiter) for base in bases]
+    return block_rows(_blocks(spark, volumes, dialect, verify), volumes[0].schema(), dialect, has_header=True)
 
 
 def delivered_rows(manifest: DataFrame, schema: StructType, dialect: Dialect = STANDARD) -> DataFrame:
@@ -128,9 +134,7 @@ def _data_blocks(manifest: DataFrame, dialect: Dialect) -> DataFrame:
     return text_blocks(deal_out(expand_rows(files, file_spans, SPAN_COLUMNS)), dialect.legacy)
 
 
-def _read(
-    spark: SparkSession, bundles: Sequence[StoredBundle], dialect: Dialect, verify: bool, position: str | None
-) -> DataFrame:
+def _blocks(spark: SparkSession, bundles: Sequence[StoredBundle], dialect: Dialect, verify: bool) -> DataFrame:
     """Tasks examine the bundles, unless there is only one index to read. At most a span per part is collected."""
 
     def examine(row: Fields) -> list[Fields]:
@@ -147,5 +151,4 @@ def _read(
             raise BundleError(error)
     else:
         spans = bundles[0].checked_spans(verify)
-    blocks = text_blocks(work_frame(spark, spans, span_columns), dialect.legacy)
-    return block_rows(blocks, bundles[0].schema(), dialect, has_header=True, position=position)
+    return text_blocks(work_frame(spark, spans, span_columns), dialect.legacy)

@@ -179,11 +179,9 @@ def test_a_huge_surplus_of_copies_is_written_by_several_tasks_from_one_scan(spar
     assert plan(rows).partition("== Initial Plan ==")[0].count("Scan parquet") == 1
 
 
-def test_too_many_rules_are_shuffled_with_the_same_result(spark, odd_dir, as_if_large, plan, monkeypatch):
+def test_too_many_matches_of_rules_are_shuffled_with_the_same_result(spark, odd_dir, as_if_large, plan):
     tables = read_table(spark, odd_dir, "exposures").select("dep", "day_rk"), read_table(spark, odd_dir, "slice_rules")
-    broadcast = assign_by_rules(*tables)
-    monkeypatch.setattr("feedwright.operators.rules.BROADCAST_ROWS", 3)
-    shuffled = assign_by_rules(*tables)
+    broadcast, shuffled = (encode_slices(assign_by_rules(*tables, limit)).records for limit in (1000, 3))
     assert "Broadcast" in plan(broadcast) and "Broadcast" not in plan(shuffled)
     assert Counter(shuffled.collect()) == Counter(broadcast.collect())
 
@@ -192,3 +190,11 @@ def test_a_bundle_is_not_taken_for_small_because_its_list_of_files_is(spark, tmp
     deliver_rows(spark.range(5), "ids", tmp_path, RUN_TIME)
     rows = read_bundle(spark, tmp_path, "ids_back_feed_2311140443")
     assert "Broadcast" not in plan(rows.join(spark.range(10**12), "id"))
+
+
+def test_a_large_file_without_an_index_can_be_parsed_by_many_tasks(spark, tmp_path, as_if_large):
+    texts = spark.range(0, 20_000, 1, 1).selectExpr("repeat(md5(string(id)), 16) AS text")
+    deliver_rows(texts, "a", tmp_path, RUN_TIME)
+    rows = read_bundle(spark, tmp_path, "a_back_feed_2311140443", position="place", share_parsing=True)
+    shares = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("place")).collect()
+    assert max(count for _, count, _ in shares) < 7_000 and sum(places for *_, places in shares) == sum(range(20_001))
