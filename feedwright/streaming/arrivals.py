@@ -4,46 +4,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from feedwright import storage
 from feedwright.formats import bundle
 from feedwright.formats.dialect import MIXED, Dialect
-from feedwright.operators.batch_table import BatchTable
+from feedwright.operators.batch_table import BatchTable, UpsertTable
 from feedwright.receiving.verification import claimed_checksum, file_facts
+from feedwright.session import checkpoint
 from feedwright.streaming.running import Restartable
 
+BATCHES_BETWEEN_COMPACTIONS = 100
+
+_ARRIVAL_COLUMNS = "base string, run_rk string, ready_ts timestamp, wait_seconds bigint, checksum_ok boolean"
+_DATED_CHECKSUM = "struct<modified_ts timestamp, checksum string>"
+_WAITING_COLUMNS = (
+    "base string, run_rk string, kinds int, first_ts timestamp, ready_ts timestamp,"
+    f" found {_DATED_CHECKSUM}, claimed {_DATED_CHECKSUM}"
+)
+_KIND_BITS = {kind: 1 << place for place, kind in enumerate(bundle.KINDS)}
+
 
 class BundleArrivals(Restartable):
     """A table of ``base``, ``ready_ts``, ``wait_seconds`` and ``checksum_ok``, fed by a stream of files.
 
     Files may come in any order and any time apart. A data file is hashed by the task that reads it, so a bundle's
-    state is a few times and two checksums. Among the times is that of the batch in which each file was first seen,
-    which tells the batch that completes a bundle from a later one that merely brings a file again.
+    state is two times and two checksums, and it is kept only while a file is missing. A file that comes again after
+    that is recognised by the table of arrivals itself.
     """
 
     def __init__(self, files: DataFrame, folder: str, dialect: Dialect = MIXED):
         super().__init__(files, folder)
-        facts = file_facts(files).withColumns(
-            {"batch_ts": F.current_timestamp(), "claim": claimed_checksum(F.col("text"), dialect)}
-        )
-        is_kind = {kind: F.col("kind") == kind for kind in bundle.KINDS}
-        bundles = facts.groupBy("base").agg(
-            F.array(*(F.min(F.when(test, F.col("batch_ts"))) for test in is_kind.values())).alias("first_batches"),
-            F.max("batch_ts").alias("last_batch"),
-            F.min("modified_ts").alias("first_ts"),
-            F.max("modified_ts").alias("ready_ts"),
-            F.max_by("checksum", F.when(is_kind[bundle.DATA], F.col("modified_ts"))).alias("checksum"),
-            F.max_by("claim", F.when(is_kind[bundle.CONTROL], F.col("modified_ts"))).alias("claim"),
-        )
-        is_whole = F.size(F.array_compact("first_batches")) == len(bundle.KINDS)
-        self._arrivals = bundles.where(is_whole & (F.array_max("first_batches") == F.col("last_batch"))).select(
-            "base",
-            "ready_ts",
-            F.expr("(unix_micros(ready_ts) - unix_micros(first_ts)) DIV 1000000").alias("wait_seconds"),
-            (F.col("checksum") == F.col("claim")).eqNullSafe(True).alias("checksum_ok"),
-        )
-        self._table = BatchTable(self._spark, self._output, self._arrivals.schema)
+        self._files, self._dialect = files, dialect
+        arrived = BatchTable(self._spark, storage.join(self._output, "arrived"), _ARRIVAL_COLUMNS)
+        self._arrived = UpsertTable(arrived, lambda rows: rows, BATCHES_BETWEEN_COMPACTIONS)
+        self._waiting = BatchTable(self._spark, storage.join(self._output, "waiting"), _WAITING_COLUMNS)
 
     def _writer(self) -> DataStreamWriter:
-        return self._store_updates(self._arrivals, self._table, self._table.append)
+        return self._files.writeStream.foreachBatch(self._take)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._arrived.read().drop("run_rk")
+
+    def _take(self, files: DataFrame, batch_no: int) -> None:
+        """Arrivals are committed first. If the batch is then repeated, they are known and only the rest is stored."""
+        new = checkpoint(self._states(files))
+        announced = self._arrived.read().where(F.col("run_rk") >= new.agg(F.min("run_rk")).first()[0])
+        unannounced = new.unionByName(self._waiting.read()).join(announced, "base", "anti")
+        latest = (F.max(name).alias(name) for name in ("ready_ts", "found", "claimed"))
+        merged = F.bit_or("kinds").alias("kinds"), F.min("first_ts").alias("first_ts"), *latest
+        bundles = checkpoint(unannounced.groupBy("base", "run_rk").agg(*merged))
+        is_whole = F.col("kinds") == sum(_KIND_BITS.values())
+        findings = {
+            "wait_seconds": F.expr("(unix_micros(ready_ts) - unix_micros(first_ts)) DIV 1000000"),
+            "checksum_ok": (F.col("found.checksum") == F.col("claimed.checksum")).eqNullSafe(True),
+        }
+        self._arrived.upsert(bundles.where(is_whole).withColumns(findings).select(announced.columns), batch_no)
+        self._waiting.replace(bundles.where(~is_whole), batch_no)
+
+    def _states(self, files: DataFrame) -> DataFrame:
+        """Each file as the state of a bundle that has only this one."""
+        is_kind = {kind: F.col("kind") == kind for kind in bundle.KINDS}
+        claim = claimed_checksum(F.col("text"), self._dialect).alias("checksum")
+        return file_facts(files).select(
+            "base",
+            "run_rk",
+            F.coalesce(*(F.when(is_kind[kind], bit) for kind, bit in _KIND_BITS.items())).alias("kinds"),
+            *(F.col("modified_ts").alias(name) for name in ("first_ts", "ready_ts")),
+            F.when(is_kind[bundle.DATA], F.struct("modified_ts", "checksum")).alias("found"),
+            F.when(is_kind[bundle.CONTROL], F.struct("modified_ts", claim)).alias("claimed"),
+        )

@@ -1,7 +1,6 @@
 """How the streams of this package are started."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,8 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from feedwright import storage
 from feedwright.errors import DeliveryError
 from feedwright.formats import bundle
-from feedwright.frames import run_for_effect
-from feedwright.operators.batch_table import BatchTable
 from feedwright.session import qualify
 
 
@@ -48,18 +45,3 @@ class Restartable(ABC):
             storage.write_text(note, last_batch, drafts=self._runs)
         elif storage.read_text(note) != last_batch:
             raise DeliveryError(f"rows have come since run {bundle.run_stamp(run_time)}; give them a new run time")
-
-    @staticmethod
-    def _store_updates(
-        aggregates: DataFrame, table: BatchTable, store: Callable[[DataFrame, int], None]
-    ) -> DataStreamWriter:
-        """A sink that hands the groups which each batch changed to ``store``, unless ``table`` has that batch."""
-
-        def store_once(changed: DataFrame, batch_no: int) -> None:
-            if batch_no > table.last_batch_no():
-                store(changed, batch_no)
-            else:
-                # A replayed batch must still be computed, or Spark would not update its state.
-                run_for_effect(changed)
-
-        return aggregates.writeStream.outputMode("update").foreachBatch(store_once)

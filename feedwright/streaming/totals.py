@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from feedwright.frames import run_for_effect
 from feedwright.operators.batch_table import BatchTable, UpsertTable
 from feedwright.streaming.running import Restartable
 
@@ -26,10 +27,14 @@ class HourlyTotals(Restartable):
         self._table = UpsertTable(self._batches, self._newest)
 
     def _writer(self) -> DataStreamWriter:
-        def store(changed: DataFrame, batch_no: int) -> None:
-            self._table.upsert(self._stamped(changed, batch_no), batch_no)
+        return self._totals.writeStream.outputMode("update").foreachBatch(self._store)
 
-        return self._store_updates(self._totals, self._batches, store)
+    def _store(self, changed: DataFrame, batch_no: int) -> None:
+        if batch_no > self._batches.last_batch_no():
+            self._table.upsert(self._stamped(changed, batch_no), batch_no)
+        else:
+            # A replayed batch must still be computed, or Spark would not update its state.
+            run_for_effect(changed)
 
     def read(self) -> DataFrame:
         return self._table.read().select(*self._totals.columns)
