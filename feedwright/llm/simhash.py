@@ -11,10 +11,11 @@ from xxhash import xxh64_intdigest
 
 from feedwright.errors import SpecError
 from feedwright.llm.batches import map_slices
-from feedwright.llm.columns import long_id, one_row_per_key, scratch_tables, stored, whole_text
+from feedwright.llm.columns import long_id, one_row_per_key, stored, whole_text
 from feedwright.llm.components import label_components
 from feedwright.llm.hamming import BITS, LARGEST_RADIUS, link_fingerprints
 from feedwright.operators.skew import look_up
+from feedwright.session import scratch_tables
 
 HASH_SEED = 42
 
@@ -29,8 +30,8 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     differ. Copies share a fingerprint and are searched for once.
 
     A text of fewer words than a shingle is one shingle, and a long one counts whole. A null text, or one without words,
-    has fingerprint 0 and links like any other. Rows with a null or repeated ``doc_id``, and repeated rows, each get their
-    own row; a group with only null ids has a null id. Other columns are ignored; no rows give no rows.
+    has fingerprint 0 and links like any other. Rows with a null or repeated ``doc_id``, and repeated rows, each get
+    their own row; a group with only null ids has a null id. Other columns are ignored; no rows give no rows.
     """
     grouped = _with_leaders(docs, shingle_words, radius)
     return grouped.select("doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))

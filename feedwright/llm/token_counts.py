@@ -18,8 +18,9 @@ from feedwright import storage
 from feedwright.errors import SpecError
 from feedwright.frames import deal_out
 from feedwright.llm.batches import map_slices, owners_of, per_worker
-from feedwright.llm.columns import long_id, repeat_rows, scratch_tables, whole_text
+from feedwright.llm.columns import long_id, repeat_rows, whole_text
 from feedwright.llm.pretokens import Encode, cut, require_separable
+from feedwright.session import scratch_tables
 
 BROADCAST_BYTES = 48 << 20
 # What an entry of the broadcast dictionary takes in a worker's memory beside its text, and the longest text admitted.

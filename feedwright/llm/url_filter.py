@@ -42,9 +42,9 @@ def judge_urls(
 ) -> DataFrame:
     """Per row: ``page_id``, ``host``, ``path``, the ``rule`` that fits, ``verdict``, ``template`` and its ``purity``.
 
-    ``is_bad`` labels a page, and is null where nothing is known; there a rule's verdict serves as the label. The longest
-    rule that fits decides, and of equally long ones one that blocks. Any other URL is blocked if the smoothed share of
-    bad labels in its template reaches ``settings.rejected_purity``, whether or not it has a label itself.
+    ``is_bad`` labels a page, and is null where nothing is known; there a rule's verdict serves as the label. The
+    longest rule that fits decides, and of equally long ones one that blocks. Any other URL is blocked if the smoothed
+    share of bad labels in its template reaches ``settings.rejected_purity``, whether or not it has a label itself.
 
     A null or empty URL, or one without ``://``, has an empty host and path, and is judged like any other. A long URL is
     kept whole. Rows with a null or repeated ``page_id``, and repeated rows, each get their own row and each count as a
@@ -65,8 +65,11 @@ def judge_urls(
 
 
 def mentions(url: Column, words: Sequence[str]) -> Column:
-    """A label for ``judge_urls``: true if one of ``words`` stands in the URL as a word of its own, and else null."""
-    return F.when(url.rlike(f"(?i)(?<![a-z])(?:{'|'.join(map(re.escape, words)) or '(?!)'})(?![a-z])"), True)
+    """A label for ``judge_urls``: whether one of ``words`` stands in the URL as a word of its own.
+
+    The other URLs count as good. Left unlabelled, they could not outweigh a few stray mentions in a large template.
+    """
+    return url.rlike(f"(?i)(?<![a-z])(?:{'|'.join(map(re.escape, words)) or '(?!)'})(?![a-z])")
 
 
 def _ruling(rules: Sequence[UrlRule], host: Column, path: Column) -> Column:

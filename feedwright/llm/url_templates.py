@@ -4,6 +4,7 @@ The tree is grown one level at a time for all hosts together, from counts per di
 paths in one task, so a host may hold any share of the crawl.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,16 +12,19 @@ from pyspark.sql import functions as F
 
 from feedwright.llm.columns import stored
 from feedwright.operators.skew import look_up
+from feedwright.session import scratch_tables
 
 _COUNTS = ("urls", "labelled", "bad")
-_IDENTIFIER = r"(?i)(?<![0-9a-z])(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|(?=\d*+[a-f])[0-9a-f]{12,}+)(?![0-9a-z])"
+_UUID = r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+_HEX_DIGEST = r"(?=\d*+[a-f])[0-9a-f]{12,}+"
+_IDENTIFIER = rf"(?i)(?<![0-9a-z])(?:{_UUID}|{_HEX_DIGEST})(?![0-9a-z])"
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """When branches become wildcards, and when a template is rejected.
 
-    A branch with fewer than ``min_support`` URLs is rare, and ``min_fan_out`` rare siblings make their segment variable.
+    A branch with under ``min_support`` URLs is rare, and ``min_fan_out`` rare siblings make their segment variable.
     Other siblings merge if each has ``min_labels`` labels, their shares of bad ones round to the same of ``grades``
     steps, and none is more than ``max_z`` standard errors from the rest. Levels below ``max_depth`` are one wildcard.
     Purity is the share of bad labels after adding ``prior_labels`` labels, half of them bad.
@@ -38,14 +42,15 @@ class TreeSettings:
 
 def path_shape(host: Column, path: Column, settings: TreeSettings) -> Column:
     """Host and segments joined by slashes, with identifiers as ``{id}`` and numbers as ``{n}``."""
-    masked = F.regexp_replace(F.regexp_replace(F.replace(path, F.lit("*"), F.lit("{star}")), _IDENTIFIER, "{id}"), r"\d+", "{n}")
+    without_stars = F.replace(path, F.lit("*"), F.lit("{star}"))
+    masked = F.regexp_replace(F.regexp_replace(without_stars, _IDENTIFIER, "{id}"), r"\d+", "{n}")
     segments = F.array_remove(F.split(masked, "/"), "")
     deeper = F.when(F.size(segments) > settings.max_depth, "**")
     return F.concat_ws("/", host, F.slice(segments, 1, settings.max_depth), deeper)
 
 
 def learn_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) -> DataFrame:
-    """Per distinct ``shape`` of ``urls``: its ``template``, and that one's ``urls``, ``labelled``, ``bad`` and ``purity``.
+    """Per distinct ``shape``: its ``template``, and that one's ``urls``, ``labelled``, ``bad`` and ``purity``.
 
     ``urls`` has a ``path_shape`` as ``shape``, and ``bad``, which is null for a URL without a label.
     """
@@ -53,15 +58,16 @@ def learn_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) ->
         F.count("*").alias("urls"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")
     )
     steps = F.split("shape", "/")
-    leaves = stored(counted.withColumn("template", steps[0]), "url-shapes")
-    for level in range(1, leaves.agg(F.max(F.size(steps))).first()[0] or 0):
-        leaves = stored(_descend(leaves, F.get(steps, level), settings), "url-shapes")
     purity = F.try_divide(F.col("bad") + settings.prior_labels / 2, F.col("labelled") + settings.prior_labels)
-    templates = leaves.groupBy("template").agg(*_sums()).withColumn("purity", purity)
-    return look_up(leaves.select("shape", "template"), templates, "template")
+    with scratch_tables(urls.sparkSession) as keep:
+        leaves = keep(counted.withColumn("template", steps[0]))
+        for level in range(1, leaves.agg(F.max(F.size(steps))).first()[0] or 0):
+            leaves = keep(_descend(leaves, F.get(steps, level), settings, keep))
+        templates = leaves.groupBy("template").agg(*_sums()).withColumn("purity", purity)
+        return stored(look_up(leaves.select("shape", "template"), templates, "template"), "url-templates")
 
 
-def _descend(leaves: DataFrame, segment: Column, settings: TreeSettings) -> DataFrame:
+def _descend(leaves: DataFrame, segment: Column, settings: TreeSettings, keep: Callable) -> DataFrame:
     """Lengthen each leaf's template by ``segment``, or by the wildcard into which that branch is merged."""
     placed = leaves.withColumn("branch", F.concat("template", F.lit("/"), segment))
     branches = placed.where(segment.isNotNull()).groupBy("template", "branch").agg(*_sums())
@@ -69,11 +75,13 @@ def _descend(leaves: DataFrame, segment: Column, settings: TreeSettings) -> Data
     grade = F.round(settings.grades * F.try_divide("bad", "labelled")).cast("int").cast("string")
     suffix = F.when(is_rare, "").when(F.col("labelled") >= settings.min_labels, grade)
     candidates = branches.withColumn("wildcard", F.concat("template", F.lit("/*"), suffix)).dropna(subset="wildcard")
-    candidates = stored(candidates, "url-branches")
+    candidates = keep(candidates)
 
     pools = candidates.groupBy("wildcard").agg(F.count("*").alias("members"), *_sums("pool_"))
-    has_company = F.col("members") >= F.when(is_rare, settings.min_fan_out).otherwise(2)
-    merged = look_up(candidates, pools, "wildcard").where(has_company & (_z_against_rest() <= settings.max_z))
+    # A rare branch has too few labels to be tested. Keeping those that disagree apart would only flatter the wildcard.
+    is_alike = (F.col("members") > 1) & (_z_against_rest() <= settings.max_z)
+    merges = F.when(is_rare, F.col("members") >= settings.min_fan_out).otherwise(is_alike)
+    merged = look_up(candidates, pools, "wildcard").where(merges)
     lengthened = look_up(placed, merged.select("branch", "wildcard"), "branch")
     return lengthened.select("shape", *_COUNTS, F.coalesce("wildcard", "branch", "template").alias("template"))
 

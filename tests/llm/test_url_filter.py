@@ -16,8 +16,8 @@ from tests.llm.corpus import bag, pages, with_clashing_columns
 # All URLs here are made up for the test.
 ODD_URLS = [
     None, "", "no scheme/en/", "://", "http://NET/", "http://a.net", "http://planet/", "https://A.Example.NET/en/x?y#z",
-    "http://notexample.net/en/", "http://example.net/EN/", "http://example.com/de", "ftp://É.example.com/de/\n?://org/fr/",
-    "http://a.org:80/fr/", "http://a.org#/fr/", "http://a.org/fr/" + "long/" * 20_000,
+    "http://notexample.net/en/", "http://example.net/EN/", "http://example.com/de", "http://a.org:80/fr/",
+    "ftp://É.example.com/de/\n?://org/fr/", "http://a.org#/fr/", "http://a.org/fr/" + "long/" * 20_000,
 ]
 NAMES = ["".join(letters) for letters in product("ghijk", repeat=3)]
 
@@ -45,10 +45,11 @@ def judged(spark):
         *((f"b.test/deals/{number}", number % 2 == 0) for number in range(40)),
         ("b.test/user/newcomer/links", None),
     ]
-    table = spark.createDataFrame(
-        [(page, f"http://{url}", label) for page, (url, label) in enumerate(labelled)], "page_id long, url string, spam boolean"
-    )
-    rules = [UrlRule(ALLOW, "a.test", "/deals/4"), UrlRule(ALLOW, "b.test", "/deals/"), UrlRule(BLOCK, "test", "/deals/39")]
+    rows = [(page, f"http://{url}", label) for page, (url, label) in enumerate(labelled)]
+    table = spark.createDataFrame(rows, "page_id long, url string, spam boolean")
+    rules = [
+        UrlRule(ALLOW, "a.test", "/deals/4"), UrlRule(ALLOW, "b.test", "/deals/"), UrlRule(BLOCK, "test", "/deals/39")
+    ]
     return {row.host + row.path: row for row in judge_urls(table, rules, F.col("spam")).collect()}
 
 
@@ -81,7 +82,8 @@ def test_branches_of_one_grade_stay_apart_if_they_differ_significantly(spark):
         "id AS page_id", "format_string('http://h/%s/%d', if(id < 2000, 'x', 'y'), id) AS url"
     )
     is_bad = F.col("page_id") % 100 < F.when(F.col("page_id") < 2000, 86).otherwise(64)
-    assert bag(judge_urls(table, [], is_bad).select("template", "verdict")) == {("h/x/{n}", BLOCK): 2000, ("h/y/{n}", ALLOW): 2000}
+    verdicts = bag(judge_urls(table, [], is_bad).select("template", "verdict"))
+    assert verdicts == {("h/x/{n}", BLOCK): 2000, ("h/y/{n}", ALLOW): 2000}
 
 
 @pytest.mark.parametrize(
@@ -99,7 +101,14 @@ def test_numbers_and_identifiers_are_masked(spark, path, shape):
 
 def test_only_whole_suspect_words_label_a_url(spark):
     urls = pages(spark, enumerate(["http://Free-Bets.test/", "http://alphabets.test/", None]))
-    assert [row[0] for row in urls.select(mentions(F.col("url"), ["bets"])).collect()] == [True, None, None]
+    assert [row[0] for row in urls.select(mentions(F.col("url"), ["bets"])).collect()] == [True, False, None]
+
+
+def test_stray_mentions_block_nothing_but_frequent_ones_block_their_whole_template(spark):
+    news = [f"http://h/news/{name}-{'bets' if place % 10 == 0 else 'story'}" for place, name in enumerate(NAMES)]
+    promo = [f"http://h/promo/{name}-{'story' if place % 10 == 0 else 'bets'}" for place, name in enumerate(NAMES)]
+    judged = judge_urls(pages(spark, enumerate(news + promo)), [], mentions(F.col("url"), ["bets"]))
+    assert set(bag(judged.select("template", "verdict"))) == {("h/news/*", ALLOW), ("h/promo/*", BLOCK)}
 
 
 def test_odd_rows_are_ruled_as_by_sql(spark):
