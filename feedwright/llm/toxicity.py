@@ -57,12 +57,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     """Learn from the texts of ``docs`` that ``labels`` marks, by ``doc_id``, as ``toxic`` 0 or 1.
 
     Features are hashed where the texts are read. The steps of FTRL follow one another, so one task takes them, in an
-    order that does not depend on partitioning. Null labels and null ids are ignored, a document labelled both ways counts
-    as toxic, and repeated rows count once. Without a toxic example the model finds nothing toxic.
+    order that does not depend on partitioning. Null labels and null ids are ignored, a document labelled both ways
+    counts as toxic, and repeated rows count once. Without a toxic example the model finds nothing toxic.
     """
     known = labels.select(long_id(), F.col("toxic").cast("int")).dropna()
-    sample = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"))
-    texts = docs.select(long_id(), whole_text()).join(F.broadcast(sample.limit(training.max_rows)), "doc_id")
+    sample = _sample(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), training.max_rows)
+    texts = docs.select(long_id(), whole_text()).join(F.broadcast(sample), "doc_id")
     drawn = texts.select(F.xxhash64("doc_id", "text").alias("draw"), "toxic", "text")
     examples = map_slices(drawn, _examples, "draw long, toxic int, words long, coordinates array<int>")
     in_order = examples.repartition(1).sortWithinPartitions("draw")
@@ -89,6 +89,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.where(_score(docs.sparkSession, model) < THRESHOLD)
 
 
+def _sample(labels: DataFrame, size: int) -> DataFrame:
+    """The ``size`` labels whose ids hash lowest. Only about twice as many meet in the task that picks them."""
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53
+    return labels.where(draw * labels.count() < 2 * size + 100).orderBy(draw, "doc_id").limit(size)
+
+
 def _features(hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each kind of feature, the document and the coordinate of every occurrence."""
     docs = owners_of(offsets)
