@@ -35,7 +35,7 @@ class DigestIndex:
     def add(self, docs: DataFrame) -> DataFrame:
         """Append the texts of ``docs`` that the index lacks, and return a verdict for every row.
 
-        Per row: ``doc_id``, ``keep_id``, ``group_size`` (the batch's rows with this text), ``kept`` and ``text_sha256``.
+        Per row: ``doc_id``, ``keep_id``, ``group_size`` (the text's rows in the batch), ``kept`` and ``text_sha256``.
         Texts are equal if their bytes are. Of a new text's rows the largest ``doc_id`` stays; a text that is indexed
         keeps the id it has. Adding a batch again, also after a failure, changes nothing and gives the same verdicts.
 
@@ -60,7 +60,7 @@ class DigestIndex:
         return one_row_per_key(docs, F.struct(long_id(), _digest()), kept)
 
     def unseen(self, digests: DataFrame, table: str) -> DataFrame:
-        """The rows whose ``digest`` is not in the index, partitioned as its buckets are. ``table`` is from ``table()``."""
+        """The rows whose ``digest`` the index lacks, partitioned as its buckets are. ``table`` is from ``table()``."""
         return self._merge_join(digests, table, "left_anti")
 
     @contextmanager

@@ -21,10 +21,10 @@ UNSHOWN = frozenset("audio button canvas iframe noscript object script select st
 # What marks page furniture: elements, ARIA roles, and words in a class or id.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-FURNITURE_WORDS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-                            "cookie cookies disclaimer footer header masthead menu nav navbar navigation newsletter "
-                            "notice pagination popup promo related replies reply share sidebar signup social sponsor "
-                            "sponsored subscribe widget".split())
+FURNITURE_WORDS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
+                            "consent cookie cookies disclaimer footer header masthead menu nav navbar navigation "
+                            "newsletter notice pagination popup promo related replies reply share sidebar signup "
+                            "social sponsor sponsored subscribe widget".split())
 # A class such as "has-sidebar" or "tag-social" says something about the element, not what it is.
 _QUALIFIERS = frozenset("category has no tag with without".split())
 # The open elements that a start tag ends.

@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame
 
 from feedwright.llm.batches import map_slices, per_worker
 from feedwright.llm.columns import long_id, whole_text
-from feedwright.llm.license_expressions import PRECEDENCE, RESTRICTION, UNKNOWN, MalformedExpression, Terms, evaluate, family
+from feedwright.llm.license_expressions import (
+    PRECEDENCE,
+    RESTRICTION,
+    UNKNOWN,
+    MalformedExpression,
+    Terms,
+    evaluate,
+    family,
+)
 
 # Phrases of notices, as lower-case words, and the family of licences that each names.
 NOTICES = {
@@ -68,14 +76,14 @@ class Notice(NamedTuple):
 def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> DataFrame:
     """Per row, without a shuffle: the licences that its text names, and how far they restrict its reuse.
 
-    Words are runs of ASCII letters and digits and of characters beyond ASCII, with A-Z lower-cased, so a phrase is found
-    across punctuation and line breaks. The columns are ``doc_id``; ``n_words``; ``notices``, every place of a phrase
-    with its label and first word, overlapping ones included; the ``expressions`` that tags and notices make; their
-    ``labels``, sorted; and ``score``, the restriction of the strictest expression, from 0 to 1.
+    Words are runs of ASCII letters and digits and of characters beyond ASCII, with A-Z lower-cased, so a phrase is
+    found across punctuation and line breaks. The columns are ``doc_id``; ``n_words``; ``notices``, every place of a
+    phrase with its label and first word, overlapping ones included; the ``expressions`` that tags and notices make;
+    their ``labels``, sorted; and ``score``, the restriction of the strictest expression, from 0 to 1.
 
-    A null or empty text, like any without a notice, has empty lists and score 0. A long text is scanned whole. A tag that
-    cannot be parsed counts as an unknown licence beside those it names. Rows with a null or repeated ``doc_id``, and
-    repeated rows, each get their own row. Other columns are ignored; no rows give no rows.
+    A null or empty text, like any without a notice, has empty lists and score 0. A long text is scanned whole. A tag
+    that cannot be parsed counts as an unknown licence beside those it names. Rows with a null or repeated ``doc_id``,
+    and repeated rows, each get their own row. Other columns are ignored; no rows give no rows.
     """
     automaton = per_worker(docs.sparkSession, _automaton, dict(notices))
 

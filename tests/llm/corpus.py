@@ -31,8 +31,8 @@ ODD_ROWS = [*enumerate(ODD_TEXTS), (4, "one"), (5, "another text"), (None, "no i
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "a b bad base branch component component_id copies copy count digest draw fingerprint host ids keep_id kept key "
-    "labels leader n_bytes n_tokens n_words offset path place pretoken row rule score shape shard shares start template "
-    "text_hash toxic uses verdict word _lane"
+    "labels leader n_bytes n_tokens n_words offset path place pretoken row rule score shape shard shares start "
+    "template text_hash toxic uses verdict word _lane cell lane pieces profile row_hash step"
 ).split() + ["with.dot", "with space"]
 
 _FRAGMENTS = [
@@ -41,7 +41,10 @@ _FRAGMENTS = [
 ]
 awkward_texts = st.lists(st.sampled_from(_FRAGMENTS) | st.characters(codec="utf-8"), max_size=25).map("".join)
 
-_COMMON_WORDS = {"en": "the of and to a in is that it for".split(), "de": "der die und in den von zu das mit sich".split()}
+_COMMON_WORDS = {
+    "en": "the of and to a in is that it for".split(),
+    "de": "der die und in den von zu das mit sich".split(),
+}
 _SYLLABLES = "ba de fi go lu ma ne pi ro su ta ve wi zo ker lin mon pra sto tun".split()
 
 

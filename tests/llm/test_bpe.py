@@ -28,7 +28,10 @@ def merge_by_rescanning(symbols: list[int], merges: bpe.Merges) -> list[int]:
     return symbols
 
 
-@given(st.lists(st.integers(0, 2), max_size=30), st.lists(st.tuples(*[st.integers(0, 6)] * 2), unique=True, max_size=30))
+@given(
+    symbols=st.lists(st.integers(0, 2), max_size=30),
+    pairs=st.lists(st.tuples(st.integers(0, 6), st.integers(0, 6)), unique=True, max_size=30),
+)
 def test_the_queue_merges_as_rescanning_does(symbols, pairs):
     merges = {pair: (rank, 3 + rank) for rank, pair in enumerate(pairs)}
     assert bpe.merge_symbols(symbols, merges) == merge_by_rescanning(symbols, merges)

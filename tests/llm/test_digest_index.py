@@ -50,7 +50,8 @@ def test_one_whole_row_of_each_text_stays(spark, tmp_path):
     docs = with_clashing_columns(documents(spark, rows))
     kept = DigestIndex(spark, tmp_path).deduplicate(docs)
     assert kept.columns == docs.columns
-    assert Counter((row.doc_id, row.text or "") for row in kept.collect()) == {(299, "dominant"): 1, (5, "own"): 1, (None, ""): 1}
+    found = Counter((row.doc_id, row.text or "") for row in kept.collect())
+    assert found == {(299, "dominant"): 1, (5, "own"): 1, (None, ""): 1}
 
 
 def test_no_rows_give_no_rows_and_leave_the_index_usable(spark, tmp_path):
@@ -59,4 +60,5 @@ def test_no_rows_give_no_rows_and_leave_the_index_usable(spark, tmp_path):
 
 
 def test_the_job_agrees_with_its_sql(spark, sample_dir):
-    assert bag(jobs.find_exact_duplicates(spark, sample_dir)) == by_sql(pq.read_table(f"{sample_dir}/documents.parquet"))
+    expected = by_sql(pq.read_table(f"{sample_dir}/documents.parquet"))
+    assert bag(jobs.find_exact_duplicates(spark, sample_dir)) == expected
