@@ -16,7 +16,7 @@ from feedwright.llm.digest_index import DigestIndex
 from feedwright.llm.html_text import extract_main_text
 from feedwright.llm.licenses import scan_licenses
 from feedwright.llm.packing import pack_by_retrieval
-from feedwright.llm.quality import fit_references, judge_quality
+from feedwright.llm.quality import judge_quality
 from feedwright.llm.simhash import group_near_duplicates
 from feedwright.llm.token_counts import count_tokens
 from feedwright.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
@@ -58,8 +58,7 @@ def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn what each language's prose looks like, and say of every document whether it is fit to keep."""
-    docs = read_table(spark, data_dir, "documents")
-    return judge_quality(docs, fit_references(docs))
+    return judge_quality(read_table(spark, data_dir, "documents"))
 
 
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

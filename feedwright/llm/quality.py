@@ -5,7 +5,7 @@ the same rates. Symbol soup, shouting and keyword lists do not, and so lie far f
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from math import log
 
@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from feedwright.errors import SpecError
 from feedwright.llm import text_statistics as stats
-from feedwright.llm.columns import let, long_id, whole_text
+from feedwright.llm.columns import let, long_id, stored, whole_text, without_keys
 
 MOST_LANGUAGES = 1000
 
-_REFERENCES = "array<struct<lang string, words array<string>, word_shares array<double>, class_shares array<double>>>"
+_REFERENCES = "array<struct<word_bins array<array<string>>, word_shares array<double>, class_shares array<double>>>"
 _SHARE_DIGITS = 4
+_BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+_WordBins = list[list[str]]
 
 
 @dataclass(frozen=True)
@@ -30,50 +33,64 @@ class QualityRules:
     repeated windows. Its character classes are compared from ``min_chars_compared`` characters on, and its common words
     from ``min_words_compared`` words on. A histogram of few observations strays by chance, so each limit is widened by
     ``chance_allowance`` times the divergence that chance alone is expected to give.
+
+    A language's common words are its ``common_words`` most used ones of up to ``longest_common_word`` letters.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_class_distance: float = 0.17
-    max_word_distance: float = 0.3
+    max_word_distance: float = 0.2
     min_chars_compared: int = 200
-    min_words_compared: int = 80
-    chance_allowance: float = 2.0
+    min_words_compared: int = 50
+    chance_allowance: float = 3.0
     common_words: int = 20
+    longest_common_word: int = 5
     min_reference_docs: int = 10
 
 
 @dataclass(frozen=True)
 class LanguageReference:
-    """The typical histograms of one language. ``word_shares`` follow ``words`` and end with that of all other words."""
+    """The typical histograms of one language.
+
+    ``word_bins`` holds its common words by rank: the first, the next two, the next four and so on. By Zipf's law the
+    bins are about equally full, even in a short text. ``word_shares`` follow them and end with that of all other words.
+    """
 
     lang: str
-    words: list[str]
+    word_bins: list[list[str]]
     word_shares: list[float]
     class_shares: list[float]
 
 
 def judge_quality(
-    docs: DataFrame, references: Sequence[LanguageReference], rules: QualityRules = QualityRules()
+    docs: DataFrame, references: Sequence[LanguageReference] | None = None, rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """Per row, without a shuffle: its counts, its distances from the nearest references, and whether it is ``kept``.
+    """Per row: its counts, its distances from the nearest references, and whether it is ``kept``.
 
     The columns are ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
     ``base_failed``, ``kept``, ``class_distance`` and ``word_distance``. A distance at its limit passes. The nearest
     reference counts, so a null or mistaken ``lang`` does no harm. A distance is null and rejects nothing if the text is
     too short for it, or if ``lang`` names a language without a reference.
 
+    Given ``references``, nothing is shuffled. Without them they are fitted to ``docs`` as by ``fit_references``; each
+    text is then measured once, and its stored counts serve both the fit and the verdict.
+
     A null or empty text has no words and fails the base rules; a long one counts whole. Rows with a null or repeated
     ``doc_id``, and repeated rows, each get their own row. Other columns are ignored; no rows give no rows.
     """
-    return docs.select(long_id(), F.inline(F.array(_verdict(references, rules))))
+    return _judge(docs, references, rules).drop("row_hash")
 
 
 def drop_low_quality(
-    docs: DataFrame, references: Sequence[LanguageReference], rules: QualityRules = QualityRules()
+    docs: DataFrame, references: Sequence[LanguageReference] | None = None, rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all columns unchanged, whatever their names."""
-    return docs.where(_verdict(references, rules)["kept"])
+    if references is not None:
+        profile = _profile(_vocabulary(reference.word_bins for reference in references))
+        return docs.where(_verdict(profile, references, rules)["kept"])
+    rejected = _judge(docs, None, rules).where(~F.col("kept")).select(F.struct("doc_id", "row_hash"))
+    return without_keys(docs, F.struct(long_id(), _row_hash()), rejected)
 
 
 def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> list[LanguageReference]:
@@ -82,22 +99,90 @@ def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> lis
     Each share is the median over those texts, and copies count once, so the corpus need not be clean: it is enough
     that most of a language's different texts are prose. Rows whose ``lang`` is null are left out.
     """
-    labelled = docs.where(F.col("lang").isNotNull()).select("lang", whole_text())
-    common = _common_words(labelled, rules)
-    if not common:
-        return []
-    own_words = _constant(common, "map<string, array<string>>")[F.col("lang")]
-
-    def histograms(counts: Column) -> Column:
-        both = F.concat(_word_shares(counts, own_words), _class_shares(counts))
-        return F.filter(F.array(both), lambda _: _compares_words(counts, rules) & _compares_classes(counts, rules))
-
-    vocabulary = sorted({word for words in common.values() for word in words})
-    profile = let(stats.words_of(whole_text()), lambda words: let(_counts(words, vocabulary), histograms))
-    profiles = labelled.select("lang", F.explode(profile).alias("shares")).distinct()
+    common = _common_words(docs, rules)
+    return _fit(_profiles(docs, _vocabulary(common.values())), common, rules)
+
+
+def _judge(docs: DataFrame, references: Sequence[LanguageReference] | None, rules: QualityRules) -> DataFrame:
+    if references is None:
+        common = _common_words(docs, rules)
+        profiles = stored(_profiles(docs, _vocabulary(common.values())), "text-profiles")
+        references = _fit(profiles, common, rules)
+    else:
+        profiles = _profiles(docs, _vocabulary(reference.word_bins for reference in references))
+    return profiles.select("doc_id", "row_hash", F.inline(F.array(_verdict(F.col("profile"), references, rules))))
+
+
+def _common_words(docs: DataFrame, rules: QualityRules) -> dict[str, _WordBins]:
+    """The most used short words, as they are written, of each language that has enough documents."""
+    sizes = docs.where(F.col("lang").isNotNull()).groupBy("lang").count()
+    languages = [row.lang for row in sizes.where(F.col("count") >= rules.min_reference_docs).take(MOST_LANGUAGES + 1)]
+    if len(languages) > MOST_LANGUAGES:
+        raise SpecError(f"the column lang has more than {MOST_LANGUAGES} frequent values, so it holds no languages")
+    spaced = F.explode_outer(F.split("text", " ")).alias("word")
+    words = docs.where(F.col("lang").isin(languages)).select("lang", spaced)
+    is_candidate = (F.length("word") <= rules.longest_common_word) & F.col("word").rlike(r"\A[\p{L}\p{M}]+\z")
+    counts = words.where(is_candidate).groupBy("lang", "word").count()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word")).alias("rank")
+    most_used, common = counts.select("lang", rank, "word").where(F.col("rank") <= rules.common_words), {}
+    for lang, _, word in sorted(most_used.collect()):
+        common.setdefault(lang, []).append(word)
+    return {lang: _binned(ranked) for lang, ranked in common.items()}
+
+
+def _binned(ranked: list[str]) -> _WordBins:
+    return [ranked[2**power - 1:2 * 2**power - 1] for power in range(len(ranked).bit_length())]
+
+
+def _vocabulary(languages: Iterable[_WordBins]) -> list[str]:
+    return sorted({word for word_bins in languages for words in word_bins for word in words})
+
+
+def _profiles(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
+    return docs.select(long_id(), _row_hash(), "lang", _profile(vocabulary).alias("profile"))
+
+
+def _row_hash() -> Column:
+    """A hash of all that a verdict depends on."""
+    return F.xxhash64(whole_text(), "lang").alias("row_hash")
+
+
+def _profile(vocabulary: list[str]) -> Column:
+    """All that is counted in a text, as one small struct."""
+    text = whole_text()
+
+    def counted(words: Column, word_chars: Column, rare: Column) -> Column:
+        return F.struct(
+            F.length(text).alias("n_chars"),
+            F.size(words).alias("n_words"),
+            word_chars.alias("word_chars"),
+            stats.count_characters(rare, stats.SYMBOL).alias("n_symbols"),
+            stats.duplicate_lines(text).alias("n_dup_lines"),
+            stats.repeated_words(words).alias("n_repeat_words"),
+            stats.class_histogram(text, word_chars, rare).alias("classes"),
+            stats.word_counts(words, vocabulary).alias("common"),
+        )
+
+    def measured(words: Column) -> Column:
+        both = F.struct(stats.word_characters(words).alias("chars"), stats.rare_characters(text).alias("rare"))
+        return let(both, lambda found: counted(words, found["chars"], found["rare"]))
+
+    return let(stats.words_of(text), measured)
+
+
+def _fit(profiles: DataFrame, common: dict[str, _WordBins], rules: QualityRules) -> list[LanguageReference]:
+    own_words = _constant(common, "map<string, array<array<string>>>")[F.col("lang")]
+
+    def histograms(profile: Column) -> Column:
+        both = F.concat(_word_shares(profile, own_words), _class_shares(profile))
+        return F.when(_compares_words(profile, rules) & _compares_classes(profile, rules), both)
+
+    # Of copies, only one per task is shuffled.
+    place = F.row_number().over(Window.partitionBy("row_hash").orderBy("row_hash"))
+    different = profiles.where(F.col("lang").isin(list(common))).withColumn("place", place).where(F.col("place") == 1)
     # Shares are rounded, so that a median is taken over a bounded number of values with their counts.
     tallies = (
-        profiles.select("lang", F.posexplode("shares").alias("bin", "share"))
+        different.select("lang", F.posexplode(let(F.col("profile"), histograms)).alias("bin", "share"))
         .groupBy("lang", "bin", F.rint(F.col("share") * 10**_SHARE_DIGITS).alias("share"))
         .count()
     )
@@ -109,102 +194,65 @@ def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> lis
     return [_reference(lang, common[lang], values) for lang, values in sorted(found)]
 
 
-def _common_words(labelled: DataFrame, rules: QualityRules) -> dict[str, list[str]]:
-    """The most used words, as they are written, of each language that has enough documents."""
-    sizable = labelled.groupBy("lang").count().where(F.col("count") >= rules.min_reference_docs)
-    languages = [row.lang for row in sizable.limit(MOST_LANGUAGES + 1).collect()]
-    if len(languages) > MOST_LANGUAGES:
-        raise SpecError(f"the column lang has more than {MOST_LANGUAGES} frequent values, so it holds no languages")
-    words = labelled.where(F.col("lang").isin(languages)).select("lang", F.explode(stats.words_of(whole_text())))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    ranked = words.toDF("lang", "word").groupBy("lang", "word").count().select("lang", rank.alias("rank"), "word")
-    common = {}
-    for lang, _, word in sorted(ranked.where(F.col("rank") <= rules.common_words).collect()):
-        common.setdefault(lang, []).append(word)
-    return common
+def _reference(lang: str, word_bins: _WordBins, medians: list[float]) -> LanguageReference:
+    parts = medians[:len(word_bins) + 1], medians[len(word_bins) + 1:]
+    return LanguageReference(lang, word_bins, *([median / (sum(part) or 1) for median in part] for part in parts))
 
 
-def _reference(lang: str, words: list[str], medians: list[float]) -> LanguageReference:
-    parts = medians[:len(words) + 1], medians[len(words) + 1:]
-    return LanguageReference(lang, words, *([median / (sum(part) or 1) for median in part] for part in parts))
+def _class_shares(profile: Column) -> Column:
+    return stats.shares(profile["classes"])
 
 
-def _counts(words: Column, vocabulary: list[str]) -> Column:
-    """What both histograms are made from."""
-    text = whole_text()
-    return F.struct(
-        F.size(words).alias("words"),
-        F.length(text).alias("chars"),
-        stats.word_characters(words).alias("word_chars"),
-        stats.rare_characters(text).alias("rare"),
-        stats.word_counts(words, vocabulary).alias("common"),
-    )
-
+def _word_shares(profile: Column, word_bins: Column) -> Column:
+    return stats.shares(stats.word_histogram(profile["common"], word_bins, profile["n_words"]))
 
-def _class_shares(counts: Column) -> Column:
-    return stats.shares(stats.class_histogram(counts["chars"], counts["word_chars"], counts["rare"]), counts["chars"])
 
+def _compares_classes(profile: Column, rules: QualityRules) -> Column:
+    return profile["n_chars"] >= max(rules.min_chars_compared, 1)
 
-def _word_shares(counts: Column, common_words: Column) -> Column:
-    return stats.shares(stats.word_histogram(counts["common"], common_words, counts["words"]), counts["words"])
 
+def _compares_words(profile: Column, rules: QualityRules) -> Column:
+    return profile["n_words"] >= max(rules.min_words_compared, 1)
 
-def _compares_classes(counts: Column, rules: QualityRules) -> Column:
-    return counts["chars"] >= max(rules.min_chars_compared, 1)
 
-
-def _compares_words(counts: Column, rules: QualityRules) -> Column:
-    return counts["words"] >= max(rules.min_words_compared, 1)
-
-
-def _verdict(references: Sequence[LanguageReference], rules: QualityRules) -> Column:
+def _verdict(profile: Column, references: Sequence[LanguageReference], rules: QualityRules) -> Column:
     """The columns of ``judge_quality`` after ``doc_id``, as one struct."""
     known = _constant([asdict(reference) for reference in references], _REFERENCES)
-    vocabulary = sorted({word for reference in references for word in reference.words})
     has_reference = F.col("lang").isNull() | F.col("lang").isin([reference.lang for reference in references])
     class_bins = max((len(reference.class_shares) for reference in references), default=1)
     word_bins = max((len(reference.word_shares) for reference in references), default=1)
 
-    def measure(words: Column, counts: Column) -> Column:
+    def nearest(own: Column) -> Column:
         by_class = let(
-            _class_shares(counts),
-            lambda own: F.transform(known, lambda each: stats.jensen_shannon(own, each["class_shares"])),
+            _class_shares(own),
+            lambda shares: F.transform(known, lambda each: stats.jensen_shannon(shares, each["class_shares"])),
         )
         by_word = F.transform(
-            known, lambda each: stats.jensen_shannon(_word_shares(counts, each["words"]), each["word_shares"])
+            known, lambda each: stats.jensen_shannon(_word_shares(own, each["word_bins"]), each["word_shares"])
         )
         return F.struct(
-            counts["chars"].alias("n_chars"),
-            counts["words"].cast("long").alias("n_words"),
-            counts["word_chars"].cast("long").alias("word_chars"),
-            stats.count_characters(counts["rare"], stats.SYMBOL).cast("long").alias("n_symbols"),
-            stats.duplicate_lines(whole_text()).cast("long").alias("n_dup_lines"),
-            stats.repeated_words(words).cast("long").alias("n_repeat_words"),
-            F.when(has_reference & _compares_classes(counts, rules), F.array_min(by_class)).alias("class_distance"),
-            F.when(has_reference & _compares_words(counts, rules), F.array_min(by_word)).alias("word_distance"),
+            F.when(has_reference & _compares_classes(own, rules), F.array_min(by_class)).alias("class_distance"),
+            F.when(has_reference & _compares_words(own, rules), F.array_min(by_word)).alias("word_distance"),
         )
 
     def diverges(distance: Column, limit: float, bins: int, observations: Column) -> Column:
         by_chance = F.try_divide(F.lit((bins - 1) / (8 * log(2))), observations)
         return F.coalesce(distance > F.sqrt(limit**2 + rules.chance_allowance * by_chance), F.lit(False))
 
-    def decide(found: Column) -> Column:
-        too_repetitive = 100 * found["n_repeat_words"] > rules.max_repeat_percent * found["n_words"]
-        base_failed = (found["n_words"] < rules.min_words) | too_repetitive
-        odd_classes = diverges(found["class_distance"], rules.max_class_distance, class_bins, found["n_chars"])
-        odd_words = diverges(found["word_distance"], rules.max_word_distance, word_bins, found["n_words"])
-        counted = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    def decide(own: Column, found: Column) -> Column:
+        counts = {name: own[name].cast("long") for name in _BASE_COUNTS}
+        too_repetitive = 100 * counts["n_repeat_words"] > rules.max_repeat_percent * counts["n_words"]
+        base_failed = (own["n_words"] < rules.min_words) | too_repetitive
+        odd_classes = diverges(found["class_distance"], rules.max_class_distance, class_bins, own["n_chars"])
+        odd_words = diverges(found["word_distance"], rules.max_word_distance, word_bins, own["n_words"])
         return F.struct(
-            *(found[name].alias(name) for name in counted),
+            *(count.alias(name) for name, count in counts.items()),
             base_failed.alias("base_failed"),
             (~(base_failed | odd_classes | odd_words)).alias("kept"),
             *(found[name].alias(name) for name in ("class_distance", "word_distance")),
         )
 
-    def measured(words: Column) -> Column:
-        return let(_counts(words, vocabulary), lambda counts: measure(words, counts))
-
-    return let(let(stats.words_of(whole_text()), measured), decide)
+    return let(profile, lambda own: let(nearest(own), lambda found: decide(own, found)))
 
 
 def _constant(value: object, data_type: str) -> Column:

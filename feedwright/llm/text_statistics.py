@@ -1,20 +1,22 @@
 """Counts and histograms of one text, as column expressions. None costs more than sorting the text's words."""
 
 from collections.abc import Callable
+from string import ascii_lowercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedwright.llm.columns import let
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java's patterns, white space is the space and the characters from tab to carriage return.
+WORD = r"\S+"
 SYMBOL = r"[#*$%&|<>]"
-REPEAT_WINDOW = 3
 
 # Lower-case and caseless letters with their marks, and white space: what nearly all of a text is made of.
-_LETTERS_AND_BLANKS = r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
-# The rarer classes: capitals, digits, and the punctuation of prose. Any other character is a sign.
-_RARE_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"[\p{P}&&[^#*%&@_/\\{}\[\]]]")
+_LETTERS_AND_BLANKS = r"[\s\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+# The rarer classes: digits, capitals, the punctuation of prose, and all other signs.
+_DIGIT, _CAPITAL, _PUNCTUATION = r"\p{N}", r"[\p{Lu}\p{Lt}]", r"[\p{P}&&[^#*%&@_/\\{}\[\]]]"
+_SIGN = f"[^{_DIGIT}{_CAPITAL}{_PUNCTUATION}]"
 
 
 def words_of(text: Column) -> Column:
@@ -27,40 +29,49 @@ def word_characters(words: Column) -> Column:
 
 def rare_characters(text: Column) -> Column:
     """The text without its small letters and blanks. It is short, so counting anything in it is cheap."""
-    return F.regexp_replace(text, _LETTERS_AND_BLANKS, "")
+    # Java matches listed ASCII characters several times faster than categories, so those go first.
+    return F.regexp_replace(F.regexp_replace(text, f"[{ascii_lowercase} ]+", ""), _LETTERS_AND_BLANKS, "")
 
 
 def count_characters(text: Column, character_class: str) -> Column:
-    return F.length(text) - F.length(F.regexp_replace(text, f"{character_class}+", ""))
+    return F.length(F.regexp_replace(text, f"[^{character_class}]+", ""))
 
 
-def class_histogram(length: Column, word_chars: Column, rare: Column) -> Column:
-    """Counts of small letters, blanks, capitals, digits, punctuation and signs; ``rare`` is ``rare_characters``."""
-    counted = F.array(*(count_characters(rare, character_class) for character_class in _RARE_CLASSES))
-    return F.concat(F.array(word_chars - F.length(rare), length - word_chars), with_rest(counted, F.length(rare)))
+def class_histogram(text: Column, word_chars: Column, rare: Column) -> Column:
+    """Counts of small letters, blanks, numbers, capitals, punctuation and signs; ``rare`` is ``rare_characters``.
+
+    The digits of a word count as one number, so that a single long number or key cannot outweigh a short text.
+    """
+    numbers = F.when(rare.rlike(_DIGIT), F.regexp_count(text, F.lit(rf"{_DIGIT}\S*"))).otherwise(0)
+    others = (count_characters(rare, kind) for kind in (_CAPITAL, _PUNCTUATION, _SIGN))
+    return F.array(word_chars - F.length(rare), F.length(text) - word_chars, numbers, *others)
 
 
 def word_counts(words: Column, vocabulary: list[str]) -> Column:
     """A map from each word of ``vocabulary`` that occurs to its count."""
 
-    def run_lengths(found: Column) -> Column:
-        ends = F.array_compact(F.transform(found, lambda word, i: F.when(~word.eqNullSafe(F.get(found, i + 1)), i)))
-        return let(ends, lambda last: F.transform(last, lambda end, i: _run(found, end, F.get(last, i - 1))))
+    def run_lengths(found: Column, ends: Column) -> Column:
+        lengths = F.transform(ends, lambda end, run: end - F.coalesce(F.get(ends, run - 1), F.lit(-1)))
+        return F.map_from_arrays(F.transform(ends, lambda end: found[end]), lengths)
 
-    return F.map_from_entries(let(F.sort_array(F.filter(words, lambda word: word.isin(vocabulary))), run_lengths))
+    def tally(found: Column) -> Column:
+        ends = _places_where(F.array_append(found, ""), lambda word, following: word != following)
+        return let(ends, lambda known: run_lengths(found, known))
 
+    return let(F.sort_array(F.filter(words, lambda word: word.isin(vocabulary))), tally)
 
-def word_histogram(counts: Column, common_words: Column, word_count: Column) -> Column:
-    """From a map of ``word_counts``: the count of each of ``common_words``, and then that of all other words."""
-    return with_rest(F.transform(common_words, lambda word: F.coalesce(counts[word], F.lit(0))), word_count)
 
+def word_histogram(counts: Column, word_bins: Column, word_count: Column) -> Column:
+    """From a map of ``word_counts``: the count of the words of each bin, and then that of all other words."""
+    binned = F.transform(word_bins, lambda words: _sum(F.transform(words, lambda word: counts[word])))
+    return let(binned, lambda known: F.array_append(known, word_count - _sum(known)))
 
-def with_rest(counts: Column, whole: Column) -> Column:
-    return let(counts, lambda known: F.array_append(known, whole - F.aggregate(known, F.lit(0), lambda a, b: a + b)))
 
+def shares(counts: Column) -> Column:
+    def divided(known: Column) -> Column:
+        return let(_sum(known), lambda whole: F.transform(known, lambda count: F.try_divide(count, whole)))
 
-def shares(counts: Column, whole: Column) -> Column:
-    return F.transform(counts, lambda count: F.try_divide(count, whole))
+    return let(counts, divided)
 
 
 def jensen_shannon(one: Column, other: Column) -> Column:
@@ -69,8 +80,8 @@ def jensen_shannon(one: Column, other: Column) -> Column:
     def term(p: Column, q: Column) -> Column:
         return F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
 
-    terms = F.zip_with(one, other, lambda p, q: (term(p, q) + term(q, p)) / 2)
-    return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b), F.lit(0.0)))
+    terms = F.zip_with(one, other, lambda p, q: term(p, q) + term(q, p))
+    return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) / 2, F.lit(0.0)))
 
 
 def duplicate_lines(text: Column) -> Column:
@@ -82,32 +93,50 @@ def duplicate_lines(text: Column) -> Column:
 def repeated_words(words: Column) -> Column:
     """The number of words that lie in a window of three words that occurs more than once.
 
-    Windows are first sorted by a short hash, which clears nearly all of them cheaply. The others are compared as text.
+    Windows are first sorted as numbers, a short hash above their start, which clears nearly all of them cheaply. The
+    others are compared as text.
     """
-    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
 
-    def window(start: Column) -> list[Column]:
-        return [words[start + step] for step in range(REPEAT_WINDOW)]
+    def coded(seconds: Column) -> Column:
+        return F.transform(
+            _without_first(words, 2),
+            lambda third, i: F.shiftleft(F.xxhash64(words[i], seconds[i], third), 32).bitwiseOR(i),
+        )
+
+    def spelled(start: Column) -> Column:
+        window = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
+        return F.struct(window.alias("words"), start.alias("start"))
+
+    suspects = _with_a_twin(let(_without_first(words, 1), coded), lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0)
+    starts = F.transform(suspects, lambda code: code.bitwiseAND(0xFFFFFFFF).cast("int"))
+    repeated = _with_a_twin(F.transform(starts, spelled), lambda a, b: a["words"] == b["words"])
+    covered = F.transform(repeated["start"], lambda start: F.array(start, start + 1, start + 2))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _with_a_twin(values: Column, are_twins: Callable[[Column, Column], Column]) -> Column:
+    """The values that have a twin among the others. Sorting the values must bring twins together."""
+
+    def chosen(ordered: Column) -> Column:
+        both = F.transform(_places_where(ordered, are_twins), lambda place: F.array(place, place + 1))
+        return F.transform(F.array_distinct(F.flatten(both)), lambda place: ordered[place])
+
+    return let(F.sort_array(values), chosen)
 
-    def spelled(coded: Column) -> Column:
-        start = coded.bitwiseAND(0xFFFFFFFF).cast("int")
-        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
-    coded = F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*window(start)), 32) + start)
-    suspects = _with_equal_key(coded, lambda each: F.shiftright(each, 32))
-    repeated = _with_equal_key(F.transform(suspects, spelled), lambda each: each["words"])
-    covered = F.transform(repeated, lambda each: F.sequence(each["start"], each["start"] + (REPEAT_WINDOW - 1)))
-    return F.when(F.size(words) > REPEAT_WINDOW, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
+def _places_where(values: Column, test: Callable[[Column, Column], Column]) -> Column:
+    """The places, from 0, of the values that pass ``test`` together with the next one."""
 
+    def search(own: Column, following: Column) -> Column:
+        places = F.transform(following, lambda _, place: place)
+        return F.filter(places, lambda place: test(own[place], following[place]))
 
-def _with_equal_key(values: Column, key: Callable[[Column], Column]) -> Column:
-    """The values whose key another one has too. Sorting the values must sort their keys."""
+    return let(values, lambda own: let(_without_first(own, 1), lambda following: search(own, following)))
 
-    def beside_equal(ordered: Column) -> Column:
-        return F.filter(ordered, lambda each, i: key(each).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))))
 
-    return let(F.sort_array(values), beside_equal)
+def _without_first(values: Column, count: int) -> Column:
+    return F.slice(values, count + 1, F.size(values))
 
 
-def _run(ordered: Column, end: Column, previous_end: Column) -> Column:
-    return F.struct(ordered[end].alias("word"), (end - F.coalesce(previous_end, F.lit(-1))).alias("count"))
+def _sum(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0), lambda total, count: total + F.coalesce(count, F.lit(0)))

@@ -54,7 +54,9 @@ def test_odd_rows_are_counted_as_by_brute_force(spark, references):
     assert bag(judged.select(*BASE_COLUMNS)) == Counter(plain_counts(*row) for row in rows)
 
 
-@pytest.mark.parametrize("one, other", [([0.5, 0.5], [0.5, 0.5]), ([1.0, 0.0], [0.0, 1.0]), ([0.7, 0.3, 0.0], [0.2, 0.7, 0.1])])
+@pytest.mark.parametrize(
+    "one, other", [([0.5, 0.5], [0.5, 0.5]), ([1.0, 0.0], [0.0, 1.0]), ([0.7, 0.3, 0.0], [0.2, 0.7, 0.1])]
+)
 def test_the_distance_follows_its_definition(spark, one, other):
     found = spark.range(1).select(jensen_shannon(F.lit(one), F.lit(other))).first()[0]
     assert found == pytest.approx(plain_distance(one, other))
@@ -63,9 +65,10 @@ def test_the_distance_follows_its_definition(spark, one, other):
 def test_distances_are_those_from_the_nearest_reference(spark, references):
     text = prose(77, 300, "de") + " 1984 © 50%"
     words, found = text.split(), judge_quality(documents(spark, [(1, text)]), references).first()
-    classes = [len(re.findall(kind, text)) / len(text) for kind in ("[a-z]", " ", "[A-Z]", "[0-9]", "[.]", "[©%]")]
+    counts = [len(re.findall(kind, text)) for kind in ("[a-z]", " ", "[0-9]+", "[A-Z]", "[.]", "[©%]")]
+    classes = [count / sum(counts) for count in counts]
     german = next(reference for reference in references if reference.lang == "de")
-    common = [words.count(word) / len(words) for word in german.words]
+    common = [sum(map(words.count, own)) / len(words) for own in german.word_bins]
     assert found.word_distance == pytest.approx(plain_distance([*common, 1 - sum(common)], german.word_shares))
     assert found.class_distance == pytest.approx(min(plain_distance(classes, each.class_shares) for each in references))
 
@@ -79,22 +82,33 @@ def test_junk_goes_and_prose_stays_even_under_a_wrong_or_missing_language(spark,
 
 def test_short_texts_and_unknown_languages_are_not_compared(spark, references):
     rows = [(1, prose(1, 60), "en"), (2, "WHY SO LOUD", "en"), (3, JUNK["keywords"], "fi")]
-    short, tiny, foreign = sorted(judge_quality(documents(spark, rows), references, QualityRules(min_words=1)).collect())
+    rules = QualityRules(min_words=1, min_words_compared=80)
+    short, tiny, foreign = sorted(judge_quality(documents(spark, rows), references, rules).collect())
     assert short.class_distance is not None and short.word_distance is None
     assert (tiny.class_distance, foreign.class_distance, foreign.word_distance) == (None, None, None)
     assert short.kept and tiny.kept and foreign.kept
 
 
+def test_one_long_number_does_not_condemn_a_short_text(spark, references):
+    assert judge_quality(documents(spark, [(1, f"{prose(1, 55)} {2**160}")]), references).first().kept
+
+
 def test_a_flood_of_junk_copies_does_not_become_the_reference(spark):
-    docs = with_clashing_columns(documents(spark, CLEAN + [(100 + copy, JUNK["table"]) for copy in range(60)] + ODD_ROWS))
-    kept = drop_low_quality(docs, fit_references(docs)).select("doc_id", "text", "lang")
-    assert bag(kept) == Counter(CLEAN)
+    flood = [(100 + copy, JUNK["table"]) for copy in range(60)]
+    docs = with_clashing_columns(documents(spark, CLEAN + flood + ODD_ROWS))
+    for kept in (drop_low_quality(docs, fit_references(docs)), drop_low_quality(docs)):
+        assert kept.columns == docs.columns and bag(kept.select("doc_id", "text", "lang")) == Counter(CLEAN)
+
+
+def test_known_references_need_no_shuffle(spark, references):
+    docs = spark.range(9).selectExpr("id AS doc_id", "string(id) AS text", "'en' AS lang")
+    assert "Exchange" not in plan(judge_quality(docs, references)) + plan(drop_low_quality(docs, references))
 
 
 def test_no_rows_give_no_references_and_no_rows(spark):
     empty = documents(spark, [])
     assert fit_references(empty) == []
-    assert judge_quality(empty, []).collect() == []
+    assert judge_quality(empty).collect() == drop_low_quality(empty).collect() == []
     assert drop_low_quality(documents(spark, CLEAN[:2]), []).count() == 2
 
 
