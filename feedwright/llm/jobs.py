@@ -15,7 +15,7 @@ from feedwright.llm import bpe
 from feedwright.llm.digest_index import DigestIndex
 from feedwright.llm.html_text import extract_main_text
 from feedwright.llm.licenses import scan_licenses
-from feedwright.llm.packing import pack_by_retrieval
+from feedwright.llm.packing import assemble_sequences, pack_by_retrieval
 from feedwright.llm.quality import judge_quality
 from feedwright.llm.simhash import group_near_duplicates
 from feedwright.llm.token_counts import count_tokens
@@ -66,6 +66,12 @@ def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return packing_layout(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def build_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents, and return the padded token ids of each training sequence."""
+    docs, tokenizer_path = read_table(spark, data_dir, "documents"), tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    return assemble_sequences(pack_by_retrieval(docs, tokenizer_path, WINDOW, END_ID), WINDOW, END_ID)
+
+
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its fingerprint, in hexadecimal, and its group of near duplicates."""
     groups = group_near_duplicates(read_table(spark, data_dir, "documents"), SHINGLE_WORDS, BIT_RADIUS)
@@ -111,7 +117,7 @@ def score_documents_for_toxicity(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def filter_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by its URL. The rules and a list of suspect words supply the labels."""
+    """Allow or block every page by its URL. A list of suspect words supplies the labels of the templates."""
     return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES, mentions(F.col("url"), SUSPECT_URL_WORDS))
 
 
