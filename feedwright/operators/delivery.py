@@ -1,4 +1,4 @@
-"""Turning staged folders into delivered bundles: one Spark job counts all their parts, and one seals them all.
+"""Turning staged folders into delivered bundles: one Spark job counts all their parts and then seals them all.
 
 The input has one row per bundle, its *order*. The output, the *manifest*, says what became of each order.
 """
@@ -123,17 +123,18 @@ def require_success(manifest: DataFrame) -> DataFrame:
 def _with_counted_parts(orders: DataFrame, run_time: datetime) -> DataFrame:
     """Replace each order's ``parts`` by the ``path`` and ``counts`` of each, or its ``fault``, counted on all cores.
 
-    An order that has no parts, or whose bundle is marked, gets one entry without a path. Since markers appear as the
-    delivery goes on, the result is fixed before it begins.
+    An order that has no parts, or whose bundle is marked, gets one entry without a path. Parts are dealt out from their
+    order's own partition and return to it. So where a row goes depends on no other row, and a task that is repeated
+    after some markers have appeared cannot disturb the other orders.
     """
 
     def locate(order: Fields) -> list[Fields]:
         try:
             if StoredBundle(order["target"], bundle.base_name(order["stem"], run_time)).has(bundle.MARKER):
-                return [{}]
+                return [{"place": 0}]
             paths = [part.location for part in staged_parts(order["staged"])] if order["staged"] else order["parts"]
         except (FeedError, OSError) as error:
-            return [{"fault": str(error)}]
+            return [{"place": 0, "fault": str(error)}]
         return [dict(place=place, path=path) for place, path in enumerate(paths or [None])]
 
     def count(part: Fields) -> Iterator[Fields]:
@@ -143,10 +144,13 @@ def _with_counted_parts(orders: DataFrame, run_time: datetime) -> DataFrame:
         except (FeedError, OSError) as error:
             yield {"fault": str(error)}
 
-    located = expand_rows(orders, locate, "place int, path string, fault string", dropped=["parts"])
-    counted = expand_rows(deal_out(located), count, f"counts struct<{COUNT_COLUMNS}>, fault string", dropped=["fault"])
+    cores = orders.sparkSession.sparkContext.defaultParallelism
+    homed = orders.withColumn("home", F.spark_partition_id())
+    located = expand_rows(homed, locate, "place int, path string, fault string", dropped=["parts"])
+    dealt = located.repartitionById(cores, F.col("home") + F.col("place"))
+    counted = expand_rows(dealt, count, f"counts struct<{COUNT_COLUMNS}>, fault string", dropped=["fault"])
     parts = F.sort_array(F.collect_list(F.struct("place", "path", "counts", "fault"))).alias("parts")
-    return checkpoint(deal_out(counted.groupBy(*orders.drop("parts").columns).agg(parts)))
+    return counted.repartitionById(cores, "home").groupBy(*homed.drop("parts").columns).agg(parts).drop("home")
 
 
 def _deliver_one(
