@@ -99,5 +99,7 @@ def attempt_each(
 
 def with_refusals(manifest: DataFrame, refusals: list[Fields]) -> DataFrame:
     """The manifest, with a row more for each slice that ``attempt_each`` failed for."""
+    if not refusals:
+        return manifest
     refused = local_frame(manifest.sparkSession, refusals, f"{SLICE_COLUMNS}, stem string, status string, error string")
     return manifest.unionByName(refused, allowMissingColumns=True)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from feedwright import storage
 from feedwright.errors import NoInputError
 from feedwright.formats import bundle
-from feedwright.formats.dialect import Dialect
 from feedwright.frames import Fields, work_frame
 from feedwright.operators.delivery import EMPTY, INCOMPLETE, ORDER_COLUMNS, deliver, in_target, require_success
 from feedwright.operators.publishing import copy_bundles
@@ -100,8 +99,9 @@ class ExportSteps:
         """
         staged, refusals = attempt_each(self._spark, self._runs, lambda run: self._work(run).extract(parameters))
         folders = work_frame(self._spark, staged, "stem string, staged string")
-        counts = measure_staged(folders, Dialect(legacy=self._feed.dialect == "legacy")).select("stem", "row_count")
-        return require_success(with_refusals(counts.withColumn("status", F.lit(STAGED)), refusals))
+        outcome = F.lit(STAGED).alias("status"), F.lit(None).cast("string").alias("error")
+        manifest = measure_staged(folders, self._feed.text_dialect).select("stem", *outcome, "row_count")
+        return require_success(with_refusals(manifest, refusals))
 
     def package(self) -> DataFrame:
         """Seal the staged slices into bundles in the work folder, and list them there for the next step."""
