@@ -31,6 +31,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
             _, offsets = utf8_bytes(batch[column])
             firsts = np.flatnonzero(np.diff(offsets[:-1] // SLICE_BYTES, prepend=-1))
             yield from (batch[start:end] for start, end in pairwise([*firsts, batch.num_rows]))
+    # A Python worker outlives its task, and Arrow's allocator would keep the task's peak memory for as long.
+    pa.default_memory_pool().release_unused()
 
 
 def map_slices(

@@ -10,7 +10,7 @@ get their own row. Other columns are ignored; no rows give no rows.
 
 import json
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -27,13 +27,13 @@ from feedwright.llm.pretokens import CachedEncoder, require_separable
 
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _GONE = -1
+_PLACE_BITS = 32
+_PLACE_MASK = (1 << _PLACE_BITS) - 1
 
 # Byte-level vocabularies write a printable byte as itself, and the others as the characters from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _HIDDEN_BYTES = dict(enumerate(sorted(set(range(0x100)) - set(_PRINTABLE)), start=0x100))
 
-Merges = Mapping[tuple[int, int], tuple[int, int]]
-
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Per row: ``doc_id`` and the ``ids`` of its ``text``."""
@@ -64,32 +64,45 @@ def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     return map_slices(docs.select(long_id(), whole_text()), both_ways, "doc_id long, ids array<int>, decoded string")
 
 
-def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
-    """Apply ``merges``, which map a pair of ids to a rank and a new id: lowest rank first, and then leftmost first.
-
-    The symbols form a doubly linked list, and a heap holds every pair that has been adjacent. An entry whose symbols
-    have changed since is skipped when it comes up, so a word of n symbols takes O(n log n) steps.
-    """
-    end, lookup = len(symbols), merges.get
-    queue = [(merge, left) for left, merge in enumerate(map(lookup, zip(symbols, symbols[1:]))) if merge]
-    heapify(queue)
-    # One more cell, which merges with nothing, stands after the last symbol and, as index -1, before the first.
-    cells = [*symbols, _GONE]
-    before, after = list(range(-1, end)), list(range(1, end + 2))
-    while queue:
-        merge, left = heappop(queue)
-        right = after[left]
-        if lookup((cells[left], cells[right])) is not merge:
-            continue
-        merged = cells[left] = merge[1]
-        cells[right] = _GONE
-        previous, following = before[left], after[right]
-        after[left], before[following] = following, left
-        if merge := lookup((cells[previous], merged)):
-            heappush(queue, (merge, previous))
-        if merge := lookup((merged, cells[following])):
-            heappush(queue, (merge, left))
-    return [cell for cell in cells if cell != _GONE]
+class Merges:
+    """Merges of pairs of ids, given in order of rank as the left id, the right id and the id that they make."""
+
+    def __init__(self, merges: Iterable[tuple[int, int, int]], id_count: int):
+        # A rank is kept shifted, so that adding a place gives an entry of the queue. The last table serves _GONE.
+        self._ranks, self._products = [{} for _ in range(id_count + 1)], []
+        for rank, (left, right, product) in enumerate(merges):
+            self._ranks[left][right] = rank << _PLACE_BITS
+            self._products.append(product)
+
+    def apply(self, symbols: list[int]) -> list[int]:
+        """Merge as long as any pair can be: lowest rank first, and then leftmost first.
+
+        The symbols form a doubly linked list, and a priority queue holds every pair that has been adjacent. An entry
+        whose symbols have changed since is skipped when it comes up, so a word of n symbols takes O(n log n) steps.
+        """
+        ranks, products, end = self._ranks, self._products, len(symbols)
+        # One more cell, which merges with nothing, stands after the last symbol and, as index -1, before the first.
+        cells, queue = [*symbols, _GONE], []
+        before, after = list(range(-1, end)), list(range(1, end + 2))
+        for left, symbol in enumerate(symbols):
+            if (rank := ranks[symbol].get(cells[left + 1])) is not None:
+                queue.append(rank + left)
+        heapify(queue)
+        while queue:
+            entry = heappop(queue)
+            left = entry & _PLACE_MASK
+            right = after[left]
+            if ranks[cells[left]].get(cells[right]) != entry - left:
+                continue
+            merged = cells[left] = products[entry >> _PLACE_BITS]
+            cells[right] = _GONE
+            previous, following = before[left], after[right]
+            after[left], before[following] = following, left
+            if (rank := ranks[cells[previous]].get(merged)) is not None:
+                heappush(queue, rank + previous)
+            if (rank := ranks[merged].get(cells[following])) is not None:
+                heappush(queue, rank + left)
+        return [cell for cell in cells if cell != _GONE]
 
 
 def token_bytes(token: str) -> bytes:
@@ -103,23 +116,14 @@ class Codec:
     def __init__(self, tokenizer_json: str):
         settings = json.loads(tokenizer_json)
         _require_supported(settings)
-        model, library = settings["model"], Tokenizer.from_str(tokenizer_json)
-        self._normalize = library.normalizer.normalize_str if library.normalizer is not None else str
-        self._split = library.pre_tokenizer.pre_tokenize_str
-        self._word_end = model.get("end_of_word_suffix") or ""
-        self._ids = ids = model["vocab"]
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self._merges = {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)}
-        self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        longest_first = sorted(map(re.escape, self._added), key=len, reverse=True)
-        self._split_added = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
-        self._encoder = CachedEncoder(self._encode_pretoken)
-        require_separable(self._encode_pretoken, self._encode_pretoken)
+        encode_pretoken = _PretokenEncoder(settings, Tokenizer.from_str(tokenizer_json))
+        require_separable(encode_pretoken, encode_pretoken)
+        self._encoder = CachedEncoder(encode_pretoken)
 
         self._decodes_bytes = settings["decoder"] is not None
         spell = token_bytes if self._decodes_bytes else str.encode
-        spellings = {number: spell(token) for token, number in ids.items()}
-        spellings |= {number: token.encode() for token, number in self._added.items()}
+        spellings = {number: spell(token) for token, number in settings["model"]["vocab"].items()}
+        spellings |= {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
         self._spellings = pa.array([spellings.get(number) for number in range(max(spellings) + 2)], pa.binary())
         self._is_known = self._spellings.is_valid().to_numpy(zero_copy_only=False)
 
@@ -138,7 +142,24 @@ class Codec:
             return pc.binary_join(tokens, b" ").cast(pa.string())
         return pa.array([text.decode(errors="replace") for text in pc.binary_join(tokens, b"").tolist()], pa.string())
 
-    def _encode_pretoken(self, pretoken: str) -> list[int]:
+
+class _PretokenEncoder:
+    """Splits a pre-token into added tokens and words, and merges the symbols of each word."""
+
+    def __init__(self, settings: dict, library: Tokenizer):
+        model = settings["model"]
+        self._normalize = library.normalizer.normalize_str if library.normalizer is not None else str
+        self._split = library.pre_tokenizer.pre_tokenize_str
+        self._word_end = model.get("end_of_word_suffix") or ""
+        self._ids = ids = model["vocab"]
+        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+        triples = ((ids[left], ids[right], ids[left + right]) for left, right in pairs)
+        self._merges = Merges(triples, max(ids.values()) + 1)
+        self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        longest_first = sorted(map(re.escape, self._added), key=len, reverse=True)
+        self._split_added = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
+
+    def __call__(self, pretoken: str) -> list[int]:
         ids = []
         for part in self._split_added(pretoken):
             if part in self._added:
@@ -148,7 +169,7 @@ class Codec:
                 symbols = [*map(self._ids.get, word[:-1]), self._ids.get(word[-1] + self._word_end)]
                 if None in symbols:
                     symbols = [symbol for symbol in symbols if symbol is not None]
-                ids += merge_symbols(symbols, self._merges)
+                ids += self._merges.apply(symbols)
         return ids
 
 
@@ -168,7 +189,7 @@ def _require_supported(settings: dict) -> None:
         raise SpecError(f"cannot use a tokenizer with {', '.join(faults)}")
 
 
-def _shared_codec(frame: DataFrame, tokenizer_path: str):
+def _shared_codec(frame: DataFrame, tokenizer_path: str) -> Callable[[], Codec]:
     tokenizer_json = storage.read_text(tokenizer_path)
     _require_supported(json.loads(tokenizer_json))
     return per_worker(frame.sparkSession, Codec, tokenizer_json)

@@ -27,7 +27,7 @@ from feedwright.llm.batches import map_slices, offsets_of, per_worker, slices, u
 from feedwright.llm.bm25 import FREQUENCY_BITS, IndexShard, Postings, inverse_frequencies
 from feedwright.llm.bpe import token_bytes
 from feedwright.llm.columns import long_id, whole_text
-from feedwright.llm.pretokens import CACHED_LENGTH, CachedEncoder
+from feedwright.llm.pretokens import CachedEncoder
 from feedwright.llm.terms import mix, top_bits, word_hashes
 
 SHARD_BYTES = 4 << 20
@@ -42,6 +42,7 @@ _PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "seque
 # How byte-level tokenizers split text before they merge bytes.
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _LATIN_CODE_POINTS = range(0x250)
+_SHORT_PRETOKEN = 48
 
 
 @dataclass(frozen=True)
@@ -226,7 +227,7 @@ def _byte_level_encoder(tokenizer_json: str) -> CachedEncoder:
     quick = tiktoken.Encoding("packing", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode_pretoken(pretoken: str) -> list[int]:
-        if len(pretoken) <= CACHED_LENGTH and is_plain(pretoken):
+        if len(pretoken) <= _SHORT_PRETOKEN and is_plain(pretoken):
             return quick.encode_ordinary(pretoken)
         return library.encode(pretoken, add_special_tokens=False).ids
 

@@ -4,20 +4,20 @@ A pre-token ends where a space or line feed follows a character that is not blan
 and the white space before it. Nothing is dropped: a text is the concatenation of its pre-tokens.
 """
 
-from array import array
 from collections.abc import Callable, Sequence
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from feedwright.errors import SpecError
-from feedwright.llm.batches import offsets_of, ranges, utf8_bytes
+from feedwright.llm.batches import utf8_bytes
 
-CACHED_PRETOKENS = 1 << 19
-CACHED_LENGTH = 48
+CACHE_BYTES = 32 << 20
 
+_CACHE_SCHEMA = pa.schema({"pretoken": pa.large_string(), "ids": pa.large_list(pa.int32())})
+_OFFSET_BYTES = 16
 # White space beyond ASCII, and the mark by which SentencePiece writes a space.
 _WIDE_BLANKS = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000, ord("▁"))
 _PROBE = "One of the  words,\nit's 12 \n\n\t3 é\xa0 x▁ in the end. "
@@ -57,21 +57,45 @@ def require_separable(encode_text: Encode, encode_pretoken: Encode, lead: str =
 
 
 class CachedEncoder:
-    """Encodes whole texts, calling ``encode_pretoken`` only for pre-tokens that it has not met lately."""
+    """Encodes whole texts, calling ``encode_pretoken`` only for the pre-tokens that it does not remember.
 
-    def __init__(self, encode_pretoken: Encode):
-        self._encode = lambda pretoken: array("i", encode_pretoken(pretoken)).tobytes()
-        self._recall = lru_cache(CACHED_PRETOKENS)(self._encode)
+    The cache is an Arrow batch, so a hit makes no Python object. When it outgrows ``cache_bytes``, the entries with the
+    fewest uses for their size are forgotten.
+    """
+
+    def __init__(self, encode_pretoken: Encode, cache_bytes: int = CACHE_BYTES):
+        self._encode, self._cache_bytes = encode_pretoken, cache_bytes
+        self._cache, self._uses = pa.RecordBatch.from_pylist([], _CACHE_SCHEMA), np.zeros(0, np.float32)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which each text's ids begin."""
-        pretokens, recall, encode = cut(texts), self._recall, self._encode
-        packed = [recall(each) if len(each) <= CACHED_LENGTH else encode(each) for each in pretokens.strings()]
-        distinct_ids = np.frombuffer(b"".join(packed), np.int32)
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // distinct_ids.itemsize
-        lengths = sizes[pretokens.codes]
-        ids = distinct_ids[ranges(offsets_of(sizes)[pretokens.codes], lengths)]
-        return ids, offsets_of(lengths)[pretokens.offsets]
+        pretokens = cut(texts)
+        places = self._enter(pretokens.distinct)
+        self._uses[places] += np.bincount(pretokens.codes, minlength=len(places))
+        id_lists = self._cache["ids"].take(places).take(pretokens.codes)
+        if self._cache.nbytes > self._cache_bytes:
+            self._forget()
+        return id_lists.values.to_numpy(), id_lists.offsets.to_numpy()[pretokens.offsets]
+
+    def _enter(self, distinct: pa.Array) -> np.ndarray:
+        """The place of each pre-token in the cache, after adding those that it lacks."""
+        wanted = pc.index_in(self._cache["pretoken"], value_set=distinct).fill_null(-1).to_numpy()
+        places, known = np.full(len(distinct), -1), np.flatnonzero(wanted >= 0)
+        places[wanted[known]] = known
+        missing = np.flatnonzero(places < 0)
+        places[missing] = self._cache.num_rows + np.arange(len(missing))
+        new = distinct.take(missing)
+        id_lists = list(map(self._encode, new.to_numpy(zero_copy_only=False)))
+        entries = pa.record_batch([new, id_lists], schema=_CACHE_SCHEMA)
+        self._cache, self._uses = pa.concat_batches([self._cache, entries]), np.pad(self._uses, (0, len(missing)))
+        return places
+
+    def _forget(self) -> None:
+        """Keep three quarters of the bytes. Halving the uses lets the cache follow a corpus that changes."""
+        sizes = pc.binary_length(self._cache["pretoken"]).to_numpy() + 4 * self._cache["ids"].value_lengths().to_numpy()
+        best_first = np.argsort((sizes + _OFFSET_BYTES) / self._uses)
+        kept = best_first[np.cumsum(sizes[best_first] + _OFFSET_BYTES) <= 0.75 * self._cache_bytes]
+        self._cache, self._uses = self._cache.take(kept), self._uses[kept] / 2
 
 
 def _follows_wide_blank(data: np.ndarray, positions: np.ndarray) -> np.ndarray:

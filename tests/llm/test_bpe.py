@@ -21,7 +21,7 @@ def both(name: str) -> tuple[bpe.Codec, Tokenizer]:
     return bpe.Codec(content), Tokenizer.from_str(content)
 
 
-def merge_by_rescanning(symbols: list[int], merges: bpe.Merges) -> list[int]:
+def merge_by_rescanning(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
     while found := [(merges[pair], at) for at, pair in enumerate(zip(symbols, symbols[1:])) if pair in merges]:
         (_, merged), at = min(found)
         symbols = [*symbols[:at], merged, *symbols[at + 2:]]
@@ -34,7 +34,8 @@ def merge_by_rescanning(symbols: list[int], merges: bpe.Merges) -> list[int]:
 )
 def test_the_queue_merges_as_rescanning_does(symbols, pairs):
     merges = {pair: (rank, 3 + rank) for rank, pair in enumerate(pairs)}
-    assert bpe.merge_symbols(symbols, merges) == merge_by_rescanning(symbols, merges)
+    queued = bpe.Merges(((*pair, merged) for pair, (_, merged) in merges.items()), id_count=40)
+    assert queued.apply(symbols) == merge_by_rescanning(symbols, merges)
 
 
 @pytest.mark.parametrize("name", [jobs.ROUND_TRIP_TOKENIZER, jobs.PACKING_TOKENIZER])

@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -7,9 +8,9 @@ from hypothesis import strategies as st
 
 from feedwright import SpecError
 from feedwright.llm import batches
-from feedwright.llm.pretokens import cut, require_separable
+from feedwright.llm.pretokens import CachedEncoder, cut, require_separable
 from feedwright.llm.terms import word_hashes
-from tests.llm.corpus import awkward_texts
+from tests.llm.corpus import awkward_texts, prose
 
 
 def pretokens_of(texts: pa.Array) -> list[list[str]]:
@@ -52,3 +53,13 @@ def test_slices_keep_every_row_and_stay_small(monkeypatch):
     parts = [part["text"].to_pylist() for part in batches.slices([pa.record_batch({"text": texts})])]
     assert sum(parts, []) == texts
     assert all(len("".join(part[:-1])) < 10 for part in parts)
+
+
+def test_a_small_cache_keeps_its_bound_and_its_most_used_entries():
+    calls = Counter()
+    encoder = CachedEncoder(lambda pretoken: calls.update([pretoken]) or list(pretoken.encode()), cache_bytes=2000)
+    for seed in range(20):
+        text = prose(seed) + " " + "x" * 5000
+        assert bytes(encoder(pa.array([text]))[0].tolist()) == text.encode()
+        assert encoder._cache.nbytes <= 2000
+    assert calls[" the"] == 1
