@@ -63,7 +63,7 @@ def _follow_onwards(moves: DataFrame, later: DataFrame) -> DataFrame:
 
 
 def _stars(batches: Iterator[pa.RecordBatch], links_at_once: int) -> Iterator[pa.RecordBatch]:
-    def contract(links: list[pa.RecordBatch]) -> pa.RecordBatch:
+    def as_stars(links: list[pa.RecordBatch]) -> pa.RecordBatch:
         return link_to_least(*(end.to_numpy() for end in pa.concat_batches(links).columns))
 
     held, count = [], 0
@@ -72,7 +72,7 @@ def _stars(batches: Iterator[pa.RecordBatch], links_at_once: int) -> Iterator[pa
             held.append(batch[start:start + links_at_once])
             count += held[-1].num_rows
             if count >= links_at_once:
-                yield contract(held)
+                yield as_stars(held)
                 held, count = [], 0
     if held:
-        yield contract(held)
+        yield as_stars(held)
