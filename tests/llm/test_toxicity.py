@@ -51,7 +51,7 @@ def test_the_learner_follows_the_published_algorithm():
     for _ in range(300):
         x = {i: draw.random() for i in draw.sample(range(30), 5)}
         label, w = int(min(x) < 3), {i: weight(i) for i in x}
-        p = 1 / (1 + math.exp(-sum(w[i] * x[i] for i in x)))
+        p = 1 / (1 + math.exp(-settings.prior_log_odds - sum(w[i] * x[i] for i in x)))
         for i in x:
             g = (p - label) * x[i]
             z[i] += g - (math.sqrt(n[i] + g * g) - math.sqrt(n[i])) / settings.alpha * w[i]
