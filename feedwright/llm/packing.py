@@ -1,43 +1,32 @@
 """Packs documents into training sequences in which neighbours share vocabulary.
 
-1. One pass counts, over the whole corpus, the BM25 statistics and the size of each topic. A document's topic is the
-   MinHash of its words, so two documents share it as often as their vocabularies overlap.
-2. The topics are laid end to end and cut into shards of equal size. Small topics share a shard, and a large one, such
-   as a group of copies, is dealt over many. The texts are shuffled to their shards, once.
-3. Each shard indexes and tokenizes its documents, and fills its windows by retrieval.
+The corpus is divided into shards in which similar documents meet (see ``shards``). Each shard builds its part of a BM25
+index, weighed by the statistics of the whole corpus, tokenizes its documents, and fills its windows by retrieval.
 """
 
 import json
 import zlib
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedwright import storage
 from feedwright.errors import SpecError
-from feedwright.llm.batches import map_slices, offsets_of, per_worker, slices, utf8_bytes
-from feedwright.llm.bm25 import FREQUENCY_BITS, IndexShard, Postings, inverse_frequencies
+from feedwright.llm.batches import offsets_of, per_worker
+from feedwright.llm.bm25 import IndexShard
 from feedwright.llm.bpe import token_bytes
 from feedwright.llm.columns import long_id, whole_text
 from feedwright.llm.pretokens import CachedEncoder
-from feedwright.llm.terms import mix, top_bits, word_hashes
+from feedwright.llm.shards import Corpus, cut_shards, group_by_range, measure_corpus
+from feedwright.llm.terms import word_hashes
 
 SHARD_BYTES = 4 << 20
-TOPIC_BITS = 20
 
-# What a document adds to a shard's size beside its text. It limits the number of very short documents in a shard.
-_ROW_BYTES = 512
-# The corpus statistics are one vector: document frequencies, then topic sizes, then the totals of documents and words.
-_FIRST_TOPIC = 1 << FREQUENCY_BITS
-_FIRST_TOTAL = _FIRST_TOPIC + (1 << TOPIC_BITS)
 _PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 # How byte-level tokenizers split text before they merge bytes.
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -45,15 +34,6 @@ _LATIN_CODE_POINTS = range(0x250)
 _SHORT_PRETOKEN = 48
 
 
-@dataclass(frozen=True)
-class _Corpus:
-    """What every task needs to know of the whole corpus. The two tables take 12 MB, whatever its size."""
-
-    idf: Broadcast
-    topic_offsets: Broadcast
-    mean_length: float
-
-
 def pack_by_retrieval(
     docs: DataFrame, tokenizer_path: str, window: int = 1024, end_id: int = 0, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
@@ -68,8 +48,9 @@ def pack_by_retrieval(
     not consecutive. ``tokenizer_path`` names a byte-level BPE file of the tokenizers library.
 
     A null or empty text is ``end_id`` alone, and a long one fills as many windows as it needs. Equal scores go to the
-    smaller ``doc_id``, so the result does not depend on how the input is partitioned. Rows with a null or repeated
-    ``doc_id``, and repeated rows, are each packed as a document. Other columns are ignored; no rows give no rows.
+    document that comes first in its shard, so the result does not depend on how the input is partitioned. Rows with a
+    null or repeated ``doc_id``, and repeated rows, are each packed as a document. Other columns are ignored; no rows
+    give no rows.
     """
     if window < 1 or shard_bytes < 1:
         raise SpecError("window and shard_bytes must be positive")
@@ -77,19 +58,17 @@ def pack_by_retrieval(
     _require_byte_level(json.loads(tokenizer_json))
     encoder = per_worker(docs.sparkSession, _byte_level_encoder, tokenizer_json)
     texts = docs.select(long_id(), whole_text())
-    corpus = _measure(texts)
+    corpus = measure_corpus(texts, shard_bytes)
 
-    def pack_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack_range(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_sequence = key[0].as_py() << 32
-        for lot in _lots(batches, 4 * shard_bytes):
-            pieces = _pack(lot, corpus, encoder(), window, end_id, next_sequence)
+        for shard in cut_shards(batches, shard_bytes):
+            pieces = _pack(shard, corpus, encoder(), window, end_id, next_sequence)
             next_sequence = pieces["sequence_id"][-1].as_py() + 1
             yield pieces
 
-    drawn = texts.withColumn("draw", F.xxhash64("doc_id", "text"))
-    routed = map_slices(drawn, partial(_route, corpus, shard_bytes), "shard long, doc_id long, text string")
     schema = ", ".join(f"{name} long" for name in _PIECE_COLUMNS) + ", ids array<int>"
-    return routed.groupBy("shard").applyInArrow(pack_shard, schema)
+    return group_by_range(texts, corpus).applyInArrow(pack_range, schema)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -118,64 +97,9 @@ def retrieval_order(scores: Callable[[int], np.ndarray], lengths: Sequence[int],
         yield doc
 
 
-def _measure(texts: DataFrame) -> _Corpus:
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(_FIRST_TOTAL + 2, np.int64)
-        for batch in slices(batches):
-            hashes, offsets = word_hashes(batch["text"])
-            np.add.at(sums, Postings.of(hashes, offsets).buckets(), 1)
-            np.add.at(sums, _FIRST_TOPIC + _topics(hashes, offsets), _sizes(batch))
-            sums[_FIRST_TOTAL:] += batch.num_rows, len(hashes)
-        cells = np.flatnonzero(sums)
-        yield pa.record_batch({"cell": cells, "amount": sums[cells]})
-
-    tallies = texts.select("text").mapInArrow(tally, "cell long, amount long")
-    cells, amounts = (column.to_numpy() for column in tallies.groupBy("cell").sum("amount").toArrow())
-    sums = np.zeros(_FIRST_TOTAL + 2, np.int64)
-    sums[cells] = amounts
-    frequencies, topic_sizes, (doc_count, word_count) = np.split(sums, [_FIRST_TOPIC, _FIRST_TOTAL])
-    share = texts.sparkSession.sparkContext.broadcast
-    idf = inverse_frequencies(frequencies, doc_count)
-    return _Corpus(share(idf), share(offsets_of(topic_sizes)), word_count / max(doc_count, 1))
-
-
-def _topics(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Texts without a word share topic 0."""
-    least = np.zeros(len(offsets) - 1, np.uint64)
-    worded = np.flatnonzero(np.diff(offsets))
-    least[worded] = np.minimum.reduceat(hashes, offsets[worded])
-    return top_bits(mix(least), TOPIC_BITS)
-
-
-def _sizes(batch: pa.RecordBatch) -> np.ndarray:
-    return np.diff(utf8_bytes(batch["text"])[1]) + _ROW_BYTES
-
-
-def _route(corpus: _Corpus, shard_bytes: int, batch: pa.RecordBatch) -> list:
-    """A document's hash draws a place in its topic's stretch of the corpus, and the place tells its shard."""
-    topics, topic_offsets = _topics(*word_hashes(batch["text"])), corpus.topic_offsets.value
-    first, size = topic_offsets[topics], topic_offsets[topics + 1] - topic_offsets[topics]
-    place = first + batch["draw"].to_numpy() % np.maximum(size, 1)
-    return [place // shard_bytes, batch["doc_id"], batch["text"]]
-
-
-def _lots(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
-    """A shard's rows, all at once. Only masses of identical rows or a huge text overfill a shard; it then comes in lots."""
-    held, size = [], 0
-    for batch in slices(batches):
-        held.append(batch)
-        size += _sizes(batch).sum()
-        if size >= most_bytes:
-            yield pa.concat_batches(held)
-            held, size = [], 0
-    if held:
-        yield pa.concat_batches(held)
-
-
 def _pack(
-    docs: pa.RecordBatch, corpus: _Corpus, encoder: CachedEncoder, window: int, end_id: int, first_sequence: int
+    docs: pa.RecordBatch, corpus: Corpus, encoder: CachedEncoder, window: int, end_id: int, first_sequence: int
 ) -> pa.RecordBatch:
-    docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     ids, offsets = encoder(docs["text"])
     lengths = np.diff(offsets) + 1
     ended = pa.ListArray.from_arrays(offsets_of(lengths), np.insert(ids, offsets[1:], end_id))

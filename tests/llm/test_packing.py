@@ -14,11 +14,11 @@ from hypothesis import given
 from tokenizers import Tokenizer
 
 from feedwright import SpecError
-from feedwright.llm import jobs, packing
+from feedwright.llm import jobs, packing, shards
 from feedwright.llm.bm25 import FREQUENCY_BITS, IndexShard, Postings, inverse_frequencies
 from feedwright.llm.packing import assemble_sequences, pack_by_retrieval, retrieval_order
 from feedwright.llm.terms import word_hashes
-from tests.llm.corpus import ODD_ROWS, awkward_texts, bag, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_ROWS, awkward_texts, bag, documents, plan, prose, with_clashing_columns
 
 
 def tokenizer_path() -> str:
@@ -112,11 +112,23 @@ def test_neighbours_in_a_window_share_their_topic_however_the_input_is_partition
 
 def test_a_dominant_group_of_copies_is_dealt_over_many_shards(spark):
     rows = [(doc, prose(0 if doc % 2 else doc, 30)) for doc in range(1000)]
-    pieces = pack_by_retrieval(documents(spark, rows), tokenizer_path(), shard_bytes=35_000).where("start = 0").collect()
+    packed = pack_by_retrieval(documents(spark, rows), tokenizer_path(), shard_bytes=35_000)
+    assert plan(packed).count("Exchange") == 1
+    pieces = packed.where("start = 0").collect()
     assert len(pieces) == 1000
     assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 80
 
 
+def test_similar_documents_meet_in_one_of_many_shards_even_where_ranges_hold_several(spark, monkeypatch):
+    monkeypatch.setattr(shards, "MOST_DRAWS", 4 * shards.DRAWS_PER_RANGE)
+    texts = {doc: f"{prose(doc % 500, 60)} Edition{doc}" for doc in range(1000)}
+    pieces = pack_by_retrieval(documents(spark, texts.items()), tokenizer_path(), 4096, shard_bytes=10_000).collect()
+    assert_packs(pieces, texts, window=4096)
+    sequence_of = {piece.doc_id: piece.sequence_id for piece in pieces}
+    assert len({sequence >> 32 for sequence in sequence_of.values()}) <= 6 < 50 < len(set(sequence_of.values()))
+    assert np.mean([sequence_of[doc] == sequence_of[doc + 500] for doc in range(500)]) > 0.8
+
+
 def test_odd_rows_are_each_packed_once(spark):
     rows = ODD_ROWS + [(7, "identical rows overfill their shard")] * 50
     pieces = pack_by_retrieval(with_clashing_columns(documents(spark, rows)), tokenizer_path(), shard_bytes=2000)
