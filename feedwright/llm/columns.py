@@ -45,18 +45,25 @@ def repeat_rows(frame: DataFrame, count: str) -> DataFrame:
     return runs.withColumn("copy", F.explode(F.sequence("copy", F.least(F.col("copy") + _COPIES_PER_RUN - 1, last))))
 
 
-def one_row_per_key(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """For each value of the single column of ``wanted``, one whole row of ``docs`` whose ``key`` equals it.
+def without_keys(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``key`` is not in ``unwanted``, a stored table of one column."""
+    return _keyed(docs, key).join(broadcast_if_small(unwanted.toDF("key")), "key", "left_anti").select("row.*")
+
 
-    Rows that share a key are thinned out before the shuffle, and the join reuses that shuffle.
+def without_surplus(docs: DataFrame, key: Column, surplus: DataFrame) -> DataFrame:
+    """``docs`` less the rows whose ``key`` is in ``surplus``, except for one row of each key that ``keeps_one``.
+
+    Only rows that repeat both id and text share a key. Where there are none, ``docs`` is read just once.
     """
-    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    surplus = stored(surplus.toDF("key", "keeps_one").distinct(), "surplus")
+    others, repeated = without_keys(docs, key, surplus.select("key")), surplus.where("keeps_one").select("key")
+    if repeated.isEmpty():
+        return others
     place = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    single = keyed.withColumn("place", place).where(F.col("place") == 1)
-    return single.join(wanted.toDF("key"), "key", "left_semi").select("row.*")
+    repeats = _keyed(docs, key).join(broadcast_if_small(repeated), "key", "left_semi").withColumn("place", place)
+    return others.union(repeats.where(F.col("place") == 1).select("row.*"))
 
 
-def without_keys(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``key`` is no value of the single column of ``unwanted``."""
-    keys = broadcast_if_small(stored(unwanted.toDF("key").distinct(), "keys"))
-    return docs.select(key.alias("key"), F.struct("*").alias("row")).join(keys, "key", "left_anti").select("row.*")
+def _keyed(docs: DataFrame, key: Column) -> DataFrame:
+    """The rows are wrapped, so that none of their columns can clash with another."""
+    return docs.select(key.alias("key"), F.struct("*").alias("row"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.errors import SpecError
-from feedwright.llm.columns import long_id, one_row_per_key, repeat_rows, stored, whole_text
+from feedwright.llm.columns import long_id, repeat_rows, stored, whole_text, without_surplus
 from feedwright.operators.skew import look_up
 from feedwright.session import qualify
 
@@ -56,8 +56,9 @@ class DigestIndex:
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """``add`` the batch and return its rows that are kept, with all columns unchanged, whatever their names."""
-        kept = self.add(docs).where("kept").select(F.struct("doc_id", F.unhex("text_sha256").alias("digest")))
-        return one_row_per_key(docs, F.struct(long_id(), _digest()), kept)
+        key = F.struct("doc_id", F.unhex("text_sha256").alias("digest"))
+        surplus = self.add(docs).where(~F.col("kept")).select(key, F.col("doc_id").eqNullSafe(F.col("keep_id")))
+        return without_surplus(docs, F.struct(long_id(), _digest()), surplus)
 
     def unseen(self, digests: DataFrame, table: str) -> DataFrame:
         """The rows whose ``digest`` the index lacks, partitioned as its buckets are. ``table`` is from ``table()``."""

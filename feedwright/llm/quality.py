@@ -89,8 +89,8 @@ def drop_low_quality(
     if references is not None:
         profile = _profile(_vocabulary(reference.word_bins for reference in references))
         return docs.where(_verdict(profile, references, rules)["kept"])
-    rejected = _judge(docs, None, rules).where(~F.col("kept")).select(F.struct("doc_id", "row_hash"))
-    return without_keys(docs, F.struct(long_id(), _row_hash()), rejected)
+    rejected = _judge(docs, None, rules).where(~F.col("kept")).select(F.struct("doc_id", "row_hash").alias("key"))
+    return without_keys(docs, F.struct(long_id(), _row_hash()), stored(rejected.distinct(), "rejected"))
 
 
 def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> list[LanguageReference]:

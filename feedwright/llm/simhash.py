@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 
 from feedwright.errors import SpecError
 from feedwright.llm.batches import map_slices
-from feedwright.llm.columns import long_id, one_row_per_key, stored, whole_text
+from feedwright.llm.columns import long_id, stored, whole_text, without_surplus
 from feedwright.llm.components import label_components
 from feedwright.llm.hamming import BITS, LARGEST_RADIUS, link_fingerprints
 from feedwright.operators.skew import look_up
@@ -43,8 +43,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     Of rows that tie, one stays. All columns come through unchanged, whatever their names.
     """
     is_leader = F.col("doc_id").eqNullSafe(F.col("leader.doc_id")) & (F.col("text_hash") == F.col("leader.text_hash"))
-    leaders = _with_leaders(docs, shingle_words, radius).where(is_leader).select(F.struct("doc_id", "text_hash"))
-    return one_row_per_key(docs, F.struct(long_id(), _text_hash()), leaders.distinct())
+    grouped = _with_leaders(docs, shingle_words, radius)
+    keys = grouped.groupBy(F.struct("doc_id", "text_hash").alias("key"), is_leader.alias("keeps_one")).count()
+    surplus = keys.where(~F.col("keeps_one") | (F.col("count") > 1)).drop("count")
+    return without_surplus(docs, F.struct(long_id(), _text_hash()), surplus)
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
