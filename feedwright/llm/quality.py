@@ -96,8 +96,9 @@ def drop_low_quality(
 def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> list[LanguageReference]:
     """A reference for each ``lang`` with at least ``min_reference_docs`` different texts long enough to compare.
 
-    Each share is the median over those texts, and copies count once, so the corpus need not be clean: it is enough
-    that most of a language's different texts are prose. Rows whose ``lang`` is null are left out.
+    Each share is the median over those texts. Texts that use all common words equally often count as one, as copies and
+    most near copies do. So the corpus need not be clean: it is enough that most of a language's different texts are
+    prose. Rows whose ``lang`` is null are left out.
     """
     common = _common_words(docs, rules)
     return _fit(_profiles(docs, _vocabulary(common.values())), common, rules)
@@ -178,7 +179,8 @@ def _fit(profiles: DataFrame, common: dict[str, _WordBins], rules: QualityRules)
         return F.when(_compares_words(profile, rules) & _compares_classes(profile, rules), both)
 
     # Of copies, only one per task is shuffled.
-    place = F.row_number().over(Window.partitionBy("row_hash").orderBy("row_hash"))
+    alike = Window.partitionBy("lang", F.xxhash64(F.map_entries("profile.common")))
+    place = F.row_number().over(alike.orderBy("row_hash"))
     different = profiles.where(F.col("lang").isin(list(common))).withColumn("place", place).where(F.col("place") == 1)
     # Shares are rounded, so that a median is taken over a bounded number of values with their counts.
     tallies = (

@@ -100,6 +100,11 @@ def test_a_flood_of_junk_copies_does_not_become_the_reference(spark):
         assert kept.columns == docs.columns and bag(kept.select("doc_id", "text", "lang")) == Counter(CLEAN)
 
 
+def test_a_flood_of_near_copies_does_not_become_the_reference(spark):
+    flood = [(100 + copy, f"{JUNK['table']} {copy}") for copy in range(200)]
+    assert bag(drop_low_quality(documents(spark, CLEAN + flood))) == Counter(CLEAN)
+
+
 def test_known_references_need_no_shuffle(spark, references):
     docs = spark.range(9).selectExpr("id AS doc_id", "string(id) AS text", "'en' AS lang")
     assert "Exchange" not in plan(judge_quality(docs, references)) + plan(drop_low_quality(docs, references))
