@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.llm.batches import map_slices, owners_of, slices
+from feedwright.llm.batches import map_slices, offsets_of, owners_of, ranges, slices
 from feedwright.llm.columns import long_id, whole_text
 from feedwright.llm.ftrl import FtrlLearner, FtrlSettings, sigmoid
 from feedwright.llm.terms import mix, top_bits, word_hashes
@@ -22,6 +22,7 @@ HASH_BITS = 23
 PAIR_GAPS = (1, 2)
 PAIR_VALUE = 0.25
 FULL_VALUE_WORDS = 400
+WINDOW_STEP = FULL_VALUE_WORDS // 2
 THRESHOLD = 0.5
 
 # Words and pairs have their own coordinates, so that none of the many pairs is mistaken for a telling word.
@@ -76,9 +77,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: ``doc_id``, a ``score`` from 0 to 1 that depends on the text alone, and ``predicted``, 1 from 0.5 on.
 
-    A null or empty text scores the model's bias. A long text counts whole, with each feature worth less, so that a
-    stray word does not condemn a book. Rows with a null or repeated ``doc_id``, and repeated rows, each get their own
-    row. Other columns are ignored; no rows give no rows.
+    A null or empty text scores the model's bias. A long text scores as the worst of the overlapping windows of 400
+    words that cover it, so that no amount of other text hides a toxic passage. Rows with a null or repeated ``doc_id``,
+    and repeated rows, each get their own row. Other columns are ignored; no rows give no rows.
     """
     scored = docs.select(long_id(), _score(docs.sparkSession, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
@@ -112,7 +113,19 @@ def _once_each(features: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.nd
     return keys >> 32, keys & 0xFFFFFFFF
 
 
+def _windows(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first word and length of every window, and each text's first window. Its last one ends where it ends."""
+    words = np.diff(offsets)
+    last_start = np.maximum(words - FULL_VALUE_WORDS, 0)
+    counts = (last_start + WINDOW_STEP - 1) // WINDOW_STEP + 1
+    firsts = offsets_of(counts)
+    docs = owners_of(firsts)
+    starts = np.minimum(ranges(np.zeros_like(counts), counts) * WINDOW_STEP, last_start[docs])
+    return offsets[docs] + starts, np.minimum(words, FULL_VALUE_WORDS)[docs], firsts[:-1]
+
+
 def _values(coordinates: np.ndarray, words: np.ndarray | int) -> np.ndarray:
+    """A label does not say where a long example is toxic, so each of its features is worth less than in a window."""
     dilution = np.sqrt(FULL_VALUE_WORDS / np.maximum(words, FULL_VALUE_WORDS))
     return np.where(coordinates < _FIRST_PAIR, 1, PAIR_VALUE) * dilution
 
@@ -157,9 +170,11 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
 
         def scores(texts: pa.Array) -> np.ndarray:
             hashes, offsets = word_hashes(texts)
-            docs, found = _once_each(only_weighted(*kind) for kind in _features(hashes, offsets))
-            terms = weights[np.searchsorted(weighted, found)] * _values(found, np.diff(offsets)[docs])
-            return sigmoid(bias + np.bincount(docs, terms, len(texts)))
+            starts, lengths, firsts = _windows(offsets)
+            features = _features(hashes[ranges(starts, lengths)], offsets_of(lengths))
+            windows, found = _once_each(only_weighted(*kind) for kind in features)
+            terms = weights[np.searchsorted(weighted, found)] * _values(found, lengths[windows])
+            return sigmoid(bias + np.maximum.reduceat(np.bincount(windows, terms, len(starts)), firsts))
 
         for texts in batches:
             parts = [scores(part["text"]) for part in slices([pa.record_batch({"text": texts})])]

@@ -68,6 +68,17 @@ def test_a_small_model_finds_held_out_insults_and_keeps_the_other_rows_whole(cor
     assert bag(drop_toxic(unseen, model)) == bag(unseen.where("doc_id % 4 != 0"))
 
 
+def test_a_very_long_text_is_toxic_only_if_its_passages_are(spark, model):
+    toxic, clean = " ".join(map(insulting, range(1000, 2700))), prose(1, 100_000)
+    assert bag(drop_toxic(documents(spark, enumerate([toxic, clean])), model).select("doc_id")) == {(1,): 1}
+
+
+def test_a_toxic_passage_is_found_wherever_it_lies_in_a_long_clean_text(spark, model):
+    words, places = prose(1, 20_050).split(), (0, 199, 399, 10_000, 20_050)
+    rows = [(place, " ".join([*words[:place], *INSULTS[:2], *words[place:]])) for place in places]
+    assert [row.predicted for row in score_toxicity(documents(spark, rows), model).collect()] == [1] * len(places)
+
+
 @pytest.mark.parametrize("gap", ["", "{}"], ids=["bigram", "skip-gram"])
 def test_word_order_is_learned(spark, gap):
     def text(doc: int) -> str:
