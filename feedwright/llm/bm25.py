@@ -1,5 +1,7 @@
 """One shard of a BM25 index. Its postings are its own; the statistics that weigh them are the whole corpus's."""
 
+from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +16,10 @@ LENGTH_WEIGHT = 0.75
 
 _DOC_BITS = 23
 _TERM_BITS = 40
+# A term that joins more than this share of all pairs of a query and a document is cheaper in a matrix product.
+_DENSE_SHARE = 1 / 500
+_DENSE_TERMS_AT_ONCE = 2048
+_HITS_AT_ONCE = 1 << 15
 
 
 class Postings(NamedTuple):
@@ -38,27 +44,80 @@ def inverse_frequencies(frequencies: np.ndarray, doc_count: int) -> np.ndarray:
     return np.maximum(np.log((lacking + 0.5) / (frequencies + 0.5)), 0).astype(np.float32)
 
 
+class PostingLists(NamedTuple):
+    """For each of the sorted ``terms``, which of ``size`` documents have it, and what it adds to their scores."""
+
+    terms: np.ndarray
+    offsets: np.ndarray
+    docs: np.ndarray
+    impacts: np.ndarray
+    size: int
+
+    @classmethod
+    def of(cls, terms: np.ndarray, docs: np.ndarray, impacts: np.ndarray, size: int) -> "PostingLists":
+        """From postings in order of their terms."""
+        starts = np.flatnonzero(np.diff(terms, prepend=-1))
+        offsets = np.append(starts, len(terms)).astype(np.int32)
+        return cls(terms[starts], offsets, docs.astype(np.min_scalar_type(size)), impacts.astype(np.float32), size)
+
+    @classmethod
+    def joined(cls, parts: Sequence["PostingLists"]) -> "PostingLists":
+        firsts = offsets_of([part.size for part in parts])
+        terms = np.concatenate([part.terms[owners_of(part.offsets)] for part in parts])
+        docs = np.concatenate([part.docs + first for part, first in zip(parts, firsts)])
+        impacts, order = np.concatenate([part.impacts for part in parts]), np.argsort(terms, kind="stable")
+        return cls.of(terms[order], docs[order], impacts[order], int(firsts[-1]))
+
+    def only(self, docs: Sequence[int]) -> "PostingLists":
+        """The lists of the given documents, which are numbered anew."""
+        numbers = np.full(self.size, -1)
+        numbers[docs] = np.arange(len(docs))
+        kept = np.flatnonzero(numbers[self.docs] >= 0)
+        terms = self.terms[owners_of(self.offsets)[kept]]
+        return self.of(terms, numbers[self.docs[kept]], self.impacts[kept], len(docs))
+
+    def scores(self, queries: "PostingLists") -> np.ndarray:
+        """Per document of ``queries``, a row with the BM25 score of every document here for all its distinct terms."""
+        _, asked, own = np.intersect1d(queries.terms, self.terms, assume_unique=True, return_indices=True)
+        is_dense = queries._lengths(asked) * self._lengths(own) > _DENSE_SHARE * queries.size * self.size
+        scores, dense = np.zeros((queries.size, self.size), np.float32), np.flatnonzero(is_dense)
+        for first in range(0, len(dense), _DENSE_TERMS_AT_ONCE):
+            some = dense[first:first + _DENSE_TERMS_AT_ONCE]
+            scores += (queries._matrix(asked[some]) > 0).astype(np.float32).T @ self._matrix(own[some])
+
+        asked, own = asked[~is_dense], own[~is_dense]
+        rows = queries.docs[ranges(queries.offsets[asked], queries._lengths(asked))].astype(np.int64) * self.size
+        lists = np.repeat(own, queries._lengths(asked))
+        starts, lengths = self.offsets[lists], self._lengths(lists)
+        firsts = np.flatnonzero(np.diff(np.cumsum(lengths) // _HITS_AT_ONCE, prepend=-1))
+        for first, end in pairwise([*firsts, len(lists)]):
+            hits = ranges(starts[first:end], lengths[first:end])
+            cells = np.repeat(rows[first:end], lengths[first:end]) + self.docs.take(hits)
+            np.add.at(scores.ravel(), cells, self.impacts.take(hits))
+        return scores
+
+    def _lengths(self, lists: np.ndarray) -> np.ndarray:
+        return (self.offsets[lists + 1] - self.offsets[lists]).astype(np.int64)
+
+    def _matrix(self, lists: np.ndarray) -> np.ndarray:
+        matrix, lengths = np.zeros((len(lists), self.size), np.float32), self._lengths(lists)
+        hits = ranges(self.offsets[lists], lengths)
+        matrix.ravel()[np.repeat(np.arange(len(lists)) * self.size, lengths) + self.docs[hits]] = self.impacts[hits]
+        return matrix
+
+
 class IndexShard:
-    """An inverted index of documents given as word hashes, to be queried with any one of them."""
+    """An inverted index of documents given as word hashes. Its ``lists`` answer the documents of any shard."""
 
     def __init__(self, hashes: np.ndarray, offsets: np.ndarray, idf: np.ndarray, mean_length: float):
-        self._size = len(offsets) - 1
         postings = Postings.of(hashes, offsets)
         relative_length = np.diff(offsets) / max(mean_length, 1)
         damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_length)
         saturated = postings.counts * (SATURATION + 1) / (postings.counts + damping[postings.docs])
-        self._docs, self._impacts = postings.docs, idf[postings.buckets()] * saturated
-
-        self._list_starts = np.flatnonzero(np.diff(postings.terms, prepend=-1))
-        self._list_lengths = np.diff(self._list_starts, append=len(postings.terms))
-        lists = np.repeat(np.arange(len(self._list_starts)), self._list_lengths)
-        # A query need not visit a list that weighs nothing, or that holds only the query's own document.
-        telling = (self._impacts > 0) & (self._list_lengths[lists] > 1)
-        self._query_lists = np.sort(postings.docs[telling] << 32 | lists[telling]) & 0xFFFFFFFF
-        self._query_offsets = offsets_of(np.bincount(postings.docs[telling], minlength=self._size))
+        impacts = idf[postings.buckets()] * saturated
+        kept = impacts > 0
+        self.lists = PostingLists.of(postings.terms[kept], postings.docs[kept], impacts[kept], len(offsets) - 1)
 
     def scores(self, doc: int) -> np.ndarray:
-        """The BM25 score of every document for the query made of all distinct terms of ``doc``, itself aside."""
-        lists = self._query_lists[self._query_offsets[doc]:self._query_offsets[doc + 1]]
-        hits = ranges(self._list_starts[lists], self._list_lengths[lists])
-        return np.bincount(self._docs[hits], self._impacts[hits], self._size)
+        """The BM25 score of every document for the query made of all distinct terms of ``doc``."""
+        return self.lists.scores(self.lists.only([doc]))[0]

@@ -1,7 +1,8 @@
 """Packs documents into training sequences in which neighbours share vocabulary.
 
-The corpus is divided into shards in which similar documents meet (see ``shards``). Each shard builds its part of a BM25
-index, weighed by the statistics of the whole corpus, tokenizes its documents, and fills its windows by retrieval.
+Tasks tokenize the documents and build the shards of a BM25 index, weighed by the statistics of the whole corpus. Then,
+until all are placed, the unused documents query all shards (see ``neighbours``) and the windows are filled from their
+rankings. Filling is sequential, so the calling process does it; it holds lengths and rankings, but no text.
 """
 
 import json
@@ -11,7 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -20,12 +21,18 @@ from feedwright.errors import SpecError
 from feedwright.llm.batches import offsets_of, per_worker
 from feedwright.llm.bm25 import IndexShard
 from feedwright.llm.bpe import token_bytes
-from feedwright.llm.columns import long_id, whole_text
+from feedwright.llm.columns import long_id, stored, whole_text
+from feedwright.llm.neighbours import NO_NEIGHBOUR, SHARD_DOCS, StoredShard, best_neighbours, narrowed, write_shard
 from feedwright.llm.pretokens import CachedEncoder
 from feedwright.llm.shards import Corpus, cut_shards, group_by_range, measure_corpus
 from feedwright.llm.terms import word_hashes
+from feedwright.session import scratch_folder
 
 SHARD_BYTES = 4 << 20
+# How many neighbours a document fetches at first, and how many all may fetch together when later searches go deeper.
+# Neither limits a seed's choice: one that runs out of them asks again.
+FIRST_DEPTH = 64
+NEIGHBOURS_AT_ONCE = 1 << 24
 
 _PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 # How byte-level tokenizers split text before they merge bytes.
@@ -39,16 +46,17 @@ def pack_by_retrieval(
 ) -> DataFrame:
     """Cut the token ids of all documents, each followed by ``end_id``, into pieces that fill windows of ``window`` ids.
 
-    A seed document opens a window, and its best unused BM25 neighbours in its shard fill it. The neighbour that does
-    not fit is cut, and its rest is the seed of the next window. When a seed has no neighbour left, the next unused
-    document takes over as seed, so only the last window of a shard can be short.
+    A seed document opens a window, and its best unused BM25 neighbours in the whole corpus fill it. The neighbour that
+    does not fit is cut, and its rest is the next seed. A seed whose fetched neighbours are used up waits for the next
+    search, and until then can be another's neighbour, so a document's pieces need not lie in adjacent sequences. When
+    a seed has no neighbour left anywhere, the next unused document takes over, so only the last window can be short.
 
     Per piece: ``doc_id``, ``start`` in the document, ``length``, ``ids_crc32`` (of the ids as little-endian 32-bit
     numbers), ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence, and the ``ids``. Sequence ids are unique but
     not consecutive. ``tokenizer_path`` names a byte-level BPE file of the tokenizers library.
 
     A null or empty text is ``end_id`` alone, and a long one fills as many windows as it needs. Equal scores go to the
-    document that comes first in its shard, so the result does not depend on how the input is partitioned. Rows with a
+    document that comes next in the index, so the result does not depend on how the input is partitioned. Rows with a
     null or repeated ``doc_id``, and repeated rows, are each packed as a document. Other columns are ignored; no rows
     give no rows.
     """
@@ -56,19 +64,22 @@ def pack_by_retrieval(
         raise SpecError("window and shard_bytes must be positive")
     tokenizer_json = storage.read_text(tokenizer_path)
     _require_byte_level(json.loads(tokenizer_json))
-    encoder = per_worker(docs.sparkSession, _byte_level_encoder, tokenizer_json)
-    texts = docs.select(long_id(), whole_text())
+    spark, texts = docs.sparkSession, docs.select(long_id(), whole_text())
+    encoder = per_worker(spark, _byte_level_encoder, tokenizer_json)
     corpus = measure_corpus(texts, shard_bytes)
 
-    def pack_range(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_sequence = key[0].as_py() << 32
-        for shard in cut_shards(batches, shard_bytes):
-            pieces = _pack(shard, corpus, encoder(), window, end_id, next_sequence)
-            next_sequence = pieces["sequence_id"][-1].as_py() + 1
-            yield pieces
+    with scratch_folder(spark, "index") as folder:
+        encoded = stored(_encode_and_index(texts, corpus, encoder, end_id, shard_bytes, folder), "token-ids")
+        listing = encoded.select("key", "shard", "doc_tokens").toArrow().sort_by("key")
+        keys, shards, lengths = (column.to_numpy() for column in listing)
+        names, sizes = np.unique(shards, return_counts=True)
+        index = [StoredShard(storage.join(folder, str(name)), int(size)) for name, size in zip(names, sizes)]
+        runs = np.fromiter(_place_all(spark, index, lengths, window), np.dtype((np.int64, 2)))
 
-    schema = ", ".join(f"{name} long" for name in _PIECE_COLUMNS) + ", ids array<int>"
-    return group_by_range(texts, corpus).applyInArrow(pack_range, schema)
+    layout = spark.createDataFrame(_layout(keys[runs[:, 0]], runs[:, 1], window, len(corpus.borders.value) + 1))
+    pieces = encoded.join(F.broadcast(stored(layout, "layout")), "key")
+    pieces = pieces.withColumn("ids", F.slice("ids", (F.col("start") + 1).cast("int"), F.col("length").cast("int")))
+    return pieces.withColumn("ids_crc32", F.arrow_udf(_checksums, "long")("ids")).select(*_PIECE_COLUMNS, "ids")
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -80,49 +91,107 @@ def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -
 
 
 def retrieval_order(scores: Callable[[int], np.ndarray], lengths: Sequence[int], window: int) -> Iterator[int]:
-    """The order in which documents of the given ``lengths`` fill the windows; ``scores(seed)`` ranks neighbours."""
-    # Adding this to the scores rules out the documents that are used.
-    penalty = np.zeros(len(lengths))
-    filled, seed, ranking = 0, 0, None
-    for _ in lengths:
-        if filled and ranking is None:
-            ranking = scores(seed) + penalty
-        doc = int(np.argmax(ranking if filled else penalty))
-        penalty[doc] = -np.inf
-        if filled and filled + lengths[doc] < window and ranking[doc] > 0:
-            ranking[doc] = -np.inf
-        else:
-            seed, ranking = doc, None
-        filled = (filled + lengths[doc]) % window
-        yield doc
-
-
-def _pack(
-    docs: pa.RecordBatch, corpus: Corpus, encoder: CachedEncoder, window: int, end_id: int, first_sequence: int
-) -> pa.RecordBatch:
-    ids, offsets = encoder(docs["text"])
-    lengths = np.diff(offsets) + 1
-    ended = pa.ListArray.from_arrays(offsets_of(lengths), np.insert(ids, offsets[1:], end_id))
-    index = IndexShard(*word_hashes(docs["text"]), corpus.idf.value, corpus.mean_length)
-    order = np.fromiter(retrieval_order(index.scores, lengths.tolist(), window), np.int64)
-
-    # With the documents end to end in that order, a piece ends wherever a document or a window does.
-    stream, doc_starts = ended.take(order).flatten().to_numpy().astype("<i4", copy=False), offsets_of(lengths[order])
-    cuts = np.union1d(doc_starts, np.arange(0, len(stream), window))
-    starts = cuts[:-1]
-    place = np.searchsorted(doc_starts, starts, side="right") - 1
-    checksums = np.fromiter(map(zlib.crc32, np.split(stream, starts[1:])), np.int64)
-    columns = [
-        docs["doc_id"].take(order[place]),
-        starts - doc_starts[place],
-        np.diff(cuts),
-        checksums,
-        lengths[order[place]],
-        first_sequence + starts // window,
-        starts % window,
-        pa.ListArray.from_arrays(cuts, stream),
-    ]
-    return pa.record_batch(columns, names=[*_PIECE_COLUMNS, "ids"])
+    """The order in which documents of the given ``lengths`` fill the windows, if ``scores(seed)`` ranks them all."""
+
+    def ranking(seed: int) -> np.ndarray:
+        found = scores(seed)
+        order = np.argsort(-found, kind="stable")
+        return np.append(order[(found[order] > 0) & (order != seed)], NO_NEIGHBOUR)
+
+    return iter(dict.fromkeys(doc for doc, _ in _fill_windows(ranking, np.array(lengths), window, 0)))
+
+
+def _fill_windows(
+    ranking: Callable[[int], np.ndarray], left: np.ndarray, window: int, placed: int
+) -> Iterator[tuple[int, int]]:
+    """Runs of ids to follow those already ``placed``, each as a document and how many of its ``left`` ids it gives.
+
+    A seed is passed over if its ``ranking`` neither fills its window nor ends in ``NO_NEIGHBOUR``.
+    """
+    for seed in range(len(left)):
+        while left[seed]:
+            ranked = ranking(seed)
+            docs = np.append(seed, ranked[(ranked != NO_NEIGHBOUR) & (left[ranked] > 0)])
+            ends, wanted = np.cumsum(left[docs]), left[seed] + -(placed + left[seed]) % window
+            if ends[-1] < wanted and ranked[-1] != NO_NEIGHBOUR:
+                break
+            for doc in docs[:np.searchsorted(ends, wanted) + 1].tolist():
+                given = min(left[doc], wanted)
+                left[doc] -= given
+                seed, wanted, placed = doc, wanted - given, placed + given
+                yield doc, given
+
+
+def _place_all(
+    spark: SparkSession, index: Sequence[StoredShard], lengths: np.ndarray, window: int
+) -> Iterator[tuple[int, int]]:
+    """The runs of all documents, searching again among the unused ones for as long as there are any."""
+    left, depth, before = lengths.copy(), FIRST_DEPTH, None
+    while len(unused := np.flatnonzero(left)):
+        placed = lengths.sum() - left.sum()
+        if placed == before:
+            depth *= 4
+        elif placed:
+            depth = max(depth, min(4 * depth, NEIGHBOURS_AT_ONCE // len(unused)))
+        before = placed
+        with scratch_folder(spark, "index") as folder:
+            rankings = best_neighbours(spark, narrowed(spark, index, unused, folder), min(depth, len(unused)))
+        for doc, given in _fill_windows(rankings.__getitem__, left[unused], window, placed):
+            left[unused[doc]] -= given
+            yield unused[doc], given
+
+
+def _encode_and_index(
+    texts: DataFrame, corpus: Corpus, encoder: Callable[[], CachedEncoder], end_id: int, shard_bytes: int, folder: str
+) -> DataFrame:
+    """Every row's ids under a unique ``key``. Its ``shard`` of the index is written to ``folder`` on the way."""
+
+    def run(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = group[0].as_py() << 32
+        for rows in cut_shards(batches, shard_bytes):
+            for part in np.array_split(np.arange(len(rows)), -(-len(rows) // SHARD_DOCS)):
+                docs = rows.slice(part[0], len(part))
+                shard = IndexShard(*word_hashes(docs["text"]), corpus.idf.value, corpus.mean_length)
+                write_shard(storage.join(folder, str(first)), shard.lists)
+                ids, offsets = encoder()(docs["text"])
+                lengths, ended = np.diff(offsets).astype(np.int64) + 1, np.insert(ids, offsets[1:], end_id)
+                yield pa.record_batch({
+                    "key": first + np.arange(len(docs)),
+                    "shard": np.full(len(docs), first),
+                    "doc_id": docs["doc_id"],
+                    "doc_tokens": lengths,
+                    "ids": pa.ListArray.from_arrays(offsets_of(lengths), ended.astype(np.int32)),
+                })
+                first += len(docs)
+
+    schema = "key long, shard long, doc_id long, doc_tokens long, ids array<int>"
+    return group_by_range(texts, corpus).applyInArrow(run, schema)
+
+
+def _layout(keys: np.ndarray, run_lengths: np.ndarray, window: int, groups: int) -> pa.Table:
+    """With the runs end to end, a piece ends wherever a run or a window does.
+
+    The upper half of a sequence's id divides the sequences into ``groups`` of equal size.
+    """
+    run_starts = offsets_of(run_lengths)
+    window_starts = np.arange(0, run_starts[-1], window)
+    cuts = np.union1d(run_starts, window_starts)
+    keys = keys[np.searchsorted(run_starts, cuts[:-1], side="right") - 1]
+    order = np.argsort(keys, kind="stable")
+    keys, lengths, (numbers, offsets) = keys[order], np.diff(cuts)[order], np.divmod(cuts[order], window)
+    before = offsets_of(lengths)[:-1]
+    return pa.table({
+        "key": keys,
+        "start": before - before[np.searchsorted(keys, keys)],
+        "length": lengths,
+        "sequence_id": numbers * groups // max(len(window_starts), 1) << 32 | numbers,
+        "offset": offsets,
+    })
+
+
+def _checksums(pieces: pa.Array) -> pa.Array:
+    stream, ends = pieces.flatten().to_numpy().astype("<i4", copy=False), np.cumsum(pieces.value_lengths().to_numpy())
+    return pa.array(map(zlib.crc32, np.split(stream, ends)[:-1]), pa.int64())
 
 
 def _require_byte_level(settings: dict) -> None:

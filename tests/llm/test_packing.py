@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from functools import cache
 from itertools import accumulate, pairwise
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -110,6 +111,23 @@ def test_neighbours_in_a_window_share_their_topic_however_the_input_is_partition
     assert sorted(pieces) == sorted(packed[1].collect())
 
 
+@pytest.mark.parametrize("words, window", [(40, 256), (3, 1024)], ids=["few to a window", "many to a window"])
+def test_every_seed_takes_its_best_unused_neighbours_from_all_shards(spark, words, window):
+    texts = {doc: f"{prose(doc, words)} {'abc'[doc % 3] * 2}" for doc in range(600)}
+    pieces = pack_by_retrieval(documents(spark, texts.items()), tokenizer_path(), window, shard_bytes=50_000).collect()
+    assert_packs(pieces, texts, window)
+    hashes, offsets = word_hashes(pa.array(texts.values()))
+    frequencies = np.bincount(Postings.of(hashes, offsets).buckets(), minlength=1 << FREQUENCY_BITS)
+    whole = IndexShard(hashes, offsets, inverse_frequencies(frequencies, len(texts)), len(hashes) / len(texts))
+    unused, scores = np.ones(len(texts), bool), None
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        if piece.offset and scores[unused].max() > 0:
+            assert scores[piece.doc_id] == pytest.approx(scores[unused].max(), rel=1e-4)
+        else:
+            scores = whole.scores(piece.doc_id)
+        unused[piece.doc_id] = piece.start + piece.length < piece.doc_tokens
+
+
 def test_a_dominant_group_of_copies_is_dealt_over_many_shards(spark):
     rows = [(doc, prose(0 if doc % 2 else doc, 30)) for doc in range(1000)]
     packed = pack_by_retrieval(documents(spark, rows), tokenizer_path(), shard_bytes=35_000)
@@ -121,11 +139,14 @@ def test_a_dominant_group_of_copies_is_dealt_over_many_shards(spark):
 
 def test_similar_documents_meet_in_one_of_many_shards_even_where_ranges_hold_several(spark, monkeypatch):
     monkeypatch.setattr(shards, "MOST_DRAWS", 4 * shards.DRAWS_PER_RANGE)
+    monkeypatch.setattr(packing, "best_neighbours", search := Mock(wraps=packing.best_neighbours))
     texts = {doc: f"{prose(doc % 500, 60)} Edition{doc}" for doc in range(1000)}
     pieces = pack_by_retrieval(documents(spark, texts.items()), tokenizer_path(), 4096, shard_bytes=10_000).collect()
     assert_packs(pieces, texts, window=4096)
     sequence_of = {piece.doc_id: piece.sequence_id for piece in pieces}
-    assert len({sequence >> 32 for sequence in sequence_of.values()}) <= 6 < 50 < len(set(sequence_of.values()))
+    _, index, _ = search.call_args_list[0].args
+    assert len({sequence >> 32 for sequence in sequence_of.values()}) <= 6 < 50 < len(index)
+    assert len({piece.sequence_id for piece in pieces}) == math.ceil(sum(piece.length for piece in pieces) / 4096)
     assert np.mean([sequence_of[doc] == sequence_of[doc + 500] for doc in range(500)]) > 0.8
 
 
