@@ -26,7 +26,9 @@ class TreeSettings:
 
     A branch with under ``min_support`` URLs is rare, and ``min_fan_out`` rare siblings make their segment variable.
     Other siblings merge if each has ``min_labels`` labels, their shares of bad ones round to the same of ``grades``
-    steps, and none is more than ``max_z`` standard errors from the rest. Levels below ``max_depth`` are one wildcard.
+    steps, and none is more than ``max_z`` standard errors from the rest. Paths count whole, unless a ``max_depth`` is
+    given: then the levels below it are one wildcard.
+
     Purity is the share of bad labels after adding ``prior_labels`` labels, half of them bad.
     """
 
@@ -35,7 +37,7 @@ class TreeSettings:
     min_labels: int = 5
     grades: int = 4
     max_z: float = 2.58
-    max_depth: int = 6
+    max_depth: int | None = None
     prior_labels: float = 4.0
     rejected_purity: float = 0.8
 
@@ -45,6 +47,8 @@ def path_shape(host: Column, path: Column, settings: TreeSettings) -> Column:
     without_stars = F.replace(path, F.lit("*"), F.lit("{star}"))
     masked = F.regexp_replace(F.regexp_replace(without_stars, _IDENTIFIER, "{id}"), r"\d+", "{n}")
     segments = F.array_remove(F.split(masked, "/"), "")
+    if settings.max_depth is None:
+        return F.concat_ws("/", host, segments)
     deeper = F.when(F.size(segments) > settings.max_depth, "**")
     return F.concat_ws("/", host, F.slice(segments, 1, settings.max_depth), deeper)
 
@@ -61,12 +65,32 @@ def learn_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) ->
     purity = F.try_divide(F.col("bad") + settings.prior_labels / 2, F.col("labelled") + settings.prior_labels)
     with scratch_tables(urls.sparkSession) as keep:
         leaves = keep(counted.withColumn("template", steps[0]))
-        for level in range(1, leaves.agg(F.max(F.size(steps))).first()[0] or 0):
-            leaves = keep(_descend(leaves, F.get(steps, level), settings, keep))
+        level, depth = 1, leaves.agg(F.max(F.size(steps))).first()[0] or 1
+        while level < depth and (fork := _next_fork(leaves, steps, level)):
+            leaves = keep(_descend(_follow(leaves, steps, level, fork), F.get(steps, fork), settings, keep))
+            level = fork + 1
+        leaves = _follow(leaves, steps, level, depth)
         templates = leaves.groupBy("template").agg(*_sums()).withColumn("purity", purity)
         return stored(look_up(leaves.select("shape", "template"), templates, "template"), "url-templates")
 
 
+def _next_fork(leaves: DataFrame, steps: Column, level: int) -> int | None:
+    """The first level from ``level`` on at which a template has two branches, if there is one.
+
+    Where a template's paths first part, at least one of them parts from the path that sorts last.
+    """
+    rest = F.slice(steps, level + 1, F.size(steps)).alias("rest")
+    rests = leaves.where(F.size(steps) > level).select("template", rest)
+    lasts = rests.groupBy("template").agg(F.max("rest").alias("last"))
+    place = F.array_position(F.transform("rest", lambda step, index: step != F.get("last", index)), True)
+    return look_up(rests, lasts, "template").agg(F.min(F.nullif(place, F.lit(0))) + level - 1).first()[0]
+
+
+def _follow(leaves: DataFrame, steps: Column, level: int, end: int) -> DataFrame:
+    """Lengthen each template by its levels before ``end`` at once. A branch without siblings has none to merge with."""
+    return leaves.withColumn("template", F.concat_ws("/", "template", F.slice(steps, level + 1, end - level)))
+
+
 def _descend(leaves: DataFrame, segment: Column, settings: TreeSettings, keep: Callable) -> DataFrame:
     """Lengthen each leaf's template by ``segment``, or by the wildcard into which that branch is merged."""
     placed = leaves.withColumn("branch", F.concat("template", F.lit("/"), segment))

@@ -86,6 +86,15 @@ def test_branches_of_one_grade_stay_apart_if_they_differ_significantly(spark):
     assert verdicts == {("h/x/{n}", BLOCK): 2000, ("h/y/{n}", ALLOW): 2000}
 
 
+@pytest.mark.parametrize("depth", [6, 2000])
+def test_branches_are_told_apart_at_any_depth(spark, depth):
+    stem = "h" + "/level" * depth
+    urls = [f"http://{stem}/{section}/{number}" for section in ("casino", "news") for number in range(20)]
+    judged = judge_urls(pages(spark, enumerate([*urls, "http://h/level"])), [], mentions(F.col("url"), ["casino"]))
+    expected = {(stem + "/casino/{n}", BLOCK): 20, (stem + "/news/{n}", ALLOW): 20, ("h/level", ALLOW): 1}
+    assert bag(judged.select("template", "verdict")) == expected
+
+
 @pytest.mark.parametrize(
     "path, shape",
     [
