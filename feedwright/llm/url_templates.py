@@ -29,7 +29,8 @@ class TreeSettings:
     steps, and none is more than ``max_z`` standard errors from the rest. Paths count whole, unless a ``max_depth`` is
     given: then the levels below it are one wildcard.
 
-    Purity is the share of bad labels after adding ``prior_labels`` labels, half of them bad.
+    Purity is the share of bad labels after adding ``prior_labels`` labels that are as bad as the host's URLs, of which
+    an unlabelled one counts as half bad. At least half of the added labels are bad, so a clean host shields no branch.
     """
 
     min_support: int = 5
@@ -62,15 +63,19 @@ def learn_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) ->
         F.count("*").alias("urls"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")
     )
     steps = F.split("shape", "/")
-    purity = F.try_divide(F.col("bad") + settings.prior_labels / 2, F.col("labelled") + settings.prior_labels)
+    host_share = (F.sum("bad") + (F.sum("urls") - F.sum("labelled")) / 2) / F.sum("urls")
+    prior_bad = settings.prior_labels * F.greatest("host_share", F.lit(0.5))
+    purity = F.try_divide(F.col("bad") + prior_bad, F.col("labelled") + settings.prior_labels)
     with scratch_tables(urls.sparkSession) as keep:
         leaves = keep(counted.withColumn("template", steps[0]))
         level, depth = 1, leaves.agg(F.max(F.size(steps))).first()[0] or 1
         while level < depth and (fork := _next_fork(leaves, steps, level)):
             leaves = keep(_descend(_follow(leaves, steps, level, fork), F.get(steps, fork), settings, keep))
             level = fork + 1
-        leaves = _follow(leaves, steps, level, depth)
-        templates = leaves.groupBy("template").agg(*_sums()).withColumn("purity", purity)
+        leaves = _follow(leaves, steps, level, depth).withColumn("host", steps[0])
+        hosts = leaves.groupBy("host").agg(host_share.alias("host_share"))
+        templates = look_up(leaves.groupBy("host", "template").agg(*_sums()), hosts, "host")
+        templates = templates.select("template", *_COUNTS, purity.alias("purity"))
         return stored(look_up(leaves.select("shape", "template"), templates, "template"), "url-templates")
 
 

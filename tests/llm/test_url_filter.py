@@ -72,6 +72,20 @@ def test_thin_mixed_or_missing_evidence_blocks_nothing(judged):
     assert judged["a.test/unseen/1"].template == "a.test/unseen/{n}"
 
 
+def test_a_wholly_bad_host_condemns_its_thin_branches_but_a_lone_label_does_not(spark):
+    labelled = [
+        *((f"spam.test/{section}/{number}", True, BLOCK) for section in ("en", "fr") for number in range(2)),
+        ("tiny.test/only", True, BLOCK),
+        *((f"mostly.test/bets/{number}", True, BLOCK) for number in range(50)),
+        ("mostly.test/about", False, ALLOW),
+        *((f"unknown.test/news/{number}", None, ALLOW) for number in range(10)),
+        ("unknown.test/once", True, ALLOW),
+    ]
+    rows = [(page, f"http://{url}", label) for page, (url, label, _) in enumerate(labelled)]
+    judged = judge_urls(spark.createDataFrame(rows, "page_id long, url string, spam boolean"), [], F.col("spam"))
+    assert {row.host + row.path: row.verdict for row in judged.collect()} == {url: due for url, _, due in labelled}
+
+
 def test_a_rule_overrides_the_template_and_a_tie_blocks(judged):
     assert (judged["a.test/deals/4"].rule, judged["a.test/deals/4"].verdict) == ("a.test/deals/4", ALLOW)
     assert (judged["b.test/deals/39"].rule, judged["b.test/deals/39"].verdict) == ("test/deals/39", BLOCK)
