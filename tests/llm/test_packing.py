@@ -15,8 +15,9 @@ from hypothesis import given
 from tokenizers import Tokenizer
 
 from feedwright import SpecError
-from feedwright.llm import jobs, packing, shards
+from feedwright.llm import bm25, jobs, packing, shards
 from feedwright.llm.bm25 import FREQUENCY_BITS, IndexShard, Postings, inverse_frequencies
+from feedwright.llm.neighbours import NO_NEIGHBOUR, StoredShard, best_neighbours, write_shard
 from feedwright.llm.packing import assemble_sequences, pack_by_retrieval, retrieval_order
 from feedwright.llm.terms import word_hashes
 from tests.llm.corpus import ODD_ROWS, awkward_texts, bag, documents, plan, prose, with_clashing_columns
@@ -150,6 +151,41 @@ def test_similar_documents_meet_in_one_of_many_shards_even_where_ranges_hold_sev
     assert np.mean([sequence_of[doc] == sequence_of[doc + 500] for doc in range(500)]) > 0.8
 
 
+def test_a_shard_holds_documents_of_one_language_and_like_size(spark):
+    # The two languages are made up for the test. Each has short and long texts.
+    kinds = [(article, count) for article in ("the", "der") for count in (10, 80)]
+    rows = [(doc, " ".join(f"{kinds[doc % 4][0]} w{doc}x{n}" for n in range(kinds[doc % 4][1]))) for doc in range(800)]
+    texts = documents(spark, rows).select("doc_id", "text")
+    ranges = shards.group_by_range(texts, shards.measure_corpus(texts, 30_000)).agg({"doc_id": "collect_list"})
+    kinds_held = [len({doc % 4 for doc in docs}) for _, docs in ranges.collect()]
+    assert len(kinds_held) > 20 and sum(kinds_held) < len(kinds_held) + len(kinds)
+
+
+def test_shards_that_query_together_find_the_exact_neighbours(spark, tmp_path):
+    draw, count, depth = np.random.default_rng(0), 480, 12
+    # Whole numbers add up alike in any order, and give many equal scores.
+    impacts = draw.integers(1, 4, (300, count)) * (draw.random((300, count)) < 0.5 / np.arange(1, 301)[:, None])
+    index = [StoredShard(f"{tmp_path}/{docs[0]}", docs) for docs in draw.permutation(count).reshape(60, -1)]
+    for shard in index:
+        own = impacts[:, shard.docs]
+        write_shard(shard.location, bm25.PostingLists.of(*own.nonzero(), own[own > 0], len(shard.docs)))
+    scores = (impacts > 0).T @ impacts
+    for seed, found in enumerate(best_neighbours(spark, index, depth).tolist()):
+        others = [doc for doc in np.roll(np.arange(count), -seed)[1:] if scores[seed, doc]]
+        assert found == (sorted(others, key=(-scores[seed]).__getitem__) + [NO_NEIGHBOUR] * depth)[:depth]
+
+
+def test_scores_come_in_bounded_bands_and_lose_no_term(monkeypatch):
+    for name, bound in {"_SCORES_AT_ONCE": 3000, "_DENSE_CELLS": 3000, "_HITS_AT_ONCE": 500}.items():
+        monkeypatch.setattr(bm25, name, bound)
+    draw = np.random.default_rng(0)
+    impacts = draw.integers(1, 9, (200, 200)) * (draw.random((200, 200)) < 3 / np.arange(1, 201)[:, None])
+    lists = bm25.PostingLists.of(*impacts.nonzero(), impacts[impacts > 0], 200)
+    bands = [band for _, band in lists.score_bands(bm25.Queries([lists, lists]))]
+    assert max(band.size for band in bands) <= 3000 + 400
+    assert np.array_equal(np.concatenate(bands), np.tile(impacts.T @ (impacts > 0), 2))
+
+
 def test_odd_rows_are_each_packed_once(spark):
     rows = ODD_ROWS + [(7, "identical rows overfill their shard")] * 50
     pieces = pack_by_retrieval(with_clashing_columns(documents(spark, rows)), tokenizer_path(), shard_bytes=2000)
