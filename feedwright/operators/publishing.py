@@ -3,6 +3,8 @@
 import hashlib
 from collections.abc import Iterator
 from datetime import datetime
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +12,18 @@ from pyspark.sql import functions as F
 from feedwright import storage
 from feedwright.errors import FeedError, NoInputError
 from feedwright.formats import bundle
-from feedwright.frames import Fields, deal_out, expand_rows, run_for_effect
+from feedwright.frames import Fields, deal_out, expand_rows, map_partitions
 from feedwright.functions.names import bundle_members
 from feedwright.operators.delivery import CONTROL_COLUMNS, DELIVERED, INCOMPLETE, KEPT, in_target, require_success
 from feedwright.operators.sealing import write_bundle
 from feedwright.session import checkpoint, qualify, scratch_folder
 from feedwright.sources.bundles import StoredBundle
-from feedwright.sources.files import BYTE_SOURCES, file_chunks, list_folder
+from feedwright.sources.files import file_chunks, list_folder
 
 UPLOAD_FAILED = "upload_failed"
+BUNDLES_PER_WORK_FOLDER = 256
+
+_OUTCOME_COLUMNS = "status string, error string"
 
 
 def publish_folder(spark: SparkSession, work_folder: str, target: str, run_time: datetime | None = None) -> DataFrame:
@@ -39,19 +44,26 @@ def publish_folder(spark: SparkSession, work_folder: str, target: str, run_time:
 def publish_archive(files: DataFrame, target: str) -> DataFrame:
     """Like ``publish_folder``, for a table of ``file_name`` and ``content``. The table is only read.
 
-    Its files are laid out in a work folder by the tasks that scan them, so that no content is shuffled and no folder
-    has to be listed. The work copies are cleared after delivery.
+    The files are shuffled once, so that each bundle meets in one task. That task lays out some bundles at a time in a
+    work folder of its own, delivers them and clears it. So no work folder grows with the table.
     """
-    spark, members = files.sparkSession, bundle_members(files)
-    with scratch_folder(spark, "unpacked") as work_folder:
+    spark, members = files.sparkSession, bundle_members(files).select("stem", "base", "file_name", "content")
+    target = qualify(spark, target)
+    with scratch_folder(spark, "unpacked") as root:
 
-        def lay_out(file: Fields) -> Iterator[Fields]:
-            path = storage.join(work_folder, file["file_name"])
-            storage.write(path, file_chunks(file), drafts=work_folder)
-            yield {"path": path}
+        def deliver(rows: Iterator[Fields]) -> Iterator[Fields]:
+            bundles = groupby(rows, itemgetter("stem", "base"))
+            for first in bundles:
+                with storage.ScratchFolder(root, "work") as work_folder:
+                    for (stem, base), own in chain([first], islice(bundles, BUNDLES_PER_WORK_FOLDER - 1)):
+                        for file in own:
+                            storage.write(storage.join(work_folder, file["file_name"]), file_chunks(file))
+                        outcome = _outcome(base, work_folder, target, drafts=work_folder)
+                        yield {"stem": stem, "base": base, "target": target, **outcome}
 
-        run_for_effect(expand_rows(members.select("file_name", "content"), lay_out, "path string", BYTE_SOURCES))
-        return require_success(copy_bundles(_bundles(members, work_folder, target)))
+        by_bundle = members.repartition(spark.sparkContext.defaultParallelism, "base").sortWithinPartitions("base")
+        outcomes = map_partitions(by_bundle, deliver, f"stem string, base string, target string, {_OUTCOME_COLUMNS}")
+        return require_success(checkpoint(outcomes))
 
 
 def published_files(outcomes: DataFrame) -> DataFrame:
@@ -89,13 +101,9 @@ def copy_bundles(bundles: DataFrame) -> DataFrame:
     with scratch_folder(bundles.sparkSession, "work") as drafts:
 
         def copy(row: Fields) -> Iterator[Fields]:
-            source, destination = (StoredBundle(row[folder], row["base"]) for folder in ("work_folder", "target"))
-            try:
-                yield {"status": _copy_one(source, destination, drafts)}
-            except (FeedError, OSError) as error:
-                yield {"status": UPLOAD_FAILED, "error": str(error)}
+            yield _outcome(row["base"], row["work_folder"], row["target"], drafts)
 
-        return checkpoint(expand_rows(bundles, copy, "status string, error string", dropped=["work_folder"]))
+        return checkpoint(expand_rows(bundles, copy, _OUTCOME_COLUMNS, dropped=["work_folder"]))
 
 
 def _bundles(members: DataFrame, work_folder: str, target: str) -> DataFrame:
@@ -103,6 +111,13 @@ def _bundles(members: DataFrame, work_folder: str, target: str) -> DataFrame:
     return deal_out(members.select("stem", "base").distinct()).withColumns(places)
 
 
+def _outcome(base: str, work_folder: str, target: str, drafts: str) -> Fields:
+    try:
+        return {"status": _copy_one(StoredBundle(work_folder, base), StoredBundle(target, base), drafts)}
+    except (FeedError, OSError) as error:
+        return {"status": UPLOAD_FAILED, "error": str(error)}
+
+
 def _copy_one(source: StoredBundle, destination: StoredBundle, drafts: str) -> str:
     if not all(map(source.has, bundle.KINDS)):
         return INCOMPLETE

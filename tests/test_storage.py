@@ -7,7 +7,9 @@ import pytest
 from pyarrow import fs
 
 from feedwright import DeliveryError, SpecError, deliver_rows, session, storage
-from feedwright.operators.publishing import publish_folder
+from feedwright.formats import bundle
+from feedwright.operators import publishing
+from feedwright.operators.publishing import publish_archive, publish_folder
 from tests import plain
 from tests.plain import RUN_TIME
 
@@ -58,6 +60,41 @@ def test_an_outage_leaves_no_file_and_publishing_again_mends_it(spark, bucket, t
         assert plain.contents_of(folder / "outbox") == plain.contents_of(tmp_path / "work")
 
 
+def archive(spark, count):
+    """Bundles in one partition, their files far apart. The contents are made up for the test: each file's name."""
+    bases = [f"s{number}{bundle.BASE_INFIX}2310090557" for number in range(count)]
+    names = [bundle.file_name(base, kind) for kind in reversed(bundle.KINDS) for base in bases]
+    files = {name: name.encode() for name in names}
+    return files, spark.createDataFrame(list(files.items()), "file_name string, content binary").coalesce(1)
+
+
+def test_an_archive_of_one_split_passes_through_small_work_folders(spark, tmp_path, monkeypatch):
+    copy_one, log = publishing._copy_one, tmp_path / "work folders"
+
+    def logged(source, destination, drafts):
+        with log.open("a") as lines:
+            lines.write(f"{source.folder}\n")
+        return copy_one(source, destination, drafts)
+
+    monkeypatch.setattr(publishing, "_copy_one", logged)
+    monkeypatch.setattr(publishing, "BUNDLES_PER_WORK_FOLDER", 3, raising=False)
+    files, table = archive(spark, 100)
+    assert [row.status for row in publish_archive(table, tmp_path / "outbox").collect()] == ["delivered"] * 100
+    assert plain.contents_of(tmp_path / "outbox") == files
+    folders = log.read_text().splitlines()
+    assert max(map(folders.count, folders)) <= 3 and not any(map(storage.is_folder, folders))
+
+
+def test_an_outage_leaves_no_file_of_an_archive(spark, bucket):
+    (files, table), folder = archive(spark, 2), bucket(failures=99)
+    with pytest.raises(DeliveryError, match="2 not delivered"):
+        publish_archive(table, "s3a://bucket/outbox")
+    assert not list((folder / "outbox").iterdir())
+    bucket(failures=0)
+    publish_archive(table, "s3a://bucket/outbox")
+    assert plain.contents_of(folder / "outbox") == files
+
+
 def interrupted():
     yield b"new"
     raise OSError("lost")
