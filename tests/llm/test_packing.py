@@ -196,6 +196,16 @@ def test_odd_rows_are_each_packed_once(spark):
     assert all(sequence.ids[sequence.n_tokens:] == [-1] * (1024 - sequence.n_tokens) for sequence in sequences)
 
 
+def test_a_large_layout_is_not_broadcast_and_gives_the_same_pieces(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    docs = documents(spark, ODD_ROWS + [(doc, prose(doc, 60)) for doc in range(50)])
+    small = pack_by_retrieval(docs, tokenizer_path(), 64)
+    monkeypatch.setattr(packing, "BROADCAST_PIECES", 10)
+    large = pack_by_retrieval(docs, tokenizer_path(), 64)
+    assert "BroadcastExchange" in plan(small) and "BroadcastExchange" not in plan(large)
+    assert Counter(map(repr, large.collect())) == Counter(map(repr, small.collect()))
+
+
 def test_no_rows_give_no_rows(spark):
     assert not bag(jobs.packing_layout(documents(spark, [])))
 
