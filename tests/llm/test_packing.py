@@ -1,6 +1,7 @@
 import math
 import random
 import struct
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -175,6 +176,21 @@ def test_shards_that_query_together_find_the_exact_neighbours(spark, tmp_path):
         assert found == (sorted(others, key=(-scores[seed]).__getitem__) + [NO_NEIGHBOUR] * depth)[:depth]
 
 
+def test_the_neighbours_of_all_documents_need_not_fit_in_memory(spark, tmp_path):
+    count, depth = 4800, 1000
+    index = [StoredShard(f"{tmp_path}/{docs[0]}", docs) for docs in np.arange(count).reshape(24, -1)]
+    for location, docs in index:
+        write_shard(location, bm25.PostingLists.of(docs // 2, docs - docs[0], np.ones(len(docs)), len(docs)))
+    tracemalloc.start()
+    try:
+        rankings = best_neighbours(spark, index, depth)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(rankings[:, 0], np.arange(count) ^ 1) and (rankings[:, 1:] == NO_NEIGHBOUR).all()
+    assert rankings.shape == (count, depth) and peak < rankings.nbytes / 2
+
+
 def test_scores_come_in_bounded_bands_and_lose_no_term(monkeypatch):
     for name, bound in {"_SCORES_AT_ONCE": 3000, "_DENSE_CELLS": 3000, "_HITS_AT_ONCE": 500}.items():
         monkeypatch.setattr(bm25, name, bound)
