@@ -222,6 +222,25 @@ def test_a_large_layout_is_not_broadcast_and_gives_the_same_pieces(spark, settin
     assert Counter(map(repr, large.collect())) == Counter(map(repr, small.collect()))
 
 
+def test_a_layout_without_ids_is_cut_and_summed_without_python_workers(spark):
+    texts = {doc: prose(doc, 300) for doc in range(20)}
+    layout = jobs.packing_layout(documents(spark, texts.items()))
+    assert "EvalPython" not in plan(layout) and "InArrow" not in plan(layout)
+    assert_packs(layout.collect(), texts)
+
+
+def test_a_long_document_is_stored_in_bounded_rows_and_loses_no_id(spark):
+    texts, window = {doc: prose(doc, 5 + 150 * doc) for doc in range(12)}, 16
+    packed = pack_by_retrieval(documents(spark, texts.items()), tokenizer_path(), window)
+    blocks = spark.read.parquet(*(file for file in packed.inputFiles() if "token-ids" in file)).collect()
+    assert len(blocks) > 5 * len(texts)
+    assert max(len(row.block) for row in blocks) == 4 * (packing.BLOCK_WINDOWS + 1) * window
+    pieces = packed.collect()
+    assert_packs(pieces, texts, window)
+    for doc, own in grouped(pieces, "doc_id", "start").items():
+        assert [token for piece in own for token in piece.ids] == ended_ids(texts[doc])
+
+
 def test_no_rows_give_no_rows(spark):
     assert not bag(jobs.packing_layout(documents(spark, [])))
 
