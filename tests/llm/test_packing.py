@@ -16,7 +16,7 @@ from hypothesis import given
 from tokenizers import Tokenizer
 
 from feedwright import SpecError
-from feedwright.llm import bm25, jobs, packing, shards
+from feedwright.llm import bm25, jobs, neighbours, packing, shards
 from feedwright.llm.bm25 import FREQUENCY_BITS, IndexShard, Postings, inverse_frequencies
 from feedwright.llm.neighbours import NO_NEIGHBOUR, StoredShard, best_neighbours, write_shard
 from feedwright.llm.packing import assemble_sequences, pack_by_retrieval, retrieval_order
@@ -191,6 +191,32 @@ def test_the_neighbours_of_all_documents_need_not_fit_in_memory(spark, tmp_path)
     assert rankings.shape == (count, depth) and peak < rankings.nbytes / 2
 
 
+def test_a_stored_shard_is_much_smaller_than_its_lists_and_reads_back_exactly(tmp_path):
+    hashes, offsets = word_hashes(pa.array([f"{prose(doc, 30 + doc % 90)} name{doc}" for doc in range(600)]))
+    frequencies = np.bincount(Postings.of(hashes, offsets).buckets(), minlength=1 << FREQUENCY_BITS)
+    full = IndexShard(hashes, offsets, inverse_frequencies(frequencies, 600), len(hashes) / 600).lists
+    for name, lists in {"full": full, "empty": full.only([])}.items():
+        write_shard(f"{tmp_path}/{name}", lists)
+        read = neighbours._read_shard(StoredShard(f"{tmp_path}/{name}", np.arange(lists.size)))
+        for found, written in zip(read, lists):
+            np.testing.assert_array_equal(found, written, strict=True)
+    assert (tmp_path / "full").stat().st_size < 0.75 * sum(array.nbytes for array in full[:-1])
+
+
+def test_texts_are_shuffled_compressed_and_reach_their_shards_unchanged(spark):
+    rows = [(doc, prose(doc, 400)) for doc in range(60)] + [(60, ""), (61, "é\x00𝄞")]
+    texts = documents(spark, rows).select("doc_id", "text")
+    ranges = shards.group_by_range(texts, shards.measure_corpus(texts, 30_000))
+
+    def arrive(group):
+        cut = pa.Table.from_batches(shards.cut_shards(group.to_batches(), 30_000)).select(["doc_id", "text"])
+        return cut.append_column("share", pa.array([group.nbytes / len(group)] * len(cut)))
+
+    arrived = ranges.applyInArrow(arrive, "doc_id long, text string, share double").collect()
+    assert sorted((row.doc_id, row.text) for row in arrived) == rows
+    assert sum(row.share for row in arrived) < 0.6 * sum(len(text.encode()) for _, text in rows)
+
+
 def test_scores_come_in_bounded_bands_and_lose_no_term(monkeypatch):
     for name, bound in {"_SCORES_AT_ONCE": 3000, "_DENSE_CELLS": 3000, "_HITS_AT_ONCE": 500}.items():
         monkeypatch.setattr(bm25, name, bound)
