@@ -1,4 +1,5 @@
 import math
+import pickle
 import random
 import struct
 import tracemalloc
@@ -228,6 +229,26 @@ def test_scores_come_in_bounded_bands_and_lose_no_term(monkeypatch):
     assert np.array_equal(np.concatenate(bands), np.tile(impacts.T @ (impacts > 0), 2))
 
 
+def test_a_long_document_is_scored_in_bounded_batches_and_loses_no_term():
+    # Every tenth query asks for each term. One document has all the terms, and its neighbours have few or none.
+    wanted, impacts = (np.arange(2000)[:, None] + np.arange(5000)) % 10 == 0, np.zeros((2000, 30))
+    impacts[:, 3], impacts[:5, 4], impacts[-5:, 28] = 1 + np.arange(2000) % 7, 2, 3
+    queries = bm25.Queries([bm25.PostingLists.of(*wanted.nonzero(), wanted[wanted], 5000)])
+    lists = bm25.PostingLists.of(*impacts.nonzero(), impacts[impacts > 0], 30)
+    tracemalloc.start()
+    try:
+        bands = [band for _, band in lists.score_bands(queries)]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(np.concatenate(bands), impacts.T @ wanted)
+    assert peak < 3 * sum(band.nbytes for band in bands)
+
+
+def test_impacts_keep_the_type_that_numpy_adds_quickly_when_pickled_for_a_task():
+    assert np.empty(1, pickle.loads(pickle.dumps(bm25._MATCH)))["impact"].dtype is np.dtype(np.float32)
+
+
 def test_odd_rows_are_each_packed_once(spark):
     rows = ODD_ROWS + [(7, "identical rows overfill their shard")] * 50
     pieces = pack_by_retrieval(with_clashing_columns(documents(spark, rows)), tokenizer_path(), shard_bytes=2000)
